@@ -16,7 +16,8 @@ PERIOD_FEE_COLUMNS = tuple(name for fee, rate in PERIOD_FEE_RATES.items() for na
 def routine_fee_spread(lines: DataFrame, entries: DataFrame, rank: str = "row_id") -> Spread:
     """How the sub-ledger's routine fees for a month and item are shared among its generic lines."""
     generic = lines.where(F.col("product_class") == GENERIC)
-    return spread_pools(generic, entries, ["period", "item_code"], rank, subledger_share=or_zero("amount"))
+    fees, keys = entries.withColumn("product_class", F.lit(GENERIC)), ["period", "product_class", "item_code"]
+    return spread_pools(generic, fees, keys, rank, subledger_share=or_zero("amount"))
 
 
 def with_selling_expense(lines: DataFrame, routine_fees: Spread, catalog: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ what came before and after.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,19 +49,20 @@ def rank() -> Running:
 
 def sum_before(value: str, result_type: str) -> Running:
     """The sum of a column over the rows before the row, 0 for the first."""
-    return _sum_over(_earlier, value, result_type)
+
+    def summed(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(_earlier(window)).cast(result_type)
+
+    return Running(partial(summed, value), total(value), summed, add)
 
 
 def group_sum(value: str, result_type: str) -> Running:
     """The sum of a column over the row's whole group."""
-    return _sum_over(_whole, value, result_type)
-
 
-def _sum_over(frame: Callable[[WindowSpec], WindowSpec], value: str, result_type: str) -> Running:
     def summed(name: str, window: WindowSpec) -> Column:
-        return F.sum(name).over(frame(window)).cast(result_type)
+        return F.sum(name).over(_whole(window)).cast(result_type)
 
-    return Running(lambda window: summed(value, window), total(value), summed, add)
+    return Running(partial(summed, value), total(value), summed, lambda own, shared: F.coalesce(shared, own))
 
 
 def previous(value: str) -> Running:
