@@ -63,21 +63,20 @@ def divide(numerator: Number, denominator: Number, result_type: str = AMOUNT) ->
 
 
 def prorate_to_cents(terms: Sequence[tuple[ColumnOrName, Column]], divisor: Column) -> Column:
-    """The sum of each amount times its quantity, over a positive divisor, rounded once to two places.
+    """The sum of each amount times its quantity, over the divisor, rounded once to two places.
 
     The exact products have sixteen places and can outgrow 38 digits, so the quantities are split into whole
-    and fractional parts. Counted in half cents, only the first eight places can decide the rounding.
+    and fractional parts. Past the eighth place it only matters whether anything is there, so the mean of
+    rounding down and up stands in for the fractional sum. Whole half cents then decide the rounding.
     """
     whole, fraction = [], []
     for amount, quantity in terms:
-        half_cents = quantity * 200
-        whole.append(times(amount, F.floor(half_cents), "decimal(35,8)"))
-        fraction.append(column(amount).cast("decimal(28,8)") * F.pmod(half_cents, 1).cast("decimal(8,8)"))
-    below, above = (
-        reduce(operator.add, whole) + cut(reduce(operator.add, fraction), 8) for cut in (F.floor, F.ceil)
-    )
-    cents = F.call_function("div", F.greatest(below, -above) + divisor, divisor * 2)
-    return F.when(below < 0, -cents).otherwise(cents) * F.lit(Decimal("0.01"))
+        whole.append(times(amount, F.floor(quantity * 200), "decimal(34,8)"))
+        fraction.append(column(amount).cast("decimal(28,8)") * F.pmod(quantity * 200, 1).cast("decimal(8,8)"))
+    rest = reduce(operator.add, fraction)
+    twice = reduce(operator.add, whole) * 2 + (F.floor(rest, 8) + F.ceil(rest, 8))
+    half_cents = F.call_function("div", twice, divisor * 2)
+    return F.round(half_cents * F.lit(Decimal("0.005")), 2)
 
 
 def without_tax(gross: ColumnOrName, vat_rate: Decimal) -> Column:

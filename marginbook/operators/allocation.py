@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import any_of, filled, named
 from marginbook.functions.money import AMOUNT, SUM, add, divide, or_zero, times, total
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -25,18 +25,20 @@ class Spread:
 
     Attributes:
         terms: One row per group that has a pool.
+        lines: The lines that the terms were worked out for.
         keys: The columns that lines and pools are matched on; null keys match nothing.
         names: The pools of a group. Each gives the lines a column of that name.
         rank: The column, unique per line, whose highest value takes a remainder.
     """
 
     terms: DataFrame
+    lines: DataFrame
     keys: Sequence[str]
     names: Sequence[str]
     rank: str
 
     def onto(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Give the lines, which must be the ones that the terms were worked out for, their shares.
+        """Give the lines their shares. They must be the same lines, but may have gained columns since.
 
         `keep` names terms to leave on the lines: `<name>_pool` or `<name>_per_unit`, null without a pool.
         """
@@ -46,7 +48,7 @@ class Spread:
             for name in self.names
         }
         return (
-            attach(lines, self.terms, self.keys)
+            attach_evenly(lines, self.terms, self.keys, identity=self.rank, sample_from=self.lines)
             .withColumns({name: share.cast(AMOUNT) for name, share in shares.items()})
             .drop(*(name for name in self.terms.columns if name not in (*self.keys, *keep)))
         )
@@ -69,24 +71,22 @@ def spread_pools(
 
     Each of `amounts` is what a row of `pools` pays into the pool of that name, null if it has no part in it.
     """
-    entries = lines.select(*keys, "qty", rank).unionByName(
-        pools.select(*keys, *named(**amounts)), allowMissingColumns=True
-    )
-    return spread_entries(entries, keys, list(amounts), rank)
+    takers = lines.where(filled(*keys)).select(*keys, "qty", rank)
+    entries = takers.unionByName(pools.select(*keys, *named(**amounts)), allowMissingColumns=True)
+    return Spread(spread_terms(entries, keys, list(amounts), rank), lines, keys, list(amounts), rank)
 
 
-def spread_entries(
+def spread_terms(
     entries: DataFrame, keys: Sequence[str], names: Sequence[str], rank: str, min_lines: int = 0
-) -> Spread:
+) -> DataFrame:
     """Work out the terms from entries that are lines (with a rank), payments into pools, or both.
 
-    Groups of fewer than `min_lines` lines get no terms.
+    Lines must have no null key. Groups of fewer than `min_lines` lines get no terms.
 
     A rate times a whole quantity needs no rounding, so those shares are known from the group's sum. Only
     lines with a fractional quantity are visited a second time to find the remainder. The payments come
     along on that visit so that it reaches every group.
     """
-    entries = entries.where(filled(*keys))
     is_fractional = F.col("qty") != F.floor("qty")
     groups = (
         entries.groupBy(*keys)
@@ -102,19 +102,21 @@ def spread_entries(
         .where(any_of(filled(f"{name}_pool") for name in names) & (F.col("group_lines") >= min_lines))
         .withColumns({f"{name}_per_unit": divide(f"{name}_pool", "group_qty", SUM) for name in names})
     )
-    revisited = entries.where(is_fractional | any_of(map(filled, names))).select(
-        *keys, F.when(is_fractional, F.col("qty")).alias("qty")
+    revisited = (
+        entries.where(is_fractional | any_of(map(filled, names)))
+        .groupBy(*keys, F.when(is_fractional, F.col("qty")).alias("qty"))
+        .agg(F.count("*").alias("alike"))
     )
     terms = (
-        attach(revisited, groups, keys, "inner")
+        attach(revisited, groups, keys, "inner", null_keys_match=True)
         .groupBy(*groups.columns)
         .agg(*(_remainder(name).alias(f"{name}_remainder") for name in names))
         .drop("whole_qty")
     )
-    return Spread(broadcast_if_small(terms), keys, names, rank)
+    return broadcast_if_small(terms)
 
 
 def _remainder(name: str) -> Column:
     per_unit = f"{name}_per_unit"
-    handed_out = times("whole_qty", per_unit, SUM) + total(times("qty", per_unit))
+    handed_out = times("whole_qty", per_unit, SUM) + total(times(times("qty", per_unit), "alike", SUM))
     return (F.col(f"{name}_pool") - handed_out).cast(AMOUNT)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import AMOUNT, add, divide, or_zero, total, without_tax
-from marginbook.operators.allocation import Spread, spread_entries, spread_pools
+from marginbook.operators.allocation import Spread, spread_pools, spread_terms
 from marginbook.policy import POOL_KINDS, STANDARD, Policy
 
 ORDER = ("order_no",)
@@ -48,8 +48,9 @@ def offset_spread(lines: DataFrame, rank: str = "row_id") -> Spread:
     terms a small fraction of the ledger.
     """
     offset = F.nullif("offset_amount", F.lit(0))
-    entries = lines.select(*INVOICE_ITEM, "qty", rank, *named(cur_discount=offset))
-    return spread_entries(entries, INVOICE_ITEM, ["cur_discount"], rank, min_lines=2)
+    entries = lines.where(filled(*INVOICE_ITEM)).select(*INVOICE_ITEM, "qty", rank, *named(cur_discount=offset))
+    terms = spread_terms(entries, INVOICE_ITEM, ["cur_discount"], rank, min_lines=2)
+    return Spread(terms, lines, INVOICE_ITEM, ["cur_discount"], rank)
 
 
 def with_current_discount(lines: DataFrame, offsets: Spread, policy: Policy = STANDARD) -> DataFrame:

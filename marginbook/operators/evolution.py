@@ -1,16 +1,13 @@
-"""Changing a table's shape: adding columns, merging aliases and turning text into numbers.
+"""Changing a table's shape by adding columns and merging aliases.
 
 Column names are matched without regard to case. Applying any of these twice changes nothing.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
-
-from marginbook.functions.columns import named
-from marginbook.functions.text import has_text, to_amount, to_id
+from pyspark.sql.types import StructType
 
 
 def add_missing_columns(rows: DataFrame, fields: StructType) -> DataFrame:
@@ -36,84 +33,3 @@ def normalize_aliases(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
         spellings.setdefault(target.lower(), []).append(name)
     merged = (sorted(group, key=lambda name: name != proper[name]) for group in spellings.values())
     return rows.select(*(F.coalesce(*group).alias(proper[group[0]]) for group in merged))
-
-
-def text_fields(rows: DataFrame, targets: StructType) -> list[StructField]:
-    """The target fields that the rows still hold as text."""
-    text = {field.name.lower() for field in rows.schema if isinstance(field.dataType, StringType)}
-    return [field for field in targets if field.name.lower() in text]
-
-
-def _parsed(field: StructField) -> Column:
-    parse = to_amount if isinstance(field.dataType, DecimalType) else to_id
-    return parse(field.name).try_cast(field.dataType.simpleString())
-
-
-def retype(rows: DataFrame, targets: StructType) -> DataFrame:
-    """Convert text columns to numbers. Empty text becomes null; any other bad value fails the job."""
-
-    def strictly(field: StructField) -> Column:
-        complaint = F.concat(F.lit(f"{field.name} holds text that is no number: "), F.col(field.name))
-        return F.when(has_text(field.name), F.coalesce(_parsed(field), F.raise_error(complaint)))
-
-    return rows.withColumns({field.name: strictly(field) for field in text_fields(rows, targets)})
-
-
-def retype_leniently(rows: DataFrame, targets: StructType) -> DataFrame:
-    """Convert text columns to numbers. Bad values become null and are counted in `invalid_cells`."""
-    fields = text_fields(rows, targets)
-    return _replace_checked(rows, fields, {field.name: F.col(_parsed_name(field)) for field in fields})
-
-
-def clean_numeric_text(rows: DataFrame, targets: StructType) -> DataFrame:
-    """Set text that is no number to null, so that `retype` succeeds, and count it in `invalid_cells`."""
-    fields = text_fields(rows, targets)
-    return _replace_checked(rows, fields, {f.name: F.when(~_is_invalid(f), F.col(f.name)) for f in fields})
-
-
-def with_first_invalid(rows: DataFrame, targets: StructType) -> DataFrame:
-    """Add `first_invalid`: the column and value of the row's first text that is no number, if any."""
-    offences = [
-        F.when(
-            has_text(field.name) & F.isnull(_parsed(field)),
-            F.struct(*named(column_name=F.lit(field.name), value=field.name)),
-        )
-        for field in text_fields(rows, targets)
-    ]
-    return rows.withColumn("first_invalid", F.coalesce(*offences))
-
-
-def count_numeric_text(rows: DataFrame, targets: StructType) -> DataFrame:
-    """Per text column, in one pass, the number of null, empty, valid and invalid values."""
-    counts = [
-        F.struct(
-            *named(
-                column_name=F.lit(field.name),
-                null_values=F.count("*") - F.count(field.name),
-                empty_values=F.count_if(F.col(field.name) == ""),
-                valid_values=F.count(_parsed(field)),
-            )
-        )
-        for field in text_fields(rows, targets)
-    ]
-    return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*counts).alias("columns"))
-        .select("row_count", F.inline("columns"))
-        .withColumn("invalid_values", F.expr("row_count - null_values - empty_values - valid_values"))
-        .drop("row_count")
-    )
-
-
-def _parsed_name(field: StructField) -> str:
-    return f"_parsed_{field.name}"
-
-
-def _is_invalid(field: StructField) -> Column:
-    return F.isnull(_parsed_name(field)) & has_text(field.name)
-
-
-def _replace_checked(rows: DataFrame, fields: list[StructField], values: dict[str, Column]) -> DataFrame:
-    """Parsing is the costly part, so it is done once, in columns that the later expressions share."""
-    parsed = {_parsed_name(field): _parsed(field) for field in fields}
-    invalid_cells = sum((_is_invalid(field).cast("int") for field in fields), F.lit(0))
-    return rows.withColumns(parsed).withColumns(values | {"invalid_cells": invalid_cells}).drop(*parsed)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.operators import costs, discounts, fees
+from marginbook.operators.joins import overwrite_columns
 from marginbook.operators.posting import as_ledger_rows, generic_lines
 from marginbook.operators.revisions import specialty_rows
 from marginbook.policy import FORECAST_CLASSES, STANDARD, Policy
@@ -23,6 +24,14 @@ SHARED_COLUMNS = (
     *fees.PERIOD_FEE_COLUMNS,
 )
 
+# What a run computes on generic rows only.
+_GENERIC_COLUMNS = ("routine_rate", *fees.SELLING_COLUMNS)
+
+# What the stages read. Every spread scans these again, so they are set apart in a small table first.
+_STAGE_INPUTS = (
+    *("row_id", "period", "product_class", "customer_id", "item_code", "invoice_id"),
+    *("qty", "offset_amount", "restored_revenue", "base_revenue", "two_inv_fee_final", *_GENERIC_COLUMNS),
+)
 _RANK = "_remainder_rank"
 
 
@@ -61,13 +70,13 @@ def working_set(
     return generic.unionByName(specialty_rows(ledger).where(in_scope), allowMissingColumns=True)
 
 
-def with_shared_figures(working: DataFrame, inputs: ForecastInputs, policy: Policy = STANDARD) -> DataFrame:
-    """Discounts, costs and fees of a working set, each stage seeing the results of those before it.
+def shared_figures(working: DataFrame, inputs: ForecastInputs, policy: Policy = STANDARD) -> DataFrame:
+    """Discounts, costs and fees per `row_id` of a working set, each stage seeing the results of those before it.
 
     For rounding remainders, new rows rank above stored ones, and each kind by its own id.
     """
     rank = F.coalesce(F.col("posted_line_id") + F.lit(Decimal(2**64)), F.col("row_id"))
-    lines = working.withColumn(_RANK, rank)
+    lines = materialize(working.select(*_STAGE_INPUTS, rank.alias(_RANK)))
     offsets, item_pools, shared_pools, freight, routine_fees = concurrently(
         working.sparkSession,
         lambda: discounts.offset_spread(lines, _RANK),
@@ -77,13 +86,11 @@ def with_shared_figures(working: DataFrame, inputs: ForecastInputs, policy: Poli
         lambda: fees.routine_fee_spread(lines, inputs.routine_fees, _RANK),
     )
     return (
-        lines.drop(*SHARED_COLUMNS)
-        .transform(discounts.with_current_discount, offsets, policy)
+        lines.transform(discounts.with_current_discount, offsets, policy)
         .transform(discounts.with_cross_period_discounts, item_pools, shared_pools, policy)
         .transform(costs.with_cost_of_sales, inputs.item_costs, freight, policy)
         .transform(fees.with_selling_expense, routine_fees, inputs.drug_catalog)
         .transform(fees.with_period_fees, inputs.fee_rates)
-        .select(*working.columns)
     )
 
 
@@ -91,7 +98,9 @@ def forecast_periods(
     ledger: DataFrame, inputs: ForecastInputs, periods: Sequence[str], policy: Policy = STANDARD
 ) -> DataFrame:
     """All rows that the periods hold after a run. Rows of neither class are passed through as stored."""
-    calculated = with_shared_figures(working_set(ledger, inputs, periods, policy), inputs, policy)
+    working = working_set(ledger, inputs, periods, policy)
+    figures = shared_figures(working, inputs, policy)
+    calculated = overwrite_columns(working, figures, [*SHARED_COLUMNS, *_GENERIC_COLUMNS])
     is_other = F.isnull("product_class") | ~F.col("product_class").isin(*FORECAST_CLASSES)
     others = ledger.where(F.col("period").isin(list(periods)) & is_other)
     return calculated.unionByName(others, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
-from marginbook.operators.joins import attach
+from marginbook.operators.joins import attach_evenly
 from marginbook.sources.workspace import materialize
 
 
@@ -22,19 +22,21 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     a node at its ancestor's ancestor. A pass in which no further node arrives shows that the rest never will.
     """
     links = materialize(parents.select("node", *named(root="parent", depth=F.lit(1), arrived=F.lit(False))))
-    travelling, previously = links.count(), None
-    while travelling not in (0, previously):
+    travelling = None
+    while travelling != 0:
         onward = links.select(*named(root="node", next_root="root", next_depth="depth", next_arrived="arrived"))
-        moved = attach(links.where("NOT arrived"), onward, ["root"]).select(
+        moved = attach_evenly(links.where("NOT arrived"), onward, ["root"], identity="node").select(
             "node",
             *named(
                 root=F.coalesce("next_root", "root"),
-                depth=F.col("depth").cast("bigint") + F.coalesce("next_depth", F.lit(0)),
+                depth=F.col("depth").cast("bigint") + F.zeroifnull("next_depth"),
                 arrived=F.coalesce("next_arrived", F.lit(True)),
             ),
         )
         links = materialize(moved.unionByName(links.where("arrived")))
-        travelling, previously = links.where("NOT arrived").count(), travelling
+        previously, travelling = travelling, links.where("NOT arrived").count()
+        if travelling == previously:
+            break
     return links.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "depth")))
 
 
@@ -54,14 +56,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     labels = levels.pop()
     for leaders in reversed(levels):
         above = labels.select(*named(leader="node", final="leader"))
-        labels = attach(leaders, above, ["leader"]).select("node", F.coalesce("final", "leader").alias("leader"))
+        followed = attach_evenly(leaders, above, ["leader"], identity="node")
+        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return attach(labels, smallest, ["leader"], "inner").select("node", "component")
+    return attach_evenly(labels, smallest, ["leader"], "inner", "node").select("node", "component")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     other_leaders = leaders.select(*named(other="node", other_leader="leader"))
-    ends = attach(attach(edges, leaders, ["node"], "inner"), other_leaders, ["other"], "inner")
+    ends = attach_evenly(edges, leaders, ["node"], "inner", "other")
+    ends = attach_evenly(ends, other_leaders, ["other"], "inner", "node", sample_from=edges)
     return (
         ends.where(F.col("leader") != F.col("other_leader"))
         .select(*named(node=F.greatest("leader", "other_leader"), other=F.least("leader", "other_leader")))

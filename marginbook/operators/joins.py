@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import all_of, filled
 from marginbook.sources.workspace import materialize
 
+# The largest lookup that is broadcast, in bytes of Parquet.
 BROADCAST_LIMIT_SETTING = "spark.marginbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
+# From about this many rows on, a key is hot and its rows are spread over all tasks.
+HOT_KEY_SETTING = "spark.marginbook.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 20_000
+# Rows are sampled so that a key on that threshold shows up this often.
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+# Only the most frequent hot keys are salted. Any other holds less than a hundredth of the rows.
+_SALTED_KEYS = 100
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_keys_match: bool = False
@@ -19,8 +28,8 @@ def attach(
 
     The keys are always compared null-safely, and null keys are taken out of the lookup when they should
     not match. Spark partitions such a join on derived keys, so it never shares a shuffle with an
-    aggregation before or after it. That is the condition under which adaptive execution can split the
-    partition of a hot key over many tasks.
+    aggregation before or after it. That is the condition under which adaptive execution can split an
+    oversized partition over many tasks.
     """
     if not null_keys_match:
         lookup = lookup.where(filled(*keys))
@@ -31,9 +40,47 @@ def attach(
     return rows.drop(*replaced).join(lookup, same_keys, how).drop(*aliases.values())
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, null_keys_match: bool = False) -> DataFrame:
+def attach_evenly(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    identity: str = "row_id",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`attach` for a lookup that grows with the data, and rows of which any share may have one key.
+
+    A lookup that is known to be small is broadcast. Otherwise the hot keys are found in a sample, their
+    rows are salted by `identity` so that they reach every task, and only their entries in the lookup are
+    repeated to meet them. The sample decides where rows are joined, never what the result is.
+
+    `sample_from` has the same keys as `rows` but is cheaper to compute, such as the rows before other joins.
+    """
+    if _is_small(lookup):
+        return attach(rows, F.broadcast(lookup), keys, how)
+    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
+    if not hot:
+        return attach(rows, lookup, keys, how)
+    # With several salts per partition, chance gives all partitions about the same number.
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(identity), copies))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, identity: str = "row_id") -> DataFrame:
     """The rows that match a row of `keys` in all of its columns, once each however often the key repeats."""
-    return attach(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi", null_keys_match)
+    return attach_evenly(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi", identity)
+
+
+def overwrite_columns(rows: DataFrame, recalculated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with just these columns taken from a recalculation of all of them, matched by `row_id`.
+
+    Spark prunes the recalculation to the columns that it needs, so the full rows are shuffled once however
+    many joins it has.
+    """
+    return rows.drop(*columns).join(recalculated.select("row_id", *columns), "row_id").select(*rows.columns)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -42,12 +89,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     The planner cannot tell that an aggregate of a huge table is tiny, and would start shuffling the other
     side before it found out. Such a lookup is therefore written first and judged by its real size.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _planned_bytes(lookup) <= limit:
+    if _is_small(lookup):
         return F.broadcast(lookup)
     written = materialize(lookup)
-    return F.broadcast(written) if _planned_bytes(written) <= limit else written
+    return F.broadcast(written) if _is_small(written) else written
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _planned_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    return [row["hash"] for row in hottest]

@@ -20,6 +20,12 @@ def latest_month(rows: DataFrame) -> int:
     return rows.select("period").distinct().agg(F.max(month_number("period"))).first()[0] or 0
 
 
+def month_span(series: DataFrame) -> tuple[int, int]:
+    """The first and the last `month`, or 0 for both if there are no rows."""
+    first, last = series.agg(F.min("month"), F.max("month")).first()
+    return first or 0, last or 0
+
+
 def valid_periods(rows: DataFrame) -> list[str]:
     """The valid periods that occur, in order. The calendar bounds the list."""
     periods = rows.select("period").distinct().agg(F.collect_set(F.when(is_period("period"), F.col("period"))))

@@ -104,7 +104,10 @@ def with_running(
         .where(F.col("_slices") > 1)
         .drop("_slices")
     )
-    local = sliced.withColumns({name: figure.within(within) for name, figure in figures.items()})
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    local = sliced.repartitionById(len(sliced.inputFiles()), "_slice").withColumns(
+        {name: figure.within(within) for name, figure in figures.items()}
+    )
     return attach(local, F.broadcast(carries), ["_slice", *group], null_keys_match=True).select(
         *rows.columns, *(figure.combine(name, carried[name]).alias(name) for name, figure in figures.items())
     )

@@ -86,8 +86,9 @@ def _id_masks() -> Iterator[int]:
 
 
 def _collides(lines: DataFrame, ledger: DataFrame, mask: int) -> bool:
-    claimed = ledger.select(F.col("row_id").bitwiseXOR(mask).alias("id"), "posted_line_id")
-    by_other_rows = claimed.where(~F.equal_null("id", "posted_line_id"))
-    lowest, highest = lines.agg(F.min("id"), F.max("id")).first()
-    nearby = by_other_rows.where(F.col("id").between(lowest, highest))
-    return nearby.count() > 0 and not nearby.join(lines, "id", "left_semi").isEmpty()
+    """Whether another row has an id that the mask would give a line. Usually their ranges do not even meet."""
+    taken = ledger.select(F.col("row_id").bitwiseXOR(mask).alias("taken"), "posted_line_id")
+    taken = taken.where(~F.equal_null("taken", "posted_line_id")).select("taken")
+    both = lines.select("id").unionByName(taken, allowMissingColumns=True)
+    ranges_meet = both.agg((F.min("taken") <= F.max("id")) & (F.min("id") <= F.max("taken"))).first()[0]
+    return bool(ranges_meet) and not taken.toDF("id").join(lines, "id", "left_semi").isEmpty()

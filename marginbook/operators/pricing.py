@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.periods import month_number
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.winners import pick_winner
 
 # Of several candidates the latest date wins, an undated one last; then the highest id.
@@ -37,20 +37,20 @@ class PriceBook:
         applies_in = (month_number("period") + 1).alias("_month")
         return broadcast_if_small(price_winners(candidates, grain).select(applies_in, *grain[1:], price))
 
-    def offers(self, lines: DataFrame) -> DataFrame:
+    def offers(self, lines: DataFrame, identity: str = "id") -> DataFrame:
         """Add the previous month's two winners, `item_price` and `customer_price`, as structs."""
         lines = lines.withColumn("_month", month_number("period"))
-        lines = attach(lines, self._by_item, ["_month", "item_code"])
-        return attach(lines, self._by_customer, ["_month", "item_code", "customer_id"]).drop("_month")
+        lines = attach_evenly(lines, self._by_customer, ["_month", "item_code", "customer_id"], identity=identity)
+        return attach(lines, self._by_item, ["_month", "item_code"]).drop("_month")
 
-    def price(self, lines: DataFrame) -> DataFrame:
+    def price(self, lines: DataFrame, identity: str = "id") -> DataFrame:
         """Add `price_id` and `unit_base_price` of the calendar month before each line's period.
 
         There is no fallback: without a candidate in that very month, both columns are null.
         """
         price = applicable_offer()
         chosen = {name: price[name] for name in ("price_id", "unit_base_price")}
-        return self.offers(lines).withColumns(chosen).drop("item_price", "customer_price")
+        return self.offers(lines, identity).withColumns(chosen).drop("item_price", "customer_price")
 
 
 def applicable_offer() -> Column:

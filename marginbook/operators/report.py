@@ -141,9 +141,12 @@ def in_report_order(rows: DataFrame) -> DataFrame:
 
 
 def line_report(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The report's 89 columns for every ledger row, of any class and voided or not, in report order."""
-    measured = with_line_measures(with_agri_deduction_total(ledger, ledger), policy)
-    return in_report_order(measured).select(*REPORT_LABELS)
+    """The report's 89 columns for every ledger row, of any class and voided or not, in report order.
+
+    The measures are derived after the sort, which reads its input twice and would have to carry them.
+    """
+    in_order = in_report_order(with_agri_deduction_total(ledger, ledger))
+    return with_line_measures(in_order, policy).select(*REPORT_LABELS)
 
 
 def with_labels(rows: DataFrame, labels: Mapping[str, str] = REPORT_LABELS) -> DataFrame:

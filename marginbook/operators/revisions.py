@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled
 from marginbook.functions.measures import PERIOD_FEES
 from marginbook.operators.evolution import add_missing_columns
+from marginbook.operators.joins import attach_evenly
 from marginbook.operators.winners import pick_winner
 from marginbook.policy import SPECIALTY
 from marginbook.sources.schemas import ID, MOMENT, declare
@@ -49,7 +50,7 @@ def misdirected_revisions(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
     targets = ledger.select("row_id", F.equal_null("product_class", F.lit(SPECIALTY)).alias("_is_specialty"))
     reason = F.when(F.isnull("_is_specialty"), "unknown_row").when(~F.col("_is_specialty"), "not_specialty")
     return (
-        revisions.join(targets, "row_id", "left")
+        attach_evenly(revisions, targets, ["row_id"], identity="revision_id")
         .select(*revisions.columns, reason.alias("reason"))
         .where(filled("reason"))
         .distinct()

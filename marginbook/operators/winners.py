@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
@@ -19,5 +19,12 @@ def pick_winner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **fi
 
 
 def distinct_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per source line. Deliveries with the same `id` are exact copies, so any of them will do."""
-    return deliveries.dropDuplicates(["id"])
+    """One row per source line. Deliveries with the same `id` are exact copies, so any of them will do.
+
+    Spark applies the limit of one row per id before the shuffle as well as after it, and passes rows on
+    whole, where `dropDuplicates` would aggregate every column by itself.
+    """
+    if deliveries.isStreaming:
+        return deliveries.dropDuplicates(["id"])
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return deliveries.withColumn("_copy", copy).where("_copy = 1").drop("_copy")

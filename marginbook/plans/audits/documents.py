@@ -7,7 +7,7 @@ from marginbook.functions.columns import filled, named
 from marginbook.functions.money import TOTAL, finish_totals, times, total
 from marginbook.operators import ordered
 from marginbook.operators.graph import trace_roots
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.operators.winners import distinct_lines
 from marginbook.sources.inputs import Tables, read_deliveries, read_ledger
 from marginbook.sources.workspace import materialize
@@ -49,7 +49,7 @@ def match_returns_to_sales(spark: SparkSession, tables: Tables) -> DataFrame:
         .withColumn("sale", F.last("sale", ignorenulls=True).over(until_then))
         .where("has_returns")
     )
-    return attach(rows.where(is_return), latest_sales, day).select(
+    return attach_evenly(rows.where(is_return), latest_sales, day).select(
         "row_id",
         *named(
             sale_row_id="sale.row_id",
@@ -73,7 +73,7 @@ def correction_chain_roots(spark: SparkSession, tables: Tables) -> DataFrame:
         .distinct()
     )
     parents = (
-        attach(mentions, documents.select(F.col("doc_no").alias("parent")), ["parent"], "inner")
+        attach_evenly(mentions, documents.select(*named(parent="doc_no")), ["parent"], "inner", "node")
         .groupBy("node")
         .agg(F.min("parent").alias("parent"))
     )
@@ -91,5 +91,5 @@ def correction_chain_roots(spark: SparkSession, tables: Tables) -> DataFrame:
         .drop("documents")
     )
     chain_net = F.when(filled("root_doc_no"), F.coalesce("chain_net_amount", "net_amount"))
-    netted = attach(placed, broadcast_if_small(chains), ["root_doc_no"])
+    netted = attach_evenly(placed, broadcast_if_small(chains), ["root_doc_no"], identity="doc_no")
     return finish_totals(netted.withColumn("chain_net_amount", chain_net))

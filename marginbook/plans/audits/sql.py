@@ -1,6 +1,17 @@
 """The results of the audit routines, stated in SQL."""
 
-from marginbook.plans.sql_terms import SOURCE_LINES, month, plus, product, summed, valid
+from marginbook.plans.sql_terms import (
+    GENERIC,
+    SOURCE_LINES,
+    SPECIALTY,
+    as_amount,
+    as_id,
+    month,
+    plus,
+    product,
+    summed,
+    valid,
+)
 from marginbook.sources.schemas import LEDGER_AMOUNTS
 
 _COMPONENTS = {
@@ -79,3 +90,46 @@ WITH RECURSIVE documents AS (
 SELECT doc_no, root_doc_no, depth, net_amount,
     sum(net_amount) FILTER (root_doc_no IS NOT NULL) OVER (PARTITION BY root_doc_no) AS chain_net_amount
 FROM documents LEFT JOIN chains USING (doc_no)"""
+
+UNUSABLE_KEYS = f"""
+WITH cells AS (
+    SELECT 'period' AS column_name, period AS value, replace(trim(period, ' '), '/', '-') AS tidied,
+        {valid("tidied")} AS is_usable, restored_revenue FROM ledger_lines
+    UNION ALL
+    SELECT 'product_class', product_class, trim(product_class, ' ') AS tidied,
+        tidied IN ({GENERIC}, {SPECIALTY}), restored_revenue FROM ledger_lines
+    UNION ALL
+    SELECT 'item_code', item_code, upper(trim(item_code, ' ')) AS tidied,
+        tidied IN (SELECT item_code FROM drug_catalog), restored_revenue FROM ledger_lines
+)
+SELECT column_name, value, if(is_usable, tidied, NULL) AS repaired, count(*) AS line_count,
+    {summed("restored_revenue")} AS revenue
+FROM cells WHERE (repaired = value) IS NOT TRUE GROUP BY column_name, value, repaired"""
+
+REPEATED_POOLS = """
+SELECT pool_id, min(pool_id) OVER alike AS first_pool_id, count(*) OVER alike AS times_entered,
+    period, customer_id, item_code, kind, earned_period, amount
+FROM discount_pools WHERE amount <> 0
+WINDOW alike AS (PARTITION BY period, customer_id, item_code, kind, earned_period, amount)
+QUALIFY pool_id > first_pool_id"""
+
+_STAGED_AS = {
+    "qty": "nnum",
+    "net_amount": "norigmny1",
+    "gross_amount": "ntotalincomemny",
+    "offset_amount": "norigsubmny1",
+    "unit_base_price": "unitbaseprice",
+    "base_amount": "minimumpriceamount",
+}
+_STAGING_GAPS = ", ".join(f"{plus(as_amount(text), f'-{name}')} AS {name}" for name, text in _STAGED_AS.items())
+
+STAGING_COMPARISON = f"""
+WITH latest AS (
+    SELECT *, {as_id("source_id")} AS source_key FROM ledger_lines
+    QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY create_time DESC NULLS LAST, row_id DESC) = 1
+), gaps AS (
+    SELECT cperiod, row_id, {_STAGING_GAPS} FROM staging_lines LEFT JOIN latest ON source_key = {as_id("srcid")}
+)
+SELECT cperiod AS period, column_name, count(*) AS staged_rows, count(row_id) AS posted_rows,
+    count(row_id) FILTER (gap <> 0) AS differing_rows, {summed("if(row_id IS NULL, 0, gap)")} AS net_gap
+FROM (UNPIVOT gaps ON {", ".join(_STAGED_AS)} INTO NAME column_name VALUE gap) GROUP BY cperiod, column_name"""

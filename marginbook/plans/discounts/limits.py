@@ -8,7 +8,7 @@ from marginbook.functions.money import SUM, finish_totals, ratio, total
 from marginbook.functions.periods import period_of
 from marginbook.operators import ordered
 from marginbook.operators.discounts import CUSTOMER_MONTH, spreadable_pools
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.operators.months import latest_month, with_month
 from marginbook.sources.inputs import Tables, read_ledger, read_table
 
@@ -94,10 +94,10 @@ def capped_discount_allocation(spark: SparkSession, tables: Tables) -> DataFrame
         .where((F.col("qty") > 0) & (F.col("gross_amount") > 0))
         .select("row_id", *CUSTOMER_MONTH, "qty", "gross_amount")
     )
-    levels = _levels(attach(sales, broadcast_if_small(pools), CUSTOMER_MONTH, "inner"))
+    levels = _levels(attach_evenly(sales, broadcast_if_small(pools), CUSTOMER_MONTH, "inner"))
     at_level = F.when(F.col("excess") < 0, F.col("qty") * F.col("level"))
     return finish_totals(
-        attach(sales, broadcast_if_small(levels), CUSTOMER_MONTH, "inner").select(
+        attach_evenly(sales, broadcast_if_small(levels), CUSTOMER_MONTH, "inner").select(
             "row_id",
             F.least(F.col("gross_amount").cast("double"), at_level).alias("discount"),
             F.greatest("excess", F.lit(0)).alias("unallocated"),

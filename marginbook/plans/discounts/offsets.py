@@ -7,7 +7,7 @@ from marginbook.functions.columns import filled, named
 from marginbook.functions.money import finish_totals, total
 from marginbook.operators import discounts
 from marginbook.operators.graph import connected_components
-from marginbook.operators.joins import attach
+from marginbook.operators.joins import attach_evenly
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.workspace import materialize
 
@@ -26,8 +26,8 @@ def offset_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """On every ledger row, the totals of its order and of its invoice and item; null where it has none."""
     ledger = read_ledger(spark, tables)
     rows = ledger.select("row_id", *discounts.ORDER, *discounts.INVOICE_ITEM)
-    rows = attach(rows, discounts.invoice_item_totals(ledger), discounts.INVOICE_ITEM)
-    rows = attach(rows, discounts.order_totals(ledger), discounts.ORDER)
+    rows = attach_evenly(rows, discounts.invoice_item_totals(ledger), discounts.INVOICE_ITEM)
+    rows = attach_evenly(rows, discounts.order_totals(ledger), discounts.ORDER, sample_from=ledger)
     return rows.select("row_id", "order_offset", "order_qty", "invoice_item_offset", "invoice_item_qty")
 
 
@@ -46,7 +46,7 @@ def order_invoice_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     firsts = pairs.groupBy("order_no").agg(*named(first_invoice=F.min("invoice_id"), invoices=F.count("*")))
     shared_orders = firsts.where(F.col("invoices") > 1).drop("invoices")
     links = materialize(
-        attach(pairs, shared_orders, ["order_no"], "inner")
+        attach_evenly(pairs, shared_orders, ["order_no"], "inner", "invoice_id")
         .where(F.col("invoice_id") != F.col("first_invoice"))
         .select(*named(node="invoice_id", other="first_invoice"))
     )
@@ -74,4 +74,5 @@ def order_invoice_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     alone = invoices.where(~filled("cluster_id")).withColumns(
         {"cluster_id": F.col("invoice_id"), "invoice_count": F.lit(1)}
     )
-    return finish_totals(attach(linked, clusters, ["cluster_id"], "inner").unionByName(alone))
+    together = attach_evenly(linked, clusters, ["cluster_id"], "inner", "invoice_id")
+    return finish_totals(together.unionByName(alone))

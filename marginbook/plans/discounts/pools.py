@@ -11,6 +11,7 @@ from marginbook.operators.joins import attach
 from marginbook.operators.months import fill_months, latest_month, with_month
 from marginbook.policy import POOL_KINDS
 from marginbook.sources.inputs import Tables, read_ledger, read_table
+from marginbook.sources.workspace import materialize
 
 
 def discount_pool_balance(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -71,6 +72,33 @@ def discount_lag_triangle(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def discount_accrual(spark: SparkSession, tables: Tables) -> DataFrame:
+    """For each month's sales, the discounts that are still to come, so that they can be accrued now.
+
+    Each lag has a usual cost per unit of sales, taken from the months that are old enough to have passed
+    it. A month still has to expect that cost for every lag that it has not reached.
+    """
+    triangle = materialize(discount_lag_triangle(spark, tables))
+    lag = F.col("lag_months")
+    still_to_come = (
+        triangle.where((F.col("gross_sales") > 0) & (lag > 0))
+        .groupBy(lag)
+        .agg(ratio(total("amount"), total("gross_sales")).alias("rate"))
+        .withColumn("age_months", F.explode(F.sequence(F.lit(0), lag - 1)))
+        .groupBy("age_months")
+        .agg(F.sum("rate").alias("pending_rate"))
+    )
+    months = triangle.groupBy("earned_period").agg(
+        *named(age_months=F.max(lag), gross_sales=F.max("gross_sales"), booked=total("amount"))
+    )
+    pending = or_zero("pending_rate")
+    return finish_totals(
+        attach(months, still_to_come, ["age_months"]).withColumns(
+            {"pending_rate": pending, "accrual": F.greatest("gross_sales", F.lit(0)) * pending}
+        )
+    )
+
+
 def gross_to_net_waterfall(spark: SparkSession, tables: Tables) -> DataFrame:
     """From list value to what each customer really paid per month, all with tax.
 

@@ -60,6 +60,18 @@ SELECT booked.*, sum(amount) OVER (PARTITION BY earned_period ORDER BY lag_month
     {plus("sold")} AS gross_sales, {rate("cumulative_amount", "sold")} AS cumulative_rate
 FROM booked LEFT JOIN sales USING (earned_period)"""
 
+DISCOUNT_ACCRUAL = f"""
+WITH triangle AS ({LAG_TRIANGLE}), lags AS (
+    SELECT lag_months, {rate("sum(amount)", "sum(gross_sales)")} AS usual_rate
+    FROM triangle WHERE gross_sales > 0 GROUP BY lag_months
+), latest AS (
+    SELECT earned_period, lag_months AS age_months, gross_sales, cumulative_amount AS booked
+    FROM triangle QUALIFY lag_months = max(lag_months) OVER (PARTITION BY earned_period)
+), expected AS (
+    SELECT *, (SELECT {summed("usual_rate")} FROM lags WHERE lag_months > age_months) AS pending_rate FROM latest
+)
+SELECT *, greatest(gross_sales, 0) * pending_rate AS accrual FROM expected"""
+
 GROSS_TO_NET = f"""
 WITH invoices AS (
     SELECT customer_id, period, sum(line_discount) AS rebate, sum(offset_amount) AS netted, sum(gross_amount) AS gross

@@ -7,17 +7,22 @@ from marginbook.functions.columns import filled, named
 from marginbook.functions.money import TOTAL, total
 from marginbook.functions.periods import period_of
 from marginbook.operators.joins import attach, broadcast_if_small
-from marginbook.operators.months import fill_months, latest_month, with_month
+from marginbook.operators.months import fill_months, month_span, with_month
 from marginbook.plans.estimates.records import report_quality
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.stored import open_table
+from marginbook.sources.workspace import materialize
 
 _PAIR = ("customer_id", "item_code")
 # Orders are lumpy, so the average has a long memory: a month counts this much of the next one.
 _MONTHLY_DECAY = 0.93
-# A pair's first order overstates its rate; it is averaged as if this many quiet months had preceded it.
+# A new pair's first order overstates its rate, so it is averaged with this many quiet months before it.
 _QUIET_MONTHS = 6
-# A calendar month's seasonal factor is believed by half when this many lines speak for it.
+# A pair that has skipped months may never order again. Each month with an order leaves this much of that doubt.
+_DOUBT = 0.6
+# A pair's best month counts at most this many times its other months with orders.
+_PEAK_LIMIT = 4
+# The number of lines at which chance explains half of a calendar month's departure from the average.
 _SEASON_EVIDENCE = 100
 
 
@@ -27,58 +32,44 @@ def demand_forecast(spark: SparkSession, tables: Tables, location: str | None =
     The forecast is an exponentially weighted monthly average, times the item's seasonal factor. It is saved
     at `location`, and its error beside those of forecasting nothing and of repeating the last month.
     """
-    rows = with_month(read_ledger(spark, tables).where(filled(*_PAIR)))
-    origin = latest_month(rows) - horizon
-    test_months = range(origin + 1, origin + horizon + 1)
-    month, qty = F.col("month"), F.col("qty")
-
-    weight = F.when(month <= origin, F.pow(F.lit(_MONTHLY_DECAY), origin - month))
-    actuals = [F.struct(*named(month=F.lit(m), actual_qty=total(F.when(month == m, qty)))) for m in test_months]
-    pairs = (
-        rows.groupBy(*_PAIR)
-        .agg(
-            *named(
-                first_month=F.min(month),
-                weighted_qty=F.sum(qty * weight),
-                last_qty=total(F.when(month == origin, qty)),
-                actuals=F.array(*actuals),
-            )
-        )
-        .where(F.col("first_month") <= origin)
+    booked = read_ledger(spark, tables).where(filled(*_PAIR)).groupBy(*_PAIR, "period")
+    monthly = materialize(with_month(booked.agg(*named(qty=total("qty"), lines=F.count("*")))))
+    first_month, last_month = month_span(monthly)
+    origin = last_month - horizon
+
+    def qty_in(month: int) -> Column:
+        return total(F.when(F.col("month") == month, F.col("qty"))).cast(TOTAL)
+
+    actuals = [F.struct(*named(month=F.lit(m), actual_qty=qty_in(m))) for m in range(origin + 1, last_month + 1)]
+    ahead = (
+        monthly.groupBy(*_PAIR)
+        .agg(*named(rate=_monthly_rate(first_month, origin), last_qty=qty_in(origin), actuals=F.array(*actuals)))
+        .where(filled("rate"))
+        .select(*_PAIR, "rate", "last_qty", F.inline_outer("actuals"))
     )
-    months_known = origin - F.col("first_month") + 1 + _QUIET_MONTHS
-    rate = F.col("weighted_qty") * (1 - _MONTHLY_DECAY) / (1 - F.pow(F.lit(_MONTHLY_DECAY), months_known))
-    ahead = pairs.select(*_PAIR, "last_qty", F.greatest(rate, F.lit(0.0)).alias("rate"), F.inline_outer("actuals"))
+    seasonal = with_season(ahead, monthly.where(F.col("month") <= origin), origin)
+    expected = F.round(F.greatest(F.col("rate") * F.col("season"), F.lit(0.0)), 6)
 
     forecast = open_table(spark, location, "demand-forecast")
-    forecast.overwrite(
-        with_season(ahead, rows.where(month <= origin).withColumn("lines", F.lit(1)), origin).select(
-            *_PAIR,
-            *named(
-                period=period_of("month"),
-                actual_qty=F.col("actual_qty").cast(TOTAL),
-                forecast_qty=F.round(F.col("rate") * F.col("season"), 6),
-                last_qty="last_qty",
-            ),
-        )
-    )
-    errors = named(
-        model_rmse=_rmse(F.col("forecast_qty")), zero_rmse=_rmse(F.lit(0)), last_month_rmse=_rmse(F.col("last_qty"))
-    )
-    report_quality(forecast, forecast.read().agg(*errors))
+    figures = named(period=period_of("month"), actual_qty="actual_qty", forecast_qty=expected, last_qty="last_qty")
+    forecast.overwrite(seasonal.select(*_PAIR, *figures))
+    guesses = {"model_rmse": F.col("forecast_qty"), "zero_rmse": F.lit(0), "last_month_rmse": F.col("last_qty")}
+    report_quality(forecast, forecast.read().agg(*(_rmse(guess).alias(name) for name, guess in guesses.items())))
     return forecast.read().drop("last_qty")
 
 
 def with_season(rows: DataFrame, history: DataFrame, last_month: int) -> DataFrame:
     """Add `season`: how the item usually sells in the row's calendar month, against its average month.
 
-    `history` has `qty` and `lines` by item and month. Factors that rest on few lines are pulled towards 1.
+    `history` has `qty` and `lines` by item and month. Factors that rest on few lines or few years are pulled
+    towards 1.
     """
     monthly = history.groupBy("item_code", "month").agg(
         *named(qty=F.greatest(F.sum("qty").cast("double"), F.lit(0.0)), lines=F.sum("lines"))
     )
     whole_item = Window.partitionBy("item_code")
-    belief = F.sum("usual_lines") / (F.sum("usual_lines") + _SEASON_EVIDENCE)
+    lines, years = F.sum("usual_lines"), F.count("*")
+    belief = lines / (lines + _SEASON_EVIDENCE) * years / (years + 1)
     factors = (
         fill_months(monthly, ["item_code"], F.lit(last_month))
         .withColumns({f"usual_{name}": F.avg(name).over(whole_item) for name in ("qty", "lines")})
@@ -90,5 +81,22 @@ def with_season(rows: DataFrame, history: DataFrame, last_month: int) -> DataFra
     return seasonal.fillna({"season": 1.0}).drop("_calendar_month")
 
 
+def _monthly_rate(first_month: int, origin: int) -> Column:
+    """Aggregate over a pair's months: its usual quantity as of `origin`, null if it had no rows by then."""
+    month = F.when(F.col("month") <= origin, F.col("month"))
+    qty = F.when(month.isNotNull(), F.col("qty").cast("double"))
+    weight = F.pow(F.lit(_MONTHLY_DECAY), origin - month)
+    active, peak = F.count(month), F.max(qty)
+
+    usual = F.try_divide(F.sum(qty) - peak, active - 1)
+    excess = F.when(usual > 0, F.greatest(peak - _PEAK_LIMIT * usual, F.lit(0.0))).otherwise(0.0)
+    weighted = F.sum(qty * weight) - excess * F.max_by(weight, qty)
+
+    months_known = origin + 1 - F.greatest(F.min(month) - _QUIET_MONTHS, F.lit(first_month))
+    all_weight = (1 - F.pow(F.lit(_MONTHLY_DECAY), months_known)) / (1 - _MONTHLY_DECAY)
+    doubt = F.pow(F.lit(_DOUBT), active) * (1 - F.try_divide(active, months_known))
+    return F.try_divide(weighted, all_weight) * (1 - doubt)
+
+
 def _rmse(forecast: Column) -> Column:
     return F.sqrt(F.avg(F.pow(F.col("actual_qty").cast("double") - forecast, 2)))

@@ -19,7 +19,7 @@ from marginbook.functions.money import SUM, add, finish_totals, or_zero, ratio,
 from marginbook.functions.periods import period_of
 from marginbook.operators.discounts import spreadable_pools
 from marginbook.operators.joins import attach, broadcast_if_small
-from marginbook.operators.months import with_month
+from marginbook.operators.months import month_span, with_month
 from marginbook.operators.winners import pick_winner
 from marginbook.plans.estimates.demand import with_season
 from marginbook.policy import STANDARD, Policy
@@ -42,7 +42,7 @@ def next_year_profit_forecast(spark: SparkSession, tables: Tables, policy: Polic
         *(total(name).alias(name) for name in _BOOKED),
     )
     history = materialize(with_month(booked))
-    first_month, last_month = (month or 0 for month in history.agg(F.min("month"), F.max("month")).first())
+    first_month, last_month = month_span(history)
     in_last_year = F.col("month").between(last_month - 11, last_month)
 
     cells = history.where(in_last_year).groupBy(*AXES).agg(*(F.sum(n).alias(n) for n in (*_BOOKED, "costed_qty")))

@@ -79,6 +79,8 @@ def approx_heavy_customer_items(spark: SparkSession, tables: Tables, min_share:
         .select(*named(pair=pair, merge_group=F.spark_partition_id() % _MERGE_GROUPS))
         .groupBy("merge_group")
         .agg(*named(summary=F.expr(f"approx_top_k_accumulate(pair, {_TRACKED_PAIRS})"), lines=F.count("*")))
+        # Spark cannot combine no summaries at all, and an empty ledger has no group here.
+        .groupBy(F.lit("all"))
         .agg(*named(top=top, total_lines=F.sum("lines")))
         .select(F.inline("top"), "total_lines")
         .where(F.col("count") > F.col("total_lines") * min_share)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import ratio
 from marginbook.operators import ordered
-from marginbook.operators.months import with_month
+from marginbook.operators.months import month_span, with_month
 from marginbook.plans.estimates.records import load_parameters, report_quality, save_parameters
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.stored import open_table
@@ -27,7 +27,7 @@ def void_risk_model(
     on the held-out invoices is saved with it.
     """
     invoices = materialize(invoice_features(read_ledger(spark, tables)))
-    last_month = invoices.agg(F.max("month")).first()[0] or 0
+    _, last_month = month_span(invoices)
     invoices = invoices.withColumn("is_test", F.col("month") > last_month - test_months)
 
     model = open_table(spark, location, "void-risk-model")

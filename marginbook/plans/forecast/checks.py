@@ -1,20 +1,26 @@
 """What to look at before a forecast run, and how to tell afterwards that the ledger matches its source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
-from marginbook.functions.money import add
+from marginbook.functions.measures import PERIOD_FEES, profit
+from marginbook.functions.money import add, finish_totals, total
 from marginbook.functions.periods import is_period
 from marginbook.functions.text import to_id
-from marginbook.operators.joins import attach, rows_with_keys
+from marginbook.operators.forecast import ForecastInputs, shared_figures, working_set
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.pricing import PriceBook
 from marginbook.operators.report import PERIOD_AND_CLASS
 from marginbook.operators.winners import distinct_lines
-from marginbook.policy import FORECAST_CLASSES, GENERIC
+from marginbook.plans.forecast.run import periods_to_run
+from marginbook.policy import FORECAST_CLASSES, GENERIC, STANDARD, Policy
 from marginbook.sources.inputs import Tables, read_deliveries, read_ledger, read_table
 from marginbook.sources.stored import open_table
 
+_PREVIEWED = ("restored_revenue", "discount_total", "cogs", "selling_expense", *PERIOD_FEES, "profit")
 _RECONCILED = ("period", "product_class", "item_code", "qty", "restored_revenue")
 
 
@@ -50,6 +56,28 @@ def run_scope(ledger: DataFrame, deliveries: DataFrame, base_prices: DataFrame)
     )
 
 
+def preview_forecast(
+    spark: SparkSession, tables: Tables, periods: Sequence[str] | None = None, policy: Policy = STANDARD
+) -> DataFrame:
+    """A dry run: per period, class and figure, the total as booked and as a forecast run would make it."""
+    ledger, inputs = read_ledger(spark, tables), ForecastInputs.read(spark, tables)
+    periods = periods_to_run(inputs.deliveries, periods)
+    booked = ledger.where(F.col("period").isin(periods) & F.col("product_class").isin(*FORECAST_CLASSES))
+    forecast = shared_figures(working_set(ledger, inputs, periods, policy), inputs, policy)
+
+    def totals(rows: DataFrame, side: str) -> DataFrame:
+        sums = (total(name).alias(name) for name in _PREVIEWED)
+        summed = rows.withColumn("profit", profit()).groupBy(*PERIOD_AND_CLASS).agg(*sums)
+        return summed.unpivot(list(PERIOD_AND_CLASS), list(_PREVIEWED), "figure", side)
+
+    return finish_totals(
+        totals(booked, "booked")
+        .unionByName(totals(forecast, "forecast"), allowMissingColumns=True)
+        .groupBy(*PERIOD_AND_CLASS, "figure")
+        .agg(*named(booked=total("booked"), forecast=total("forecast"), change=total("forecast") - total("booked")))
+    )
+
+
 def reconcile_ledger(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
     """List and save the ledger rows that are missing, extra or different when compared with the source.
 
@@ -59,16 +87,14 @@ def reconcile_ledger(spark: SparkSession, tables: Tables, location: str | None =
     """
     deliveries = read_deliveries(spark, tables).withColumn("restored_revenue", add("net_amount", "net_amount_adj"))
     expected = distinct_lines(deliveries).select("id", F.struct(*_RECONCILED).alias("expected"))
-    posted = rows_with_keys(
-        read_ledger(spark, tables).select("row_id", to_id("source_id").alias("id"), *_RECONCILED),
-        deliveries.select("period"),
-        null_keys_match=True,
-    )
+    rows = read_ledger(spark, tables).select("row_id", to_id("source_id").alias("id"), *_RECONCILED)
+    periods = broadcast_if_small(deliveries.select("period").distinct())
+    posted = attach(rows, periods, ["period"], "left_semi", null_keys_match=True)
 
     is_paired = filled("expected")
     differing = F.concat_ws(",", *(F.when(~F.equal_null(name, f"expected.{name}"), name) for name in _RECONCILED))
     wrong = (
-        attach(posted, expected, ["id"])
+        attach_evenly(posted, expected, ["id"])
         .where(~is_paired | (differing != ""))
         .select(
             *named(

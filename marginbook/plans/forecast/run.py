@@ -10,6 +10,7 @@ from marginbook.functions.money import TOTAL
 from marginbook.functions.periods import checked_periods
 from marginbook.operators import discounts
 from marginbook.operators.forecast import ForecastInputs, forecast_periods
+from marginbook.operators.joins import overwrite_columns
 from marginbook.operators.months import valid_periods
 from marginbook.operators.posting import generic_lines, line_identity, unpostable_lines
 from marginbook.policy import STANDARD, Policy
@@ -116,10 +117,11 @@ def apply_cross_period(
         lambda: discounts.item_pool_spread(rows, pools),
         lambda: discounts.shared_pool_spread(rows, pools),
     )
+    discounted = discounts.with_cross_period_discounts(rows, by_item, shared, policy)
     unspread = by_item.leftover().unionByName(shared.leftover(), allowMissingColumns=True)
     concurrently(
         spark,
-        lambda: ledger.overwrite(discounts.with_cross_period_discounts(rows, by_item, shared, policy)),
+        lambda: ledger.overwrite(overwrite_columns(rows, discounted, discounts.CROSS_PERIOD_COLUMNS)),
         lambda: ledger.side_table("unspread_pools").overwrite(unspread),
     )
     return ledger.read().select("row_id", *discounts.CROSS_PERIOD_COLUMNS)

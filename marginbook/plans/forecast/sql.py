@@ -234,6 +234,23 @@ FROM (
 LEFT JOIN {_period_totals("ledger_lines")} earlier USING (period, product_class)
 LEFT JOIN {_period_totals(f"({FORECAST_LEDGER})")} later USING (period, product_class)"""
 
+_PREVIEWED = "restored_revenue discount_total cogs selling_expense surtax admin_expense rnd_expense finance_expense"
+
+
+def _figure_totals(rows: str, side: str) -> str:
+    sums = ", ".join(f"{summed(name)} AS {name}" for name in _PREVIEWED.split())
+    return f"""UNPIVOT (
+        SELECT period, product_class, {sums}, sum({PROFIT}) AS profit FROM {rows}
+        WHERE {_IS_OPEN} AND product_class IN ({GENERIC}, {SPECIALTY}) GROUP BY period, product_class
+    ) ON COLUMNS(* EXCLUDE (period, product_class)) INTO NAME figure VALUE {side}"""
+
+
+FORECAST_PREVIEW = f"""
+SELECT period, product_class, figure, {plus("earlier")} AS booked, {plus("later")} AS forecast,
+    forecast - booked AS change
+FROM ({_figure_totals("ledger_lines", "earlier")})
+FULL JOIN ({_figure_totals(f"({FORECAST_LEDGER})", "later")}) USING (period, product_class, figure)"""
+
 RUN_SCOPE = f"""
 SELECT period, product_class, count(row_id) AS ledger_rows,
     count(row_id) FILTER (unit_base_price IS NULL) AS rows_without_base_price,

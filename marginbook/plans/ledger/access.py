@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.text import has_text, to_id
-from marginbook.operators.joins import attach, rows_with_keys
+from marginbook.operators.joins import attach_evenly, rows_with_keys
 from marginbook.operators.winners import distinct_lines
 from marginbook.sources.inputs import Tables, read_deliveries, read_ledger, read_table
 from marginbook.sources.stored import open_ledger
@@ -70,7 +70,7 @@ def link_source(spark: SparkSession, tables: Tables) -> DataFrame:
         .when(F.col("is_linked"), "linked")
         .otherwise("unmatched")
     )
-    linked = attach(rows, lines, ["source_key"])
+    linked = attach_evenly(rows, lines, ["source_key"])
     return linked.select("row_id", "source_key", status.alias("link_status"), *_SOURCE_ONLY_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled, named
 from marginbook.functions.measures import PERIOD_FEES
 from marginbook.functions.text import to_id
-from marginbook.operators.joins import attach, broadcast_if_small, rows_with_keys
+from marginbook.operators.joins import attach_evenly, broadcast_if_small, rows_with_keys
 from marginbook.operators.posting import as_ledger_rows, generic_deliveries, line_identity, with_parsed_dates
 from marginbook.operators.revisions import latest_revisions, misdirected_revisions, revised_rows
 from marginbook.operators.winners import distinct_lines, pick_winner
@@ -26,7 +26,7 @@ def insert_generic_rows(spark: SparkSession, tables: Tables, location: str | Non
     stored, deliveries = ledger.read(), generic_deliveries(read_deliveries(spark, tables))
     posted = stored.select(to_id("source_id").alias("id")).distinct()
     missing = deliveries.select("id").distinct().join(posted, "id", "left_anti")
-    lines = materialize(with_parsed_dates(distinct_lines(rows_with_keys(deliveries, missing))))
+    lines = materialize(with_parsed_dates(distinct_lines(rows_with_keys(deliveries, missing, "id"))))
     ledger.append(as_ledger_rows(lines, stored))
     shown = ("period", "product_class", "customer_id", "item_code", "qty", "net_amount")
     return ledger.read().select(*line_identity(), *shown)
@@ -77,7 +77,7 @@ def superseded_postings(ledger: DataFrame) -> DataFrame:
         "source_key", "kept_figures", *named(kept_row_id="row_id")
     )
     return (
-        attach(postings, broadcast_if_small(kept), ["source_key"], "inner")
+        attach_evenly(postings, broadcast_if_small(kept), ["source_key"], "inner")
         .where(F.col("row_id") != F.col("kept_row_id"))
         .withColumn("same_figures", figures == F.col("kept_figures"))
         .drop("kept_figures")

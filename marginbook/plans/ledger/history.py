@@ -10,7 +10,7 @@ from marginbook.functions.measures import profit
 from marginbook.functions.money import SUM, finish_totals, total
 from marginbook.operators import ordered
 from marginbook.operators.discounts import CUSTOMER_MONTH
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.revisions import REVISED_COLUMNS, latest_revisions, revised_rows, specialty_rows
 from marginbook.operators.winners import pick_winner
 from marginbook.sources.inputs import Tables, read_ledger, read_table
@@ -30,9 +30,9 @@ def specialty_revision_history(spark: SparkSession, tables: Tables, location: st
         .where(filled("row_id", "revised_at"))
         .select("row_id", "revision_id", *named(valid_from="revised_at"), *REVISED_COLUMNS)
     )
-    effective = pick_winner(dated, ["row_id", "valid_from"], ["revision_id"])
+    relevant = attach_evenly(dated, stored.select("row_id"), ["row_id"], "left_semi", "revision_id")
     later = ordered.with_running(
-        attach(effective, stored.select("row_id"), ["row_id"], "inner"),
+        pick_winner(relevant, ["row_id", "valid_from"], ["revision_id"]),
         ["row_id"],
         ["valid_from"],
         version_no=ordered.rank(),

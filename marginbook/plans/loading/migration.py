@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.columns import filled, named
+from marginbook.functions.columns import named
 from marginbook.functions.money import finish_totals, or_zero, total
-from marginbook.operators import evolution
-from marginbook.operators.joins import attach, rows_with_keys
-from marginbook.session import concurrently
+from marginbook.operators import evolution, retyping
+from marginbook.operators.joins import attach, broadcast_if_small
 from marginbook.sources import schemas
 from marginbook.sources.inputs import Tables, read_ledger, read_table
 from marginbook.sources.stored import open_table, start_from_input
@@ -23,7 +22,7 @@ def add_missing_columns(spark: SparkSession, tables: Tables) -> DataFrame:
 def audit_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
     """Before a type change, count the null, empty, valid and invalid values of each column concerned."""
     staging, ledger = (
-        evolution.count_numeric_text(read_table(spark, tables, name), targets).select(
+        retyping.count_numeric_text(read_table(spark, tables, name), targets).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name, targets in (("staging_lines", schemas.STAGING_NUMBERS), ("ledger_lines", _LEDGER_KEY))
@@ -33,18 +32,18 @@ def audit_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def clean_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
     """The staging ledger, still as text, with everything that would block its conversion set to null."""
-    return evolution.clean_numeric_text(read_table(spark, tables, "staging_lines"), schemas.STAGING_NUMBERS)
+    return retyping.clean_numeric_text(read_table(spark, tables, "staging_lines"), schemas.STAGING_NUMBERS)
 
 
 def retype_measures(spark: SparkSession, tables: Tables) -> DataFrame:
     """The staging ledger with its 29 measures as decimals, and the number of bad values cleared per row."""
-    return evolution.retype_leniently(read_table(spark, tables, "staging_lines"), schemas.STAGING_MEASURES)
+    return retyping.retype_leniently(read_table(spark, tables, "staging_lines"), schemas.STAGING_MEASURES)
 
 
 def retype_key(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ledger row's source id as an integer: cleaned first, then converted strictly."""
-    cleaned = evolution.clean_numeric_text(read_ledger(spark, tables).select("row_id", "source_id"), _LEDGER_KEY)
-    return evolution.retype(cleaned, _LEDGER_KEY)
+    cleaned = retyping.clean_numeric_text(read_ledger(spark, tables).select("row_id", "source_id"), _LEDGER_KEY)
+    return retyping.retype(cleaned, _LEDGER_KEY)
 
 
 def migrate_staging_ledger(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
@@ -55,15 +54,15 @@ def migrate_staging_ledger(spark: SparkSession, tables: Tables, location: str |
     """
     table = start_from_input(open_table(spark, location, "staging-ledger"), tables, "staging_lines")
     staged = table.read()
-    if evolution.text_fields(staged, schemas.STAGING_NUMBERS):
+    if retyping.holds_text(staged, schemas.STAGING_NUMBERS):
         extended = evolution.add_missing_columns(staged, schemas.STAGING_ADDITIONS)
-        flagged = evolution.with_first_invalid(staged, schemas.STAGING_NUMBERS)
-        migrated, _ = concurrently(
-            spark,
-            lambda: table.draft(evolution.retype_leniently(extended, schemas.STAGING_NUMBERS)),
-            lambda: table.side_table("invalid_rows").overwrite(flagged.where(filled("first_invalid"))),
-        )
-        table.replace_all(migrated)
+        with_text = extended.withColumn("original", F.struct(*staged.columns))
+        typed = retyping.retype_leniently(with_text, schemas.STAGING_NUMBERS)
+        # The draft carries the text of invalid rows along, so that the table is parsed only once.
+        is_invalid = F.col("invalid_cells") > 0
+        draft = table.draft(typed.withColumn("original", F.when(is_invalid, F.col("original"))))
+        table.side_table("invalid_rows").overwrite(table.read_draft(draft).where(is_invalid).select("original.*"))
+        table.replace_all(draft.without("original"))
     return table.read()
 
 
@@ -79,9 +78,9 @@ def retype_staging_strict(spark: SparkSession, tables: Tables, location: str | N
     verdicts.overwrite(_judge_loads(staged))
     loads = verdicts.read()
 
-    converted = loads.where(F.col("outcome") == "converted").select("cperiod")
-    accepted = rows_with_keys(staged, converted, null_keys_match=True)
-    typed.overwrite(evolution.retype(accepted, schemas.STAGING_NUMBERS))
+    converted = broadcast_if_small(loads.where(F.col("outcome") == "converted").select("cperiod"))
+    accepted = attach(staged, converted, ["cperiod"], "left_semi", null_keys_match=True)
+    typed.overwrite(retyping.retype(accepted, schemas.STAGING_NUMBERS))
 
     controls = {"written_rows": F.count("*"), "qty": total("nnum"), "net_amount": total("norigmny1")}
     written = typed.read().groupBy("cperiod").agg(*named(**controls))
@@ -91,7 +90,7 @@ def retype_staging_strict(spark: SparkSession, tables: Tables, location: str | N
 
 def _judge_loads(staged: DataFrame) -> DataFrame:
     return (
-        evolution.with_first_invalid(staged, schemas.STAGING_NUMBERS)
+        retyping.with_first_invalid(staged, schemas.STAGING_NUMBERS)
         .groupBy("cperiod")
         .agg(*named(staged_rows=F.count("*"), invalid_rows=F.count("first_invalid"), offence=F.min("first_invalid")))
         .withColumn("outcome", F.when(F.col("invalid_rows") == 0, "converted").otherwise("refused"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import SUM, finish_totals, or_zero, times, total
 from marginbook.functions.text import to_id
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.months import group_consecutive_months, with_month
 from marginbook.operators.ordered import exact_median
 from marginbook.operators.pricing import CUSTOMER_GRAIN, ITEM_GRAIN, PriceBook, price_winners
@@ -42,7 +42,7 @@ def base_price_recheck(spark: SparkSession, tables: Tables, policy: Policy = STA
     )
     agreements = distinct_lines(read_deliveries(spark, tables).select("id", "by_customer"))
     book = PriceBook(read_table(spark, tables, "base_prices"))
-    repriced = book.price(attach(posted, agreements, ["id"], "inner"))
+    repriced = book.price(attach_evenly(posted, agreements, ["id"], "inner"), identity="row_id")
     departing = repriced.where(filled("unit_base_price") & ~F.equal_null("unit_base_price", "old_price"))
     return finish_totals(
         with_base_revenue(departing, policy).select(

@@ -74,11 +74,8 @@ def price_volume_cost_bridge(spark: SparkSession, tables: Tables) -> DataFrame:
         .withColumns({f"gross_profit_{m}": F.col(f"revenue_{m}") - F.col(f"cost_{m}") for m in years})
     )
     effects = _bridge_effects()
-    is_comparable = (F.col("qty_before") > 0) & (F.col("qty_after") > 0)
-    customers = items.groupBy("customer_id").agg(
-        *(total(name).alias(name) for name in ("gross_profit_before", "gross_profit_after")),
-        *(total(F.when(is_comparable, effect)).alias(name) for name, effect in effects.items()),
-    )
+    sums = [total(name).alias(name) for name in ("gross_profit_before", *effects, "gross_profit_after")]
+    customers = items.withColumns(effects).groupBy("customer_id").agg(*sums)
     other = (F.col("gross_profit_after") - add("gross_profit_before", *effects)).alias("other_effect")
     return finish_totals(customers.select("customer_id", "gross_profit_before", *effects, other, "gross_profit_after"))
 
@@ -86,10 +83,11 @@ def price_volume_cost_bridge(spark: SparkSession, tables: Tables) -> DataFrame:
 def _bridge_effects() -> dict[str, Column]:
     """Each effect compares this year with last year's amounts scaled to this year's quantity."""
     before, after = F.col("qty_before"), F.col("qty_after")
+    divisor = F.when((before > 0) & (after > 0), before)
     return {
-        "volume_effect": prorate_to_cents([("gross_profit_before", after - before)], before),
-        "price_effect": prorate_to_cents([("revenue_after", before), ("revenue_before", -after)], before),
-        "cost_effect": prorate_to_cents([("cost_before", after), ("cost_after", -before)], before),
+        "volume_effect": prorate_to_cents([("gross_profit_before", after - before)], divisor),
+        "price_effect": prorate_to_cents([("revenue_after", before), ("revenue_before", -after)], divisor),
+        "cost_effect": prorate_to_cents([("cost_before", after), ("cost_after", -before)], divisor),
     }
 
 

@@ -3,7 +3,10 @@
 Every write goes to a new folder under `data/` and then publishes a small numbered record under
 `versions/` that lists the folders making up the table. Until that record exists, readers see the
 previous version. Nothing is ever overwritten or deleted, and a change costs only the rows it touches:
-closing a month does not copy the years before it. A table has one writer at a time.
+closing a month does not copy the years before it.
+
+A writer builds on the version that it last read. If another has published since, the number is taken and
+the write fails with `FileExistsError` instead of undoing the other's change.
 """
 
 from collections import defaultdict
@@ -36,14 +39,12 @@ class Part:
     Attributes:
         path: Where its Parquet files are.
         role: Whether it holds rows, changes or removals.
-        written_in: The number of the version that it was written for.
         period: The one period it holds, or None if it may hold any.
         replaced: Periods whose rows in it no longer count.
     """
 
     path: str
     role: str
-    written_in: int
     period: str | None = None
     replaced: Sequence[str] = ()
 
@@ -60,6 +61,11 @@ class Draft:
         """The inverse of `dataclasses.asdict`."""
         return cls(record["schema"], [Part(**part) for part in record["parts"]])
 
+    def without(self, name: str) -> "Draft":
+        """The same files, with one of their columns left out of the table."""
+        shown = [column for column in self.schema["fields"] if column["name"] != name]
+        return replace(self, schema={**self.schema, "fields": shown})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -86,6 +92,7 @@ class VersionedTable:
         self._key = list(key)
         self._by_period = by_period
         self._latest = Version()
+        self.latest()
 
     def side_table(self, name: str, key: Sequence[str] = ()) -> "VersionedTable":
         """A table kept beside this one, for rejected rows and other by-products."""
@@ -124,7 +131,7 @@ class VersionedTable:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet files, which are referred to and never changed."""
-        self._publish(schema.jsonValue(), [Part(path, _ROWS, written_in=0)])
+        self._publish(schema.jsonValue(), [Part(path, _ROWS)])
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Publish a version that holds just these rows."""
@@ -148,11 +155,8 @@ class VersionedTable:
 
     def replace_periods(self, draft: Draft, periods: Collection[str], **notes: Any) -> None:
         """Publish a version in which the periods hold the draft's rows for them, even if that is none."""
-        state = self.latest()
+        state = self._latest
         added = [part for part in draft.parts if part.period in periods]
-        changed_in = [part.written_in for part in state.parts if part.role != _ROWS]
-        if any(max(changed_in, default=0) >= part.written_in for part in added):
-            raise RuntimeError(f"rows of {self.folder.uri} were changed after the draft was written")
         kept = [
             part if part.period else replace(part, replaced=sorted({*part.replaced, *periods}))
             for part in state.parts
@@ -162,8 +166,7 @@ class VersionedTable:
 
     def annotate(self, **notes: Any) -> None:
         """Publish a version with the same rows and these notes."""
-        state = self.latest()
-        self._publish(state.schema, state.parts, **notes)
+        self._publish(self._latest.schema, self._latest.parts, **notes)
 
     def compact(self) -> None:
         """Rewrite the current rows in one piece, so that reads need not merge changes any more."""
@@ -199,7 +202,7 @@ class VersionedTable:
             raise ValueError("a table needs a key to change or remove single rows")
         number, target = self._next_folder()
         rows.withColumn(_WRITTEN_IN, F.lit(number)).write.parquet(target.uri)
-        return Draft(rows.schema.jsonValue(), [Part(target.uri, role, number)])
+        return Draft(rows.schema.jsonValue(), [Part(target.uri, role)])
 
     def _write_periods(self, rows: DataFrame, **options: str) -> Draft:
         number, target = self._next_folder()
@@ -207,18 +210,18 @@ class VersionedTable:
         writer.partitionBy(_PERIOD_FOLDER).parquet(target.uri)
         prefix = f"{_PERIOD_FOLDER}="
         parts = [
-            Part((target / name).uri, _ROWS, number, period=name.removeprefix(prefix))
+            Part((target / name).uri, _ROWS, period=name.removeprefix(prefix))
             for name in target.names()
             if name.startswith(prefix)
         ]
         return Draft(rows.drop(_PERIOD_FOLDER).schema.jsonValue(), parts)
 
     def _next_folder(self) -> tuple[int, SharedPath]:
-        number = self.latest().number + 1
+        number = self._latest.number + 1
         return number, self.folder / "data" / unique_name(f"{number:08d}")
 
     def _extend(self, draft: Draft, notes: Mapping[str, Any]) -> DataFrame:
-        state, written = self.latest(), self.read_draft(draft)
+        state, written = self._latest, self.read_draft(draft)
         added = [] if written.isEmpty() else draft.parts
         schema = _widened(state.schema, draft.schema)
         if added or notes or schema != state.schema:
@@ -226,7 +229,7 @@ class VersionedTable:
         return written
 
     def _publish(self, schema: dict[str, Any], parts: Sequence[Part], **notes: Any) -> None:
-        state = self.latest()
+        state = self._latest
         version = Version(state.number + 1, schema, self._key or state.key, parts, {**state.notes, **notes})
         self._record(version.number).publish_json(asdict(version))
         self._latest = version

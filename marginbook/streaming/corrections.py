@@ -32,7 +32,7 @@ def match_corrections(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read() if seen.exists() else batch.limit(0)
-        repeats = rows_with_keys(earlier.select("id"), batch.select("id"))
+        repeats = rows_with_keys(earlier.select("id"), batch.select("id"), "id")
         arrived = materialize(distinct_lines(batch).join(repeats, "id", "left_anti"), spark)
         new = broadcast_if_small(arrived)
         found = correction_pairs(new, arrived.unionByName(earlier), window).union(correction_pairs(earlier, new, window))

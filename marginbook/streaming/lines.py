@@ -42,10 +42,14 @@ def post_generic_lines(
         concurrently(
             spark,
             lambda: append_once(posted, priced.select(*_POSTED_COLUMNS), batch_id),
-            lambda: append_once(quarantine, lines.where(~is_period("period")), batch_id),
+            lambda: append_once(quarantine, lines.where(~is_period("period")).select("rejected.*"), batch_id),
         )
 
-    return each_batch(distinct_lines(generic_deliveries(with_ledger_names(source_lines))), posted, post)
+    deliveries = generic_deliveries(with_ledger_names(source_lines)).select(
+        *("id", "period", "item_code", "customer_id", "by_customer", "qty", "base_revenue_adj"),
+        F.when(~is_period("period"), F.struct("*")).alias("rejected"),
+    )
+    return each_batch(distinct_lines(deliveries), posted, post)
 
 
 def stream_post_generic_lines(

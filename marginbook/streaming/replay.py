@@ -1,7 +1,6 @@
 """Feeding a stored table through a streaming job, to backfill its output or to rehearse a restart."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from marginbook.sources.files import SharedPath
 from marginbook.sources.versioned import VersionedTable
 from marginbook.sources.workspace import unique_name
 
+_PACKING_LIST = "files_per_delivery.json"
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under a folder."""
@@ -29,26 +30,34 @@ def replay(
     """Deliver the rows, unchanged, to the inbox of the job that maintains `table`, a batch per delivery.
 
     The job runs until it has taken `stop_after` deliveries and ends. When the rest have arrived it is
-    started again, and carries on from its saved progress.
+    started again, and carries on from its saved progress. A table gets one replay: calling this again only
+    finishes one that was interrupted.
     """
-    run = unique_name("replay")
-    inbox = table.folder / "inbox"
-    parcels = _pack(rows, table.folder / run, deliveries)
-    files_per_batch = ceil(sum(len(parcel.names()) for parcel in parcels) / len(parcels))
-    numbered = list(enumerate(parcels))
-    for arriving in filter(None, (numbered[:stop_after], numbered[stop_after:])):
-        for number, parcel in arriving:
-            parcel.move_to(inbox / f"{run}-{number}")
-        stream = read_inbox(rows.sparkSession, inbox.uri, rows.schema, files_per_batch)
+    inbox, packed = table.folder / "inbox", table.folder / "replay"
+    if not packed.exists():
+        _pack(rows, table.folder / unique_name("packing"), deliveries).move_to(packed)
+    files = (packed / _PACKING_LIST).read_json()
+    parcels = sorted(files)
+    for arriving in filter(None, (parcels[:stop_after], parcels[stop_after:])):
+        for parcel in arriving:
+            if not (inbox / parcel).exists():
+                (packed / f"delivery={parcel}").move_to(inbox / parcel)
+        stream = read_inbox(rows.sparkSession, inbox.uri, rows.schema, max(files.values()))
         job(stream).trigger(availableNow=True).start().awaitTermination()
 
 
-def _pack(rows: DataFrame, folder: SharedPath, deliveries: int) -> list[SharedPath]:
+def _pack(rows: DataFrame, folder: SharedPath, deliveries: int) -> SharedPath:
     """Rows are dealt out in turn, which puts copies of a row and related rows into different deliveries."""
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(folder.uri)
-    parcels = [folder / name for name in folder.names() if name.startswith("delivery=")]
-    if not parcels:
-        parcels = [folder / "empty"]
-        rows.write.parquet(parcels[0].uri)
-    return parcels
+    first = folder / "delivery=0"
+    if not first.exists():
+        # No rows at all: an empty delivery still lets the job create its table.
+        rows.write.parquet(first.uri)
+    files = {
+        name.removeprefix("delivery="): sum(file.endswith(".parquet") for file in (folder / name).names())
+        for name in folder.names()
+        if name.startswith("delivery=")
+    }
+    (folder / _PACKING_LIST).publish_json(files)
+    return folder

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from marginbook import build_session
-from marginbook.operators.joins import BROADCAST_LIMIT_SETTING
+from marginbook.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.awkward import awkward_rows
 from tests.support import settings, write_tables
 
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Tests run many short queries, on which the JVM's optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -30,9 +30,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables of any size: nothing is small enough to broadcast or to share a partition."""
+    """Plan as for tables of any size: nothing is broadcast, no partitions are merged, and keys are hot."""
     large = {
         BROADCAST_LIMIT_SETTING: "-1",
+        HOT_KEY_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -42,8 +43,13 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dir():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_dir):
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,6 @@
 """Every job that has one right answer, with the SQL that states it."""
 
-from marginbook.plans.audits import documents, figures
+from marginbook.plans.audits import documents, entries, figures
 from marginbook.plans.audits import sql as audit_sql
 from marginbook.plans.discounts import limits, offsets, pools
 from marginbook.plans.discounts import sql as discount_sql
@@ -28,6 +28,7 @@ EXACT_JOBS = {
     run.build_generic_lines: forecast_sql.GENERIC_LINES,
     run.apply_cross_period: forecast_sql.CROSS_PERIOD_DISCOUNTS,
     checks.check_run_scope: forecast_sql.RUN_SCOPE,
+    checks.preview_forecast: forecast_sql.FORECAST_PREVIEW,
     checks.reconcile_ledger: forecast_sql.RECONCILIATION,
     close.resume_period_close: forecast_sql.CLOSE_EFFECT,
     stages.load_specialty_rows: forecast_sql.OPEN_SPECIALTY_ROWS,
@@ -79,6 +80,7 @@ EXACT_JOBS = {
     offsets.order_invoice_clusters: discount_sql.INVOICE_CLUSTERS,
     pools.discount_pool_balance: discount_sql.POOL_BALANCE,
     pools.discount_lag_triangle: discount_sql.LAG_TRIANGLE,
+    pools.discount_accrual: discount_sql.DISCOUNT_ACCRUAL,
     pools.gross_to_net_waterfall: discount_sql.GROSS_TO_NET,
     limits.discount_carry_forward: discount_sql.DISCOUNT_ACCOUNTS,
     limits.capped_discount_allocation: discount_sql.CAPPED_DISCOUNTS,
@@ -110,6 +112,9 @@ EXACT_JOBS = {
     figures.ledger_footing_check: audit_sql.BROKEN_FOOTINGS,
     figures.ledger_control_totals: audit_sql.CONTROL_TOTALS,
     figures.revenue_cutoff_check: audit_sql.CUTOFF_FAILURES,
+    entries.unusable_keys: audit_sql.UNUSABLE_KEYS,
+    entries.repeated_discount_pools: audit_sql.REPEATED_POOLS,
+    entries.compare_staging_with_ledger: audit_sql.STAGING_COMPARISON,
     documents.tax_invoice_audit: audit_sql.TAX_NUMBER_FINDINGS,
     documents.match_returns_to_sales: audit_sql.RETURNS_WITH_SALES,
     documents.correction_chain_roots: audit_sql.CORRECTION_CHAINS,

@@ -34,6 +34,17 @@ def frame(spark, ddl, rows):
     return spark.createDataFrame(arrow_table(schema, [dict(zip(schema.names, row)) for row in rows]), schema)
 
 
+def numbered(key, rows):
+    """The rows with ids from 1 in the named column."""
+    return [{key: number, **row} for number, row in enumerate(rows, 1)]
+
+
+def rounded(fraction, places=8):
+    """An exact fraction rounded half away from zero."""
+    size = math.floor(abs(fraction) * 10**places * 2 + 1) // 2
+    return Decimal(f"{size if fraction > 0 else -size}e-{places}")
+
+
 def write_tables(folder, **rows):
     """Write all input tables to the folder and return its path."""
     assert set(rows) <= set(INPUT_SCHEMAS)
