@@ -15,7 +15,7 @@ _MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_DECIMAL = _MANTISSA + r"\s*+\z"
 _SCIENTIFIC = _MANTISSA + r"[eE]([+-]?[0-9]++)\s*+\z"
 _SCIENTIFIC_ZERO = r"\A\s*+[+-]?[0.]++[eE]"
-_DATE = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})(?: |\z)"
+_DATE = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?: |\z)"
 
 
 def has_text(text: ColumnOrName) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import any_of, filled, named
 from marginbook.functions.money import AMOUNT, SUM, add, divide, or_zero, times, total
-from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly
+from marginbook.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,13 @@ class Spread:
             name: add(times("qty", f"{name}_per_unit"), F.when(takes_remainder, F.col(f"{name}_remainder")))
             for name in self.names
         }
+        needed = ["taker", *(f"{name}_{term}" for name in self.names for term in ("per_unit", "remainder"))]
+        helpers = [name for name in needed if name not in keep]
+        terms = self.terms.select(*self.keys, *keep, *helpers)
         return (
-            attach_evenly(lines, self.terms, self.keys, identity=self.rank, sample_from=self.lines)
+            attach_evenly(lines, terms, self.keys, identity=self.rank, sample_from=self.lines)
             .withColumns({name: share.cast(AMOUNT) for name, share in shares.items()})
-            .drop(*(name for name in self.terms.columns if name not in (*self.keys, *keep)))
+            .drop(*helpers)
         )
 
     def leftover(self) -> DataFrame:
@@ -83,40 +87,43 @@ def spread_terms(
 
     Lines must have no null key. Groups of fewer than `min_lines` lines get no terms.
 
-    A rate times a whole quantity needs no rounding, so those shares are known from the group's sum. Only
-    lines with a fractional quantity are visited a second time to find the remainder. The payments come
-    along on that visit so that it reaches every group.
+    The remainder needs the sum of the rounded shares. The whole part of a quantity causes no rounding, and
+    equal fractions, such as half packs, round alike, so one aggregation nearly always settles it. Only the
+    lines of groups with several different fractions are visited a second time.
     """
-    is_fractional = F.col("qty") != F.floor("qty")
+    entries = entries.withColumn("fraction", F.col("qty") % 1)
+    fraction = F.when(F.col("fraction") != 0, F.abs("fraction").cast("decimal(8,8)"))
     groups = (
         entries.groupBy(*keys)
         .agg(
             *named(
                 group_lines=F.count(rank),
                 group_qty=total("qty"),
-                whole_qty=total(F.when(~is_fractional, F.col("qty"))),
                 taker=F.max(F.when(F.col("qty") != 0, F.col(rank))),
+                fractional_qty=total("fraction"),
+                fraction=F.max(fraction),
+                is_mixed=F.min(fraction) < F.max(fraction),
             ),
             *(F.sum(name).cast(SUM).alias(f"{name}_pool") for name in names),
         )
         .where(any_of(filled(f"{name}_pool") for name in names) & (F.col("group_lines") >= min_lines))
         .withColumns({f"{name}_per_unit": divide(f"{name}_pool", "group_qty", SUM) for name in names})
+        .withColumn("equal_fractions", F.when(~F.col("is_mixed"), divide("fractional_qty", "fraction", SUM)))
+        .withColumns({f"{name}_remainder": _remainder(name) for name in names})
     )
-    revisited = (
-        entries.where(is_fractional | any_of(map(filled, names)))
-        .groupBy(*keys, F.when(is_fractional, F.col("qty")).alias("qty"))
-        .agg(F.count("*").alias("alike"))
-    )
-    terms = (
-        attach(revisited, groups, keys, "inner", null_keys_match=True)
-        .groupBy(*groups.columns)
-        .agg(*(_remainder(name).alias(f"{name}_remainder") for name in names))
-        .drop("whole_qty")
-    )
-    return broadcast_if_small(terms)
+    terms = materialize(groups.drop("fractional_qty", "fraction", "equal_fractions"))
+    mixed = terms.where("is_mixed")
+    if mixed.count():
+        visited = attach_evenly(entries.where(F.col("fraction") != 0), mixed, keys, "inner", rank)
+        parts = visited.groupBy(*keys).agg(*(total(times("fraction", f"{n}_per_unit")).alias(n) for n in names))
+        settled = {f"{name}_remainder": (F.col(f"{name}_remainder") - or_zero(name)).cast(SUM) for name in names}
+        terms = materialize(attach(terms, parts, keys).withColumns(settled).drop(*names))
+    return terms
 
 
 def _remainder(name: str) -> Column:
+    """The pool less what the whole parts of the quantities take, and the fractions if they are all equal."""
     per_unit = f"{name}_per_unit"
-    handed_out = times("whole_qty", per_unit, SUM) + total(times(times("qty", per_unit), "alike", SUM))
-    return (F.col(f"{name}_pool") - handed_out).cast(AMOUNT)
+    for_whole_parts = times(F.col("group_qty") - F.col("fractional_qty"), per_unit, SUM)
+    for_fractions = times(times("fraction", per_unit, SUM), "equal_fractions", SUM)
+    return (F.col(f"{name}_pool") - for_whole_parts - or_zero(for_fractions)).cast(SUM)

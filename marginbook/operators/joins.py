@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import all_of, filled
+from marginbook.sources.sizes import planned_bytes
 from marginbook.sources.workspace import materialize
 
 # The largest lookup that is broadcast, in bytes of Parquet.
@@ -97,7 +98,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def _is_small(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return planned_bytes(lookup) <= limit
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

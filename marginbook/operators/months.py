@@ -17,7 +17,9 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 def latest_month(rows: DataFrame) -> int:
     """The number of the latest valid period, or 0 if there is none."""
-    return rows.select("period").distinct().agg(F.max(month_number("period"))).first()[0] or 0
+    months = rows.select("period").distinct().select(F.zeroifnull(month_number("period")).alias("month"))
+    latest = months.orderBy(F.desc("month")).first()
+    return latest["month"] if latest else 0
 
 
 def month_span(series: DataFrame) -> tuple[int, int]:
@@ -28,8 +30,7 @@ def month_span(series: DataFrame) -> tuple[int, int]:
 
 def valid_periods(rows: DataFrame) -> list[str]:
     """The valid periods that occur, in order. The calendar bounds the list."""
-    periods = rows.select("period").distinct().agg(F.collect_set(F.when(is_period("period"), F.col("period"))))
-    return sorted(periods.first()[0])
+    return sorted(period for (period,) in rows.where(is_period("period")).select("period").distinct().collect())
 
 
 def fill_months(series: DataFrame, keys: Sequence[str], last_month: ColumnOrName) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginbook.functions import measures
 from marginbook.functions.money import TOTAL, total

@@ -1,5 +1,7 @@
 """Tests of the ledger's stored figures. Voided rows count, since the report counts them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from marginbook.operators.report import PERIOD_AND_CLASS
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.schemas import LEDGER_AMOUNTS
 
+_CONTROL_SCANS = 7
+
 
 def ledger_footing_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stored totals that no longer equal the sum of their stored components, one row per broken total."""
@@ -46,12 +50,16 @@ def _footings() -> dict[str, Column]:
 def ledger_control_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Counts, extremes and the sum of every amount column per month and class.
 
-    Taken before and after a run or migration, they show which columns it touched.
+    Taken before and after a run or migration, they show which columns it touched. Every row turns into 63
+    values, so the columns are shared out among several scans, none of which reads another's.
     """
-    value = F.col("value")
+    ledger, value = read_ledger(spark, tables), F.col("value")
+    scans = (
+        ledger.unpivot(PERIOD_AND_CLASS, LEDGER_AMOUNTS[first::_CONTROL_SCANS], "column_name", "value")
+        for first in range(_CONTROL_SCANS)
+    )
     return (
-        read_ledger(spark, tables)
-        .unpivot(list(PERIOD_AND_CLASS), list(LEDGER_AMOUNTS), "column_name", "value")
+        reduce(DataFrame.union, scans)
         .groupBy(*PERIOD_AND_CLASS, "column_name")
         .agg(
             *named(
@@ -73,6 +81,7 @@ def revenue_cutoff_check(spark: SparkSession, tables: Tables) -> DataFrame:
     `month_gap` is negative where the date is before the period, and null where there is no date.
     """
     gaps = {name: month_of_date(name) - F.col("month") for name in ("invoice_date", "ship_date", "tax_invoice_date")}
+    figures = named(line_count=F.count("*"), invoices=F.count_distinct("invoice_id"), revenue=total("restored_revenue"))
     carried = ["period", "invoice_id", "restored_revenue"]
     return finish_totals(
         with_month(read_ledger(spark, tables))
@@ -80,5 +89,5 @@ def revenue_cutoff_check(spark: SparkSession, tables: Tables) -> DataFrame:
         .unpivot(carried, list(gaps), "date_column", "month_gap")
         .where(~F.equal_null("month_gap", F.lit(0)))
         .groupBy("period", "date_column", "month_gap")
-        .agg(*named(line_count=F.count("*"), invoices=F.count_distinct("invoice_id"), revenue=total("restored_revenue")))
+        .agg(*figures)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import or_zero
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.months import latest_month, with_month
 from marginbook.plans.estimates.records import report_quality
 from marginbook.sources.inputs import Tables, read_ledger
@@ -86,14 +86,14 @@ def _with_estimates(rows: DataFrame, train: DataFrame) -> DataFrame:
         )
     )
 
-    def with_buyer_effect(target: DataFrame) -> DataFrame:
-        for key in ("channel", "customer_id"):
+    def with_buyer_effect(target: DataFrame, identity: str) -> DataFrame:
+        for key in ("customer_id", "channel"):
             effects = buyers.groupBy(key).agg(_mean(F.col("effect")).alias(f"{key}_effect"))
-            target = attach(target, broadcast_if_small(effects), [key])
+            target = attach_evenly(target, broadcast_if_small(effects), [key], identity=identity)
         return target.withColumn("effect", or_zero(F.coalesce("customer_id_effect", "channel_effect")))
 
     levels = materialize(
-        with_buyer_effect(cells)
+        with_buyer_effect(cells, "item_code")
         .groupBy("item_code", "month")
         .agg(*named(level=_mean(log_price - F.col("effect")), rows=F.sum("rows")))
     )
@@ -104,7 +104,7 @@ def _with_estimates(rows: DataFrame, train: DataFrame) -> DataFrame:
     rows = attach(rows, broadcast_if_small(levels.drop("rows")), ["item_code", "month"])
     rows = attach(attach(rows, broadcast_if_small(current), ["item_code"]), broadcast_if_small(items), ["item_code"])
     level = F.coalesce("level", "current", F.lit(overall).cast("double"))
-    return with_buyer_effect(rows).withColumn("estimated_price", F.exp(level + F.col("effect")))
+    return with_buyer_effect(rows, "row_id").withColumn("estimated_price", F.exp(level + F.col("effect")))
 
 
 def _mean(value: Column, weight: Column | None = None) -> Column:

@@ -51,7 +51,7 @@ def activity_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def approx_margin_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Estimated quantiles of the base margin rate per month and class, to judge the band limits by."""
+    """Estimated quantiles of the base margin rate per month and class, to set the band limits by."""
     rate = ratio(base_margin(), "base_revenue_factored")
     quantiles = F.percentile_approx(rate, [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
     return (

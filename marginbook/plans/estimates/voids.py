@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import ratio
+from marginbook.functions.text import to_id
 from marginbook.operators import ordered
 from marginbook.operators.months import month_span, with_month
 from marginbook.plans.estimates.records import load_parameters, report_quality, save_parameters
@@ -39,13 +40,13 @@ def void_risk_model(
 
 
 def invoice_features(ledger: DataFrame) -> DataFrame:
-    """Per invoice: its latest `month`, whether it was `voided`, and each signal averaged over its rows."""
+    """Per invoice: its latest `month`, whether it was `voided`, and its warning signals, from 0 to 1."""
     return (
         with_month(ledger.where(filled("invoice_id")))
         .groupBy("invoice_id")
         .agg(
             *named(month=F.max("month"), voided=F.count_if(F.col("is_void") == 1) > 0),
-            *(F.zeroifnull(F.avg(signal.cast("double"))).alias(name) for name, signal in _signals().items()),
+            *(F.zeroifnull(signal.cast("double")).alias(name) for name, signal in _signals().items()),
         )
     )
 
@@ -58,14 +59,17 @@ def score_invoices(invoices: DataFrame, model: VersionedTable) -> DataFrame:
 
 
 def _signals() -> dict[str, Column]:
-    """What an invoice shows when it is issued. The void flag itself is never among them."""
-    markup = F.ln(ratio("discounted_unit_price", "unit_base_price"))
+    """Aggregates of what an invoice shows when it is issued. The void flag itself is never among them."""
+
+    def share(condition: Column) -> Column:
+        return F.avg(condition.cast("int"))
+
     return {
-        "no_tax_number": F.isnull("tax_invoice_no") | ~F.col("tax_invoice_no").rlike(r"\A[0-9]+\z"),
-        "no_tax_date": F.isnull("tax_invoice_date"),
-        "at_month_end": F.datediff(F.last_day("invoice_date"), "invoice_date") < 3,
-        "returned": F.col("qty") < 0,
-        "markup": F.tanh(markup),
+        "no_tax_number": share(F.isnull(to_id("tax_invoice_no"))),
+        "no_tax_date": share(F.isnull("tax_invoice_date")),
+        "at_month_end": share(F.datediff(F.last_day("invoice_date"), "invoice_date") < 3),
+        "returned": share(F.col("qty") < 0),
+        "far_from_base_price": F.max(~ratio("discounted_unit_price", "unit_base_price").between(1 / 3, 3)),
     }
 
 

@@ -22,7 +22,6 @@ from marginbook.plans.forecast.checks import run_scope
 from marginbook.plans.forecast.run import draft_forecast, periods_to_run
 from marginbook.plans.reports.lines import publish_report
 from marginbook.policy import FORECAST_CLASSES, GENERIC, STANDARD, Policy
-from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables
 from marginbook.sources.stored import open_ledger
 from marginbook.sources.versioned import Draft, VersionedTable
@@ -97,11 +96,8 @@ class PeriodClose:
     def _begin(self) -> Progress:
         ledger, inputs = self._ledger, ForecastInputs.read(self._spark, self._tables)
         periods = periods_to_run(inputs.deliveries)
-        _, draft = concurrently(
-            self._spark,
-            lambda: _check_scope(ledger, inputs),
-            lambda: draft_forecast(ledger, inputs, periods, self._policy),
-        )
+        _check_scope(ledger, inputs)
+        draft = draft_forecast(ledger, inputs, periods, self._policy)
         ledger.side_table("calculated_totals").overwrite(_control_totals(ledger.read_draft(draft)))
         progress = Progress(ledger.latest().number, periods, asdict(draft), finished=[])
         ledger.annotate(close=asdict(progress))
@@ -129,9 +125,11 @@ class PeriodClose:
 
     def _effect(self) -> DataFrame:
         periods = self.progress.periods
-        effect = self._spark.range(1).select(
-            F.explode(F.lit(periods).cast("array<string>")).alias("period")
-        ).withColumn("product_class", F.explode(F.lit(list(FORECAST_CLASSES))))
+        effect = (
+            self._spark.range(1, numPartitions=1)
+            .withColumn("period", F.explode(F.lit(periods).cast("array<string>")))
+            .withColumn("product_class", F.explode(F.lit(list(FORECAST_CLASSES))))
+        )
         for moment, version in (("before", self.progress.opening_version), ("after", None)):
             totals = _control_totals(self._ledger.read(periods, version))
             effect = effect.join(totals.alias(moment), list(PERIOD_AND_CLASS), "left")

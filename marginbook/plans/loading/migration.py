@@ -9,6 +9,7 @@ from marginbook.operators import evolution, retyping
 from marginbook.operators.joins import attach, broadcast_if_small
 from marginbook.sources import schemas
 from marginbook.sources.inputs import Tables, read_ledger, read_table
+from marginbook.sources.sizes import on_all_cores
 from marginbook.sources.stored import open_table, start_from_input
 
 _LEDGER_KEY = schemas.declare((schemas.ID, "source_id"))
@@ -21,23 +22,22 @@ def add_missing_columns(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def audit_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
     """Before a type change, count the null, empty, valid and invalid values of each column concerned."""
-    staging, ledger = (
-        retyping.count_numeric_text(read_table(spark, tables, name), targets).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, targets in (("staging_lines", schemas.STAGING_NUMBERS), ("ledger_lines", _LEDGER_KEY))
-    )
+    counts = {
+        "staging_lines": retyping.count_numeric_text(_read_staging(spark, tables), schemas.STAGING_NUMBERS),
+        "ledger_lines": retyping.count_numeric_text(read_ledger(spark, tables), _LEDGER_KEY),
+    }
+    staging, ledger = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in counts.items())
     return staging.union(ledger).withColumn("convertible", F.col("invalid_values") == 0)
 
 
 def clean_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
     """The staging ledger, still as text, with everything that would block its conversion set to null."""
-    return retyping.clean_numeric_text(read_table(spark, tables, "staging_lines"), schemas.STAGING_NUMBERS)
+    return retyping.clean_numeric_text(_read_staging(spark, tables), schemas.STAGING_NUMBERS)
 
 
 def retype_measures(spark: SparkSession, tables: Tables) -> DataFrame:
     """The staging ledger with its 29 measures as decimals, and the number of bad values cleared per row."""
-    return retyping.retype_leniently(read_table(spark, tables, "staging_lines"), schemas.STAGING_MEASURES)
+    return retyping.retype_leniently(_read_staging(spark, tables), schemas.STAGING_MEASURES)
 
 
 def retype_key(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -55,7 +55,7 @@ def migrate_staging_ledger(spark: SparkSession, tables: Tables, location: str |
     table = start_from_input(open_table(spark, location, "staging-ledger"), tables, "staging_lines")
     staged = table.read()
     if retyping.holds_text(staged, schemas.STAGING_NUMBERS):
-        extended = evolution.add_missing_columns(staged, schemas.STAGING_ADDITIONS)
+        extended = evolution.add_missing_columns(on_all_cores(staged), schemas.STAGING_ADDITIONS)
         with_text = extended.withColumn("original", F.struct(*staged.columns))
         typed = retyping.retype_leniently(with_text, schemas.STAGING_NUMBERS)
         # The draft carries the text of invalid rows along, so that the table is parsed only once.
@@ -72,10 +72,10 @@ def retype_staging_strict(spark: SparkSession, tables: Tables, location: str | N
     Converted periods are saved at `location`. The side table `loads` names an offending column and value
     for each refused one. Returns the outcome per period, with control totals of what was written.
     """
-    staged = read_table(spark, tables, "staging_lines")
+    staged = _read_staging(spark, tables)
     typed = open_table(spark, location, "typed-staging")
     verdicts = typed.side_table("loads")
-    verdicts.overwrite(_judge_loads(staged))
+    verdicts.overwrite(_load_outcomes(staged))
     loads = verdicts.read()
 
     converted = broadcast_if_small(loads.where(F.col("outcome") == "converted").select("cperiod"))
@@ -88,7 +88,11 @@ def retype_staging_strict(spark: SparkSession, tables: Tables, location: str | N
     return finish_totals(outcomes.withColumns({name: or_zero(name) for name in controls}))
 
 
-def _judge_loads(staged: DataFrame) -> DataFrame:
+def _read_staging(spark: SparkSession, tables: Tables) -> DataFrame:
+    return on_all_cores(read_table(spark, tables, "staging_lines"))
+
+
+def _load_outcomes(staged: DataFrame) -> DataFrame:
     return (
         retyping.with_first_invalid(staged, schemas.STAGING_NUMBERS)
         .groupBy("cperiod")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.periods import is_period
-from marginbook.operators.joins import attach
+from marginbook.operators.joins import attach_evenly
 from marginbook.operators.months import with_month
 from marginbook.operators.posting import generic_deliveries
 from marginbook.operators.pricing import (
@@ -85,8 +85,8 @@ def base_price_fallback(spark: SparkSession, tables: Tables) -> DataFrame:
     usable = candidates.where(filled("unit_base_price"))
     for name, grain in (("item_price", ITEM_GRAIN), ("customer_price", CUSTOMER_GRAIN)):
         monthly = F.collect_list(F.struct("month", "period", "price_id", "unit_base_price")).alias(name)
-        keys = grain[1:]
-        unpriced = attach(unpriced, with_month(price_winners(usable, grain)).groupBy(*keys).agg(monthly), keys)
+        histories = with_month(price_winners(usable, grain)).groupBy(*grain[1:]).agg(monthly)
+        unpriced = attach_evenly(unpriced, histories, grain[1:], identity="id", sample_from=lines)
 
     proposal = F.array_max(F.filter(applicable_offer(), lambda price: price["month"] < F.col("month")))
     return unpriced.withColumn("proposal", proposal).select(

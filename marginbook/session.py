@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,8 @@ RECOMMENDED_SETTINGS = {
     # Joins are laid out so that adaptive execution can split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile methods above this size, and the ledger is wide enough to produce them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A forecast run or a micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember every id they have seen. RocksDB keeps that state on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,5 +40,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The cluster then works on one while another waits for its last tasks.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

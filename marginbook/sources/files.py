@@ -9,6 +9,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def unique_name(label: str) -> str:
+    """A name that starts with the label and that no other run will choose."""
+    return f"{label}-{uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class SharedPath:
     """A file or folder that every executor can reach."""
@@ -20,37 +25,32 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     @cached_property
-    def _path(self) -> Any:
+    def hadoop_path(self) -> Any:
+        """This path as Hadoop's `Path`."""
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
 
     @cached_property
-    def _files(self) -> Any:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def files(self) -> Any:
+        """Hadoop's `FileSystem` for this path."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._files.exists(self._path)
+        return self.files.exists(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The names in this folder, in order."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
-
-    def make_scratch_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        return sorted(status.getPath().getName() for status in self.files.listStatus(self.hadoop_path))
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename in one step. Raises `FileExistsError` rather than replace what is at the target."""
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
+        self.files.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.files.rename(self.hadoop_path, target.hadoop_path):
             raise FileExistsError(target.uri)
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
-        stream = self._files.open(self._path)
+        stream = self.files.open(self.hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -58,10 +58,24 @@ class SharedPath:
 
     def publish_json(self, content: Any) -> None:
         """Create a small JSON file so that readers see all of it or none. It must not exist yet."""
-        draft = SharedPath(self.spark, f"{self.uri}.{uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+        draft = SharedPath(self.spark, unique_name(f"{self.uri}.draft"))
+        stream = self.files.create(draft.hadoop_path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         draft.move_to(self)
+
+
+class ScratchFolder:
+    """A newly made folder of our own, and so the only kind that is ever removed: at the latest on exit."""
+
+    def __init__(self, parent: SharedPath):
+        self.path = parent / unique_name("scratch")
+        self.path.files.mkdirs(self.path.hadoop_path)
+        self.path.files.deleteOnExit(self.path.hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder and what is in it now."""
+        self.path.files.delete(self.path.hadoop_path, True)
+        self.path.files.cancelDeleteOnExit(self.path.hadoop_path)

@@ -68,7 +68,7 @@ SOURCE_LINES = declare(
     (FLAG, "isvoid"),
 )
 
-# The sales system's column names and what the ledger calls the same things.
+# The column names of the sales system and of the staging ledger, and what the ledger calls the same things.
 LEDGER_NAMES = {
     "cperiod": "period",
     "fapiaoqijian": "invoice_period",
@@ -102,8 +102,26 @@ LEDGER_NAMES = {
     "norigsubmny1": "offset_amount",
     "ntotalincomemny1": "pre_offset_amount",
     "norigdiscount1": "line_discount",
+    "cdq_je_bhs": "pre_offset_ex_tax",
     "unitbaseprice": "unit_base_price",
     "minimumpriceamount": "base_amount",
+    "dq_pz": "cur_discount",
+    "dq_pz_bhs": "cur_discount_ex_tax",
+    "sw_lpz_sr": "two_inv_away_revenue",
+    "lpz_sr_hj": "two_inv_revenue_total",
+    "sw_lpz_sr_hj": "two_inv_away_total",
+    "js_lpz_fy": "two_inv_fee_calc",
+    "zs_lpz_fy": "two_inv_fee_final",
+    "bhdq_pz_cdq_bhs": "base_revenue_pre_cross",
+    "fdq_pz": "cross_item",
+    "fdq_pz_bcdq": "catchup_item",
+    "fdq_pz_jt": "cross_shared",
+    "fdq_pz_bcdq_jt": "catchup_shared",
+    "fdq_pz_hj": "cross_total",
+    "fdq_pz_bcdq_hj": "catchup_total",
+    "fdq_pz_bcdq_bhs": "catchup_ex_tax",
+    "fdq_pz_bhs": "cross_ex_tax",
+    "pz_hj": "discount_total",
     "createtime": "create_time",
     "isvoid": "is_void",
 }

@@ -21,8 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marginbook.functions.columns import all_of
 from marginbook.functions.periods import is_period
-from marginbook.sources.files import SharedPath
-from marginbook.sources.workspace import unique_name
+from marginbook.sources.files import SharedPath, unique_name
 
 _WRITTEN_IN = "_written_in"
 _PERIOD_FOLDER = "period_folder"

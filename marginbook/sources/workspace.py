@@ -1,16 +1,15 @@
 """Working folders and intermediate tables, kept where the cluster's `spark.checkpoint.dir` points."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.sources.files import SharedPath
+from marginbook.sources.files import ScratchFolder, SharedPath, unique_name
 
-
-def unique_name(label: str) -> str:
-    """A folder name that starts with the label and that no other run will choose."""
-    return f"{label}-{uuid4().hex}"
+_scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -36,20 +35,32 @@ def output_folder(spark: SparkSession, location: str | None, label: str) -> Shar
     return shared_folder(spark) / unique_name(label)
 
 
-def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new folder that lasts until the application ends."""
-    folder = shared_folder(spark) / unique_name("scratch")
-    folder.make_scratch_folder()
-    return folder
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a long run does not pile them up.
+
+    DataFrames that read those tables must not be used afterwards.
+    """
+    made: list[ScratchFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there, in `spark` if it is given.
 
     Unlike a cache, the table survives the loss of an executor, cuts the lineage, can be read one column
-    at a time and tells the planner its true size.
+    at a time and tells the planner its true size. It lasts until its `scratch_scope` or the application ends.
     """
     spark = spark or rows.sparkSession
-    path = (scratch_folder(spark) / "rows").uri
+    folder = ScratchFolder(shared_folder(spark))
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
+    path = (folder.path / "rows").uri
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

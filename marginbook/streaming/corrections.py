@@ -34,8 +34,8 @@ def match_corrections(
         earlier = seen.read() if seen.exists() else batch.limit(0)
         repeats = rows_with_keys(earlier.select("id"), batch.select("id"), "id")
         arrived = materialize(distinct_lines(batch).join(repeats, "id", "left_anti"), spark)
-        new = broadcast_if_small(arrived)
-        found = correction_pairs(new, arrived.unionByName(earlier), window).union(correction_pairs(earlier, new, window))
+        new, all_lines = broadcast_if_small(arrived), arrived.unionByName(earlier)
+        found = correction_pairs(new, all_lines, window).union(correction_pairs(earlier, new, window))
         # Pairs first: if the job stops between the two, the repeated batch still sees its lines as new.
         append_once(pairs, found, batch_id)
         append_once(seen, arrived, batch_id)

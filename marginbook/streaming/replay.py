@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from marginbook.sources.files import SharedPath
+from marginbook.sources.files import SharedPath, unique_name
 from marginbook.sources.versioned import VersionedTable
-from marginbook.sources.workspace import unique_name
 
 _PACKING_LIST = "files_per_delivery.json"
 

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginbook.sources.versioned import VersionedTable
+from marginbook.sources.workspace import scratch_scope
 
 
 def each_batch(
     stream: DataFrame, table: VersionedTable, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to `handle`.
+    """A writer that hands each batch to `handle`, and then removes the scratch tables made for it.
 
     Progress is saved inside the table's folder, because batch numbers mean something only beside it.
     """
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", (table.folder / "progress").uri)
+    writer = stream.writeStream.foreachBatch(scratch_scope()(handle))
+    return writer.option("checkpointLocation", (table.folder / "progress").uri)
 
 
 def upsert_changes(aggregates: DataFrame, table: VersionedTable) -> DataStreamWriter:

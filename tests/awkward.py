@@ -22,7 +22,8 @@ PROVINCES = ["四川省", "重庆市", "四川", "北京市"]
 QUANTITIES = ["1", "1", "3", "7", "-1", "-3", "0", "0.5", "-0.5", "2.33333333", "0.00000007", "120000"]
 GOOD_NUMBERS = ["", "1", " 12 ", "\t-3.5\n", ".5", "12.", "+1e3", "2.5E-2", "-0.000000005", "0.123456784999"]
 BAD_NUMBERS = [" ", "1,000", "NaN", "12d", "１２", "1e16", "9999999999999999.999999995", ".", "1e", " 1"]
-DATE_TEXTS = ["2025-01-31", "2024-02-29 10:00", "2025-03-01 \nlate", ""] * 6 + ["2025-02-29", "2025-1-5", "2025-01-05T1"]
+DATE_TEXTS = ["2025-01-31", "2024-02-29 10:00", "2025-03-01 \nlate", ""] * 6
+DATE_TEXTS += ["2025-02-29", "2025-1-5", "2025-01-05T1"]
 START = datetime(2025, 1, 1)
 
 

@@ -10,6 +10,9 @@ from marginbook.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.awkward import awkward_rows
 from tests.support import settings, write_tables
 
+# Tests run many short queries, on which the JVM's optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +23,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tests run many short queries, on which the JVM's optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -31,9 +31,14 @@ def test_pools_without_lines_or_quantity_are_left_over(spark):
     assert leftover == [(None, "no_lines", "share", 7), ("a", "zero_qty", "share", 5), ("b", "no_lines", "share", 6)]
 
 
-def test_a_hot_group_of_fractional_quantities_matches_exact_fractions(spark, as_if_large):
+def test_whole_half_and_arbitrary_quantities_match_exact_fractions(spark, as_if_large):
     rng = random.Random(3)
-    lines = [(n, rng.choice("aaabcdefg"), Decimal(rng.randint(-(10**8), 10**9)).scaleb(-8)) for n in range(600)]
+
+    def quantity(key):
+        fraction = {"b": 0, "c": 50_000_000, "d": 33_333_333}.get(key, rng.randrange(10**8))
+        return (rng.randint(1, 9) + Decimal(rng.choice([0, fraction])).scaleb(-8)) * rng.choice([1, 1, -1])
+
+    lines = [(row_id, key, quantity(key)) for row_id, key in enumerate(rng.choices("aaabcdefg", k=600))]
     pools = {key: Decimal(rng.randint(-(10**12), 10**13)).scaleb(-8) for key in "abcdefg"}
     expected = {}
     for key, pool in pools.items():
@@ -54,7 +59,8 @@ def test_freight_that_cannot_be_spread_is_saved_and_completes_the_bills(spark, a
 
 def test_a_full_line_passes_its_excess_on(spark, make_tables):
     key = {"period": "2025-01", "customer_id": "K"}
-    ledger = numbered("row_id", [{**key, "qty": qty, "gross_amount": gross} for qty, gross in [(1, 5), (1, 90), (2, 90)]])
+    sales = [{**key, "qty": qty, "gross_amount": gross} for qty, gross in [(1, 5), (1, 90), (2, 90)]]
     for pool, expected in [(65, [(1, 5, 0), (2, 20, 0), (3, 40, 0)]), (200, [(1, 5, 15), (2, 90, 15), (3, 90, 15)])]:
-        tables = make_tables(ledger_lines=ledger, discount_pools=[{"pool_id": 1, **key, "kind": "cross", "amount": pool}])
+        pools = [{"pool_id": 1, **key, "kind": "cross", "amount": pool}]
+        tables = make_tables(ledger_lines=numbered("row_id", sales), discount_pools=pools)
         assert rows_of(capped_discount_allocation(spark, tables)) == expected

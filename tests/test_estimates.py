@@ -125,8 +125,8 @@ def test_the_demand_forecast_beats_both_baselines_on_unseen_months(spark, data_d
 
 def test_a_steady_buyer_is_forecast_in_full_and_one_freak_month_is_damped(spark, make_tables):
     def orders(customer, quantities):
-        months = enumerate(quantities, 1)
-        return [{"customer_id": customer, "item_code": customer, "period": f"2025-{m:02d}", "qty": q} for m, q in months]
+        pair = {"customer_id": customer, "item_code": customer}
+        return [{**pair, "period": f"2025-{month:02d}", "qty": qty} for month, qty in enumerate(quantities, 1)]
 
     ledger = orders("steady", [50] * 12) + orders("freak", [50] * 8 + [50_000] + [50] * 3)
     forecast = demand.demand_forecast(spark, make_tables(ledger_lines=numbered("row_id", ledger)))

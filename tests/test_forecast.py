@@ -24,9 +24,10 @@ LINE = {"cperiod": "2025-01", "cinvoicecustid": "K", "material_code": "A", "drug
 @pytest.fixture
 def tables(make_tables):
     """January has a specialty row, a provisional generic row and two generic lines; February has one line."""
+    own_figures = {"qty": 1, "restored_revenue": 500, "selling_expense": 7}
     return make_tables(
         ledger_lines=[
-            {**SALE, "row_id": 900, "product_class": SPECIALTY, "qty": 1, "restored_revenue": 500, "selling_expense": 7},
+            {**SALE, "row_id": 900, "product_class": SPECIALTY, **own_figures},
             {**SALE, "row_id": 901, "product_class": GENERIC, "qty": 50},
             {**SALE, "row_id": 902, "product_class": "其他", "qty": 50, "cogs": 1},
             {**SALE, "row_id": 2**62 + 1, "period": "2024-12", "product_class": GENERIC, "qty": 50, "cogs": 2},

@@ -58,7 +58,8 @@ def test_prorating_is_exact_where_the_products_outgrow_38_digits(spark):
     rows = [(a, b, c, abs(d) + abs(b) + 1) for a, b, c, d in rows]
     on_a_half_cent = [("0.005", 1, 0, 1), ("-0.005", 1, 0, 1), ("0.015", 1, "0.01", 3), ("0.015", 1, "-0.01", 3)]
     just_off_it = [("0.00000001", sign, half, 1) for sign in ("1e-8", "-1e-8") for half in ("0.005", "-0.005")]
-    rows += [tuple(map(Decimal, row)) for row in on_a_half_cent + just_off_it]
+    beyond_64_bits = [("12345678901.23456789", 120000, 0, "0.00000007")]
+    rows += [tuple(map(Decimal, row)) for row in on_a_half_cent + just_off_it + beyond_64_bits]
     expected = [rounded(Fraction(a) * Fraction(b) / Fraction(d) + Fraction(c), 2) for a, b, c, d in rows]
     prorated = prorate_to_cents([("a", F.col("b")), ("c", F.col("d"))], F.col("d"))
     assert evaluate(spark, prorated, rows, "decimal(30,8)") == expected

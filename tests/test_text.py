@@ -16,7 +16,7 @@ def assert_converts(spark, expression, expected):
 
 
 def test_ids(spark):
-    valid = {"12": 12, " \t+0012\n": 12, "-3": -3, "0" * 40 + "7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    valid = {"12": 12, " \t+0012\n": 12, "-3": -3, "0" * 40 + "7": 7} | {str(n): n for n in (2**63 - 1, -(2**63))}
     invalid = [None, "", " ", "1.5", "1.", "1e3", "1 2", "12L", "１２", "\x0012", "--1", str(2**63)]
     assert_converts(spark, to_id("text"), valid | dict.fromkeys(invalid))
 
@@ -45,6 +45,7 @@ def test_amounts(spark):
 def test_dates(spark):
     valid = dict.fromkeys(["2024-02-29", "2024-02-29 23:59:59", "2024-02-29 ", "2024-02-29 a\nb"], date(2024, 2, 29))
     invalid = [None, "", "2025-02-29", "2025-2-3", "2025-02", " 2025-02-03", "2025-02-03T10:00", "2025-02-03\n"]
+    invalid += ["0000-01-01", "0000-00-00"]
     assert_converts(spark, to_day("text"), valid | dict.fromkeys(invalid))
 
 

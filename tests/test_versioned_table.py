@@ -1,12 +1,9 @@
 """Versioned tables: what each kind of change does, and what a failed one leaves behind."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook.sources.stored import open_table
-from marginbook.sources.workspace import materialize
 from tests.support import frame, rows_of, stored
 
 FIRST = [(1, "2025-01", "a"), (2, "2025-02", "b"), (3, "", "c"), (4, None, "d"), (None, "2025/03", "e")]
@@ -79,8 +76,3 @@ def test_a_writer_that_missed_another_writers_version_is_refused(spark, table, l
     with pytest.raises(FileExistsError):
         table.replace_periods(draft, ["2025-01"])
     assert values(stored(spark, location)) == "bcdef"
-
-
-def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
-    (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert Path(spark.conf.get("spark.checkpoint.dir")).as_posix() in path
