@@ -24,7 +24,5 @@ def distinct_lines(deliveries: DataFrame) -> DataFrame:
     Spark applies the limit of one row per id before the shuffle as well as after it, and passes rows on
     whole, where `dropDuplicates` would aggregate every column by itself.
     """
-    if deliveries.isStreaming:
-        return deliveries.dropDuplicates(["id"])
     copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     return deliveries.withColumn("_copy", copy).where("_copy = 1").drop("_copy")

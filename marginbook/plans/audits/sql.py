@@ -133,3 +133,7 @@ WITH latest AS (
 SELECT cperiod AS period, column_name, count(*) AS staged_rows, count(row_id) AS posted_rows,
     count(row_id) FILTER (gap <> 0) AS differing_rows, {summed("if(row_id IS NULL, 0, gap)")} AS net_gap
 FROM (UNPIVOT gaps ON {", ".join(_STAGED_AS)} INTO NAME column_name VALUE gap) GROUP BY cperiod, column_name"""
+
+SAMPLING_WEIGHTS = """
+SELECT list((row_id, abs(gross_amount)) ORDER BY row_id) AS weights, sum(abs(gross_amount)) AS period_weight
+FROM ledger_lines WHERE gross_amount <> 0 GROUP BY period"""

@@ -80,7 +80,7 @@ def base_price_fallback(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     candidates = read_table(spark, tables, "base_prices")
     lines = with_month(generic_deliveries(read_deliveries(spark, tables)))
-    unpriced = distinct_lines(PriceBook(candidates).price(lines).where(F.isnull("price_id")))
+    unpriced = PriceBook(candidates).price(distinct_lines(lines)).where(F.isnull("price_id"))
 
     usable = candidates.where(filled("unit_base_price"))
     for name, grain in (("item_price", ITEM_GRAIN), ("customer_price", CUSTOMER_GRAIN)):

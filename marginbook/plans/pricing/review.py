@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import SUM, finish_totals, or_zero, times, total
 from marginbook.functions.text import to_id
-from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
+from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.operators.months import group_consecutive_months, with_month
 from marginbook.operators.ordered import exact_median
 from marginbook.operators.pricing import CUSTOMER_GRAIN, ITEM_GRAIN, PriceBook, price_winners
@@ -96,10 +96,11 @@ def unit_price_outliers(
     medians = exact_median(counts, ITEM_GRAIN, "gross_unit_price", "median_price", min_rows)
 
     distance = F.abs(F.col("gross_unit_price") - F.col("median_price"))
-    distances = attach(counts, medians, ITEM_GRAIN, "inner").withColumn("distance", distance)
+    compared = attach_evenly(counts, broadcast_if_small(medians), ITEM_GRAIN, "inner", "gross_unit_price")
+    distances = compared.withColumn("distance", distance)
     norms = exact_median(distances, [*ITEM_GRAIN, "median_price"], "distance", "median_deviation")
     return (
-        attach(priced, broadcast_if_small(norms), ITEM_GRAIN, "inner")
+        attach_evenly(priced, broadcast_if_small(norms), ITEM_GRAIN, "inner")
         .where((distance > F.col("median_deviation") * deviations) & (distance * 2 > F.col("median_price")))
         .withColumns({name: F.col(name).cast("decimal(38,10)") for name in ("median_price", "median_deviation")})
     )

@@ -34,6 +34,10 @@ class SharedPath:
         """Hadoop's `FileSystem` for this path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> "SharedPath":
+        """The same path with its file system and root spelled out, so that it can be recorded."""
+        return SharedPath(self.spark, self.files.makeQualified(self.hadoop_path).toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self.files.exists(self.hadoop_path)

@@ -73,12 +73,13 @@ class Version:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
     key: Sequence[str] = ()
+    by_period: bool = False
     parts: Sequence[Part] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table at `folder`.
+    """A table at `folder`. One that exists remembers its `key` and `by_period`.
 
     Args:
         folder: Where the table is, or is to be.
@@ -87,11 +88,11 @@ class VersionedTable:
     """
 
     def __init__(self, folder: SharedPath, key: Sequence[str] = (), by_period: bool = False):
-        self.folder = folder
-        self._key = list(key)
-        self._by_period = by_period
+        self.folder = folder.absolute()
         self._latest = Version()
-        self.latest()
+        stored = self.latest()
+        self._key = list(key or stored.key)
+        self._by_period = by_period or stored.by_period
 
     def side_table(self, name: str, key: Sequence[str] = ()) -> "VersionedTable":
         """A table kept beside this one, for rejected rows and other by-products."""
@@ -130,7 +131,7 @@ class VersionedTable:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet files, which are referred to and never changed."""
-        self._publish(schema.jsonValue(), [Part(path, _ROWS)])
+        self._publish(schema.jsonValue(), [Part(SharedPath(self.folder.spark, path).absolute().uri, _ROWS)])
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Publish a version that holds just these rows."""
@@ -229,7 +230,7 @@ class VersionedTable:
 
     def _publish(self, schema: dict[str, Any], parts: Sequence[Part], **notes: Any) -> None:
         state = self._latest
-        version = Version(state.number + 1, schema, self._key or state.key, parts, {**state.notes, **notes})
+        version = Version(state.number + 1, schema, self._key, self._by_period, parts, {**state.notes, **notes})
         self._record(version.number).publish_json(asdict(version))
         self._latest = version
 

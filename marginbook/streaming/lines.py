@@ -1,5 +1,9 @@
 """Streams of invoice lines from the sales system, which may deliver a line late and more than once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +14,6 @@ from marginbook.functions.periods import is_period
 from marginbook.operators.posting import generic_deliveries
 from marginbook.operators.pricing import PriceBook
 from marginbook.operators.revenue import with_base_revenue
-from marginbook.operators.winners import distinct_lines
 from marginbook.policy import STANDARD, Policy
 from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables, read_table, with_ledger_names
@@ -26,6 +29,19 @@ _POSTED_COLUMNS = ("id", "period", "item_code", "qty", "unit_base_price", "base_
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """A stream in which each `id` appears once, however late a copy arrives.
+
+    Spark sends all copies of an id to the one task that remembers it, so each task first thins out its own.
+    """
+
+    def without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["id"], return_index=True)[1])
+
+    return deliveries.mapInArrow(without_neighbouring_copies, deliveries.schema).dropDuplicates(["id"])
+
+
 def post_generic_lines(
     source_lines: DataFrame, prices: PriceBook, posted: VersionedTable, policy: Policy = STANDARD
 ) -> DataStreamWriter:
@@ -49,7 +65,7 @@ def post_generic_lines(
         *("id", "period", "item_code", "customer_id", "by_customer", "qty", "base_revenue_adj"),
         F.when(~is_period("period"), F.struct("*")).alias("rejected"),
     )
-    return each_batch(distinct_lines(deliveries), posted, post)
+    return each_batch(first_deliveries(deliveries), posted, post)
 
 
 def stream_post_generic_lines(
@@ -79,7 +95,7 @@ def keep_daily_revenue(source_lines: DataFrame, totals: VersionedTable, grace_da
     lines = with_ledger_names(source_lines).select(
         "id", *DAILY_REVENUE_KEY, "net_amount", "net_amount_adj", "is_void", "create_time"
     )
-    return upsert_changes(finish_totals(distinct_lines(lines).groupBy(*DAILY_REVENUE_KEY).agg(*figures)), totals)
+    return upsert_changes(finish_totals(first_deliveries(lines).groupBy(*DAILY_REVENUE_KEY).agg(*figures)), totals)
 
 
 def stream_daily_revenue(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.plans.audits.sampling import audit_value_sample
-from marginbook.plans.estimates import demand, outlook, prices, segments, sketches, voids
+from marginbook.plans.audits.sql import SAMPLING_WEIGHTS
+from marginbook.plans.estimates import demand, outlook, prices, segments, sketches, sql, voids
 from marginbook.sources.inputs import read_ledger, read_table
 from marginbook.sources.schemas import INPUT_SCHEMAS
 from marginbook.sources.stored import open_table
-from tests.support import numbered, rows_of, run_sql, stored
+from tests.support import assert_matches_sql, numbered, rows_of, run_sql, stored
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -29,11 +30,7 @@ def altered_ledger(spark, tables, from_period, **values):
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
-    _, exact = run_sql(
-        """SELECT grouping(period, province), period, province, count(*), count(DISTINCT customer_id),
-        count(DISTINCT invoice_id) FROM ledger_lines GROUP BY CUBE (period, province)""",
-        tables,
-    )
+    _, exact = run_sql(sql.ACTIVE_CUSTOMERS, tables)
     estimates = {row[:4]: row[4:] for row in sketches.approx_active_customers(spark, tables).collect()}
     assert set(estimates) == {row[:4] for row in exact}
     for row in exact:
@@ -41,11 +38,7 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_quantiles_are_rates_within_a_percent_of_their_place(spark, tables):
-    _, groups = run_sql(
-        """SELECT period, product_class, list_sort(list(1 - coalesce(cogs, 0) / base_revenue_factored))
-        FROM ledger_lines WHERE base_revenue_factored <> 0 GROUP BY period, product_class""",
-        tables,
-    )
+    _, groups = run_sql(sql.SORTED_MARGIN_RATES, tables)
     estimates = {row[:2]: row[2:] for row in sketches.approx_margin_quantiles(spark, tables).collect()}
     assert len(estimates) == len(groups)
     for period, product_class, rates in groups:
@@ -69,11 +62,7 @@ def test_frequent_pairs_are_found_among_far_more_pairs_than_counters(spark):
 
 
 def test_frequent_pairs_match_exact_counts(spark, tables):
-    _, counts = run_sql(
-        """SELECT customer_id, item_code, count(*) FROM ledger_lines
-        WHERE customer_id IS NOT NULL AND item_code IS NOT NULL GROUP BY ALL""",
-        tables,
-    )
+    _, counts = run_sql(sql.LINES_PER_PAIR, tables)
     lines = sum(count for *_, count in counts)
     expected = {(*row, lines) for row in counts if row[2] > 0.0015 * lines}
     assert set(rows_of(sketches.approx_heavy_customer_items(spark, tables))) == expected
@@ -83,11 +72,7 @@ def test_the_audit_sample_is_proportional_in_every_range_of_rows_and_repeatable(
     sample = rows_of(audit_value_sample(spark, tables))
     assert sample == rows_of(audit_value_sample(spark, {"ledger_lines": read_ledger(spark, tables).repartition(3)}))
     hits = {row_id: count for row_id, *_, count in sample}
-    _, periods = run_sql(
-        """SELECT list((row_id, abs(gross_amount)) ORDER BY row_id), sum(abs(gross_amount))
-        FROM ledger_lines WHERE gross_amount <> 0 GROUP BY period""",
-        tables,
-    )
+    _, periods = run_sql(SAMPLING_WEIGHTS, tables)
     assert sum(hits.values()) == 25 * len(periods)
     for rows, period_weight in periods:
         surplus = [Fraction(0)]
@@ -102,12 +87,7 @@ def test_the_audit_sample_is_proportional_in_every_range_of_rows_and_repeatable(
 def test_the_demand_forecast_beats_both_baselines_on_unseen_months(spark, data_dir, location, scale, error_ratio):
     sample_tables = str(data_dir / scale)
     forecast = demand.demand_forecast(spark, sample_tables, location)
-    _, booked = run_sql(
-        """SELECT customer_id, item_code, period, coalesce(sum(qty), 0) FROM ledger_lines
-        WHERE regexp_full_match(period, '202[45]-(0[1-9]|1[0-2])') AND customer_id || item_code IS NOT NULL
-        GROUP BY ALL""",
-        sample_tables,
-    )
+    _, booked = run_sql(sql.MONTHLY_DEMAND, sample_tables)
     qty = defaultdict(int, {tuple(key): value for *key, value in booked})
     pairs = {(customer, item) for customer, item, period in qty if period < "2025-10"}
     rows = rows_of(forecast)
@@ -180,18 +160,23 @@ def test_void_risk_ranks_held_out_invoices_without_seeing_their_labels(spark, sa
     assert blind == pytest.approx([risk for *_, risk in rows_of(scores)])
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    ("job", "figure", "highest"),
+    ("job", "figure", "limit", "other_columns"),
     [
-        (demand.demand_forecast, "forecast_qty", math.inf),
-        (prices.base_price_estimate, "estimated_price", math.inf),
-        (segments.customer_segments, "segment", 5),
-        (voids.void_risk_model, "void_risk", 1),
+        (demand.demand_forecast, "forecast_qty", math.inf, None),
+        (prices.base_price_estimate, "estimated_price", math.inf, sql.PRICE_ROW_USES),
+        (segments.customer_segments, "segment", 5, sql.CUSTOMER_FEATURES),
+        (voids.void_risk_model, "void_risk", 1, sql.INVOICE_LABELS),
     ],
+    ids=["demand", "prices", "segments", "voids"],
 )
-def test_models_give_every_awkward_row_a_finite_figure(spark, awkward_tables, as_if_large, job, figure, highest):
-    figures = [value for (value,) in job(spark, awkward_tables).select(figure).collect()]
-    assert figures and all(0 <= value < highest for value in figures)
+def test_models_give_every_awkward_row_a_finite_figure(spark, awkward_tables, job, figure, limit, other_columns):
+    result = job(spark, awkward_tables)
+    figures = [value for (value,) in result.select(figure).collect()]
+    assert figures and all(0 <= value < limit for value in figures)
+    if other_columns:
+        assert_matches_sql(result.drop(figure), other_columns, awkward_tables)
 
 
 def test_the_outlook_adds_up_on_every_level(spark, tables):
