@@ -1,14 +1,14 @@
 """Forecasting the quantity that each customer orders of each item."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
 from marginbook.functions.money import TOTAL, total
 from marginbook.functions.periods import period_of
-from marginbook.operators.joins import attach, broadcast_if_small
-from marginbook.operators.months import fill_months, month_span, with_month
+from marginbook.operators.months import month_span, with_month
 from marginbook.plans.estimates.records import report_quality
+from marginbook.plans.estimates.seasons import with_season
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.stored import open_table
 from marginbook.sources.workspace import materialize
@@ -22,8 +22,6 @@ _QUIET_MONTHS = 6
 _DOUBT = 0.6
 # A pair's best month counts at most this many times its other months with orders.
 _PEAK_LIMIT = 4
-# The number of lines at which chance explains half of a calendar month's departure from the average.
-_SEASON_EVIDENCE = 100
 
 
 def demand_forecast(spark: SparkSession, tables: Tables, location: str | None = None, horizon: int = 3) -> DataFrame:
@@ -58,29 +56,6 @@ def demand_forecast(spark: SparkSession, tables: Tables, location: str | None =
     return forecast.read().drop("last_qty")
 
 
-def with_season(rows: DataFrame, history: DataFrame, last_month: int) -> DataFrame:
-    """Add `season`: how the item usually sells in the row's calendar month, against its average month.
-
-    `history` has `qty` and `lines` by item and month. Factors that rest on few lines or few years are pulled
-    towards 1.
-    """
-    monthly = history.groupBy("item_code", "month").agg(
-        *named(qty=F.greatest(F.sum("qty").cast("double"), F.lit(0.0)), lines=F.sum("lines"))
-    )
-    whole_item = Window.partitionBy("item_code")
-    lines, years = F.sum("usual_lines"), F.count("*")
-    belief = lines / (lines + _SEASON_EVIDENCE) * years / (years + 1)
-    factors = (
-        fill_months(monthly, ["item_code"], F.lit(last_month))
-        .withColumns({f"usual_{name}": F.avg(name).over(whole_item) for name in ("qty", "lines")})
-        .groupBy("item_code", (F.col("month") % 12).alias("_calendar_month"))
-        .agg((1 + belief * (F.try_divide(F.sum("qty"), F.sum("usual_qty")) - 1)).alias("season"))
-    )
-    keyed = rows.withColumn("_calendar_month", F.col("month") % 12)
-    seasonal = attach(keyed, broadcast_if_small(factors), ["item_code", "_calendar_month"])
-    return seasonal.fillna({"season": 1.0}).drop("_calendar_month")
-
-
 def _monthly_rate(first_month: int, origin: int) -> Column:
     """Aggregate over a pair's months: its usual quantity as of `origin`, null if it had no rows by then."""
     month = F.when(F.col("month") <= origin, F.col("month"))

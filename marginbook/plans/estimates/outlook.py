@@ -21,7 +21,7 @@ from marginbook.operators.discounts import spreadable_pools
 from marginbook.operators.joins import attach, broadcast_if_small
 from marginbook.operators.months import month_span, with_month
 from marginbook.operators.winners import pick_winner
-from marginbook.plans.estimates.demand import with_season
+from marginbook.plans.estimates.seasons import with_season
 from marginbook.policy import STANDARD, Policy
 from marginbook.sources.inputs import Tables, read_ledger, read_table
 from marginbook.sources.workspace import materialize
@@ -37,33 +37,16 @@ def next_year_profit_forecast(spark: SparkSession, tables: Tables, policy: Polic
     `rolled_up` adds 4 for all items, 2 for all provinces and 1 for all channels. As in the report, `profit`
     is before discount pools; `profit_after_discounts` takes them off, without their tax.
     """
-    booked = read_ledger(spark, tables).groupBy(*AXES, "period").agg(
-        *named(lines=F.count("*"), costed_qty=total(F.when(filled("goods_cost"), F.col("qty")))),
-        *(total(name).alias(name) for name in _BOOKED),
+    sums = named(
+        lines=F.count("*"),
+        costed_qty=total(F.when(filled("goods_cost"), F.col("qty"))),
+        **{name: total(name) for name in _BOOKED},
     )
-    history = materialize(with_month(booked))
+    history = materialize(with_month(read_ledger(spark, tables).groupBy(*AXES, "period").agg(*sums)))
     first_month, last_month = month_span(history)
-    in_last_year = F.col("month").between(last_month - 11, last_month)
+    ahead = F.explode(F.lit(list(range(last_month + 1, last_month + 13))))
+    months = _cells(spark, tables, history, first_month, last_month).withColumn("month", ahead)
 
-    cells = history.where(in_last_year).groupBy(*AXES).agg(*(F.sum(n).alias(n) for n in (*_BOOKED, "costed_qty")))
-    pools = with_month(spreadable_pools(read_table(spark, tables, "discount_pools"))).where(in_last_year)
-    for per_item in (
-        _growth(history, first_month, last_month),
-        _price_moves(with_month(read_table(spark, tables, "base_prices")).where(in_last_year), last_month),
-        _latest_costs(read_table(spark, tables, "item_costs"), policy),
-        pools.groupBy("item_code").agg(F.sum("amount").alias("item_pools")),
-    ):
-        cells = attach(cells, broadcast_if_small(per_item), ["item_code"])
-
-    shared_pools = pools.where(F.isnull("item_code")).agg(F.sum("amount")).scalar()
-    all_revenue = history.where(in_last_year).agg(F.sum("restored_revenue")).scalar()
-    rates = {
-        "pool_rate": add(ratio("item_pools", "item_revenue"), ratio(shared_pools, all_revenue)),
-        "fee_rate": _latest_fee_rate(read_table(spark, tables, "fee_rates")),
-    }
-    months = cells.where(F.col("qty") > 0).withColumns(rates).withColumn(
-        "month", F.explode(F.lit(list(range(last_month + 1, last_month + 13))))
-    )
     projected = _projection(min(12, last_month - first_month + 1), policy)
     leaves = with_season(months, history, last_month).select(
         "month", *AXES, *(F.round(value, 2).cast(SUM).alias(name) for name, value in projected.items())
@@ -82,12 +65,37 @@ def next_year_profit_forecast(spark: SparkSession, tables: Tables, policy: Polic
     )
 
 
+def _cells(spark: SparkSession, tables: Tables, history: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Each cell that sold more than was returned last year: its sums, and the factors to project them with."""
+    in_last_year = F.col("month").between(last_month - 11, last_month)
+    last_year = history.where(in_last_year)
+    pools = with_month(spreadable_pools(read_table(spark, tables, "discount_pools"))).where(in_last_year)
+    cells = last_year.groupBy(*AXES).agg(*(F.sum(name).alias(name) for name in (*_BOOKED, "costed_qty")))
+    for per_item in (
+        _growth(history, first_month, last_month),
+        _price_moves(with_month(read_table(spark, tables, "base_prices")).where(in_last_year), last_month),
+        _latest_costs(read_table(spark, tables, "item_costs")),
+        pools.groupBy("item_code").agg(F.sum("amount").alias("item_pools")),
+    ):
+        cells = attach(cells, broadcast_if_small(per_item), ["item_code"])
+
+    shared_pools = pools.where(F.isnull("item_code")).agg(F.sum("amount")).scalar()
+    all_revenue = last_year.agg(F.sum("restored_revenue")).scalar()
+    return cells.where(F.col("qty") > 0).withColumns(
+        {
+            "pool_rate": add(ratio("item_pools", "item_revenue"), ratio(shared_pools, all_revenue)),
+            "fee_rate": _latest_fee_rate(read_table(spark, tables, "fee_rates")),
+        }
+    )
+
+
 def _projection(months_booked: int, policy: Policy) -> dict[str, Column]:
     """A future month's figures, from a cell's sums over the months booked and its item's factors."""
     volume = F.col("season") * (1 + or_zero("growth") / 2) / months_booked
     value = volume * F.coalesce("price_move", F.lit(1.0))
     qty, revenue = F.col("qty") * volume, F.col("restored_revenue") * value
-    unit_cost = or_zero(F.coalesce("net_unit_cost", ratio("goods_cost", "costed_qty")))
+    deducted = or_zero("agri_share") * float(policy.agri_deduction_rate)
+    unit_cost = or_zero(F.coalesce(F.col("unit_cost") * (1 - deducted), ratio("goods_cost", "costed_qty")))
     return {
         "qty": qty,
         "revenue": revenue,
@@ -116,11 +124,9 @@ def _price_moves(candidates: DataFrame, last_month: int) -> DataFrame:
     return candidates.where(price > 0).groupBy("item_code").agg(move.alias("price_move"))
 
 
-def _latest_costs(item_costs: DataFrame, policy: Policy) -> DataFrame:
+def _latest_costs(item_costs: DataFrame) -> DataFrame:
     stated = with_month(item_costs).where(filled("unit_cost"))
-    kept = 1 - or_zero("agri_share").cast("double") * float(policy.agri_deduction_rate)
-    latest = pick_winner(stated, ["item_code"], ["month", "cost_id"])
-    return latest.select("item_code", (F.col("unit_cost") * kept).alias("net_unit_cost"))
+    return pick_winner(stated, ["item_code"], ["month", "cost_id"]).select("item_code", "unit_cost", "agri_share")
 
 
 def _latest_fee_rate(fee_rates: DataFrame) -> Column:

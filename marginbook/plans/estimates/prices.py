@@ -1,6 +1,6 @@
 """Models of prices: what a row's base price should be, and how quantity responds to the price."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
@@ -10,8 +10,10 @@ from marginbook.operators.months import latest_month, with_month
 from marginbook.plans.estimates.records import report_quality
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.stored import open_table
+from marginbook.sources.versioned import VersionedTable
 from marginbook.sources.workspace import materialize
 
+_BUYER = ("customer_id", "channel")
 # A month counts this much of the next one in an item's current level, since prices move in steps.
 _MONTHLY_DECAY = 0.4
 
@@ -41,8 +43,9 @@ def base_price_estimate(
 ) -> DataFrame:
     """Estimate a base price for every row, so that one can be proposed where there is none.
 
-    A price is the item's level in that month times a factor of the customer. The latest months are held
-    out (`row_use` is `test`), and the error on them is saved beside that of the item's mean price.
+    A price is the item's level in that month times a factor of the buyer; both are saved at `location`. The
+    latest months are held out (`row_use` is `test`), and the error on them is saved beside that of the item's
+    mean price.
     """
     ledger = read_ledger(spark, tables)
     is_priced, is_held_out = F.col("unit_base_price") > 0, F.col("month") > latest_month(ledger) - test_months
@@ -51,63 +54,57 @@ def base_price_estimate(
         *("row_id", "month", "item_code", "customer_id", "channel"),
         *named(row_use=row_use, price=F.col("unit_base_price").cast("double")),
     )
-    estimated = _with_estimates(rows, rows.where(F.col("row_use") == "train"))
-
-    def percentage_error(estimate: str) -> Column:
-        return F.avg(F.abs(F.col(estimate) / F.col("price") - 1))
-
-    tested = estimated.where((F.col("row_use") == "test") & filled("item_mean"))
-    errors = named(
-        test_rows=F.count("*"),
-        model_mape=percentage_error("estimated_price"),
-        item_mean_mape=percentage_error("item_mean"),
-    )
-    report_quality(open_table(spark, location, "base-price-model"), tested.agg(*errors))
+    train = rows.where(F.col("row_use") == "train")
+    model = open_table(spark, location, "base-price-model")
+    fit_base_prices(train, model)
+    estimated = estimate_base_prices(rows, model)
+    report_quality(model, _percentage_errors(estimated.where(F.col("row_use") == "test"), train))
     return estimated.select("row_id", "row_use", "estimated_price")
 
 
-def _with_estimates(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Fit item levels and customer effects to the log price in turn, each given the other.
-
-    An unknown customer takes its channel's effect, an unknown month the item's current level, and an
-    unknown item the mean level of all.
-    """
+def fit_base_prices(train: DataFrame, model: VersionedTable) -> None:
+    """Save each buyer's usual departure from the items' log prices, and the items' monthly levels without it."""
     cells = materialize(
-        train.groupBy("item_code", "month", "customer_id", "channel").agg(
-            *named(rows=F.count("*"), price=F.avg("price"), log_price=F.avg(F.ln("price")))
-        )
-    )
-    log_price = F.col("log_price")
-    items = cells.groupBy("item_code").agg(*named(item_mean=_mean(F.col("price")), usual=_mean(log_price)))
-    deviations = attach(cells, broadcast_if_small(items), ["item_code"], "inner")
-    buyers = materialize(
-        deviations.groupBy("customer_id", "channel").agg(
-            *named(effect=_mean(log_price - F.col("usual")), rows=F.sum("rows"))
-        )
+        train.groupBy("item_code", "month", *_BUYER).agg(*named(rows=F.count("*"), log_price=F.avg(F.ln("price"))))
     )
+    log_price, rows = F.col("log_price"), F.sum("rows").alias("rows")
+    usual = broadcast_if_small(cells.groupBy("item_code").agg(_mean(log_price).alias("usual")))
+    effect = _mean(log_price - F.col("usual")).alias("effect")
+    buyers = model.side_table("buyers")
+    buyers.overwrite(attach(cells, usual, ["item_code"], "inner").groupBy(*_BUYER).agg(effect, rows))
 
-    def with_buyer_effect(target: DataFrame, identity: str) -> DataFrame:
-        for key in ("customer_id", "channel"):
-            effects = buyers.groupBy(key).agg(_mean(F.col("effect")).alias(f"{key}_effect"))
-            target = attach_evenly(target, broadcast_if_small(effects), [key], identity=identity)
-        return target.withColumn("effect", or_zero(F.coalesce("customer_id_effect", "channel_effect")))
+    adjusted = attach(cells, buyers.read().drop("rows"), _BUYER, null_keys_match=True)
+    level = _mean(log_price - or_zero("effect")).alias("level")
+    model.overwrite(adjusted.groupBy("item_code", "month").agg(level, rows))
 
-    levels = materialize(
-        with_buyer_effect(cells, "item_code")
-        .groupBy("item_code", "month")
-        .agg(*named(level=_mean(log_price - F.col("effect")), rows=F.sum("rows")))
-    )
-    overall, last_month = levels.agg(_mean(F.col("level")), F.max("month")).first()
-    recency = F.pow(F.lit(_MONTHLY_DECAY), F.least(F.lit(last_month) - F.col("month"), F.lit(600)))
-    current = levels.groupBy("item_code").agg(_mean(F.col("level"), F.col("rows") * recency).alias("current"))
 
-    rows = attach(rows, broadcast_if_small(levels.drop("rows")), ["item_code", "month"])
-    rows = attach(attach(rows, broadcast_if_small(current), ["item_code"]), broadcast_if_small(items), ["item_code"])
-    level = F.coalesce("level", "current", F.lit(overall).cast("double"))
-    return with_buyer_effect(rows, "row_id").withColumn("estimated_price", F.exp(level + F.col("effect")))
+def estimate_base_prices(rows: DataFrame, model: VersionedTable) -> DataFrame:
+    """Add `estimated_price` from a saved model.
 
-
-def _mean(value: Column, weight: Column | None = None) -> Column:
-    """Aggregate: the weighted mean over cells, by default weighing each by its number of rows."""
-    weight = F.col("rows") if weight is None else weight
-    return F.sum(value * weight) / F.sum(weight)
+    An unknown customer takes its channel's effect, an unknown month the item's current level, and an unknown
+    item the mean level of all.
+    """
+    levels, buyers = model.read(), model.side_table("buyers").read()
+    age = F.max("month").over(Window.partitionBy("item_code")) - F.col("month")
+    recent = levels.withColumn("rows", F.col("rows") * F.pow(F.lit(_MONTHLY_DECAY), age))
+    rows = attach_evenly(rows, buyers.drop("rows"), _BUYER)
+    for keys, lookup in (
+        (["channel"], buyers.groupBy("channel").agg(_mean(F.col("effect")).alias("channel_effect"))),
+        (["item_code", "month"], levels.drop("rows")),
+        (["item_code"], recent.groupBy("item_code").agg(_mean(F.col("level")).alias("current_level"))),
+    ):
+        rows = attach(rows, broadcast_if_small(lookup), keys)
+    level = F.coalesce("level", "current_level", levels.agg(_mean(F.col("level"))).scalar())
+    return rows.withColumn("estimated_price", F.exp(level + or_zero(F.coalesce("effect", "channel_effect"))))
+
+
+def _percentage_errors(test: DataFrame, train: DataFrame) -> DataFrame:
+    baseline = broadcast_if_small(train.groupBy("item_code").agg(F.avg("price").alias("item_mean")))
+    guesses = {"model_mape": "estimated_price", "item_mean_mape": "item_mean"}
+    errors = (F.avg(F.abs(F.col(guess) / F.col("price") - 1)).alias(name) for name, guess in guesses.items())
+    return attach(test, baseline, ["item_code"], "inner").agg(F.count("*").alias("test_rows"), *errors)
+
+
+def _mean(value: Column) -> Column:
+    """Aggregate: the mean over cells, each weighing as much as its `rows`."""
+    return F.sum(value * F.col("rows")) / F.sum("rows")

@@ -78,7 +78,9 @@ class PeriodClose:
         """Save what is pending, verify the ledger, publish the report and return each period's effect."""
         for period in self.pending():
             self.save(period)
-        self._verify()
+        if wrong := self._periods_that_differ():
+            self._ledger.annotate(close=None)
+            raise CloseMismatch(f"the saved rows of {wrong} differ from the calculated ones; close them again")
         publish_report(self._spark, {"ledger_lines": self._ledger.read()}, policy=self._policy)
         self._ledger.annotate(close=None, last_close=asdict(self.progress))
         return self._effect()
@@ -97,20 +99,21 @@ class PeriodClose:
         ledger, inputs = self._ledger, ForecastInputs.read(self._spark, self._tables)
         periods = periods_to_run(inputs.deliveries)
         _check_scope(ledger, inputs)
+        opening_version = ledger.latest().number
         draft = draft_forecast(ledger, inputs, periods, self._policy)
         ledger.side_table("calculated_totals").overwrite(_control_totals(ledger.read_draft(draft)))
-        progress = Progress(ledger.latest().number, periods, asdict(draft), finished=[])
+        progress = Progress(opening_version, periods, asdict(draft), finished=[])
         ledger.annotate(close=asdict(progress))
         return progress
 
-    def _verify(self) -> None:
+    def _periods_that_differ(self) -> list[str]:
         """The saved rows must have the calculated totals, and the row counts that the check foresaw."""
         keys = list(PERIOD_AND_CLASS)
         figures = F.struct("rows", "revenue", "profit", "checksum")
         saved = _control_totals(self._ledger.read(self.progress.periods))
         calculated = self._ledger.side_table("calculated_totals").read()
         due = F.when(F.col("product_class") == GENERIC, F.col("source_rows")).otherwise(F.col("ledger_rows"))
-        wrong = (
+        return (
             self._ledger.side_table("run_scope")
             .read()
             .where("in_scope")
@@ -120,8 +123,6 @@ class PeriodClose:
             .agg(F.sort_array(F.collect_set("period")))
             .first()[0]
         )
-        if wrong:
-            raise CloseMismatch(f"the saved rows of {wrong} differ from the calculated ones")
 
     def _effect(self) -> DataFrame:
         periods = self.progress.periods

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from marginbook import build_session
-from marginbook.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.awkward import awkward_rows
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 # Tests run many short queries, on which the JVM's optimising compiler never pays off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -33,15 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables of any size: nothing is broadcast, no partitions are merged, and keys are hot."""
-    large = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        HOT_KEY_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,10 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marginbook.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from marginbook.sources.inputs import table_path
 from marginbook.sources.schemas import INPUT_SCHEMAS
 from marginbook.sources.stored import open_table
 
+# Plans as for tables of any size: nothing is broadcast, no partitions are merged, and keys are hot.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    HOT_KEY_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def arrow_table(schema, rows):
     """Rows given as dicts; absent values are null, and decimals may be written as numbers or text."""

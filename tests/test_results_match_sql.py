@@ -1,19 +1,42 @@
 """Each job that has one right answer returns exactly what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.exact_jobs import EXACT_JOBS
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 every_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 
 
+def compare_selected(request, spark, tables):
+    """The finished comparisons of the tests that use a fixture. Small jobs leave cores idle, so they overlap."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, tables), EXACT_JOBS[job], tables)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in (test.callspec.params["job"] for test in selected)}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, sample_tables):
+    return compare_selected(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_tables):
+    with settings(spark, AS_IF_LARGE):
+        return compare_selected(request, spark, awkward_tables)
+
+
 @every_job
-def test_on_the_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(job(spark, sample_tables), EXACT_JOBS[job], sample_tables)
+def test_on_the_sample_tables(sample_comparisons, job):
+    sample_comparisons[job].result()
 
 
 @every_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows(spark, awkward_tables, job):
-    assert_matches_sql(job(spark, awkward_tables), EXACT_JOBS[job], awkward_tables)
+def test_on_awkward_rows_planned_as_if_large(awkward_comparisons, job):
+    awkward_comparisons[job].result()
