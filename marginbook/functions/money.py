@@ -71,8 +71,9 @@ def prorate_to_cents(terms: Sequence[tuple[ColumnOrName, Column]], divisor: Colu
     """
     whole, fraction = [], []
     for amount, quantity in terms:
-        whole.append(times(amount, F.floor(quantity * 200), "decimal(34,8)"))
-        fraction.append(column(amount).cast("decimal(28,8)") * F.pmod(quantity * 200, 1).cast("decimal(8,8)"))
+        scaled = quantity * 200
+        whole.append(times(amount, F.floor(scaled), "decimal(34,8)"))
+        fraction.append(column(amount).cast("decimal(28,8)") * (scaled - F.floor(scaled)).cast("decimal(8,8)"))
     rest = reduce(operator.add, fraction)
     twice = (reduce(operator.add, whole) * 2 + (F.floor(rest, 8) + F.ceil(rest, 8))).cast("decimal(37,8)")
     return F.round((twice - twice % (divisor * 2)) / (divisor * 400), 2)

@@ -37,7 +37,8 @@ def year_of(month: ColumnOrName) -> Column:
 
 def period_of(month: ColumnOrName) -> Column:
     """The `yyyy-MM` text of a month number."""
-    return F.when(F.isnotnull(month), F.format_string("%04d-%02d", year_of(month), column(month) % 12 + 1))
+    year, in_year = year_of(month).cast("string"), (column(month) % 12 + 1).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(in_year, 2, "0"))
 
 
 def checked_periods(periods: Iterable[str]) -> list[str]:

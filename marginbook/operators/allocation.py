@@ -91,7 +91,7 @@ def spread_terms(
     equal fractions, such as half packs, round alike, so one aggregation nearly always settles it. Only the
     lines of groups with several different fractions are visited a second time.
     """
-    entries = entries.withColumn("fraction", F.col("qty") % 1)
+    entries = entries.withColumn("fraction", F.col("qty") - F.col("qty").cast("bigint"))
     fraction = F.when(F.col("fraction") != 0, F.abs("fraction").cast("decimal(8,8)"))
     groups = (
         entries.groupBy(*keys)
@@ -112,13 +112,17 @@ def spread_terms(
         .withColumns({f"{name}_remainder": _remainder(name) for name in names})
     )
     terms = materialize(groups.drop("fractional_qty", "fraction", "equal_fractions"))
-    mixed = terms.where("is_mixed")
-    if mixed.count():
-        visited = attach_evenly(entries.where(F.col("fraction") != 0), mixed, keys, "inner", rank)
-        parts = visited.groupBy(*keys).agg(*(total(times("fraction", f"{n}_per_unit")).alias(n) for n in names))
-        settled = {f"{name}_remainder": (F.col(f"{name}_remainder") - or_zero(name)).cast(SUM) for name in names}
-        terms = materialize(attach(terms, parts, keys).withColumns(settled).drop(*names))
-    return terms
+    return _settle_mixed_groups(terms, entries, keys, names, rank) if terms.where("is_mixed").count() else terms
+
+
+def _settle_mixed_groups(
+    terms: DataFrame, entries: DataFrame, keys: Sequence[str], names: Sequence[str], rank: str
+) -> DataFrame:
+    """Take what each line's fraction gets, rounded line by line, off the remainders of the mixed groups."""
+    visited = attach_evenly(entries.where(F.col("fraction") != 0), terms.where("is_mixed"), keys, "inner", rank)
+    taken = visited.groupBy(*keys).agg(*(total(times("fraction", f"{name}_per_unit")).alias(name) for name in names))
+    settled = {f"{name}_remainder": (F.col(f"{name}_remainder") - or_zero(name)).cast(SUM) for name in names}
+    return materialize(attach(terms, taken, keys).withColumns(settled).drop(*names))
 
 
 def _remainder(name: str) -> Column:

@@ -43,9 +43,13 @@ def approx_active_customers(spark: SparkSession, tables: Tables, location: str |
 def activity_from_summaries(summaries: DataFrame) -> DataFrame:
     """Combine stored summaries. `rolled_up` adds 2 for all months together and 1 for all provinces."""
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in _COUNTED}
+    # A blank summary keeps the overall row in the result for an empty ledger.
+    blank = summaries.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("line_count"))
     return (
-        summaries.cube("period", "province")
+        summaries.unionByName(blank, allowMissingColumns=True)
+        .cube("period", "province")
         .agg(*named(rolled_up=F.grouping_id().cast("int"), line_count=F.sum("line_count"), **estimates))
+        .where((F.col("line_count") > 0) | (F.col("rolled_up") == 3))
         .select("rolled_up", "period", "province", "line_count", *estimates)
     )
 

@@ -64,7 +64,7 @@ def history_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 def refresh_profit_summary(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
     """Bring the stored profit per period and customer up to date with all revisions received so far.
 
-    The first run sums the whole ledger. After that only revised rows are looked at: a group's profit moves
+    The first run sums the whole ledger. After that only revised rows are summed: a group's profit moves
     by their differences, and only groups whose figures really change are written.
     """
     ledger = read_ledger(spark, tables).withColumn("stored_profit", profit())

@@ -33,9 +33,10 @@ def income_statement(spark: SparkSession, tables: Tables) -> DataFrame:
     shown = ("restored_revenue", "base_revenue_factored", "discount_total", "cogs", "selling_expense")
     sums = [total(name).alias(name) for name in (*shown, *measures.PERIOD_FEES)]
     groups = read_ledger(spark, tables).groupBy(*PERIOD_AND_CLASS).agg(F.count("*").alias("line_count"), *sums)
+    # A blank group keeps the grand total in the statement of an empty ledger.
+    blank = spark.range(1, numPartitions=1).select(F.lit(0).alias("line_count"))
     statement = (
-        # A blank group keeps the grand total in the statement of an empty ledger.
-        groups.unionByName(spark.range(1).select(F.lit(0).alias("line_count")), allowMissingColumns=True)
+        groups.unionByName(blank, allowMissingColumns=True)
         .rollup(*PERIOD_AND_CLASS)
         .agg(*named(depth=_depth(*PERIOD_AND_CLASS), line_count=F.sum("line_count")), *sums)
         .where((F.col("line_count") > 0) | (F.col("depth") == 0))

@@ -48,12 +48,13 @@ def reallocate_discounts(pools: DataFrame, ledger: DataFrame, shares: VersionedT
     totals = [add(f"{kind}_item", f"{kind}_shared").cast(AMOUNT).alias(f"{kind}_total") for kind in POOL_KINDS]
 
     def reallocate(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(*discounts.CUSTOMER_MONTH)
         affected, _ = concurrently(
             spark,
-            lambda: materialize(rows_with_keys(lines, batch.select(*discounts.CUSTOMER_MONTH))),
+            lambda: materialize(rows_with_keys(lines, touched)),
             lambda: append_once(received, batch, batch_id),
         )
-        so_far = received.read()
+        so_far = rows_with_keys(received.read(), touched, "pool_id")
         by_item, shared = concurrently(
             spark,
             lambda: discounts.item_pool_spread(affected, so_far),

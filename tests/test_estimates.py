@@ -37,6 +37,10 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
         assert estimates[row[:4]] == pytest.approx(row[4:], rel=0.05)
 
 
+def test_an_empty_ledger_has_no_customers(spark, make_tables):
+    assert rows_of(sketches.approx_active_customers(spark, make_tables())) == [(3, None, None, 0, 0, 0)]
+
+
 def test_quantiles_are_rates_within_a_percent_of_their_place(spark, tables):
     _, groups = run_sql(sql.SORTED_MARGIN_RATES, tables)
     estimates = {row[:2]: row[2:] for row in sketches.approx_margin_quantiles(spark, tables).collect()}

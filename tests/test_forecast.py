@@ -134,3 +134,4 @@ def test_a_close_starts_afresh_after_a_foreign_change_and_notices_lost_rows(spar
     ledger.delete(ledger.read().where("row_id = 900"))
     with pytest.raises(CloseMismatch, match="2025-01"):
         restarted.finish()
+    assert ledger.latest().notes["close"] is None

@@ -1,7 +1,10 @@
 """What the jobs that change the ledger save, and that repeating them changes nothing."""
 
 from datetime import datetime
+from urllib.parse import urlparse
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from marginbook.operators.revisions import REVISED_COLUMNS
@@ -80,11 +83,21 @@ def test_the_history_answers_what_held_at_a_moment(spark, revised_tables):
         assert rows_of(history.history_as_of(versions, moment).select("row_id", "cogs")) == [(1, cogs), (2, 10)]
 
 
-def test_reading_one_period_of_a_laid_out_ledger_opens_only_its_files(spark, awkward_tables, location):
+def test_a_laid_out_period_has_its_own_sorted_files(spark, awkward_tables, location):
     access.write_ledger(spark, awkward_tables, location)
     january = open_table(spark, location).read(["2025-01"])
     assert all("2025-01" in path for path in january.inputFiles())
     assert rows_of(january) == rows_of(read_ledger(spark, awkward_tables).where("period = '2025-01'"))
+    (path,) = (urlparse(uri).path for uri in january.inputFiles())
+    keys = pq.read_table(path, columns=["product_class", "item_code"]).drop_null()
+    assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
+
+
+def test_ids_too_varied_for_a_dictionary_get_bloom_filters(spark, make_tables):
+    rows = [{"row_id": number, "source_id": str(number), "invoice_id": f"F{number}"} for number in range(200)]
+    (path,) = (urlparse(uri).path for uri in access.write_ledger(spark, make_tables(ledger_lines=rows)).inputFiles())
+    filtered = duckdb.sql(f"SELECT path_in_schema FROM parquet_metadata('{path}') WHERE bloom_filter_length > 0")
+    assert sorted(filtered.fetchall()) == [("invoice_id",), ("source_id",)]
 
 
 def test_rows_are_found_for_any_set_of_keys(spark, awkward_tables):
