@@ -76,6 +76,7 @@ def prorate_to_cents(terms: Sequence[tuple[ColumnOrName, Column]], divisor: Colu
         fraction.append(column(amount).cast("decimal(28,8)") * (scaled - F.floor(scaled)).cast("decimal(8,8)"))
     rest = reduce(operator.add, fraction)
     twice = (reduce(operator.add, whole) * 2 + (F.floor(rest, 8) + F.ceil(rest, 8))).cast("decimal(37,8)")
+    # Spark's integer division would wrap around silently at 64 bits, so the remainder is taken off instead.
     return F.round((twice - twice % (divisor * 2)) / (divisor * 400), 2)
 
 

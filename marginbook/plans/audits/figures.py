@@ -12,8 +12,9 @@ from marginbook.operators.months import with_month
 from marginbook.operators.report import PERIOD_AND_CLASS
 from marginbook.sources.inputs import Tables, read_ledger
 from marginbook.sources.schemas import LEDGER_AMOUNTS
+from marginbook.sources.sizes import leaves_cores_idle
 
-_CONTROL_SCANS = 7
+_SCANS_OF_A_SMALL_LEDGER = 7
 
 
 def ledger_footing_check(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -51,12 +52,13 @@ def ledger_control_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Counts, extremes and the sum of every amount column per month and class.
 
     Taken before and after a run or migration, they show which columns it touched. Every row turns into 63
-    values, so the columns are shared out among several scans, none of which reads another's.
+    values, so a ledger with too few row groups to share out is shared out by columns.
     """
     ledger, value = read_ledger(spark, tables), F.col("value")
+    ways = _SCANS_OF_A_SMALL_LEDGER if leaves_cores_idle(ledger) else 1
     scans = (
-        ledger.unpivot(PERIOD_AND_CLASS, LEDGER_AMOUNTS[first::_CONTROL_SCANS], "column_name", "value")
-        for first in range(_CONTROL_SCANS)
+        ledger.unpivot(PERIOD_AND_CLASS, LEDGER_AMOUNTS[first::ways], "column_name", "value")
+        for first in range(ways)
     )
     return (
         reduce(DataFrame.union, scans)

@@ -1,6 +1,6 @@
 """Expenses that are offset against invoices, totalled over the units in which they are settled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
@@ -34,45 +34,47 @@ def offset_totals(spark: SparkSession, tables: Tables) -> DataFrame:
 def order_invoice_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group invoices that share orders, directly or through others, and total each group's offsets.
 
-    An order ties each of its invoices to its first one, which takes one link per invoice rather than one
-    per pair. The many invoices that share no order never enter the search for groups.
+    The many invoices that share no order never enter the search for groups.
     """
     pairs = materialize(
         read_ledger(spark, tables)
         .where(filled("invoice_id"))
         .groupBy("invoice_id", "order_no")
-        .agg(*named(offset=total("offset_amount"), qty=total("qty")))
+        .agg(*named(cluster_offset=total("offset_amount"), cluster_qty=total("qty")))
     )
-    firsts = pairs.groupBy("order_no").agg(*named(first_invoice=F.min("invoice_id"), invoices=F.count("*")))
-    shared_orders = firsts.where(F.col("invoices") > 1).drop("invoices")
-    links = materialize(
-        attach_evenly(pairs, shared_orders, ["order_no"], "inner", "invoice_id")
+    links = materialize(_invoice_links(pairs))
+    components = connected_components(links).select(*named(invoice_id="node", cluster_id="component"))
+    invoices = materialize(_invoice_totals(pairs, links).join(components, "invoice_id", "left"))
+
+    linked, alone = invoices.where(filled("cluster_id")), invoices.where(~filled("cluster_id"))
+    clusters = linked.groupBy("cluster_id").agg(F.count("*").alias("invoice_count"), *_cluster_sums())
+    return finish_totals(
+        attach_evenly(linked, clusters, ["cluster_id"], "inner", "invoice_id").unionByName(
+            alone.withColumns({"cluster_id": F.col("invoice_id"), "invoice_count": F.lit(1)})
+        )
+    )
+
+
+def _invoice_links(pairs: DataFrame) -> DataFrame:
+    """An order ties each of its invoices to its first: one link per invoice, rather than one per pair of them."""
+    orders = pairs.groupBy("order_no").agg(*named(first_invoice=F.min("invoice_id"), invoices=F.count("*")))
+    return (
+        attach_evenly(pairs, orders.where(F.col("invoices") > 1), ["order_no"], "inner", "invoice_id")
         .where(F.col("invoice_id") != F.col("first_invoice"))
         .select(*named(node="invoice_id", other="first_invoice"))
     )
-    components = connected_components(links)
 
-    # Each pair counts its order, and each link takes it back: only the order's first invoice keeps it.
-    facts = (
-        pairs.select("invoice_id", "offset", "qty", filled("order_no").cast("int").alias("orders"))
-        .unionByName(links.select(*named(invoice_id="node", orders=F.lit(-1))), allowMissingColumns=True)
+
+def _invoice_totals(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Each invoice counts its orders and each link takes one back, so an order counts for its first invoice only."""
+    return (
+        pairs.withColumn("order_count", filled("order_no").cast("int"))
+        .unionByName(links.select(*named(invoice_id="node", order_count=F.lit(-1))), allowMissingColumns=True)
         .groupBy("invoice_id")
-        .agg(*named(order_count=F.sum("orders"), cluster_offset=total("offset"), cluster_qty=total("qty")))
+        .agg(*_cluster_sums())
     )
-    invoices = materialize(
-        facts.join(components.select(*named(invoice_id="node", cluster_id="component")), "invoice_id", "left")
-    )
-    linked = invoices.where(filled("cluster_id"))
-    clusters = linked.groupBy("cluster_id").agg(
-        *named(
-            invoice_count=F.count("*"),
-            order_count=F.sum("order_count"),
-            cluster_offset=total("cluster_offset"),
-            cluster_qty=total("cluster_qty"),
-        )
-    )
-    alone = invoices.where(~filled("cluster_id")).withColumns(
-        {"cluster_id": F.col("invoice_id"), "invoice_count": F.lit(1)}
-    )
-    together = attach_evenly(linked, clusters, ["cluster_id"], "inner", "invoice_id")
-    return finish_totals(together.unionByName(alone))
+
+
+def _cluster_sums() -> list[Column]:
+    amounts = {name: total(name) for name in ("cluster_offset", "cluster_qty")}
+    return named(order_count=F.sum("order_count"), **amounts)

@@ -17,6 +17,7 @@ _LOOKUP_COLUMNS = (
     *("period", "product_class", "qty", "restored_revenue"),
 )
 _SOURCE_ONLY_COLUMNS = ("invoice_period", "dept_region", "doc_no", "origin_doc_no")
+_SHORT_LIST = 200
 
 
 def write_ledger(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
@@ -79,4 +80,8 @@ def _voided_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _find(ledger: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows_with_keys(ledger, keys.where(has_text(keys.columns[0])))
+    """A short list becomes a filter, which Parquet's statistics and bloom filters can answer; others are joined."""
+    (name,) = keys.columns
+    keys = keys.where(has_text(name))
+    first = [key for (key,) in keys.take(_SHORT_LIST + 1)]
+    return ledger.where(F.col(name).isin(first)) if len(first) <= _SHORT_LIST else rows_with_keys(ledger, keys)

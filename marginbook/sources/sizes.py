@@ -11,7 +11,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a table is too small to give every core a row group to read."""
+    return planned_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, deal out a table that is too small to give every core a row group."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if planned_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    """Before costly work per row, deal out a table that would otherwise leave cores idle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows

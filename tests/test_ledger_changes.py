@@ -12,7 +12,7 @@ from marginbook.plans.ledger import access, changes, history
 from marginbook.policy import GENERIC, SPECIALTY
 from marginbook.sources.inputs import read_ledger
 from marginbook.sources.stored import open_table
-from tests.support import frame, numbered, rows_of, stored
+from tests.support import final_plan, frame, numbered, rows_of, stored
 
 REPEATABLE = [
     changes.insert_generic_rows,
@@ -100,7 +100,9 @@ def test_ids_too_varied_for_a_dictionary_get_bloom_filters(spark, make_tables):
     assert sorted(filtered.fetchall()) == [("invoice_id",), ("source_id",)]
 
 
-def test_rows_are_found_for_any_set_of_keys(spark, awkward_tables):
-    keys = frame(spark, "item_code string", [("B",), ("B",), ("",), (None,), ("unknown",)])
+@pytest.mark.parametrize(("repeats", "is_pushed_down"), [(2, True), (500, False)])
+def test_rows_are_found_for_short_and_long_lists_of_keys(spark, awkward_tables, repeats, is_pushed_down):
+    keys = frame(spark, "item_code string", [("B",), ("",), (None,), ("unknown",)] * repeats)
     found = access.lookup_lines(spark, awkward_tables, keys)
     assert rows_of(found) == rows_of(read_ledger(spark, awkward_tables).where("item_code = 'B'"))
+    assert ("In(item_code" in final_plan(found)) == is_pushed_down
