@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.columns import all_of, filled
+from marginbook.functions.columns import ColumnOrName, all_of, filled
 from marginbook.sources.sizes import planned_bytes
 from marginbook.sources.workspace import materialize
 
@@ -46,7 +46,7 @@ def attach_evenly(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    identity: str = "row_id",
+    identity: ColumnOrName = "row_id",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """`attach` for a lookup that grows with the data, and rows of which any share may have one key.
@@ -70,7 +70,7 @@ def attach_evenly(
     return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, identity: str = "row_id") -> DataFrame:
+def rows_with_keys(rows: DataFrame, keys: DataFrame, identity: ColumnOrName = "row_id") -> DataFrame:
     """The rows that match a row of `keys` in all of its columns, once each however often the key repeats."""
     return attach_evenly(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi", identity)
 

@@ -7,6 +7,7 @@ from marginbook.functions.columns import filled
 from marginbook.functions.periods import month_number
 from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
 from marginbook.operators.winners import pick_winner
+from marginbook.sources.workspace import materialize
 
 # Of several candidates the latest date wins, an undated one last; then the highest id.
 PRICE_ORDER = ("price_date", "price_id")
@@ -25,17 +26,20 @@ def price_winners(candidates: DataFrame, grain: tuple[str, ...], **figures: Colu
 
 
 class PriceBook:
-    """Each month's winning prices, ready to be looked up by the lines of the following month."""
+    """Each month's winning prices, ready to be looked up by the lines of the following month.
 
-    def __init__(self, candidates: DataFrame):
-        self._by_item = self._for_next_month(candidates, ITEM_GRAIN, "item_price")
-        self._by_customer = self._for_next_month(candidates, CUSTOMER_GRAIN, "customer_price")
+    A book that is `reused`, as by the batches of a stream, picks its winners once and keeps them.
+    """
+
+    def __init__(self, candidates: DataFrame, reused: bool = False):
+        def for_next_month(grain: tuple[str, ...], name: str) -> DataFrame:
+            price = F.struct("price_id", "unit_base_price").alias(name)
+            applies_in = (month_number("period") + 1).alias("_month")
+            winners = price_winners(candidates, grain).select(applies_in, *grain[1:], price)
+            return broadcast_if_small(materialize(winners) if reused else winners)
 
-    @staticmethod
-    def _for_next_month(candidates: DataFrame, grain: tuple[str, ...], name: str) -> DataFrame:
-        price = F.struct("price_id", "unit_base_price").alias(name)
-        applies_in = (month_number("period") + 1).alias("_month")
-        return broadcast_if_small(price_winners(candidates, grain).select(applies_in, *grain[1:], price))
+        self._by_item = for_next_month(ITEM_GRAIN, "item_price")
+        self._by_customer = for_next_month(CUSTOMER_GRAIN, "customer_price")
 
     def offers(self, lines: DataFrame, identity: str = "id") -> DataFrame:
         """Add the previous month's two winners, `item_price` and `customer_price`, as structs."""

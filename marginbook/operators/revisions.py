@@ -50,8 +50,7 @@ def misdirected_revisions(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
     targets = ledger.select("row_id", F.equal_null("product_class", F.lit(SPECIALTY)).alias("_is_specialty"))
     reason = F.when(F.isnull("_is_specialty"), "unknown_row").when(~F.col("_is_specialty"), "not_specialty")
     return (
-        attach_evenly(revisions, targets, ["row_id"], identity="revision_id")
+        attach_evenly(revisions.distinct(), targets, ["row_id"], identity="revision_id", sample_from=revisions)
         .select(*revisions.columns, reason.alias("reason"))
         .where(filled("reason"))
-        .distinct()
     )

@@ -26,7 +26,9 @@ def insert_generic_rows(spark: SparkSession, tables: Tables, location: str | Non
     stored, deliveries = ledger.read(), generic_deliveries(read_deliveries(spark, tables))
     posted = stored.select(to_id("source_id").alias("id")).distinct()
     missing = deliveries.select("id").distinct().join(posted, "id", "left_anti")
-    lines = materialize(with_parsed_dates(distinct_lines(rows_with_keys(deliveries, missing, "id"))))
+    # Nothing in them tells the copies of a line apart, so they are salted by the task that reads them.
+    copies = rows_with_keys(deliveries, missing, identity=F.spark_partition_id())
+    lines = materialize(with_parsed_dates(distinct_lines(copies)))
     ledger.append(as_ledger_rows(lines, stored))
     shown = ("period", "product_class", "customer_id", "item_code", "qty", "net_amount")
     return ledger.read().select(*line_identity(), *shown)

@@ -30,9 +30,9 @@ def specialty_revision_history(spark: SparkSession, tables: Tables, location: st
         .where(filled("row_id", "revised_at"))
         .select("row_id", "revision_id", *named(valid_from="revised_at"), *REVISED_COLUMNS)
     )
-    relevant = attach_evenly(dated, stored.select("row_id"), ["row_id"], "left_semi", "revision_id")
+    effective = pick_winner(dated, ["row_id", "valid_from"], ["revision_id"])
     later = ordered.with_running(
-        pick_winner(relevant, ["row_id", "valid_from"], ["revision_id"]),
+        attach_evenly(effective, stored.select("row_id"), ["row_id"], "left_semi", "revision_id", sample_from=dated),
         ["row_id"],
         ["valid_from"],
         version_no=ordered.rank(),

@@ -72,7 +72,7 @@ def stream_post_generic_lines(
     spark: SparkSession, tables: Tables, location: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """Post the generic source lines as a stream, each exactly once, and return the posted table."""
-    prices = PriceBook(read_table(spark, tables, "base_prices"))
+    prices = PriceBook(read_table(spark, tables, "base_prices"), reused=True)
     posted = open_table(spark, location, "posted-lines")
     source_lines = read_table(spark, tables, "source_lines")
     replay(source_lines, posted, lambda stream: post_generic_lines(stream, prices, posted, policy))
