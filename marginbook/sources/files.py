@@ -60,14 +60,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_json(self, content: Any) -> None:
-        """Create a small JSON file so that readers see all of it or none. It must not exist yet."""
-        draft = SharedPath(self.spark, unique_name(f"{self.uri}.draft"))
-        stream = self.files.create(draft.hadoop_path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self.files.create(self.hadoop_path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_json(self, content: Any) -> None:
+        """Create a small JSON file so that readers see all of it or none. It must not exist yet."""
+        draft = SharedPath(self.spark, unique_name(f"{self.uri}.draft"))
+        draft.write_bytes(json.dumps(content).encode())
         draft.move_to(self)
 
 
