@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature is the presence of a hashed n-gram, times the logarithm of how much likelier that n-gram is in toxic texts
-than in others. Logistic regression on those features trusts naive Bayes unless the examples say otherwise. Counting
-and fitting run on Spark; scoring is one pass over whole texts with a model of bounded size and no shuffle.
+A hashed n-gram gives two features, that it occurs and that it occurs again, each scaled by the logarithm of how much
+likelier that is in toxic texts than in others. Logistic regression on those features trusts naive Bayes unless the
+examples say otherwise. Counting and fitting run on Spark; scoring is one pass over whole texts with a model of
+bounded size and no shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
-from marginbook.llm.arrays import as_lists, distinct, folded, offsets_of, owners, text_spans
+from marginbook.llm.arrays import as_lists, folded, offsets_of, owners, text_spans
 from marginbook.llm.tasks import map_texts, ship_package, valid_text
 from marginbook.operators.joins import broadcast_if_small
 from marginbook.sources.files import SharedPath
 from marginbook.sources.workspace import materialize, scratch_scope
 
-GRAM_SIZES = (4, 5, 6)
+GRAM_SIZES = range(4, 11)
 FEATURE_BITS = 22
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -48,7 +49,7 @@ class Training:
     max_features: int = 50_000
     min_evidence: float = 15.0
     smoothing: float = 1.0
-    regularization: float = 0.003
+    regularization: float = 0.02
     iterations: int = 30
 
 
@@ -191,21 +192,27 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _present_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and one of its hashed n-grams; only the `wanted` ones, if given.
+    """The distinct pairs of a text's number and one of its features; only the `wanted` ones, if given.
 
-    Case is ignored, and all punctuation and white space is alike. Texts are padded, so no n-gram spans two.
+    An n-gram lies within one word, in lower case, and may include the blank on either side. Its hash is an even
+    feature, and the odd one after that says that it occurs more than once.
     """
-    longest = max(GRAM_SIZES)
-    points, offsets = folded([f" {text}{' ' * longest}" for text in texts.to_pylist()])
-    count = len(points) - longest + 1
-    rows, inside = owners(offsets), np.ones(len(points), bool)
-    inside[offsets[1:, None] - np.arange(1, longest + 2)] = False
-    hashes, pairs = np.zeros(count, np.uint32), []
-    for size in range(1, longest + 1):
-        hashes = ((hashes ^ (hashes >> 15)) + points[size - 1 : size - 1 + count] + 1) * _MULTIPLIER
+    points, offsets = folded([f" {text} " for text in texts.to_pylist()])
+    rows, pairs = owners(offsets), []
+    # Each n-gram is grown by its last character, at `ends`, for as long as that is not a blank.
+    ends = np.flatnonzero(points)
+    hashes = (points[ends - 1] + 1) * _MULTIPLIER
+    for size in range(2, GRAM_SIZES.stop):
+        last = points.take(ends)
+        hashes = ((hashes ^ (hashes >> 15)) + last) * _MULTIPLIER
         if size in GRAM_SIZES:
-            features = hashes >> (32 - FEATURE_BITS)
-            at = np.flatnonzero(inside[:count] if wanted is None else inside[:count] & wanted.take(features))
-            pairs.append(rows[at] << FEATURE_BITS | features[at])
-    pairs = distinct(np.concatenate(pairs))
-    return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
+            grams = hashes >> (33 - FEATURE_BITS)
+            at = slice(None) if wanted is None else np.flatnonzero(wanted.view(np.uint16).take(grams) > 0)
+            pairs.append(rows[ends[at]] << FEATURE_BITS | grams[at] << 1)
+        growing = np.flatnonzero(last > 0)
+        ends, hashes = ends.take(growing) + 1, hashes.take(growing)
+    pairs = np.sort(np.concatenate(pairs))
+    pairs[1:] += pairs[1:] == pairs[:-1]
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    rows, features = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
+    return (rows, features) if wanted is None else (rows[wanted[features]], features[wanted[features]])
