@@ -20,13 +20,13 @@ _LEVELS_PER_STAGE = 6
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split rows of `source_no` (gapless from 0) and `quota` among shards whose totals are at most one apart.
+    """Split rows of `source_no` and `quota` among shards whose totals are at most one apart.
 
     Returns `shard`, `source_no`, `first_draw` and `draws`: the shard takes that range of the source's draws. The
     ranges of a source are disjoint and cover 0 up to its quota. Empty ranges are left out.
     """
     in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))
-    ranges = F.transform(in_order, lambda source: _range(F.lit(0), source.quota))
+    ranges = F.transform(in_order, lambda source: _range(source, F.lit(0), source.quota))
     nodes = quotas.agg(*named(ranges=ranges, total=F.sum("quota"), low=F.lit(0), high=F.lit(shards)))
     low, high = F.col("low"), F.col("high")
     middle = F.shiftright(low + high + 1, 1)
@@ -41,8 +41,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         drawn = draw_multivariate(F.col("ranges.draws"), wanted, key)
         children = let(drawn, lambda left: _children(F.col("ranges"), left, low, middle, high))
         nodes = nodes.select("total", F.inline(children)).where(low < high)
-    leaves = nodes.select(low.alias("shard"), F.posexplode("ranges").alias("source_no", "range"))
-    return leaves.select("shard", "source_no", "range.*").where(F.col("draws") > 0)
+    return nodes.select(low.alias("shard"), F.inline("ranges")).where(F.col("draws") > 0)
 
 
 def draw_multivariate(counts: Column, draws: Column, key: Column) -> Column:
@@ -83,15 +82,15 @@ def draw(population: Column, marked: Column, draws: Column, key: Column) -> Colu
 
 
 def _children(ranges: Column, left: Column, low: Column, middle: Column, high: Column) -> Column:
-    fronts = F.zip_with(ranges, left, lambda whole, front: _range(whole.first_draw, front))
-    backs = F.zip_with(ranges, left, lambda whole, front: _range(whole.first_draw + front, whole.draws - front))
+    fronts = F.zip_with(ranges, left, lambda own, front: _range(own, own.first_draw, front))
+    backs = F.zip_with(ranges, left, lambda own, front: _range(own, own.first_draw + front, own.draws - front))
     return F.array(
         F.struct(*named(ranges=fronts, low=low, high=middle)), F.struct(*named(ranges=backs, low=middle, high=high))
     )
 
 
-def _range(first_draw: Column, draws: Column) -> Column:
-    return F.struct(*named(first_draw=first_draw.cast("bigint"), draws=draws.cast("bigint")))
+def _range(source: Column, first: Column, draws: Column) -> Column:
+    return F.struct(*named(source_no=source.source_no, first_draw=first.cast("bigint"), draws=draws.cast("bigint")))
 
 
 def _urn(drawn: Column, population: Column, draws: Column) -> Column:
