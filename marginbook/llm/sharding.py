@@ -58,8 +58,8 @@ def assign_shards(
     rows = packed(docs, key=_sort_key(order), size=F.greatest(column(size).cast("bigint"), F.lit(0)))
     with scratch_scope():
         keys = materialize(rows.select("key", "size"))
-        total = keys.agg(F.zeroifnull(F.sum("size"))).first()[0]
-        parts = max(1, -(-total // (shards * part_bytes)))
+        count, total = keys.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        parts = max(1, min(count // shards, -(-total // (shards * part_bytes))))
         splitters = find_splitters(keys, shards * parts, tolerance)
 
     rows_below = np.array([0, *(splitter.rows_below for splitter in splitters)])
