@@ -3,7 +3,8 @@
 1. Equal texts are collapsed, so a group of copies of any size is one entry.
 2. The distinct texts are planted in a forest (see `lsh_forest`).
 3. All texts shorten their prefixes until a link right at the threshold would be found with the target recall. The
-   members of each node are compared exactly, in tiles (see `tiles`).
+   members of each node are compared exactly, in tiles (see `tiles`). Where near copies crowd together, a bound
+   proves most of their links at once (see `cores`), and only the rest are compared.
 4. From the links it has found, each text estimates how many it has missed. Those that are short of the target, such as
    texts with many borderline links, shorten their prefixes by another digit, until none is.
 5. Links leave a tile only as counts and a spanning forest, whose connected components are the classes.
@@ -21,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginbook.functions.columns import named
 from marginbook.llm.arrays import scramble
 from marginbook.llm.columns import packed, text_or_empty, unpacked
+from marginbook.llm.cores import find_cores, with_voters
 from marginbook.llm.lsh_forest import Forest, nodes
 from marginbook.llm.shingles import Shingles
-from marginbook.llm.tiles import in_tiles, plan_visits
+from marginbook.llm.tiles import grouped, in_tiles, open_nodes, with_blocks, with_visits
 from marginbook.operators.graph import connected_components
 from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.sources.workspace import materialize
@@ -53,6 +55,11 @@ class Search:
         if not self.prefixes:
             raise ValueError("the forest has too few trees to reach this recall at this threshold")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that it stands for, so that 4 shingles in 5 reach 0.8."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def prefixes(self) -> list[int]:
         """The prefix lengths, longest first, at which one link at the threshold is found with the target recall."""
@@ -73,7 +80,7 @@ def jaccard_join(
     texts form one class. Every row is kept, and a repeated row is linked with its repeats. Null ids are passed over
     in naming a class, unless it has no other.
     """
-    rows = _classified(docs, search, id_column, text_column)
+    rows = _classified(docs, search, id_column, text_column, count_links=True)
     return unpacked(rows, class_id=F.coalesce("keeper.id", "id"), n_links=F.zeroifnull("n_links"))
 
 
@@ -81,12 +88,12 @@ def drop_near_duplicates(
     docs: DataFrame, search: Search = DEFAULT_SEARCH, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep exactly one row of each class of `jaccard_join`: the one with the lowest id."""
-    rows = _classified(docs, search, id_column, text_column)
+    rows = _classified(docs, search, id_column, text_column, count_links=False)
     is_keeper = F.equal_null("id", "keeper.id") & (F.col("digest") == F.col("keeper.digest"))
     return unpacked(rows.where(F.isnull("keeper")).unionByName(rows.where(is_keeper).dropDuplicates(["digest"])))
 
 
-def _classified(docs: DataFrame, search: Search, id_column: str, text_column: str) -> DataFrame:
+def _classified(docs: DataFrame, search: Search, id_column: str, text_column: str, count_links: bool) -> DataFrame:
     """The packed rows; those that have a link also with `n_links` and the `keeper` of their class."""
     digest = F.unhex(F.substring(F.sha2(text_or_empty(text_column), 256), 1, 32))
     rows = packed(docs, id=id_column, text=text_or_empty(text_column), digest=digest)
@@ -97,20 +104,27 @@ def _classified(docs: DataFrame, search: Search, id_column: str, text_column: st
         .agg(*named(id=F.min("id"), copies=F.count("*")))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
-    found = _find_links(rows, texts.drop("signature"), search.forest.plant(texts), search)
+    found = _find_links(rows, texts.drop("signature"), search.forest.plant(texts), search, count_links)
     return attach_evenly(rows.drop("text"), materialize(_classes(texts, found)), ["digest"], identity="id")
 
 
-def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Search) -> DataFrame:
+def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Search, count_links: bool) -> DataFrame:
     """Climb the tries until every text has reached the target recall. Returns what the tiles found."""
-    found = searching = None
+    found = searching = cores = None
     for prefix in search.prefixes:
         members = nodes(tries, prefix).withColumn("searching", F.lit(True))
         if searching is not None:
             members = attach_evenly(members, searching, ["text_id"], identity="node").fillna({"searching": False})
-        visits = _with_text(plan_visits(members, texts, search.block_bytes), rows)
+        members = open_nodes(members)
+        placed = with_blocks(grouped(texts, members), search.block_bytes)
+        crowds = placed.where(F.col("blocks") > 1)
+        if searching is None and not crowds.isEmpty():
+            crowds = _with_text(with_voters(crowds), rows)
+            cores = materialize(find_cores(crowds, search.exact_threshold, search.forest.shingle_words, count_links))
+            found = cores.withColumnRenamed("core", "leader")
+        visits = _with_text(with_visits(_set_apart(placed, cores, search), members), rows)
         new = materialize(_Verifier(search, prefix).over(in_tiles(visits)))
-        found = new if found is None else found.unionByName(new)
+        found = new if found is None else found.unionByName(new, allowMissingColumns=True)
 
         # One link at the threshold is added to what the found ones suggest, for a text that has found none like it.
         missed = F.sum(f"missed_{prefix}") + search.forest.miss(search.threshold, prefix)
@@ -121,6 +135,14 @@ def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Sea
     return found
 
 
+def _set_apart(texts: DataFrame, cores: DataFrame | None, search: Search) -> DataFrame:
+    """Add each text's `core`, and make every core a group of its own, numbered below 0."""
+    if cores is None:
+        return texts.withColumn("core", F.lit(None).cast("bigint"))
+    texts = texts.drop("block", "blocks").join(cores.drop("links"), "text_id", "left")
+    return with_blocks(texts.withColumn("group", F.coalesce(F.bitwise_not("core"), "group")), search.block_bytes)
+
+
 def _with_text(visits: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch each text from the first of the rows that hold it."""
     first_row = F.xxhash64("id").alias("first_row")
@@ -164,7 +186,7 @@ class _Verifier:
 
     def over(self, visits: DataFrame) -> DataFrame:
         """Verify all tiles."""
-        tiles = visits.groupBy("low_block", "high_block")
+        tiles = visits.groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: self._summarize(tile), from_arrow_schema(self.schema))
 
     def _summarize(self, tile: pa.Table) -> pa.Table:
@@ -183,9 +205,9 @@ class _Verifier:
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shingles = Shingles(tile["text"].combine_chunks(), self.search.forest.shingle_words)
         homes = tile["home"].to_numpy()
-        low, high = (np.flatnonzero(homes == tile[block][0].as_py()) for block in ("low_block", "high_block"))
+        low, high = (np.flatnonzero(homes == tile[block][0].as_py()) for block in ("low", "high"))
         shared, union = shingles.overlaps(low, high)
-        threshold = Fraction(self.search.threshold).limit_denominator(10**6)
+        threshold = self.search.exact_threshold
         similar = shared * threshold.denominator >= union * threshold.numerator
         at = np.nonzero(np.triu(similar, 1) if np.array_equal(low, high) else similar)
         left, right, similarity = low[at[0]], high[at[1]], shared[at] / union[at]

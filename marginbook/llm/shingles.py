@@ -1,5 +1,7 @@
 """Word shingles of a handful of texts inside a task: their MinHash signatures and their exact overlaps."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,11 +55,7 @@ class Shingles:
         Shingles are compared word for word, not by hash. Intersections are products of incidence matrices, over
         just the shingles that more than one text has; so that of a text with itself is not meaningful.
         """
-        shingles = self._words[self._starts]
-        for shift in range(1, self._width):
-            shingles = paired(shingles, self._words[self._starts + shift])
-        count = len(self._offsets) - 1
-        shingles, texts = np.divmod(distinct(codes_of(shingles) * count + owners(self._offsets)), count)
+        (shingles, texts), count = self._incidence, len(self._offsets) - 1
         sizes, is_shared = np.bincount(texts), np.bincount(shingles) > 1
         texts, columns = texts[is_shared[shingles]], offsets_of(is_shared)[shingles[is_shared[shingles]]]
 
@@ -69,3 +67,18 @@ class Shingles:
             incidence[texts[cells], columns[cells] - first] = 1
             shared += (incidence[left] @ incidence[right].T).astype(np.int64)
         return shared, sizes[left, None] + sizes[right] - shared
+
+    def deviations(self, is_voter: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        """How many shingles most voters have; and for each text, how many of those it lacks and how many others."""
+        shingles, texts = self._incidence
+        is_central = 2 * np.bincount(shingles, is_voter[texts]) > is_voter.sum()
+        central = np.bincount(texts, is_central[shingles]).astype(np.int64)
+        return int(is_central.sum()), is_central.sum() - central, np.bincount(texts) - central
+
+    @cached_property
+    def _incidence(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a shingle's number and that of a text which has it, in order."""
+        shingles, count = self._words[self._starts], len(self._offsets) - 1
+        for shift in range(1, self._width):
+            shingles = paired(shingles, self._words[self._starts + shift])
+        return np.divmod(distinct(codes_of(shingles) * count + owners(self._offsets)), count)

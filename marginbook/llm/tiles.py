@@ -1,53 +1,62 @@
 """Bringing the members of every node together for comparison, without listing their pairs.
 
-Each text has one home block of bounded size, which it shares with texts that it is likely to be compared with. A
-tile is a pair of blocks. A text visits the tile of its home and another block if one of its nodes has a member
-there. Any two members of a node then meet in exactly one tile, however many nodes they share. A small group is one
-tile, so its texts move once, and a crowd is cut into many.
+Texts that are likely to be compared form a group, which is cut into blocks of bounded size. A tile is a pair of
+blocks. A text visits the tiles of its own block and the blocks of every group that it shares a node with. Any two
+members of a node then meet in exactly one tile, however many nodes they share. A small group is one tile, so its
+texts move once, and a crowd is cut into many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
-from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
+from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.sources.workspace import materialize
 
 # Added to the size of each text, so that a block's bytes also bound the number of its texts.
 _BYTES_PER_TEXT = 1024
 
 
-def plan_visits(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Give the `texts` that have company their `home` block and the `blocks` whose tiles they visit.
-
-    `members` holds `node`, `text_id` and `searching`; nodes in which no member is searching are passed over.
-    `texts` holds `text_id`, `bytes` and whatever else should come along.
-    """
+def open_nodes(members: DataFrame) -> DataFrame:
+    """Of rows of `node`, `text_id` and `searching`, those in nodes with company and a member that is searching."""
     figures = named(anchor=F.min("text_id"), size=F.count("*"), wanted=F.max("searching"))
     opened = members.groupBy("node").agg(*figures).where((F.col("size") > 1) & F.col("wanted"))
     opened = broadcast_if_small(opened.select("node", "anchor"))
-    members = materialize(attach_evenly(members, opened, ["node"], "inner", "text_id"))
-
-    anchors = members.groupBy("text_id").agg(*named(anchor=F.min("anchor"), searching=F.max("searching")))
-    homes = _with_homes(materialize(texts.join(anchors, "text_id")), block_bytes)
-    housed = members.join(homes.select("text_id", "home"), "text_id")
-    spread = housed.groupBy("node").agg(F.collect_set("home").alias("blocks")).where(F.size("blocks") > 1)
-    met = attach(members, spread, ["node"], "inner")
-    abroad = met.groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    return homes.join(abroad, "text_id", "left").withColumn("blocks", F.coalesce("blocks", F.array("home")))
+    return materialize(attach_evenly(members, opened, ["node"], "inner", "text_id"))
 
 
-def in_tiles(visits: DataFrame) -> DataFrame:
-    """One row per visit, with the tile's `low_block` and `high_block`."""
-    each = visits.withColumn("block", F.explode("blocks"))
-    tile = {"low_block": F.least("home", "block"), "high_block": F.greatest("home", "block")}
-    return each.withColumns(tile).drop("block", "blocks")
+def grouped(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts in `open_nodes`, with `searching` and a `group`: the lowest text that they share a node with."""
+    groups = members.groupBy("text_id").agg(*named(group=F.min("anchor"), searching=F.max("searching")))
+    return materialize(texts.join(groups, "text_id"))
 
 
-def _with_homes(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Texts with the same `anchor`, the lowest text that they share a node with, fill as many blocks as they need."""
+def with_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the number of `blocks` that the `bytes` of a text's group fill, and the text's own `block` among them."""
     needed = F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / block_bytes)
-    crowds = texts.groupBy("anchor").agg(needed.alias("needed")).where(F.col("needed") > 1)
-    counted = attach_evenly(texts, broadcast_if_small(crowds), ["anchor"], identity="text_id")
-    part = F.pmod(F.xxhash64("text_id"), F.coalesce("needed", F.lit(1)))
-    return materialize(counted.withColumn("home", F.xxhash64("anchor", part)).drop("anchor", "needed"))
+    crowds = texts.groupBy("group").agg(F.least(needed, F.count("*")).alias("blocks")).where(F.col("blocks") > 1)
+    counted = attach_evenly(texts, broadcast_if_small(crowds), ["group"], identity="text_id").fillna({"blocks": 1})
+    return materialize(counted.withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks"))))
+
+
+def with_visits(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the groups that each text `visits`. A text in a `core` skips its own, and is left out if that is all."""
+    own = F.struct("group", "blocks")
+    housed = members.join(texts.select("text_id", own.alias("own")), "text_id")
+    mixed = housed.groupBy("node").agg(F.collect_set("own").alias("groups")).where(F.size("groups") > 1)
+    met = attach_evenly(members, broadcast_if_small(mixed), ["node"], "inner", "text_id")
+    abroad = met.groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("visits"))
+    visits = F.filter(F.coalesce("visits", F.array(own)), lambda group: F.isnull("core") | (group != own))
+    return texts.join(abroad, "text_id", "left").withColumn("visits", visits).where(F.size("visits") > 0)
+
+
+def in_tiles(texts: DataFrame) -> DataFrame:
+    """One row per visit of a tile, with keys of the text's `home` block and of the tile's `low` and `high` one."""
+    each = (
+        texts.withColumn("home", F.xxhash64("group", "block"))
+        .withColumn("visit", F.explode("visits"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("visit.blocks") - 1)))
+    )
+    other = F.xxhash64("visit.group", "block")
+    tile = {"low": F.least("home", other), "high": F.greatest("home", other)}
+    return each.withColumns(tile).drop("group", "block", "blocks", "visit", "visits")
