@@ -4,7 +4,7 @@ A month number counts months from January of year 0, so consecutive months diffe
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,26 @@ from marginbook.functions.columns import ColumnOrName, column
 
 _PERIOD = "[0-9]{4}-(0[1-9]|1[0-2])"
 
+# In a list of periods, this stands for all that are null or malformed.
+OTHER_PERIODS = "other"
+
 
 def is_period(text: ColumnOrName) -> Column:
     """True if the text is exactly `yyyy-MM` with a real month; false otherwise, also for null."""
     return F.isnotnull(text) & column(text).rlike(rf"\A{_PERIOD}\z")
 
 
+def period_or_other() -> Column:
+    """The row's period if it is valid, else `OTHER_PERIODS`."""
+    return F.when(is_period("period"), F.col("period")).otherwise(OTHER_PERIODS)
+
+
+def in_periods(periods: Collection[str]) -> Column:
+    """Whether the row's period is one of these, in a form that scans can prune by. Never null."""
+    listed = F.isnotnull("period") & F.col("period").isin(list(periods))
+    return listed | ~is_period("period") if OTHER_PERIODS in periods else listed
+
+
 def month_number(period: ColumnOrName) -> Column:
     """The month number of a period, null if it is not a valid one."""
     year, month = F.substring(period, 1, 4).try_cast("int"), F.substring(period, 6, 2).try_cast("int")

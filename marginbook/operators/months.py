@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from marginbook.functions.columns import ColumnOrName, column
-from marginbook.functions.periods import is_period, month_number
+from marginbook.functions.periods import is_period, month_number, period_or_other
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -33,6 +33,11 @@ def valid_periods(rows: DataFrame) -> list[str]:
     return sorted(period for (period,) in rows.where(is_period("period")).select("period").distinct().collect())
 
 
+def periods_of(rows: DataFrame) -> list[str]:
+    """`valid_periods`, followed by `OTHER_PERIODS` if some row has none of them."""
+    return sorted(period for (period,) in rows.select(period_or_other()).distinct().collect())
+
+
 def fill_months(series: DataFrame, keys: Sequence[str], last_month: ColumnOrName) -> DataFrame:
     """Give each series a row for every month from its first to `last_month`; added rows hold zeros.
 

@@ -15,17 +15,16 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marginbook.functions.columns import all_of
-from marginbook.functions.periods import is_period
+from marginbook.functions.periods import OTHER_PERIODS, in_periods, period_or_other
 from marginbook.sources.files import SharedPath, unique_name
 
 _WRITTEN_IN = "_written_in"
 _PERIOD_FOLDER = "period_folder"
-_OTHER_PERIODS = "other"
 
 # What a folder holds: plain rows, rows that supersede older ones with their key, or keys to leave out.
 _ROWS, _CHANGES, _REMOVALS = "rows", "changes", "removals"
@@ -40,12 +39,14 @@ class Part:
         role: Whether it holds rows, changes or removals.
         period: The one period it holds, or None if it may hold any.
         replaced: Periods whose rows in it no longer count.
+        merges: How often its rows have been merged into a larger part.
     """
 
     path: str
     role: str
     period: str | None = None
     replaced: Sequence[str] = ()
+    merges: int = 0
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class VersionedTable:
         return self.latest().number > 0
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the current or of an earlier version, optionally of some valid periods only."""
+        """The rows of the current or of an earlier version, optionally of some periods only."""
         state = self.latest() if version is None else self._load(version)
         if not state.number:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
@@ -123,12 +124,19 @@ class VersionedTable:
         ]
         rows = self._scan(state.schema, wanted)
         if periods is not None:
-            rows = rows.where(F.col("period").isin(list(periods)))
+            rows = rows.where(in_periods(periods))
         keyed = [replace(part, replaced=()) for part in state.parts if part.role != _ROWS]
         if keyed:
             rows = _without_superseded(rows, self._scan(state.schema, keyed), state.key)
         return rows.drop(_WRITTEN_IN)
 
+    def periods_changed_since(self, version: int) -> list[str] | None:
+        """The periods whose rows may differ from those of an earlier version, or None if any may."""
+        old, new = ({part.path: part for part in state.parts} for state in (self._load(version), self.latest()))
+        periods = {(old | new)[path].period for path in old.keys() ^ new.keys()}
+        periods.update(*(set(new[path].replaced) - set(old[path].replaced) for path in old.keys() & new.keys()))
+        return None if None in periods else sorted(periods)
+
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet files, which are referred to and never changed."""
         self._publish(schema.jsonValue(), [Part(SharedPath(self.folder.spark, path).absolute().uri, _ROWS)])
@@ -172,6 +180,28 @@ class VersionedTable:
         """Rewrite the current rows in one piece, so that reads need not merge changes any more."""
         self.overwrite(self.read())
 
+    def merge_small_parts(self, at_count: int = 8, sort_by: Sequence[str] = ()) -> None:
+        """Wherever `at_count` like parts have gathered, make one of them, in order of `sort_by` or the key.
+
+        Called after every small change, this keeps the number of parts logarithmic in the number of changes, and
+        so is the number of times that a row is copied. Folders of periods and adopted files are left alone.
+        """
+        state, alike = self.latest(), defaultdict(list)
+        for part in state.parts:
+            if part.period is None and part.path.startswith((self.folder / "data").uri):
+                alike[part.role, tuple(part.replaced), part.merges].append(part)
+        group = next((parts for parts in alike.values() if len(parts) >= at_count), None)
+        if not group:
+            return
+        rows, order = self._scan(state.schema, [replace(part, replaced=()) for part in group]), sort_by or state.key
+        if group[0].role != _ROWS:
+            rows = _without_superseded(rows, rows, state.key)
+        _, target = self._next_folder()
+        (rows.orderBy(*order) if order else rows).write.parquet(target.uri)
+        merged = replace(group[0], path=target.uri, merges=group[0].merges + 1)
+        self._publish(state.schema, [*(part for part in state.parts if part not in group), merged])
+        self.merge_small_parts(at_count, sort_by)
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them.
 
@@ -244,23 +274,29 @@ class VersionedTable:
     def _scan(self, schema: dict[str, Any], parts: Sequence[Part]) -> DataFrame:
         spark = self.folder.spark
         stored = StructType([*StructType.fromJson(schema), StructField(_WRITTEN_IN, IntegerType())])
-        paths = defaultdict(list)
+        mixed, monthly = defaultdict(list), defaultdict(list)
         for part in parts:
-            paths[tuple(part.replaced)].append(part.path)
-        scans = [
-            _without_periods(spark.read.schema(stored).parquet(*group), replaced)
-            for replaced, group in paths.items()
-        ]
+            if part.period in (None, OTHER_PERIODS):
+                mixed[tuple(part.replaced)].append(part.path)
+            else:
+                monthly[part.path.rpartition("/")[0]].append(part.path)
+        scans = [_scan_periods(spark, stored, parent, paths) for parent, paths in monthly.items()]
+        for replaced, paths in mixed.items():
+            rows = spark.read.schema(stored).parquet(*paths)
+            scans.append(rows.where(~in_periods(replaced)) if replaced else rows)
         return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], stored).limit(0)
 
 
 def _with_period_folder(rows: DataFrame) -> DataFrame:
     """Malformed and null periods share one folder; the period itself stays in the files, as it is."""
-    return rows.withColumn(_PERIOD_FOLDER, F.when(is_period("period"), F.col("period")).otherwise(_OTHER_PERIODS))
+    return rows.withColumn(_PERIOD_FOLDER, period_or_other())
 
 
-def _without_periods(rows: DataFrame, periods: Sequence[str]) -> DataFrame:
-    return rows.where(F.isnull("period") | ~F.col("period").isin(*periods)) if periods else rows
+def _scan_periods(spark: SparkSession, schema: StructType, parent: str, paths: Sequence[str]) -> DataFrame:
+    """Folders of valid periods. The period is read from their names, so any later filter on it prunes them."""
+    reader = spark.read.schema(StructType([*schema, StructField(_PERIOD_FOLDER, StringType())]))
+    rows = reader.option("basePath", parent).parquet(*paths)
+    return rows.withColumn("period", F.col(_PERIOD_FOLDER)).drop(_PERIOD_FOLDER)
 
 
 def _without_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.functions.periods import OTHER_PERIODS
 from marginbook.sources.stored import open_table
 from tests.support import frame, rows_of, stored
 
@@ -76,3 +77,22 @@ def test_a_writer_that_missed_another_writers_version_is_refused(spark, table, l
     with pytest.raises(FileExistsError):
         table.replace_periods(draft, ["2025-01"])
     assert values(stored(spark, location)) == "bcdef"
+
+
+def test_malformed_periods_are_read_and_replaced_together(spark, table):
+    assert values(table.read([OTHER_PERIODS])) == "cde"
+    table.replace_periods(table.draft(rows(spark, (3, "", "f"))), [OTHER_PERIODS])
+    assert values(table.read()) == "abf"
+    assert table.periods_changed_since(1) == [OTHER_PERIODS]
+    table.upsert(rows(spark, (1, "2025-01", "g")))
+    assert table.periods_changed_since(2) is None
+
+
+def test_merging_keeps_the_parts_few_and_the_rows_as_they_are(spark, table):
+    for number, value in enumerate("fghi"):
+        table.upsert(rows(spark, (1 + number % 2, "2025-01", value)))
+        if value == "h":
+            table.delete(rows(spark, (1, None, None)))
+        table.merge_small_parts(at_count=2)
+    assert values(table.read()) == "cdei"
+    assert [(part.role, part.merges) for part in table.latest().parts][-2:] == [("removals", 0), ("changes", 2)]
