@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import any_of, filled, named
 from marginbook.functions.money import AMOUNT, SUM, add, divide, or_zero, times, total
-from marginbook.operators.joins import attach, attach_evenly
-from marginbook.sources.workspace import materialize
+from marginbook.operators.joins import attach, attach_evenly, is_small
+from marginbook.sources.workspace import materialize, materialize_observing
 
 
 @dataclass(frozen=True)
@@ -26,20 +26,22 @@ class Spread:
 
     Attributes:
         terms: One row per group that has a pool.
-        lines: The lines that the terms were worked out for.
         keys: The columns that lines and pools are matched on; null keys match nothing.
         names: The pools of a group. Each gives the lines a column of that name.
         rank: The column, unique per line, whose highest value takes a remainder.
     """
 
     terms: DataFrame
-    lines: DataFrame
     keys: Sequence[str]
     names: Sequence[str]
     rank: str
 
+    def is_broadcast(self) -> bool:
+        """Whether the terms come to the lines, so that `onto` shuffles nothing."""
+        return is_small(self.terms)
+
     def onto(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Give the lines their shares. They must be the same lines, but may have gained columns since.
+        """Give the lines their shares. They must be among those that the terms were worked out for.
 
         `keep` names terms to leave on the lines: `<name>_pool` or `<name>_per_unit`, null without a pool.
         """
@@ -51,8 +53,9 @@ class Spread:
         needed = ["taker", *(f"{name}_{term}" for name in self.names for term in ("per_unit", "remainder"))]
         helpers = [name for name in needed if name not in keep]
         terms = self.terms.select(*self.keys, *keep, *helpers)
+        sizes = self.terms.select(*self.keys, F.col("group_lines").alias("count"))
         return (
-            attach_evenly(lines, terms, self.keys, identity=self.rank, sample_from=self.lines)
+            attach_evenly(lines, terms, self.keys, identity=self.rank, key_counts=sizes)
             .withColumns({name: share.cast(AMOUNT) for name, share in shares.items()})
             .drop(*helpers)
         )
@@ -77,7 +80,7 @@ def spread_pools(
     """
     takers = lines.where(filled(*keys)).select(*keys, "qty", rank)
     entries = takers.unionByName(pools.select(*keys, *named(**amounts)), allowMissingColumns=True)
-    return Spread(spread_terms(entries, keys, list(amounts), rank), lines, keys, list(amounts), rank)
+    return Spread(spread_terms(entries, keys, list(amounts), rank), keys, list(amounts), rank)
 
 
 def spread_terms(
@@ -111,8 +114,9 @@ def spread_terms(
         .withColumn("equal_fractions", F.when(~F.col("is_mixed"), divide("fractional_qty", "fraction", SUM)))
         .withColumns({f"{name}_remainder": _remainder(name) for name in names})
     )
-    terms = materialize(groups.drop("fractional_qty", "fraction", "equal_fractions"))
-    return _settle_mixed_groups(terms, entries, keys, names, rank) if terms.where("is_mixed").count() else terms
+    groups = groups.drop("fractional_qty", "fraction", "equal_fractions")
+    terms, (any_mixed,) = materialize_observing(groups, F.max("is_mixed"))
+    return _settle_mixed_groups(terms, entries, keys, names, rank) if any_mixed else terms
 
 
 def _settle_mixed_groups(

@@ -50,7 +50,7 @@ def offset_spread(lines: DataFrame, rank: str = "row_id") -> Spread:
     offset = F.nullif("offset_amount", F.lit(0))
     entries = lines.where(filled(*INVOICE_ITEM)).select(*INVOICE_ITEM, "qty", rank, *named(cur_discount=offset))
     terms = spread_terms(entries, INVOICE_ITEM, ["cur_discount"], rank, min_lines=2)
-    return Spread(terms, lines, INVOICE_ITEM, ["cur_discount"], rank)
+    return Spread(terms, INVOICE_ITEM, ["cur_discount"], rank)
 
 
 def with_current_discount(lines: DataFrame, offsets: Spread, policy: Policy = STANDARD) -> DataFrame:

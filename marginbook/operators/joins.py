@@ -48,6 +48,7 @@ def attach_evenly(
     how: str = "left",
     identity: ColumnOrName = "row_id",
     sample_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """`attach` for a lookup that grows with the data, and rows of which any share may have one key.
 
@@ -56,10 +57,11 @@ def attach_evenly(
     repeated to meet them. The sample decides where rows are joined, never what the result is.
 
     `sample_from` has the same keys as `rows` but is cheaper to compute, such as the rows before other joins.
+    If the rows per key are known already, `key_counts` holds the keys and their `count`, and nothing is sampled.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return attach(rows, F.broadcast(lookup), keys, how)
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
+    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys, key_counts)
     if not hot:
         return attach(rows, lookup, keys, how)
     # With several salts per partition, chance gives all partitions about the same number.
@@ -88,22 +90,25 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast once its size is known to allow that; otherwise it is joined by shuffle.
 
     The planner cannot tell that an aggregate of a huge table is tiny, and would start shuffling the other
-    side before it found out. Such a lookup is therefore written first and judged by its real size.
+    side before it found out. Such a lookup is therefore written first and judged by its real size. That
+    fixes its content, so this is for jobs that run once and not for views.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return F.broadcast(lookup)
     written = materialize(lookup)
-    return F.broadcast(written) if _is_small(written) else written
+    return F.broadcast(written) if is_small(written) else written
 
 
-def _is_small(lookup: DataFrame) -> bool:
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the size that the planner knows is within the limit for a broadcast."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     return planned_bytes(lookup) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None) -> list[int]:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return [row["hash"] for row in hottest]
+    if counts is None:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        counts, threshold = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count(), threshold * fraction
+    hottest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).select(F.xxhash64(*keys))
+    return [key_hash for (key_hash,) in hottest.take(_SALTED_KEYS)]

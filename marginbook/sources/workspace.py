@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marginbook.sources.files import ScratchFolder, SharedPath, unique_name
 
@@ -64,3 +65,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = (folder.path / "rows").uri
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, *extremes: Column) -> tuple[DataFrame, list[Any]]:
+    """`materialize`, and take minima or maxima on the way instead of in a job of their own.
+
+    Only extremes will do, because a task that is repeated is observed twice.
+    """
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(one.alias(f"_{n}") for n, one in enumerate(extremes))))
+    return written, [observation.get.get(f"_{n}") for n in range(len(extremes))]
