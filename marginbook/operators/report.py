@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginbook.functions import measures
 from marginbook.functions.money import TOTAL, total
-from marginbook.operators.joins import attach, broadcast_if_small
+from marginbook.operators.joins import is_small
 from marginbook.policy import STANDARD, Policy
 
 PERIOD_AND_CLASS = ("period", "product_class")
@@ -109,11 +110,26 @@ REPORT_LABELS = {
 def with_agri_deduction_total(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Put on each row the whole ledger's farm-produce deduction for its period and class.
 
-    The totals are aggregated and looked up. A window would sort each month in a single task.
+    The totals are aggregated and looked up, where a window would sort each month in a single task. They stay in
+    the same lazy plan as the rows, so a view shows current totals. Spark measures them whenever the query runs,
+    and broadcasts them or splits the hot months. It carries a filter on the period over to their scan only through
+    a plain equality, so the totals of the null period are looked up apart.
     """
-    deduction = total("agri_deduction").cast(TOTAL).alias("agri_deduction_total")
-    totals = ledger.groupBy(*PERIOD_AND_CLASS).agg(deduction)
-    return attach(rows, broadcast_if_small(totals), PERIOD_AND_CLASS, null_keys_match=True)
+    totals = _deduction_totals(ledger)
+    dated = totals.toDF("_period", "_class", "_dated")
+    undated = totals.where(F.isnull("period")).drop("period").toDF("_class", "_undated")
+    same_class = F.equal_null("product_class", "_class")
+    return (
+        rows.join(dated, (F.col("period") == F.col("_period")) & same_class, "left")
+        .drop("_period", "_class")
+        .join(undated, F.isnull("period") & same_class, "left")
+        .withColumn("agri_deduction_total", F.coalesce("_dated", "_undated"))
+        .drop("_class", "_dated", "_undated")
+    )
+
+
+def _deduction_totals(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(*PERIOD_AND_CLASS).agg(total("agri_deduction").cast(TOTAL).alias("agri_deduction_total"))
 
 
 def with_line_measures(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -142,9 +158,12 @@ def in_report_order(rows: DataFrame) -> DataFrame:
 def line_report(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The report's 89 columns for every ledger row, of any class and voided or not, in report order.
 
-    The measures are derived after the sort, which reads its input twice and would have to carry them.
+    Where the planner cannot foresee that the totals are small, the rows take the sort's shuffle before the join.
+    The totals are measured meanwhile, and once they are broadcast the wide rows need not move again. The
+    measures are derived after the sort, which reads its input twice and would have to carry them.
     """
-    in_order = in_report_order(with_agri_deduction_total(ledger, ledger))
+    rows = ledger if is_small(_deduction_totals(ledger)) else ledger.repartitionByRange(*REPORT_ORDER, "row_id")
+    in_order = in_report_order(with_agri_deduction_total(rows, ledger))
     return with_line_measures(in_order, policy).select(*REPORT_LABELS)
 
 

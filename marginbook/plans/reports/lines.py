@@ -8,6 +8,8 @@ from marginbook.functions.money import TOTAL, finish_totals
 from marginbook.operators import ordered, report
 from marginbook.policy import STANDARD, Policy
 from marginbook.sources.inputs import Tables, read_ledger
+from marginbook.sources.stored import open_ledger, open_table
+from marginbook.sources.versioned import VersionedTable
 
 REPORT_VIEW = "sales_profit_report"
 
@@ -18,11 +20,40 @@ def profit_report(spark: SparkSession, tables: Tables, policy: Policy = STANDARD
 
 
 def publish_report(
-    spark: SparkSession, tables: Tables, view: str = REPORT_VIEW, policy: Policy = STANDARD
+    spark: SparkSession, tables: Tables, view: str = REPORT_VIEW, policy: Policy = STANDARD, location: str | None = None
 ) -> DataFrame:
-    """Create or replace the report as a SQL view, under the headings that finance uses, and return it."""
-    report.with_labels(profit_report(spark, tables, policy)).createOrReplaceTempView(view)
-    return spark.table(view)
+    """Create or replace the report as a SQL view, under the headings that finance uses, and return it.
+
+    With a `location`, the view is over the versioned ledger there and is saved with it, for `open_report`.
+    """
+    if location:
+        return save_report(open_ledger(spark, tables, location), view, policy)
+    return _create_view(read_ledger(spark, tables), view, policy)
+
+
+def save_report(
+    ledger: VersionedTable, view: str = REPORT_VIEW, policy: Policy = STANDARD, version: int | None = None
+) -> DataFrame:
+    """Save the definition of the report beside a ledger, and open it. No rows are copied.
+
+    The report shows the given version of the ledger, or else whichever is current when it is opened.
+    """
+    ledger.side_table("report").annotate(view=view, policy=policy.to_json(), ledger_version=version)
+    return open_report(ledger.folder.spark, ledger.folder.uri)
+
+
+def open_report(spark: SparkSession, location: str) -> DataFrame:
+    """In any session, the report that was last published for the ledger at `location`; also as its SQL view."""
+    ledger = open_table(spark, location)
+    saved = ledger.side_table("report").latest().notes
+    if not saved:
+        raise FileNotFoundError(f"no report has been published at {location}")
+    return _create_view(ledger.read(version=saved["ledger_version"]), saved["view"], Policy.from_json(saved["policy"]))
+
+
+def _create_view(ledger: DataFrame, view: str, policy: Policy) -> DataFrame:
+    report.with_labels(report.line_report(ledger, policy)).createOrReplaceTempView(view)
+    return ledger.sparkSession.table(view)
 
 
 def label_columns(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -1,7 +1,8 @@
 """The accounting constants that the calculations depend on."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
+from typing import Any
 
 # The two product classes of the forecast, as the ledger spells them.
 GENERIC = "普药非新特药"
@@ -38,5 +39,14 @@ class Policy:
     mid_band_from: Decimal = Decimal("0.30")
     mid_band_to: Decimal = Decimal("0.45")
 
+    def to_json(self) -> dict[str, Any]:
+        """The policy as values that JSON holds exactly."""
+        return {name: str(value) if isinstance(value, Decimal) else value for name, value in asdict(self).items()}
+
+    @classmethod
+    def from_json(cls, record: dict[str, Any]) -> "Policy":
+        """The inverse of `to_json`."""
+        return cls(**{name: (Decimal if isinstance(value, str) else tuple)(value) for name, value in record.items()})
+
 
 STANDARD = Policy()

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from marginbook.operators.joins import BROADCAST_LIMIT_SETTING
 from marginbook.operators.winners import distinct_lines
 from marginbook.plans.forecast import stages
 from marginbook.plans.reports import customers, lines, statements
 from marginbook.sources.inputs import read_deliveries
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 
 def shuffles(plan):
@@ -28,6 +29,19 @@ def test_the_report_shuffles_the_ledger_only_to_sort_it(spark, sample_tables):
     assert "Window" not in plan
 
 
+def test_a_month_of_a_large_report_filters_both_scans_and_moves_its_rows_once(spark, sample_tables):
+    only_measured_sizes = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "2k",
+    }
+    with settings(spark, only_measured_sizes):
+        plan = final_plan(lines.profit_report(spark, sample_tables).where("period = '2025-03'"))
+    assert [plan.count(text) for text in ("FileScan", "EqualTo(period,2025-03)", "[IsNull(period)]")] == [3, 2, 1]
+    assert "SortMergeJoin" not in plan
+    assert shuffles(plan.split("FileScan")[0])[-1] == "rangepartitioning"
+
+
 def test_a_query_of_the_report_reads_only_the_rows_and_columns_it_needs(spark, sample_tables):
     report = lines.profit_report(spark, sample_tables)
     plan = final_plan(report.where("period = '2025-03'").selectExpr("sum(base_margin)"))
