@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.periods import in_periods
 from marginbook.operators import costs, discounts, fees
-from marginbook.operators.joins import overwrite_columns
+from marginbook.operators.joins import overwrite_columns, rows_with_keys
 from marginbook.operators.posting import as_ledger_rows, generic_lines
-from marginbook.operators.revisions import specialty_rows
+from marginbook.operators.revisions import forget_revisions, specialty_rows
 from marginbook.policy import FORECAST_CLASSES, STANDARD, Policy
 from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables, read_deliveries, read_table, require_columns
@@ -63,23 +64,29 @@ def working_set(
 
     They are stacked before anything is spread, or a pool that spans both classes would be handed out twice.
     """
-    in_scope = F.col("period").isin(list(periods))
+    in_scope = in_periods(periods)
     lines = generic_lines(inputs.deliveries.where(in_scope), inputs.base_prices, inputs.fee_rates, policy)
-    for_ledger = [name for name in lines.columns if name in {"id", *ledger.columns}]
-    generic = as_ledger_rows(materialize(lines.select(*for_ledger)), ledger)
+    generic = as_ledger_rows(lines, ledger, periods)
     return generic.unionByName(specialty_rows(ledger).where(in_scope), allowMissingColumns=True)
 
 
-def shared_figures(working: DataFrame, inputs: ForecastInputs, policy: Policy = STANDARD) -> DataFrame:
+def shared_figures(
+    working: DataFrame, inputs: ForecastInputs, policy: Policy = STANDARD, settled: DataFrame | None = None
+) -> DataFrame:
     """Discounts, costs and fees per `row_id` of a working set, each stage seeing the results of those before it.
 
-    For rounding remainders, new rows rank above stored ones, and each kind by its own id.
+    For rounding remainders, new rows rank above stored ones, and each kind by its own id. `settled` holds rows
+    of the same run in other periods. They are not calculated again, but keep their part of a shared invoice.
     """
     rank = F.coalesce(F.col("posted_line_id") + F.lit(Decimal(2**64)), F.col("row_id"))
     lines = materialize(working.select(*_STAGE_INPUTS, rank.alias(_RANK)))
+    invoiced = lines
+    if settled is not None:
+        sharing = rows_with_keys(settled.select(*_STAGE_INPUTS, rank.alias(_RANK)), lines[list(discounts.INVOICE_ITEM)])
+        invoiced = lines.unionByName(sharing)
     offsets, item_pools, shared_pools, freight, routine_fees = concurrently(
         working.sparkSession,
-        lambda: discounts.offset_spread(lines, _RANK),
+        lambda: discounts.offset_spread(invoiced, _RANK),
         lambda: discounts.item_pool_spread(lines, inputs.discount_pools, _RANK),
         lambda: discounts.shared_pool_spread(lines, inputs.discount_pools, _RANK),
         lambda: costs.freight_spread(lines, inputs.freight_bills, _RANK),
@@ -95,12 +102,16 @@ def shared_figures(working: DataFrame, inputs: ForecastInputs, policy: Policy =
 
 
 def forecast_periods(
-    ledger: DataFrame, inputs: ForecastInputs, periods: Sequence[str], policy: Policy = STANDARD
+    ledger: DataFrame,
+    inputs: ForecastInputs,
+    periods: Sequence[str],
+    policy: Policy = STANDARD,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """All rows that the periods hold after a run. Rows of neither class are passed through as stored."""
     working = working_set(ledger, inputs, periods, policy)
-    figures = shared_figures(working, inputs, policy)
+    figures = shared_figures(working, inputs, policy, settled)
     calculated = overwrite_columns(working, figures, [*SHARED_COLUMNS, *_GENERIC_COLUMNS])
     is_other = F.isnull("product_class") | ~F.col("product_class").isin(*FORECAST_CLASSES)
-    others = ledger.where(F.col("period").isin(list(periods)) & is_other)
-    return calculated.unionByName(others, allowMissingColumns=True)
+    others = ledger.where(in_periods(periods) & is_other)
+    return forget_revisions(calculated, F.lit(True)).unionByName(others, allowMissingColumns=True)

@@ -1,16 +1,17 @@
 """Turning delivered source lines into ledger rows."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.columns import named
-from marginbook.functions.periods import is_period
+from marginbook.functions.columns import filled, named
+from marginbook.functions.periods import in_periods, is_period
 from marginbook.functions.text import to_day
 from marginbook.operators.evolution import add_missing_columns, conform
+from marginbook.operators.joins import broadcast_if_small
 from marginbook.operators.pricing import PriceBook
 from marginbook.operators.revenue import (
     with_base_revenue,
@@ -22,12 +23,16 @@ from marginbook.operators.revenue import (
 from marginbook.operators.winners import distinct_lines
 from marginbook.policy import GENERIC, STANDARD, Policy
 from marginbook.sources.schemas import ID, declare
+from marginbook.sources.workspace import materialize, materialize_observing
 
 # Rows posted here remember the source line that they came from; in all other rows this is null.
 POSTED_LINE = declare((ID, "posted_line_id"))
 
 TEXT_DATES = ("tax_invoice_date", "ship_date")
 
+# A line's usual row id is its own id with this bit flipped, which lies far above any serial number.
+_USUAL_MASK = 1 << 62
+
 
 def generic_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries of generic drugs. Specialty rows reach the ledger through their own process."""
@@ -60,35 +65,55 @@ def generic_lines(
     )
 
 
-def as_ledger_rows(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def as_ledger_rows(lines: DataFrame, ledger: DataFrame, replaced_periods: Sequence[str] = ()) -> DataFrame:
     """Source lines in the shape of the ledger, under row ids that no other row of it has.
 
-    A row id is the line's id with some bits flipped. It needs no counter, so a line gets the same id in
-    every run, in whatever order periods are posted.
+    A line whose earlier posting is among the generic rows of `replaced_periods` takes over that row's id. Any other
+    gets its usual id, or else the first free one of a sequence that depends on the line alone. No counter is
+    needed, and no line's id changes because of another line.
     """
     ledger = add_missing_columns(ledger, POSTED_LINE)
-    mask = next(mask for mask in _id_masks() if not _collides(lines, ledger, mask))
-    line_id = F.col("id")
-    identity = {"row_id": line_id.bitwiseXOR(mask), "source_id": line_id.cast("string"), "posted_line_id": line_id}
-    return conform(lines.withColumns(identity), ledger.schema)
-
-
-def line_identity() -> list[Column]:
-    """`is_new` and `line_id`: the source line's id for a row posted here, else the stored row's own."""
-    return named(is_new=F.isnotnull("posted_line_id"), line_id=F.coalesce("posted_line_id", "row_id"))
-
-
-def _id_masks() -> Iterator[int]:
-    """First a bit far above any serial number; then, should a ledger use such ids, arbitrary patterns."""
-    yield 1 << 62
+    line_id, usual_id = F.col("id"), F.col("id").bitwiseXOR(_USUAL_MASK)
+    lines = lines.select(*(name for name in lines.columns if name in {"id", *ledger.columns}))
+    lines, (lowest, highest) = materialize_observing(lines, F.min(usual_id), F.max(usual_id))
+
+    is_replaced = in_periods(replaced_periods) & F.equal_null("product_class", F.lit(GENERIC))
+    is_usual = F.equal_null("row_id", F.col("posted_line_id").bitwiseXOR(_USUAL_MASK))
+    # The range lets Parquet's statistics skip the rest of history.
+    in_the_way = ledger.where(F.col("row_id").between(lowest, highest) & ~(is_replaced & is_usual))
+    inherited = ledger.where(is_replaced & filled("posted_line_id") & ~is_usual)
+    if in_the_way.select("row_id").union(inherited.select("row_id")).isEmpty():
+        lines = lines.withColumn("row_id", usual_id)
+    else:
+        unusual = broadcast_if_small(_unusual_ids(lines, ledger, in_the_way, inherited))
+        lines = lines.join(unusual, "id", "left").withColumn("row_id", F.coalesce("row_id", usual_id))
+    return conform(lines.withColumns({"source_id": line_id.cast("string"), "posted_line_id": line_id}), ledger.schema)
+
+
+def line_identity(periods: Sequence[str] | None = None) -> list[Column]:
+    """`is_new` and `line_id`: the source line's id for a row posted here, else the stored row's own.
+
+    With `periods`, only rows of those count as posted here.
+    """
+    is_new = filled("posted_line_id") if periods is None else filled("posted_line_id") & in_periods(periods)
+    return named(is_new=is_new, line_id=F.when(is_new, F.col("posted_line_id")).otherwise(F.col("row_id")))
+
+
+def _unusual_ids(lines: DataFrame, ledger: DataFrame, in_the_way: DataFrame, inherited: DataFrame) -> DataFrame:
+    """`id` and `row_id` of the lines that have an unusual row id already, or whose usual one is taken."""
+    usual = lines.select("id", F.col("id").bitwiseXOR(_USUAL_MASK).alias("row_id"))
+    settled = inherited.groupBy(F.col("posted_line_id").alias("id")).agg(F.min("row_id").alias("row_id"))
+    pending = materialize(usual.join(in_the_way, "row_id", "left_semi").join(settled, "id", "left_anti"))
+    for mask in _other_masks():
+        if pending.isEmpty():
+            break
+        taken = ledger.select("row_id").union(usual.select("row_id")).union(settled.select("row_id"))
+        tried = pending.select("id", F.col("id").bitwiseXOR(mask).alias("row_id"))
+        pending = materialize(taken.join(broadcast_if_small(tried), "row_id").select("id").distinct())
+        settled = settled.unionByName(tried.join(pending, "id", "left_anti"))
+    return settled
+
+
+def _other_masks() -> Iterator[int]:
     for attempt in count():
         yield int.from_bytes(hashlib.sha256(str(attempt).encode()).digest()[:8], signed=True)
-
-
-def _collides(lines: DataFrame, ledger: DataFrame, mask: int) -> bool:
-    """Whether another row has an id that the mask would give a line. Usually their ranges do not even meet."""
-    taken = ledger.select(F.col("row_id").bitwiseXOR(mask).alias("taken"), "posted_line_id")
-    taken = taken.where(~F.equal_null("taken", "posted_line_id")).select("taken")
-    both = lines.select("id").unionByName(taken, allowMissingColumns=True)
-    ranges_meet = both.agg((F.min("taken") <= F.max("id")) & (F.min("id") <= F.max("taken"))).first()[0]
-    return bool(ranges_meet) and not taken.toDF("id").join(lines, "id", "left_semi").isEmpty()

@@ -1,6 +1,6 @@
 """Revisions: new values for the shared figures of single specialty rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled
@@ -45,6 +45,12 @@ def revised_rows(ledger: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def forget_revisions(rows: DataFrame, overwritten: Column) -> DataFrame:
+    """Take the stamp off rows whose revised figures are overwritten: they no longer hold that revision."""
+    stamp = [name for name in REVISION_STAMP.names if name in rows.columns]
+    return rows.withColumns({name: F.when(~overwritten, F.col(name)) for name in stamp})
+
+
 def misdirected_revisions(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
     """The revisions that are meant for no specialty row, once each, with the `reason`."""
     targets = ledger.select("row_id", F.equal_null("product_class", F.lit(SPECIALTY)).alias("_is_specialty"))

@@ -1,9 +1,12 @@
-"""Closing the open periods: check, calculate, save month by month, verify, publish.
+"""Closing the open periods: check, calculate, verify, save month by month, publish.
 
 The periods are calculated together, because an invoice can span two of them, and written once as a draft.
 Saving a period then publishes its part of the draft in one ledger version, whose notes also say that the
 period is finished. So its rows and its progress are saved together or not at all, and a close that was
 stopped carries on from there without calculating again.
+
+Control totals are taken from the calculation, not from its files. The draft is held against them before any
+period becomes visible, and the ledger once more before the report is published.
 """
 
 import logging
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import named
 from marginbook.functions.measures import profit
 from marginbook.functions.money import finish_totals, or_zero, total
-from marginbook.operators.forecast import ForecastInputs
+from marginbook.operators.forecast import ForecastInputs, forecast_periods
+from marginbook.operators.months import valid_periods
 from marginbook.operators.report import PERIOD_AND_CLASS
 from marginbook.plans.forecast.checks import run_scope
 from marginbook.plans.forecast.run import draft_forecast, periods_to_run
-from marginbook.plans.reports.lines import publish_report
+from marginbook.plans.reports.lines import save_report
 from marginbook.policy import FORECAST_CLASSES, GENERIC, STANDARD, Policy
+from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables
 from marginbook.sources.stored import open_ledger
 from marginbook.sources.versioned import Draft, VersionedTable
@@ -62,6 +67,7 @@ class PeriodClose:
         self._spark, self._tables, self._policy = spark, tables, policy
         self._ledger = open_ledger(spark, tables, location)
         self.progress = self._stopped_close() or self._begin()
+        self._verify(self._ledger.read_draft(Draft.from_json(self.progress.draft)))
 
     def pending(self) -> list[str]:
         """The periods that are not saved yet."""
@@ -78,10 +84,8 @@ class PeriodClose:
         """Save what is pending, verify the ledger, publish the report and return each period's effect."""
         for period in self.pending():
             self.save(period)
-        if wrong := self._periods_that_differ():
-            self._ledger.annotate(close=None)
-            raise CloseMismatch(f"the saved rows of {wrong} differ from the calculated ones; close them again")
-        publish_report(self._spark, {"ledger_lines": self._ledger.read()}, policy=self._policy)
+        self._verify(self._ledger.read(self.progress.periods))
+        save_report(self._ledger, policy=self._policy, version=self._ledger.latest().number)
         self._ledger.annotate(close=None, last_close=asdict(self.progress))
         return self._effect()
 
@@ -100,29 +104,42 @@ class PeriodClose:
         periods = periods_to_run(inputs.deliveries)
         _check_scope(ledger, inputs)
         opening_version = ledger.latest().number
-        draft = draft_forecast(ledger, inputs, periods, self._policy)
-        ledger.side_table("calculated_totals").overwrite(_control_totals(ledger.read_draft(draft)))
+        calculated = forecast_periods(ledger.read(), inputs, periods, self._policy)
+        draft, *_ = concurrently(
+            self._spark,
+            lambda: draft_forecast(ledger, calculated, inputs, periods),
+            lambda: ledger.side_table("calculated_totals").overwrite(_control_totals(calculated)),
+            lambda: ledger.side_table("opening_totals").overwrite(_control_totals(ledger.read(periods))),
+        )
         progress = Progress(opening_version, periods, asdict(draft), finished=[])
         ledger.annotate(close=asdict(progress))
         return progress
 
-    def _periods_that_differ(self) -> list[str]:
-        """The saved rows must have the calculated totals, and the row counts that the check foresaw."""
-        keys = list(PERIOD_AND_CLASS)
+    def _verify(self, saved: DataFrame) -> None:
+        """Give up the close unless the rows have the calculated totals and the counts that the check foresaw.
+
+        Specialty rows must also still have the revenue that they had when the close began.
+        """
+        keys, side = list(PERIOD_AND_CLASS), self._ledger.side_table
         figures = F.struct("rows", "revenue", "profit", "checksum")
-        saved = _control_totals(self._ledger.read(self.progress.periods))
-        calculated = self._ledger.side_table("calculated_totals").read()
-        due = F.when(F.col("product_class") == GENERIC, F.col("source_rows")).otherwise(F.col("ledger_rows"))
-        return (
-            self._ledger.side_table("run_scope")
+        is_generic = F.col("product_class") == GENERIC
+        due = F.when(is_generic, F.col("source_rows")).otherwise(F.col("ledger_rows"))
+        wrong = valid_periods(
+            side("run_scope")
             .read()
             .where("in_scope")
-            .join(saved.select(*keys, figures.alias("saved")), keys, "full")
-            .join(calculated.select(*keys, figures.alias("calculated")), keys, "full")
-            .where(~F.equal_null("saved", "calculated") | (or_zero("saved.rows") != or_zero(due)))
-            .agg(F.sort_array(F.collect_set("period")))
-            .first()[0]
+            .join(_control_totals(saved).select(*keys, figures.alias("saved")), keys, "full")
+            .join(side("calculated_totals").read().select(*keys, figures.alias("calculated")), keys, "full")
+            .join(side("opening_totals").read().select(*keys, figures.alias("opening")), keys, "full")
+            .where(
+                ~F.equal_null("saved", "calculated")
+                | (or_zero("saved.rows") != or_zero(due))
+                | (~is_generic & ~F.equal_null("saved.revenue", "opening.revenue"))
+            )
         )
+        if wrong:
+            self._ledger.annotate(close=None)
+            raise CloseMismatch(f"the saved rows of {wrong} differ from the calculated ones; close them again")
 
     def _effect(self) -> DataFrame:
         periods = self.progress.periods
@@ -131,8 +148,8 @@ class PeriodClose:
             .withColumn("period", F.explode(F.lit(periods).cast("array<string>")))
             .withColumn("product_class", F.explode(F.lit(list(FORECAST_CLASSES))))
         )
-        for moment, version in (("before", self.progress.opening_version), ("after", None)):
-            totals = _control_totals(self._ledger.read(periods, version))
+        for moment, name in (("before", "opening_totals"), ("after", "calculated_totals")):
+            totals = self._ledger.side_table(name).read()
             effect = effect.join(totals.alias(moment), list(PERIOD_AND_CLASS), "left")
         figures = {
             f"{figure}_{moment}": or_zero(f"{moment}.{figure}")

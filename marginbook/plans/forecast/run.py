@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.columns import filled
 from marginbook.functions.measures import PERIOD_FEES, profit
 from marginbook.functions.money import TOTAL
-from marginbook.functions.periods import checked_periods
+from marginbook.functions.periods import checked_periods, in_periods
 from marginbook.operators import discounts
 from marginbook.operators.forecast import ForecastInputs, forecast_periods
 from marginbook.operators.joins import overwrite_columns
-from marginbook.operators.months import valid_periods
+from marginbook.operators.months import periods_of, valid_periods
 from marginbook.operators.posting import generic_lines, line_identity, unpostable_lines
+from marginbook.operators.revisions import forget_revisions
 from marginbook.policy import STANDARD, Policy
 from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables, read_deliveries, read_table, require_columns
@@ -44,16 +46,18 @@ def run_forecast(
     """Run the forecast for some or all open periods and save it as a new version of the ledger.
 
     The periods' generic rows are rebuilt from the source lines. Their specialty rows stay, and get new
-    discounts, costs and period fees. Other periods are neither read nor rewritten. Generic lines without a
-    valid period go to the side table `bad_period_lines`.
+    discounts, costs and period fees. Other periods are not rewritten, and only searched for ids in the range of
+    the new ones. Generic lines without a valid period go to the side table `bad_period_lines`. If a line was once
+    posted to another period, that row stays and is listed in `stale_postings`.
 
     Returns the main figures of every row of the saved ledger.
     """
     inputs = ForecastInputs.read(spark, tables)
     ledger = open_ledger(spark, tables, location)
     periods = periods_to_run(inputs.deliveries, periods)
-    ledger.replace_periods(draft_forecast(ledger, inputs, periods, policy), periods)
-    return ledger.read().select(*line_identity(), *_FORECAST_FIGURES, profit().cast(TOTAL).alias("profit"))
+    calculated = forecast_periods(ledger.read(), inputs, periods, policy)
+    ledger.replace_periods(draft_forecast(ledger, calculated, inputs, periods), periods)
+    return ledger.read().select(*line_identity(periods), *_FORECAST_FIGURES, profit().cast(TOTAL).alias("profit"))
 
 
 def periods_to_run(deliveries: DataFrame, requested: Sequence[str] | None = None) -> list[str]:
@@ -70,14 +74,25 @@ def periods_to_run(deliveries: DataFrame, requested: Sequence[str] | None = None
 
 
 def draft_forecast(
-    ledger: VersionedTable, inputs: ForecastInputs, periods: Sequence[str], policy: Policy
+    ledger: VersionedTable, calculated: DataFrame, inputs: ForecastInputs, periods: Sequence[str]
 ) -> Draft:
-    """Calculate and write the periods without publishing them, and set aside lines that have no period."""
+    """Write the calculated periods without publishing them, and fill the side tables of a run.
+
+    Raises `ValueError` if a row id is repeated, since later jobs match rows by it.
+    """
     draft, _ = concurrently(
         inputs.deliveries.sparkSession,
-        lambda: ledger.draft(forecast_periods(ledger.read(), inputs, periods, policy)),
+        lambda: ledger.draft(calculated),
         lambda: ledger.side_table("bad_period_lines").overwrite(unpostable_lines(inputs.deliveries)),
     )
+    written, stored = ledger.read_draft(draft), ledger.read()
+    if repeated := written.groupBy("row_id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"row id {repeated.row_id} would occur more than once; the run was not saved")
+    if "posted_line_id" in stored.columns:
+        lines = written.select("posted_line_id").where(filled("posted_line_id"))
+        in_range = F.col("posted_line_id").between(*lines.agg(F.min("posted_line_id"), F.max("posted_line_id")).first())
+        stale = stored.where(in_range & ~in_periods(periods)).join(lines, "posted_line_id", "left_semi")
+        ledger.side_table("stale_postings").overwrite(stale.select("row_id", "posted_line_id", "period", "net_amount"))
     return draft
 
 
@@ -107,8 +122,9 @@ def apply_cross_period(
 ) -> DataFrame:
     """Spread the cross-period and catch-up pools over the whole ledger and write the shares back.
 
-    Only the nine cross-period columns change. Pools that find no rows, or no quantity to be spread by, go
-    to the side table `unspread_pools`.
+    Only the nine cross-period columns change, except that a row whose discount total changes no longer names a
+    revision. Only periods in which a share differs are rewritten, and no version is made if there is none. Pools
+    that find no rows, or no quantity to be spread by, go to the side table `unspread_pools`.
     """
     ledger = open_ledger(spark, tables, location)
     rows, pools = ledger.read(), read_table(spark, tables, "discount_pools")
@@ -117,11 +133,22 @@ def apply_cross_period(
         lambda: discounts.item_pool_spread(rows, pools),
         lambda: discounts.shared_pool_spread(rows, pools),
     )
-    discounted = discounts.with_cross_period_discounts(rows, by_item, shared, policy)
+    shares = F.struct(*discounts.CROSS_PERIOD_COLUMNS)
+
+    def discounted(stored: DataFrame) -> DataFrame:
+        return discounts.with_cross_period_discounts(stored, by_item, shared, policy)
+
+    def write_back() -> None:
+        changed = periods_of(discounted(rows.withColumn("_stored", shares)).where(shares != F.col("_stored")))
+        if not changed:
+            return
+        stored = ledger.read(changed).withColumn("_stored", F.col("discount_total"))
+        updated = discounted(stored)
+        if not (by_item.is_broadcast() and shared.is_broadcast()):
+            updated = overwrite_columns(stored, updated, discounts.CROSS_PERIOD_COLUMNS)
+        updated = forget_revisions(updated, ~F.equal_null("discount_total", "_stored"))
+        ledger.replace_periods(ledger.draft(updated.select(*rows.columns)), changed)
+
     unspread = by_item.leftover().unionByName(shared.leftover(), allowMissingColumns=True)
-    concurrently(
-        spark,
-        lambda: ledger.overwrite(overwrite_columns(rows, discounted, discounts.CROSS_PERIOD_COLUMNS)),
-        lambda: ledger.side_table("unspread_pools").overwrite(unspread),
-    )
+    concurrently(spark, write_back, lambda: ledger.side_table("unspread_pools").overwrite(unspread))
     return ledger.read().select("row_id", *discounts.CROSS_PERIOD_COLUMNS)

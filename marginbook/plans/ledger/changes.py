@@ -13,7 +13,6 @@ from marginbook.operators.winners import distinct_lines, pick_winner
 from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables, read_deliveries, read_table
 from marginbook.sources.stored import open_ledger
-from marginbook.sources.workspace import materialize
 
 
 def insert_generic_rows(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
@@ -28,8 +27,7 @@ def insert_generic_rows(spark: SparkSession, tables: Tables, location: str | Non
     missing = deliveries.select("id").distinct().join(posted, "id", "left_anti")
     # Nothing in them tells the copies of a line apart, so they are salted by the task that reads them.
     copies = rows_with_keys(deliveries, missing, identity=F.spark_partition_id())
-    lines = materialize(with_parsed_dates(distinct_lines(copies)))
-    ledger.append(as_ledger_rows(lines, stored))
+    ledger.append(as_ledger_rows(with_parsed_dates(distinct_lines(copies)), stored))
     shown = ("period", "product_class", "customer_id", "item_code", "qty", "net_amount")
     return ledger.read().select(*line_identity(), *shown)
 

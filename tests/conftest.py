@@ -36,6 +36,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def at_both_sizes(request, spark):
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.discounts import CROSS_PERIOD_COLUMNS
 from marginbook.operators.forecast import SHARED_COLUMNS
-from marginbook.plans.forecast import sql
-from marginbook.plans.forecast.close import CloseMismatch, PeriodClose
+from marginbook.plans.forecast import close, sql
+from marginbook.plans.forecast.close import CloseMismatch, PeriodClose, close_periods
 from marginbook.plans.forecast.run import apply_cross_period, build_generic_lines, run_forecast
 from marginbook.plans.forecast.stages import shared_working_set
-from marginbook.plans.reports.lines import REPORT_VIEW
+from marginbook.plans.reports.lines import REPORT_VIEW, open_report
 from marginbook.policy import GENERIC, SPECIALTY
 from marginbook.sources.inputs import read_ledger, read_table
 from marginbook.sources.stored import open_ledger
+from marginbook.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, numbered, rows_of, stored
 
 SALE = {"period": "2025-01", "customer_id": "K", "item_code": "A"}
@@ -119,6 +120,24 @@ def test_a_stopped_close_shows_whole_periods_and_is_taken_up_where_it_stopped(sp
     assert_matches_sql(resumed.finish(), sql.CLOSE_EFFECT, tables)
     assert len((open_ledger(spark, tables, location).folder / "data").names()) == 1
     assert spark.table(REPORT_VIEW).count() == 6
+    assert rows_of(open_report(spark.newSession(), location)) == rows_of(spark.table(REPORT_VIEW))
+
+
+@pytest.mark.parametrize("culprit", ["writer", "calculation"])
+def test_lost_revenue_stops_a_close_before_any_period_is_visible(spark, tables, location, monkeypatch, culprit):
+    def zeroed(rows):
+        return rows.withColumn("restored_revenue", F.lit(0).cast("decimal(24,8)"))
+
+    write, calculate = VersionedTable._write_periods, close.forecast_periods
+    if culprit == "writer":
+        monkeypatch.setattr(VersionedTable, "_write_periods", lambda table, rows: write(table, zeroed(rows)))
+    else:
+        monkeypatch.setattr(close, "forecast_periods", lambda *args: zeroed(calculate(*args)))
+    with pytest.raises(CloseMismatch, match="2025-01"):
+        close_periods(spark, tables, location)
+    assert rows_of(stored(spark, location)) == rows_of(read_ledger(spark, tables))
+    with pytest.raises(FileNotFoundError):
+        open_report(spark, location)
 
 
 def test_a_close_starts_afresh_after_a_foreign_change_and_notices_lost_rows(spark, tables, location):
