@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from marginbook.sources.inputs import Tables, read_table, table_path
 from marginbook.sources.schemas import INPUT_SCHEMAS
 from marginbook.sources.stored import open_table
 
-_JOB_OPTIONS = ("location", "periods")
+_JOB_OPTIONS = ("location", "periods", "cutoff", "strict")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,6 +66,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("tables", metavar="TABLES", help="the folder of the input tables")
     parser.add_argument("--location", help="where a job that writes keeps its table")
     parser.add_argument("--periods", nargs="+", metavar="YYYY-MM", help="the periods to run the forecast for")
+    parser.add_argument("--cutoff", type=datetime.fromisoformat, help="the time, in UTC, from which entries are late")
+    parser.add_argument("--strict", action="store_true", help="fail a conversion rather than clear a bad value")
     parser.add_argument("--ledger", help="read the ledger from this versioned table instead of from TABLES")
     parser.add_argument("--output", help="save the result in this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of the output")

@@ -2,19 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import filled, named
-from marginbook.functions.measures import profit
-from marginbook.functions.money import SUM, finish_totals, total
+from marginbook.functions.measures import PERIOD_FEES, profit
+from marginbook.functions.money import finish_totals, or_zero, total
+from marginbook.functions.periods import in_periods
 from marginbook.operators import ordered
+from marginbook.operators.differences import differences
 from marginbook.operators.discounts import CUSTOMER_MONTH
-from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small
-from marginbook.operators.revisions import REVISED_COLUMNS, latest_revisions, revised_rows, specialty_rows
+from marginbook.operators.joins import attach, attach_evenly, broadcast_if_small, rows_with_keys
+from marginbook.operators.months import periods_of
+from marginbook.operators.revisions import REVISED_COLUMNS, latest_revisions, specialty_rows
 from marginbook.operators.winners import pick_winner
 from marginbook.sources.inputs import Tables, read_ledger, read_table
 from marginbook.sources.stored import open_table
+from marginbook.sources.workspace import materialize, scratch_scope
+
+_PROFIT_TERMS = ("restored_revenue", "selling_expense", "cogs", *PERIOD_FEES)
 
 
 def specialty_revision_history(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
@@ -62,34 +68,58 @@ def history_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def refresh_profit_summary(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
-    """Bring the stored profit per period and customer up to date with all revisions received so far.
+    """Bring the stored profit per period and customer up to date with the ledger and its revisions.
 
-    The first run sums the whole ledger. After that only revised rows are summed: a group's profit moves
-    by their differences, and only groups whose figures really change are written.
+    The summary remembers a checksum of each group's rows, and the ids of the revisions that it reflects. Groups
+    whose rows or revisions have changed since are summed again, and written if they differ. So the result is that
+    of a first run, whatever was written back, inserted or removed in between.
     """
-    ledger = read_ledger(spark, tables).withColumn("stored_profit", profit())
+    ledger, revisions = read_ledger(spark, tables), read_table(spark, tables, "ledger_revisions")
     summary = open_table(spark, location, "profit-summary", key=CUSTOMER_MONTH)
+    reflected = summary.side_table("reflected_revisions", key=["row_id"])
+    # Only a checksum per revised row is compared, so the figures of untouched revisions are not even read.
+    received = revisions.select("row_id", "revision_id").distinct().groupBy("row_id")
+    received = received.agg(F.bit_xor(F.xxhash64("revision_id")).alias("checksum"))
     if not summary.exists():
-        figures = named(
-            line_count=F.count("*"),
-            revised_rows=F.lit(0).cast("bigint"),
-            profit_before=total("stored_profit"),
-            profit_after=total("stored_profit"),
-        )
-        summary.overwrite(finish_totals(ledger.groupBy(*CUSTOMER_MONTH).agg(*figures)))
+        reflected.overwrite(received.limit(0))
+        summary.overwrite(_group_profits(ledger, revisions.limit(0)))
 
-    latest = broadcast_if_small(latest_revisions(read_table(spark, tables, "ledger_revisions")))
-    touched = (
-        revised_rows(ledger, latest)
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(*named(rows_now=F.count("*"), difference=total(profit() - F.col("stored_profit"))))
-    )
-    profit_now = F.col("profit_before").cast(SUM) + F.col("difference")
-    summary.upsert(
-        attach(summary.read(), touched, CUSTOMER_MONTH, "inner", null_keys_match=True)
-        .where((F.col("rows_now") != F.col("revised_rows")) | (profit_now != F.col("profit_after")))
-        .withColumns({"revised_rows": F.col("rows_now"), "profit_after": profit_now})
-        .drop("rows_now", "difference")
-        .transform(finish_totals)
+    with scratch_scope():
+        stored, state = summary.read(), [*CUSTOMER_MONTH, "ledger_checksum"]
+        revised = materialize(differences(reflected.read(), received))
+        rewritten = differences(stored.select(*state), ledger.groupBy(*CUSTOMER_MONTH).agg(_ledger_checksum()))
+        reached = rows_with_keys(ledger, revised.select("row_id"))
+        touched = materialize(rewritten.select(*CUSTOMER_MONTH).union(reached.select(*CUSTOMER_MONTH)).distinct())
+        if periods := periods_of(touched):
+            groups = broadcast_if_small(touched)
+            rows, before = (
+                attach(table.where(in_periods(periods)), groups, CUSTOMER_MONTH, "left_semi", null_keys_match=True)
+                for table in (ledger.select("row_id", *CUSTOMER_MONTH, "product_class", *_PROFIT_TERMS), stored)
+            )
+            after = materialize(_group_profits(materialize(rows), revisions))
+            summary.upsert(after.subtract(before))
+            summary.delete(attach(before, after[state], CUSTOMER_MONTH, "left_anti", null_keys_match=True))
+        # Last, so that a refresh that is stopped finds the same groups again.
+        reflected.upsert(revised.where("is_added").drop("is_added"))
+        reflected.delete(revised.groupBy("row_id").agg(F.max("is_added").alias("stays")).where("NOT stays"))
+    for table in (summary, reflected):
+        table.merge_small_parts()
+    return summary.read().drop("ledger_checksum")
+
+
+def _group_profits(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The summary of some whole groups of ledger rows."""
+    own = latest_revisions(revisions.join(specialty_rows(rows), "row_id", "left_semi"))
+    revised = rows.join(own.select("row_id", F.struct(*REVISED_COLUMNS).alias("revision")), "row_id", "left")
+    saving = sum(or_zero(name) - or_zero(f"revision.{name}") for name in ("cogs", *PERIOD_FEES))
+    figures = named(
+        line_count=F.count("*"),
+        revised_rows=F.count("revision"),
+        profit_before=total(profit()),
+        profit_after=total(profit()) + total(F.when(filled("revision"), saving)),
     )
-    return summary.read()
+    return finish_totals(revised.groupBy(*CUSTOMER_MONTH).agg(*figures, _ledger_checksum()))
+
+
+def _ledger_checksum() -> Column:
+    return F.bit_xor(F.xxhash64("row_id", "product_class", *map(or_zero, _PROFIT_TERMS))).alias("ledger_checksum")

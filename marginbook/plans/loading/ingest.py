@@ -11,11 +11,9 @@ from marginbook.operators.joins import attach, broadcast_if_small
 from marginbook.operators.posting import TEXT_DATES, with_parsed_dates
 from marginbook.operators.winners import distinct_lines
 from marginbook.policy import FORECAST_CLASSES
-from marginbook.session import concurrently
 from marginbook.sources.inputs import Tables, read_deliveries, read_table, require_columns
 from marginbook.sources.schemas import LEDGER_NAMES
 from marginbook.sources.stored import open_table
-from marginbook.sources.versioned import VersionedTable
 
 
 def normalize_aliases(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -27,18 +25,26 @@ def ingest_source_lines(spark: SparkSession, tables: Tables, location: str | Non
     """Validate a delivery and add its new lines to the stored ones.
 
     Accepted lines are kept by period. Rejected lines go to the side table `quarantine` with their reason
-    and their values as delivered. Returns all stored lines of both kinds.
+    and their values as delivered, and leave it when a later load accepts them. A line that was accepted stays so.
+    Returns every stored line once.
     """
     require_columns(spark, tables, "source_lines")
     judged = with_reject_reason(read_deliveries(spark, tables), read_table(spark, tables, "drug_catalog"))
     accepted = open_table(spark, location, "source-lines", by_period=True)
-    quarantine = accepted.side_table("quarantine")
-    is_rejected = filled("reject_reason")
-    concurrently(
-        spark,
-        lambda: _add_new_lines(accepted, with_parsed_dates(judged.where(~is_rejected).drop("reject_reason"))),
-        lambda: _add_new_lines(quarantine, judged.where(is_rejected)),
+    quarantine = accepted.side_table("quarantine", key=["source_id"])
+    good, bad = (
+        distinct_lines(judged.where(filled("reject_reason") == is_rejected)).withColumnRenamed("id", "source_id")
+        for is_rejected in (False, True)
     )
+    good = with_parsed_dates(good.drop("reject_reason"))
+    accepted.append(good.join(accepted.read(), "source_id", "left_anti") if accepted.exists() else good)
+
+    known = accepted.read().select("source_id")
+    bad = bad.join(known, "source_id", "left_anti")
+    if quarantine.exists():
+        quarantine.delete(quarantine.read().join(known, "source_id", "left_semi"))
+        bad = bad.subtract(quarantine.read())
+    quarantine.upsert(bad)
     return accepted.read().unionByName(with_parsed_dates(quarantine.read()), allowMissingColumns=True)
 
 
@@ -53,8 +59,3 @@ def with_reject_reason(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(any_of(has_text(name) & F.isnull(to_day(name)) for name in TEXT_DATES), "date")
     )
     return attach(deliveries, known_items, ["item_code"]).withColumn("reject_reason", reason).drop("_is_known")
-
-
-def _add_new_lines(table: VersionedTable, deliveries: DataFrame) -> None:
-    lines = distinct_lines(deliveries).withColumnRenamed("id", "source_id")
-    table.append(lines.join(table.read(), "source_id", "left_anti") if table.exists() else lines)

@@ -11,6 +11,7 @@ from marginbook.sources import schemas
 from marginbook.sources.inputs import Tables, read_ledger, read_table
 from marginbook.sources.sizes import on_all_cores
 from marginbook.sources.stored import open_table, start_from_input
+from marginbook.sources.workspace import materialize
 
 _LEDGER_KEY = schemas.declare((schemas.ID, "source_id"))
 
@@ -35,15 +36,23 @@ def clean_numeric_text(spark: SparkSession, tables: Tables) -> DataFrame:
     return retyping.clean_numeric_text(_read_staging(spark, tables), schemas.STAGING_NUMBERS)
 
 
-def retype_measures(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The staging ledger with its 29 measures as decimals, and the number of bad values cleared per row."""
-    return retyping.retype_leniently(_read_staging(spark, tables), schemas.STAGING_MEASURES)
+def retype_measures(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
+    """The staging ledger with its 29 measures as decimals, and the number of bad values cleared per row.
+
+    If `strict`, nothing is cleared: one bad value fails the conversion of the whole table, before any row is returned.
+    """
+    staged = _read_staging(spark, tables)
+    if strict:
+        return materialize(retyping.retype(staged, schemas.STAGING_MEASURES))
+    return retyping.retype_leniently(staged, schemas.STAGING_MEASURES)
 
 
-def retype_key(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each ledger row's source id as an integer: cleaned first, then converted strictly."""
-    cleaned = retyping.clean_numeric_text(read_ledger(spark, tables).select("row_id", "source_id"), _LEDGER_KEY)
-    return retyping.retype(cleaned, _LEDGER_KEY)
+def retype_key(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
+    """Each ledger row's source id as an integer. Bad ids are cleared and counted, or if `strict` fail the job."""
+    ids = read_ledger(spark, tables).select("row_id", "source_id")
+    if strict:
+        return materialize(retyping.retype(ids, _LEDGER_KEY))
+    return retyping.retype(retyping.clean_numeric_text(ids, _LEDGER_KEY), _LEDGER_KEY)
 
 
 def migrate_staging_ledger(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from marginbook.operators import evolution, retyping
 from marginbook.plans.loading.ingest import ingest_source_lines
-from marginbook.plans.loading.migration import migrate_staging_ledger, retype_staging_strict
+from marginbook.plans.loading.migration import migrate_staging_ledger, retype_key, retype_measures, retype_staging_strict
 from marginbook.policy import GENERIC
 from marginbook.sources.inputs import read_table
 from marginbook.sources.schemas import FLAG, INTEGER, LEDGER_NAMES, NUMBER, TEXT, declare
@@ -75,3 +75,21 @@ def test_a_delivery_that_lacks_a_column_is_refused(spark, make_tables, tmp_path)
     lines.drop("nnum").write.parquet(str(tmp_path / "source_lines.parquet"))
     with pytest.raises(ValueError, match="nnum"):
         ingest_source_lines(spark, str(tmp_path))
+
+
+@pytest.mark.usefixtures("at_both_sizes")
+def test_a_cured_line_leaves_the_quarantine_and_does_not_return(spark, make_tables, location):
+    delivery = [{**LINE, "id": 5}, {**LINE, "id": 6, "nnum": None}]
+    for catalog, reasons in [([], ["item", "item"]), ([{"item_code": "A"}], [None, "qty"]), ([], [None, "item"])]:
+        loaded = ingest_source_lines(spark, make_tables(source_lines=delivery, drug_catalog=catalog), location)
+        assert rows_of(loaded.select("source_id", "reject_reason")) == list(zip((5, 6), reasons))
+
+
+def test_a_strict_retype_converts_the_whole_table_or_nothing(spark, make_tables):
+    good = make_tables(staging_lines=STAGED[:2], ledger_lines=[{"row_id": 1, "source_id": " 7"}])
+    assert rows_of(retype_measures(spark, good, strict=True).select("nnum")) == [(2,), (10,)]
+    assert rows_of(retype_key(spark, good, strict=True)) == [(1, 7)]
+    bad = make_tables(staging_lines=STAGED, ledger_lines=[{"row_id": 1, "source_id": "7a"}])
+    for job in (retype_measures, retype_key):
+        with pytest.raises(Exception, match="holds text that is no number"):
+            job(spark, bad, strict=True)
