@@ -137,3 +137,32 @@ FROM (UNPIVOT gaps ON {", ".join(_STAGED_AS)} INTO NAME column_name VALUE gap) G
 SAMPLING_WEIGHTS = """
 SELECT list((row_id, abs(gross_amount)) ORDER BY row_id) AS weights, sum(abs(gross_amount)) AS period_weight
 FROM ledger_lines WHERE gross_amount <> 0 GROUP BY period"""
+
+
+def _gaps(column: str, keys: str, entries: str, rows: str = "ledger_lines") -> str:
+    shown = ", ".join(
+        key if key in keys else f"CAST(NULL AS VARCHAR) AS {key}"
+        for key in ("period", "product_class", "customer_id", "item_code")
+    )
+    return f"""
+    SELECT '{column}' AS column_name, {shown}, count(*) FILTER (is_entry) AS entry_count,
+        count(*) FILTER (NOT is_entry) AS line_count, {summed("amount")} AS entered, {summed(column)} AS posted,
+        entered - posted AS gap
+    FROM (
+        SELECT {keys}, amount, true AS is_entry FROM {entries}
+        UNION ALL BY NAME SELECT {keys}, {column}, false AS is_entry FROM {rows}
+    ) GROUP BY {keys} HAVING gap <> 0"""
+
+
+def _pool_gaps(kind: str) -> str:
+    pools = f"discount_pools WHERE kind = '{kind}' AND item_code IS"
+    return f"""{_gaps(f"{kind}_item", "period, customer_id, item_code", f"{pools} NOT NULL")}
+    UNION ALL {_gaps(f"{kind}_shared", "period, customer_id", f"{pools} NULL")}"""
+
+
+_GENERIC_ROWS = f"ledger_lines WHERE product_class = {GENERIC}"
+
+SUBLEDGER_GAPS = f"""
+{_gaps("freight", "period, product_class", "freight_bills")}
+UNION ALL {_gaps("routine_fee_subledger", "period, item_code", "routine_fees", _GENERIC_ROWS)}
+UNION ALL {_pool_gaps("cross")} UNION ALL {_pool_gaps("catchup")}"""

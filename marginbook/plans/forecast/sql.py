@@ -216,6 +216,32 @@ WITH working AS MATERIALIZED (
 )
 SELECT *, {PROFIT} AS profit FROM saved"""
 
+_RESTATED = ("restored_revenue", "discount_total", "cogs", "selling_expense", "profit")
+_CHANGES = ", ".join(f"{plus(f'later.{name}')} - {plus(f'earlier.{name}')} AS {name}_change" for name in _RESTATED)
+_OWN_KEYS = ", ".join(
+    f"if(later.profit IS NULL, earlier.{name}, later.{name}) AS {name}"
+    for name in ("period", "product_class", "customer_id", "item_code")
+)
+
+LATE_ENTRY_CHANGES = f"""
+WITH cutoff AS (
+    SELECT CAST(max(cperiod) || '-01' AS TIMESTAMP) AS moment FROM source_lines WHERE {valid("cperiod")}
+), timely_lines AS MATERIALIZED (
+    SELECT * FROM source_lines WHERE (createtime >= (SELECT epoch(moment) FROM cutoff)) IS NOT TRUE
+), timely_pools AS MATERIALIZED (
+    SELECT * FROM discount_pools WHERE (booked_at >= (SELECT moment FROM cutoff)) IS NOT TRUE
+), paired AS (
+    SELECT is_new, line_id,
+        CASE WHEN earlier.profit IS NULL THEN 'added' WHEN later.profit IS NULL THEN 'removed'
+            ELSE 'restated' END AS change,
+        {_OWN_KEYS}, {_CHANGES}
+    FROM (
+        WITH source_lines AS (FROM timely_lines), discount_pools AS (FROM timely_pools) FROM ({FORECAST_LEDGER})
+    ) earlier
+    FULL JOIN ({FORECAST_LEDGER}) later USING (is_new, line_id)
+)
+SELECT * FROM paired WHERE change <> 'restated' OR {" OR ".join(f"{name}_change <> 0" for name in _RESTATED)}"""
+
 
 def _period_totals(rows: str) -> str:
     return f"""(SELECT period, product_class, count(*) AS row_count, sum(restored_revenue) AS revenue,

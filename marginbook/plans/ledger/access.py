@@ -16,7 +16,7 @@ _LOOKUP_COLUMNS = (
     *("row_id", "source_id", "invoice_id", "item_code"),
     *("period", "product_class", "qty", "restored_revenue"),
 )
-_SOURCE_ONLY_COLUMNS = ("invoice_period", "dept_region", "doc_no", "origin_doc_no")
+SOURCE_ONLY_COLUMNS = ("invoice_period", "dept_region", "doc_no", "origin_doc_no")
 _SHORT_LIST = 200
 
 
@@ -63,7 +63,7 @@ def link_source(spark: SparkSession, tables: Tables) -> DataFrame:
         "row_id", *named(source_key=to_id("source_id"), has_id=has_text("source_id"))
     )
     lines = distinct_lines(read_deliveries(spark, tables)).select(
-        *named(source_key="id", is_linked=F.lit(True)), *_SOURCE_ONLY_COLUMNS
+        *named(source_key="id", is_linked=F.lit(True)), *SOURCE_ONLY_COLUMNS
     )
     status = (
         F.when(~F.col("has_id"), "blank")
@@ -72,7 +72,7 @@ def link_source(spark: SparkSession, tables: Tables) -> DataFrame:
         .otherwise("unmatched")
     )
     linked = attach_evenly(rows, lines, ["source_key"])
-    return linked.select("row_id", "source_key", status.alias("link_status"), *_SOURCE_ONLY_COLUMNS)
+    return linked.select("row_id", "source_key", status.alias("link_status"), *SOURCE_ONLY_COLUMNS)
 
 
 def _voided_invoices(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the ledger jobs, stated in SQL."""
 
+from marginbook.plans.discounts.sql import OFFSET_TOTALS
+from marginbook.plans.forecast.sql import CURRENT_DISCOUNT
 from marginbook.plans.sql_terms import GENERIC, PROFIT, SOURCE_LINES, SPECIALTY, as_id
 
 _REVISED = ("discount_total", "cogs", "surtax", "admin_expense", "rnd_expense", "finance_expense")
@@ -81,3 +83,28 @@ SELECT period, customer_id, count(*) AS line_count, count(revision_id) AS revise
 FROM ledger_lines
 JOIN (SELECT row_id, revision_id, {PROFIT} AS revised_profit FROM ({REVISED_LEDGER})) USING (row_id)
 GROUP BY period, customer_id"""
+
+
+def _pool_pair(name: str, kind: str, pool_item: str, row_item: str) -> str:
+    same = "o.period = r.period AND o.customer_id = r.customer_id"
+    return f"""
+    (SELECT CAST(sum(coalesce(amount, 0)) AS VARCHAR) FROM discount_pools o
+        WHERE kind = '{kind}' AND {same} AND {pool_item}) AS {name}_amount,
+    CASE WHEN {name}_amount IS NOT NULL THEN
+        (SELECT CAST(sum(coalesce(o.qty, 0)) AS VARCHAR) FROM ledger_lines o WHERE {same} AND {row_item})
+    END AS {name}_qty"""
+
+
+_SAME_ITEM = "o.item_code = r.item_code"
+
+FILLED_WORK_COLUMNS = f"""
+SELECT row_id, invoice_period, dept_region, doc_no, origin_doc_no, product, CAST(NULL AS VARCHAR) AS item_id,
+    CAST(NULL AS DECIMAL(24, 8)) AS cross_discount_sales, CAST(NULL AS INTEGER) AS order_seq,
+    order_offset, order_qty, invoice_item_offset, invoice_item_qty, cur_discount_per_unit,
+    {_pool_pair("cross_pool", "cross", _SAME_ITEM, _SAME_ITEM)},
+    {_pool_pair("cross_shared_pool", "cross", "o.item_code IS NULL", "true")},
+    {_pool_pair("catchup_pool", "catchup", _SAME_ITEM, _SAME_ITEM)},
+    {_pool_pair("catchup_shared_pool", "catchup", "o.item_code IS NULL", "true")}
+FROM ledger_lines r
+JOIN ({SOURCE_LINKS}) USING (row_id) JOIN ({OFFSET_TOTALS}) USING (row_id) JOIN ({CURRENT_DISCOUNT}) USING (row_id)
+LEFT JOIN drug_catalog ON drug_catalog.item_code = r.item_code"""

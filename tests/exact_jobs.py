@@ -1,16 +1,16 @@
 """Every job that has one right answer, with the SQL that states it."""
 
-from marginbook.plans.audits import documents, entries, figures
+from marginbook.plans.audits import documents, entries, figures, subledgers
 from marginbook.plans.audits import sql as audit_sql
 from marginbook.plans.discounts import limits, offsets, pools
 from marginbook.plans.discounts import sql as discount_sql
 from marginbook.plans.estimates import prices as price_models
 from marginbook.plans.estimates import sql as estimate_sql
-from marginbook.plans.forecast import checks, close, run, stages
+from marginbook.plans.forecast import checks, close, restatement, run, stages
 from marginbook.plans.forecast import sql as forecast_sql
 from marginbook.plans.ledger import access, changes, history
 from marginbook.plans.ledger import sql as ledger_sql
-from marginbook.plans.loading import ingest, migration
+from marginbook.plans.loading import ingest, migration, work_columns
 from marginbook.plans.loading import sql as loading_sql
 from marginbook.plans.pricing import lookup, review
 from marginbook.plans.pricing import sql as pricing_sql
@@ -31,6 +31,9 @@ EXACT_JOBS = {
     checks.preview_forecast: forecast_sql.FORECAST_PREVIEW,
     checks.reconcile_ledger: forecast_sql.RECONCILIATION,
     close.resume_period_close: forecast_sql.CLOSE_EFFECT,
+    restatement.restate_late_entries: forecast_sql.LATE_ENTRY_CHANGES,
+    subledgers.reconcile_subledgers: audit_sql.SUBLEDGER_GAPS,
+    work_columns.migrate_ledger_work_columns: ledger_sql.FILLED_WORK_COLUMNS,
     stages.load_specialty_rows: forecast_sql.OPEN_SPECIALTY_ROWS,
     stages.restore_revenue: forecast_sql.RESTORED_REVENUE,
     stages.base_revenue: forecast_sql.BASE_REVENUE,

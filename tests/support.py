@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -64,13 +65,13 @@ def write_tables(folder, **rows):
 
 
 def run_sql(sql, tables):
-    """The column names and rows of a DuckDB query over a folder of input tables."""
+    """The column names, their kinds of type and the rows of a DuckDB query over a folder of input tables."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             path = Path(table_path(tables, name))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        return result.columns, [_kind(str(kind)) for kind in result.types], result.fetchall()
 
 
 def rows_of(result):
@@ -86,8 +87,8 @@ def stored(spark, location, side=None):
 
 def assert_matches_sql(result, sql, tables):
     """Decimals must be equal to the last place, and floating-point numbers to nine digits."""
-    columns, rows = run_sql(sql, tables)
-    assert result.columns == columns
+    columns, kinds, rows = run_sql(sql, tables)
+    assert [(name, _kind(kind)) for name, kind in result.dtypes] == list(zip(columns, kinds))
     actual, expected = rows_of(result), _in_order(rows)
     for got, wanted in zip(actual, expected):
         differing = {name: (a, b) for name, a, b in zip(columns, got, wanted) if not _same(a, b)}
@@ -117,6 +118,18 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def side_by_side(*actions):
+    """The results of actions that are run at the same time, since small jobs leave cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [future.result() for future in [pool.submit(action) for action in actions]]
+
+
+def _kind(type_name):
+    """A type of Spark or DuckDB without its width, in which the two engines' sums differ."""
+    name = type_name.lower().split("(")[0]
+    return "integer" if "int" in name else {"varchar": "string", "timestamp_ntz": "timestamp"}.get(name, name)
+
+
 def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

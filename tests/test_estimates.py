@@ -30,7 +30,7 @@ def altered_ledger(spark, tables, from_period, **values):
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
-    _, exact = run_sql(sql.ACTIVE_CUSTOMERS, tables)
+    *_, exact = run_sql(sql.ACTIVE_CUSTOMERS, tables)
     estimates = {row[:4]: row[4:] for row in sketches.approx_active_customers(spark, tables).collect()}
     assert set(estimates) == {row[:4] for row in exact}
     for row in exact:
@@ -42,7 +42,7 @@ def test_an_empty_ledger_has_no_customers(spark, make_tables):
 
 
 def test_quantiles_are_rates_within_a_percent_of_their_place(spark, tables):
-    _, groups = run_sql(sql.SORTED_MARGIN_RATES, tables)
+    *_, groups = run_sql(sql.SORTED_MARGIN_RATES, tables)
     estimates = {row[:2]: row[2:] for row in sketches.approx_margin_quantiles(spark, tables).collect()}
     assert len(estimates) == len(groups)
     for period, product_class, rates in groups:
@@ -66,7 +66,7 @@ def test_frequent_pairs_are_found_among_far_more_pairs_than_counters(spark):
 
 
 def test_frequent_pairs_match_exact_counts(spark, tables):
-    _, counts = run_sql(sql.LINES_PER_PAIR, tables)
+    *_, counts = run_sql(sql.LINES_PER_PAIR, tables)
     lines = sum(count for *_, count in counts)
     expected = {(*row, lines) for row in counts if row[2] > 0.0015 * lines}
     assert set(rows_of(sketches.approx_heavy_customer_items(spark, tables))) == expected
@@ -76,7 +76,7 @@ def test_the_audit_sample_is_proportional_in_every_range_of_rows_and_repeatable(
     sample = rows_of(audit_value_sample(spark, tables))
     assert sample == rows_of(audit_value_sample(spark, {"ledger_lines": read_ledger(spark, tables).repartition(3)}))
     hits = {row_id: count for row_id, *_, count in sample}
-    _, periods = run_sql(SAMPLING_WEIGHTS, tables)
+    *_, periods = run_sql(SAMPLING_WEIGHTS, tables)
     assert sum(hits.values()) == 25 * len(periods)
     for rows, period_weight in periods:
         surplus = [Fraction(0)]
@@ -91,7 +91,7 @@ def test_the_audit_sample_is_proportional_in_every_range_of_rows_and_repeatable(
 def test_the_demand_forecast_beats_both_baselines_on_unseen_months(spark, data_dir, location, scale, error_ratio):
     sample_tables = str(data_dir / scale)
     forecast = demand.demand_forecast(spark, sample_tables, location)
-    _, booked = run_sql(sql.MONTHLY_DEMAND, sample_tables)
+    *_, booked = run_sql(sql.MONTHLY_DEMAND, sample_tables)
     qty = defaultdict(int, {tuple(key): value for *key, value in booked})
     pairs = {(customer, item) for customer, item, period in qty if period < "2025-10"}
     rows = rows_of(forecast)

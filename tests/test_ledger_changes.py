@@ -1,6 +1,8 @@
 """What the jobs that change the ledger save, and that repeating them changes nothing."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
@@ -8,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook.operators.revisions import REVISED_COLUMNS
+from marginbook.plans.forecast.run import apply_cross_period
 from marginbook.plans.ledger import access, changes, history
+from marginbook.plans.loading.work_columns import migrate_ledger_work_columns
 from marginbook.policy import GENERIC, SPECIALTY
-from marginbook.sources.inputs import read_ledger
+from marginbook.sources.inputs import read_ledger, read_table
 from marginbook.sources.stored import open_table
 from tests.support import final_plan, frame, numbered, rows_of, stored
 
@@ -19,6 +23,8 @@ REPEATABLE = [
     changes.update_specialty_rows,
     changes.remove_duplicate_postings,
     history.refresh_profit_summary,
+    apply_cross_period,
+    migrate_ledger_work_columns,
 ]
 
 
@@ -77,6 +83,24 @@ def test_a_refresh_writes_only_the_groups_that_revisions_touch(spark, revised_ta
     assert rows_of(upserted.select("customer_id")) == [("K1",)]
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_a_refresh_follows_write_backs_inserts_removals_and_withdrawn_revisions(spark, make_tables, location):
+    rows = numbered("row_id", [{"product_class": SPECIALTY, "customer_id": k, "restored_revenue": 100} for k in "ABCDE"])
+    revisions = numbered("revision_id", [{"row_id": 1, "cogs": 60}, {"row_id": 4, "cogs": 1}])
+    history.refresh_profit_summary(spark, make_tables(ledger_lines=rows[:4], ledger_revisions=revisions[1:]), location)
+    known = open_table(spark, location).latest().parts
+
+    tables, ledger = make_tables(ledger_lines=[rows[0], *rows[2:]], ledger_revisions=revisions[:1]), f"{location}-ledger"
+    changes.update_specialty_rows(spark, tables, ledger)
+    now = {"ledger_lines": stored(spark, ledger), "ledger_revisions": read_table(spark, tables, "ledger_revisions")}
+    assert rows_of(history.refresh_profit_summary(spark, now, location).drop("period")) == [
+        ("A", 1, 1, 40, 40),
+        *((customer, 1, 0, 100, 100) for customer in "CDE"),
+    ]
+    written = [part.path for part in open_table(spark, location).latest().parts if part not in known]
+    assert rows_of(spark.read.parquet(*written).select("customer_id")) == [("A",), ("B",), ("D",), ("E",)]
+
+
 def test_the_history_answers_what_held_at_a_moment(spark, revised_tables):
     versions = history.specialty_revision_history(spark, revised_tables)
     for moment, cogs in [(datetime(2025, 1, 31), 10), (datetime(2025, 2, 1), 30), (datetime(2026, 1, 1), None)]:
@@ -93,6 +117,16 @@ def test_a_laid_out_period_has_its_own_sorted_files(spark, awkward_tables, locat
     assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
 
 
+def test_a_filter_on_the_period_prunes_the_folders_of_a_laid_out_ledger(spark, awkward_tables, location):
+    ledger = access.write_ledger(spark, awkward_tables, location)
+    for path in Path(location).glob("data/*/*/*.parquet"):
+        if path.parent.name not in ("period_folder=2025-01", "period_folder=other"):
+            path.write_bytes(b"deliberately unreadable")
+    january = ledger.where("period = '2025-01'")
+    assert re.search(r"PartitionFilters: \[.*= 2025-01", final_plan(january))
+    assert rows_of(january) == rows_of(read_ledger(spark, awkward_tables).where("period = '2025-01'"))
+
+
 def test_ids_too_varied_for_a_dictionary_get_bloom_filters(spark, make_tables):
     rows = [{"row_id": number, "source_id": str(number), "invoice_id": f"F{number}"} for number in range(200)]
     (path,) = (urlparse(uri).path for uri in access.write_ledger(spark, make_tables(ledger_lines=rows)).inputFiles())
