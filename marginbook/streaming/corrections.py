@@ -1,18 +1,19 @@
 """Pairing credit notes and re-issues with the invoice lines that they correct, whichever arrives first.
 
 The lines seen so far are kept in a table rather than in the state of a stream-to-stream join. That state
-would have to hold every line for ever, with all lines of a busy document in one partition.
+would have to hold every line for ever, with all lines of a busy document in one partition. The table is in
+order of entry time, and a batch reads it once, and only around the times of its own lines.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marginbook.functions.columns import filled, named
+from marginbook.functions.columns import any_of, filled, named
 from marginbook.functions.money import TOTAL, add
-from marginbook.operators.joins import attach, broadcast_if_small, rows_with_keys
+from marginbook.operators.joins import attach_evenly, broadcast_if_small, rows_with_keys
 from marginbook.operators.winners import distinct_lines
 from marginbook.sources.inputs import Tables, read_table, with_ledger_names
 from marginbook.sources.stored import open_table
@@ -23,6 +24,10 @@ from marginbook.streaming.sinks import append_once, each_batch
 
 CORRECTION_WINDOW = timedelta(days=90)
 
+_DOCUMENT = ("doc_no", "item_code")
+# Entry times are 32-bit, so there are at most 1,658 stretches of this many seconds.
+_STRETCH = 30 * 24 * 60 * 60
+
 
 def match_corrections(
     source_lines: DataFrame, pairs: VersionedTable, window: timedelta = CORRECTION_WINDOW
@@ -31,14 +36,15 @@ def match_corrections(
     spark, seen = pairs.folder.spark, pairs.side_table("seen_lines")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read() if seen.exists() else batch.limit(0)
-        repeats = rows_with_keys(earlier.select("id"), batch.select("id"), "id")
-        arrived = materialize(distinct_lines(batch).join(repeats, "id", "left_anti"), spark)
-        new, all_lines = broadcast_if_small(arrived), arrived.unionByName(earlier)
-        found = correction_pairs(new, all_lines, window).union(correction_pairs(earlier, new, window))
+        batch = materialize(distinct_lines(batch), spark)
+        earlier = _related_lines(seen.read().where(_near_in_time(batch, window)), batch) if seen.exists() else None
+        arrived = batch if earlier is None else batch.join(earlier, "id", "left_anti")
+        known = arrived.withColumn("is_new", F.lit(True))
+        if earlier is not None:
+            known = materialize(known.unionByName(earlier.withColumn("is_new", F.lit(False))))
         # Pairs first: if the job stops between the two, the repeated batch still sees its lines as new.
-        append_once(pairs, found, batch_id)
-        append_once(seen, arrived, batch_id)
+        append_once(pairs, correction_pairs(known, window), batch_id)
+        append_once(seen, arrived, batch_id, sort_by=["create_time", "id"])
 
     lines = (
         with_ledger_names(source_lines)
@@ -48,26 +54,70 @@ def match_corrections(
     return each_batch(lines, pairs, match)
 
 
-def correction_pairs(corrections: DataFrame, originals: DataFrame, window: timedelta) -> DataFrame:
-    """Each correcting line with the lines of its item in the document it names, entered within `window`."""
-    correcting = corrections.where(F.col("origin_doc_no") != F.col("doc_no")).select(
-        "item_code", *named(doc_no="origin_doc_no", correction=F.struct("id", "qty", "create_time"))
+def correction_pairs(lines: DataFrame, window: timedelta, lines_per_cell: int = 1000) -> DataFrame:
+    """Each correcting line with the lines of its item in the document it names, entered within `window`.
+
+    Pairs of two lines that are not `is_new` are left out. Lines meet only in neighbouring spans of time. A busy
+    document's two sides are each dealt into pieces, and every piece meets every other in a cell of its own.
+    """
+    seconds = int(window.total_seconds())
+    span, line = F.floor(F.col("create_time") / max(seconds, 1)), F.struct("id", "qty", "create_time", "is_new")
+    originals = lines.select(*_DOCUMENT, *named(span=span, original=line))
+    corrections = lines.where(F.col("origin_doc_no") != F.col("doc_no")).select(
+        "item_code", *named(doc_no="origin_doc_no", span=F.explode(F.sequence(span - 1, span + 1)), correction=line)
+    )
+    keys, sides = [*_DOCUMENT, "span"], ("original", "correction")
+    busy = broadcast_if_small(
+        originals.unionByName(corrections, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(side) / lines_per_cell).alias(f"{side}_pieces") for side in sides))
+        .where(F.greatest("original_pieces", "correction_pieces") > 1)
     )
-    seconds_apart = F.col("correction.create_time") - F.col("create_time")
+    cell, tasks = [*keys, "original_piece", "correction_piece"], lines.sparkSession.sparkContext.defaultParallelism
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_pieces, other_pieces = (F.greatest(f"{side}_pieces", F.lit(1)) for side in (own, other))
+        return (
+            attach_evenly(rows, busy, keys, identity=f"{own}.id")
+            .withColumn(f"{own}_piece", F.pmod(F.xxhash64(f"{own}.id"), own_pieces))
+            .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), other_pieces - 1)))
+            .select(*cell, own)
+            # A fixed number, or partitions with few lines but many pairs would be merged again.
+            .repartition(tasks, *cell)
+        )
+
+    seconds_apart = F.col("correction.create_time") - F.col("original.create_time")
     return (
-        attach(correcting, originals, ["doc_no", "item_code"], "inner")
-        .where(F.abs(seconds_apart) <= int(window.total_seconds()))
+        in_cells(corrections, "correction", "original")
+        .join(in_cells(originals, "original", "correction"), cell)
+        .where((F.abs(seconds_apart) <= seconds) & (F.col("correction.is_new") | F.col("original.is_new")))
         .select(
             *named(
                 correction_id="correction.id",
-                original_id="id",
+                original_id="original.id",
                 seconds_apart=seconds_apart,
-                net_qty=add("correction.qty", "qty").cast(TOTAL),
+                net_qty=add("correction.qty", "original.qty").cast(TOTAL),
             )
         )
     )
 
 
+def _near_in_time(batch: DataFrame, window: timedelta) -> Column:
+    """A filter for the entry times that may lie within `window` of one in the batch."""
+    reach, ranges = int(window.total_seconds()), []
+    for (stretch,) in sorted(batch.select(F.floor(F.col("create_time") / _STRETCH)).distinct().collect()):
+        start, end = stretch * _STRETCH - reach, (stretch + 1) * _STRETCH + reach
+        ranges.append((ranges.pop()[0] if ranges and start <= ranges[-1][1] else start, end))
+    return any_of([F.lit(False), *(F.col("create_time").between(*times) for times in ranges)])
+
+
+def _related_lines(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The seen lines that are in, or correct, a document that a line of the batch is in or corrects."""
+    document = F.explode(F.array_compact(F.array("doc_no", "origin_doc_no"))).alias("document")
+    related = rows_with_keys(seen.select("*", document), batch.select(document, "item_code"), "id")
+    return materialize(distinct_lines(related.drop("document")))
+
+
 def stream_correction_matching(spark: SparkSession, tables: Tables, location: str | None = None) -> DataFrame:
     """Pair corrections with their originals as the source lines stream in, and return the stored pairs."""
     pairs = open_table(spark, location, "correction-pairs")

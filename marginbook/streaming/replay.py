@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from marginbook.operators.joins import rows_with_keys
 from marginbook.sources.files import SharedPath, unique_name
 from marginbook.sources.versioned import VersionedTable
+from marginbook.sources.workspace import materialize
 
 _PACKING_LIST = "files_per_delivery.json"
+_RECEIPT = "received.json"
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -26,23 +29,37 @@ def replay(
     deliveries: int = 3,
     stop_after: int = 2,
 ) -> None:
-    """Deliver the rows, unchanged, to the inbox of the job that maintains `table`, a batch per delivery.
+    """Deliver the rows that it has not had yet to the job that maintains `table`, a batch per delivery.
 
-    The job runs until it has taken `stop_after` deliveries and ends. When the rest have arrived it is
-    started again, and carries on from its saved progress. A table gets one replay: calling this again only
-    finishes one that was interrupted.
+    Rows are known by their first column, the id. So the same table can be replayed again and again as it grows,
+    and a replay that was interrupted is finished first. The job runs until it has taken `stop_after` deliveries
+    and ends. When the rest have arrived it is started again, and carries on from its saved progress.
     """
-    inbox, packed = table.folder / "inbox", table.folder / "replay"
-    if not packed.exists():
-        _pack(rows, table.folder / unique_name("packing"), deliveries).move_to(packed)
-    files = (packed / _PACKING_LIST).read_json()
-    parcels = sorted(files)
-    for arriving in filter(None, (parcels[:stop_after], parcels[stop_after:])):
-        for parcel in arriving:
-            if not (inbox / parcel).exists():
-                (packed / f"delivery={parcel}").move_to(inbox / parcel)
-        stream = read_inbox(rows.sparkSession, inbox.uri, rows.schema, max(files.values()))
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+    spark, inbox, shipments = rows.sparkSession, table.folder / "inbox", table.folder / "shipments"
+
+    def deliver(name: str) -> None:
+        files = (shipments / name / _PACKING_LIST).read_json()
+        parcels = sorted(files)
+        for arriving in filter(None, (parcels[:stop_after], parcels[stop_after:])):
+            for parcel in arriving:
+                if not (inbox / f"{name}-{parcel}").exists():
+                    (shipments / name / f"delivery={parcel}").move_to(inbox / f"{name}-{parcel}")
+            stream = read_inbox(spark, inbox.uri, rows.schema, max(files.values()))
+            job(stream).trigger(availableNow=True).start().awaitTermination()
+        (shipments / name / _RECEIPT).publish_json(parcels)
+
+    earlier = shipments.names() if shipments.exists() else []
+    if earlier and not (shipments / earlier[-1] / _RECEIPT).exists():
+        deliver(earlier[-1])
+    if inbox.exists():
+        delivered = spark.read.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+        new_ids = materialize(rows.select(rows.columns[0]).subtract(delivered.select(rows.columns[0])))
+        if new_ids.isEmpty():
+            return
+        rows = rows_with_keys(rows, new_ids, identity=F.spark_partition_id())
+    shipment = f"{len(earlier):08d}"
+    _pack(rows, table.folder / unique_name("packing"), deliveries).move_to(shipments / shipment)
+    deliver(shipment)
 
 
 def _pack(rows: DataFrame, folder: SharedPath, deliveries: int) -> SharedPath:

@@ -1,6 +1,6 @@
 """Writing micro-batches to versioned tables, so that a batch which is run again has no further effect."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,10 +22,20 @@ def each_batch(
 
 def upsert_changes(aggregates: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """A writer that keeps a table equal to a streaming aggregation by upserting the groups that changed."""
-    return each_batch(aggregates, table, lambda changed, _: table.upsert(changed)).outputMode("update")
+    return each_batch(aggregates, table, lambda changed, _: upsert_batch(table, changed)).outputMode("update")
 
 
-def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless the table has them. The rows and the batch number are saved together."""
+def upsert_batch(table: VersionedTable, rows: DataFrame) -> None:
+    """Upsert a batch's rows, and keep the table's parts few."""
+    table.upsert(rows)
+    table.merge_small_parts()
+
+
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+    """Append a batch's rows unless the table has them. The rows and the batch number are saved together.
+
+    The table's parts are kept few, and their files in order of `sort_by` so that filters on it skip most of them.
+    """
     if batch_id > table.latest().notes.get("batch_id", -1):
-        table.append(rows, batch_id=batch_id)
+        table.append(rows.sortWithinPartitions(*sort_by) if sort_by else rows, batch_id=batch_id)
+        table.merge_small_parts(sort_by=sort_by)

@@ -1,12 +1,15 @@
 """Streams whose rows change figures of ledger rows that already exist."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginbook.functions.measures import profit
 from marginbook.functions.money import AMOUNT, TOTAL, add
+from marginbook.functions.periods import in_periods
 from marginbook.operators import discounts
 from marginbook.operators.joins import broadcast_if_small, rows_with_keys
+from marginbook.operators.months import periods_of
 from marginbook.operators.revisions import REVISED_COLUMNS, latest_revisions, revised_rows, specialty_rows
 from marginbook.policy import POOL_KINDS
 from marginbook.session import concurrently
@@ -15,17 +18,20 @@ from marginbook.sources.stored import open_ledger, open_table
 from marginbook.sources.versioned import VersionedTable
 from marginbook.sources.workspace import materialize
 from marginbook.streaming.replay import replay
-from marginbook.streaming.sinks import append_once, each_batch
+from marginbook.streaming.sinks import append_once, each_batch, upsert_batch
 
 
 def write_back_revisions(revisions: DataFrame, ledger: VersionedTable) -> DataStreamWriter:
     """Merge revisions into the ledger's specialty rows as they arrive.
 
-    Each row remembers the revision that it holds, so an older or repeated one changes nothing.
+    Each row remembers the revision that it holds, so an older or repeated one changes nothing. The scan of the
+    ledger is given the range of a batch's row ids, so that it skips the files that lie outside it.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        ledger.upsert(revised_rows(ledger.read(), broadcast_if_small(latest_revisions(batch))))
+        latest = materialize(latest_revisions(batch), ledger.folder.spark)
+        in_range = F.col("row_id").between(*latest.agg(F.min("row_id"), F.max("row_id")).first())
+        upsert_batch(ledger, revised_rows(ledger.read().where(in_range), broadcast_if_small(latest)))
 
     return each_batch(revisions, ledger, merge)
 
@@ -41,7 +47,8 @@ def stream_specialty_write_back(spark: SparkSession, tables: Tables, location: s
 def reallocate_discounts(pools: DataFrame, ledger: DataFrame, shares: VersionedTable) -> DataStreamWriter:
     """Whenever a month and customer get another pool, spread all their pools again and upsert the shares.
 
-    Shares are rounded, so those of a new pool cannot simply be added to the old ones.
+    Shares are rounded, so those of a new pool cannot simply be added to the old ones. Of the ledger and of the
+    pools received before, a batch reads only its own periods.
     """
     spark, received = shares.folder.spark, shares.side_table("received_pools")
     lines = ledger.select("row_id", *discounts.CUSTOMER_MONTH_ITEM, "qty")
@@ -49,18 +56,19 @@ def reallocate_discounts(pools: DataFrame, ledger: DataFrame, shares: VersionedT
 
     def reallocate(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*discounts.CUSTOMER_MONTH)
+        in_batch = in_periods(periods_of(touched))
         affected, _ = concurrently(
             spark,
-            lambda: materialize(rows_with_keys(lines, touched)),
-            lambda: append_once(received, batch, batch_id),
+            lambda: materialize(rows_with_keys(lines.where(in_batch), touched)),
+            lambda: append_once(received, batch, batch_id, sort_by=["period", "pool_id"]),
         )
-        so_far = rows_with_keys(received.read(), touched, "pool_id")
+        so_far = rows_with_keys(received.read().where(in_batch), touched, "pool_id")
         by_item, shared = concurrently(
             spark,
             lambda: discounts.item_pool_spread(affected, so_far),
             lambda: discounts.shared_pool_spread(affected, so_far),
         )
-        shares.upsert(shared.onto(by_item.onto(affected)).select("row_id", *totals))
+        upsert_batch(shares, shared.onto(by_item.onto(affected)).select("row_id", *totals))
 
     return each_batch(discounts.spreadable_pools(pools), shares, reallocate)
 

@@ -1,12 +1,15 @@
 """Streaming jobs under restarts, repeated batches and arrivals in the wrong order."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marginbook.operators.pricing import PriceBook
+from marginbook.plans.ledger.access import write_ledger
 from marginbook.policy import GENERIC, SPECIALTY
 from marginbook.sources.inputs import read_ledger, read_table
 from marginbook.sources.schemas import INPUT_SCHEMAS
@@ -14,7 +17,8 @@ from marginbook.sources.stored import open_ledger, open_table
 from marginbook.sources.versioned import VersionedTable
 from marginbook.streaming import corrections, lines, prices, write_back
 from marginbook.streaming.replay import read_inbox
-from tests.support import arrow_table, rows_of
+from tests.exact_jobs import EXACT_JOBS
+from tests.support import arrow_table, assert_matches_sql, frame, rows_of, side_by_side
 
 
 @pytest.fixture
@@ -117,3 +121,53 @@ def test_a_replay_takes_several_batches_and_the_table_is_current_after_each(spar
 def test_replaying_a_table_again_delivers_nothing_twice(spark, awkward_tables, location):
     first = rows_of(prices.stream_current_price_list(spark, awkward_tables, location))
     assert rows_of(prices.stream_current_price_list(spark, awkward_tables, location)) == first
+
+
+@pytest.mark.usefixtures("at_both_sizes")
+def test_a_replay_of_part_of_a_table_and_then_of_all_of_it_equals_a_fresh_one(spark, awkward_tables, tmp_path):
+    def check(job, name):
+        given = {table: read_table(spark, awkward_tables, table) for table in INPUT_SCHEMAS}
+        location = str(tmp_path / job.__name__)
+        job(spark, given | {name: given[name].where(F.hash(given[name][0]) > 0)}, location)
+        assert_matches_sql(job(spark, awkward_tables, location), EXACT_JOBS[job], awkward_tables)
+
+    streamed = {
+        lines.stream_post_generic_lines: "source_lines",
+        lines.stream_daily_revenue: "source_lines",
+        corrections.stream_correction_matching: "source_lines",
+        prices.stream_current_price_list: "base_prices",
+        write_back.stream_specialty_write_back: "ledger_revisions",
+        write_back.stream_discount_reallocation: "discount_pools",
+    }
+    side_by_side(*(partial(check, job, name) for job, name in streamed.items()))
+
+
+@pytest.mark.usefixtures("crash_after_first_save")
+def test_an_interrupted_replay_is_finished_before_new_rows_are_delivered(spark, make_tables, location):
+    candidates = [{"price_id": number, "period": "2025-01", "item_code": "A"} for number in range(4)]
+    with pytest.raises(StreamingQueryException):
+        prices.stream_current_price_list(spark, make_tables(base_prices=candidates[:3]), location)
+    current = prices.stream_current_price_list(spark, make_tables(base_prices=candidates), location)
+    assert rows_of(current.select("price_id", "candidates")) == [(3, 4)]
+
+
+def test_a_batch_of_pools_opens_no_other_month_of_the_ledger(spark, make_tables, tmp_path, location, deliver):
+    sales = [{"row_id": month, "period": f"2025-0{month}", "customer_id": "K", "qty": 1} for month in (1, 2)]
+    ledger = write_ledger(spark, make_tables(ledger_lines=sales), str(tmp_path / "ledger"))
+    (february,) = tmp_path.glob("ledger/data/*/*2025-02/*.parquet")
+    february.write_bytes(b"deliberately unreadable")
+    shares = open_table(spark, location, key=["row_id"])
+    pool = {"pool_id": 1, "period": "2025-01", "customer_id": "K", "kind": "cross", "amount": 10}
+    deliver("discount_pools", [pool], lambda stream: write_back.reallocate_discounts(stream, ledger, shares))
+    assert rows_of(shares.read()) == [(1, 10, 0)]
+
+
+def test_a_busy_document_is_paired_in_many_tasks_and_the_window_is_inclusive(spark):
+    day = 24 * 60 * 60
+    known = [(n, "X", None, "A", 1, 0, n % 2 == 0) for n in range(60)]
+    known += [(100 + n, "Y", "X", "A", 1, (-day, day, day + 1)[n % 3], n < 30) for n in range(60)]
+    columns = "id long, doc_no string, origin_doc_no string, item_code string, qty int, create_time long, is_new boolean"
+    pairs = corrections.correction_pairs(frame(spark, columns, known), timedelta(days=1), lines_per_cell=5)
+    found = pairs.select("correction_id", "original_id", F.spark_partition_id()).collect()
+    assert len({row[:2] for row in found}) == len(found) == 40 * 60 - 20 * 30
+    assert len({row[2] for row in found}) >= min(4, spark.sparkContext.defaultParallelism)
