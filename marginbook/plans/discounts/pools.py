@@ -47,8 +47,12 @@ def discount_pool_balance(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def discount_lag_triangle(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each month's sales, the discounts booked 0, 1, 2 and more months later, as a basis for accruals."""
+    return _lag_triangle(read_table(spark, tables, "discount_pools"), read_ledger(spark, tables))
+
+
+def _lag_triangle(pools: DataFrame, ledger: DataFrame) -> DataFrame:
     earned = month_number("earned_period")
-    pools = with_month(read_table(spark, tables, "discount_pools")).where(F.col("month") >= earned)
+    pools = with_month(pools).where(F.col("month") >= earned)
     # Every row of the triangle starts at lag 0, whether or not anything was booked that early.
     bookings = F.array(F.struct("month", "amount"), F.struct(*named(month=earned, amount=F.lit(None))))
     booked = (
@@ -60,11 +64,7 @@ def discount_lag_triangle(spark: SparkSession, tables: Tables) -> DataFrame:
     triangle = fill_months(booked, ["earned_period"], F.lit(latest_month(pools))).select(
         "earned_period", *named(lag_months=F.col("month") - earned, amount="amount", cumulative_amount=so_far)
     )
-    sales = (
-        read_ledger(spark, tables)
-        .groupBy(F.col("period").alias("earned_period"))
-        .agg(total("gross_amount").alias("gross_sales"))
-    )
+    sales = ledger.groupBy(F.col("period").alias("earned_period")).agg(total("gross_amount").alias("gross_sales"))
     return finish_totals(
         attach(triangle, sales, ["earned_period"]).withColumns(
             {"gross_sales": or_zero("gross_sales"), "cumulative_rate": ratio("cumulative_amount", "gross_sales")}
@@ -76,9 +76,12 @@ def discount_accrual(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each month's sales, the discounts that are still to come, so that they can be accrued now.
 
     Each lag has a usual cost per unit of sales, taken from the months that are old enough to have passed
-    it. A month still has to expect that cost for every lag that it has not reached.
+    it. A month still has to expect that cost for every lag that it has not reached, also if nothing has been
+    booked for it yet.
     """
-    triangle = materialize(discount_lag_triangle(spark, tables))
+    ledger, pools = read_ledger(spark, tables), read_table(spark, tables, "discount_pools")
+    sales_months = ledger.select("period", F.col("period").alias("earned_period")).distinct()
+    triangle = materialize(_lag_triangle(pools.unionByName(sales_months, allowMissingColumns=True), ledger))
     lag = F.col("lag_months")
     still_to_come = (
         triangle.where((F.col("gross_sales") > 0) & (lag > 0))

@@ -43,10 +43,12 @@ LEFT JOIN ledger_lines l
     ON l.period = p.period AND l.customer_id = p.customer_id AND (p.item_code IS NULL OR l.item_code = p.item_code)
 GROUP BY p.period, p.customer_id, p.item_code, kind, pool_amount"""
 
-LAG_TRIANGLE = f"""
+
+def _lag_triangle(pools: str) -> str:
+    return f"""
 WITH used AS (
     SELECT earned_period, amount, {month("earned_period")} AS earned, {month("period")} AS borne
-    FROM discount_pools WHERE borne >= earned
+    FROM {pools} WHERE borne >= earned
 ), cells AS (
     SELECT DISTINCT earned_period, unnest(range((SELECT max(borne) FROM used) - earned + 1)) AS lag_months FROM used
 ), booked AS (
@@ -60,8 +62,13 @@ SELECT booked.*, sum(amount) OVER (PARTITION BY earned_period ORDER BY lag_month
     {plus("sold")} AS gross_sales, {rate("cumulative_amount", "sold")} AS cumulative_rate
 FROM booked LEFT JOIN sales USING (earned_period)"""
 
+
+LAG_TRIANGLE = _lag_triangle("discount_pools")
+
 DISCOUNT_ACCRUAL = f"""
-WITH triangle AS ({LAG_TRIANGLE}), lags AS (
+WITH entries AS (
+    FROM discount_pools UNION ALL BY NAME SELECT period, period AS earned_period FROM ledger_lines
+), triangle AS ({_lag_triangle("entries")}), lags AS (
     SELECT lag_months, {rate("sum(amount)", "sum(gross_sales)")} AS usual_rate
     FROM triangle WHERE gross_sales > 0 GROUP BY lag_months
 ), latest AS (
