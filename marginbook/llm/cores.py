@@ -51,7 +51,8 @@ def find_cores(crowds: DataFrame, threshold: Fraction, shingle_words: int, count
     votes = F.when(F.col("votes"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array())
     places = F.posexplode(F.concat(F.array("block"), votes)).alias("place", "block")
     dealt = crowds.select("group", "text_id", "copies", "text", places).withColumn("is_vote", F.col("place") > 0)
-    members = materialize(dealt.groupBy("group", "block").applyInArrow(core_of, "group long, text_id long, copies long"))
+    blocks = dealt.groupBy("group", "block")
+    members = materialize(blocks.applyInArrow(core_of, "group bigint, text_id bigint, copies bigint"))
     cores = broadcast_if_small(members.groupBy("group").agg(*named(core=F.min("text_id"), rows=F.sum("copies"))))
     return attach_evenly(members, cores, ["group"], "inner", "text_id").select(
         "text_id", "core", (F.col("rows") - F.col("copies")).alias("links")

@@ -1,6 +1,6 @@
 """Shards of near-equal bytes by histogram sort (Kalé and Krishnan, 1993).
 
-The boundaries are found before any document moves. Each round counts the exact bytes below a set of probe keys,
+The boundaries are found before any document moves. Each pass counts the exact bytes below a set of probe keys,
 over a narrow table of keys and sizes, and puts new probes into the buckets that still hide a boundary. Once every
 boundary is within the tolerance, the documents are exchanged once.
 

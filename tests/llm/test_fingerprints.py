@@ -3,9 +3,9 @@
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from marginbook.functions.columns import named
 from marginbook.llm.fingerprints import alignment, likeness, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, text, with_clashing_columns, words
 from tests.support import final_plan, frame
@@ -54,8 +54,8 @@ def test_a_shared_passage_is_placed_whatever_surrounds_it(spark):
     pairs = [(f"{text(2, 200)} {passage}", f"{text(3, 50)} {passage} {text(4, 150)}"), (passage,) * 2, (passage, None)]
     both = frame(spark, "doc_id int, text string, other string", [(n, *pair) for n, pair in enumerate(pairs)])
     both = with_fingerprints(with_fingerprints(both), text_column="other", prefix="other_")
-    found = [likeness("anchor_set", "other_anchor_set").alias("near"), alignment("anchors", "other_anchors").alias("at")]
-    moved, same, unrelated = by_id(both.select(F.col("doc_id"), *found))
+    found = named(near=likeness("anchor_set", "other_anchor_set"), at=alignment("anchors", "other_anchors"))
+    moved, same, unrelated = by_id(both.select("doc_id", *found))
     assert (moved.near, same.near, unrelated.near) == (pytest.approx(0.6, abs=0.05), 1, 0)
     assert (moved.at.shift, same.at.shift, unrelated.at) == (-150, 0, None)
     assert 200 <= moved.at.first < 204 and 790 < moved.at.last <= 794
