@@ -1,5 +1,7 @@
 """Distinct counts, quantiles and frequent pairs from summaries whose size does not grow with the ledger."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ _PERCENTILES = (5, 25, 50, 75, 95)
 # An estimate's position is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000
 
-# With this many counters a pair's count is off by at most about 0.04% of all rows.
-_TRACKED_PAIRS = 6000
+# With this many counters per pair that can be heavy, a count is off by at most about a third of the share asked for.
+_COUNTERS_PER_HEAVY_PAIR = 9
+# The most counters that Spark allows a summary.
+_MAX_COUNTERS = 1_000_000
 # The tasks' summaries are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
@@ -72,17 +76,21 @@ def approx_margin_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
 def approx_heavy_customer_items(spark: SparkSession, tables: Tables, min_share: float = 0.0015) -> DataFrame:
     """The customer and item pairs estimated to hold more than `min_share` of all lines.
 
-    Each task keeps a frequent-items summary of its rows, so the pairs themselves are never shuffled.
+    Each task keeps a frequent-items summary of its rows, so the pairs themselves are never shuffled. Its size
+    follows from `min_share`; a share that is too small for any summary raises `ValueError`.
     """
+    if not _COUNTERS_PER_HEAVY_PAIR / _MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"min_share must be between {_COUNTERS_PER_HEAVY_PAIR / _MAX_COUNTERS} and 1")
+    counters = math.floor(_COUNTERS_PER_HEAVY_PAIR / min_share)
     pair = F.to_json(F.array("customer_id", "item_code"))
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {_TRACKED_PAIRS}), {_TRACKED_PAIRS})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})")
     names = F.from_json("item", "array<string>")
     return (
         read_ledger(spark, tables)
         .where(filled("customer_id", "item_code"))
         .select(*named(pair=pair, merge_group=F.spark_partition_id() % _MERGE_GROUPS))
         .groupBy("merge_group")
-        .agg(*named(summary=F.expr(f"approx_top_k_accumulate(pair, {_TRACKED_PAIRS})"), lines=F.count("*")))
+        .agg(*named(summary=F.expr(f"approx_top_k_accumulate(pair, {counters})"), lines=F.count("*")))
         # Spark cannot combine no summaries at all, and an empty ledger has no group here.
         .groupBy(F.lit("all"))
         .agg(*named(top=top, total_lines=F.sum("lines")))

@@ -65,11 +65,14 @@ def test_frequent_pairs_are_found_among_far_more_pairs_than_counters(spark):
     ]
 
 
-def test_frequent_pairs_match_exact_counts(spark, tables):
+@pytest.mark.parametrize("share", [0.0015, 0.0001])
+def test_frequent_pairs_match_exact_counts(spark, tables, share):
     *_, counts = run_sql(sql.LINES_PER_PAIR, tables)
     lines = sum(count for *_, count in counts)
-    expected = {(*row, lines) for row in counts if row[2] > 0.0015 * lines}
-    assert set(rows_of(sketches.approx_heavy_customer_items(spark, tables))) == expected
+    expected = {(*row, lines) for row in counts if row[2] > share * lines}
+    assert set(rows_of(sketches.approx_heavy_customer_items(spark, tables, share))) == expected
+    with pytest.raises(ValueError, match="min_share"):
+        sketches.approx_heavy_customer_items(spark, tables, share / 1000)
 
 
 def test_the_audit_sample_is_proportional_in_every_range_of_rows_and_repeatable(spark, tables, as_if_large):
@@ -107,6 +110,13 @@ def test_the_demand_forecast_beats_both_baselines_on_unseen_months(spark, data_d
     assert rows_of(blind.drop("actual_qty")) == rows_of(forecast.drop("actual_qty"))
 
 
+def test_the_demand_forecast_also_wins_a_backtest_from_half_a_year_earlier(spark, data_dir, location):
+    earlier = read_ledger(spark, str(data_dir / "sf0.1")).where("period <= '2025-06'")
+    demand.demand_forecast(spark, {"ledger_lines": earlier}, location)
+    model, *baselines = stored(spark, location, "quality").first()
+    assert model < min(baselines)
+
+
 def test_a_steady_buyer_is_forecast_in_full_and_one_freak_month_is_damped(spark, make_tables):
     def orders(customer, quantities):
         pair = {"customer_id": customer, "item_code": customer}
