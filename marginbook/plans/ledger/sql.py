@@ -87,10 +87,10 @@ GROUP BY period, customer_id"""
 
 def _pool_pair(name: str, kind: str, pool_item: str, row_item: str) -> str:
     same = "o.period = r.period AND o.customer_id = r.customer_id"
+    pools = f"discount_pools o WHERE kind = '{kind}' AND {same} AND {pool_item}"
     return f"""
-    (SELECT CAST(sum(coalesce(amount, 0)) AS VARCHAR) FROM discount_pools o
-        WHERE kind = '{kind}' AND {same} AND {pool_item}) AS {name}_amount,
-    CASE WHEN {name}_amount IS NOT NULL THEN
+    (SELECT CAST(sum(coalesce(amount, 0)) AS VARCHAR) FROM {pools}) AS {name}_amount,
+    CASE WHEN EXISTS (FROM {pools}) THEN
         (SELECT CAST(sum(coalesce(o.qty, 0)) AS VARCHAR) FROM ledger_lines o WHERE {same} AND {row_item})
     END AS {name}_qty"""
 

@@ -85,12 +85,14 @@ def test_a_refresh_writes_only_the_groups_that_revisions_touch(spark, revised_ta
 
 @pytest.mark.usefixtures("at_both_sizes")
 def test_a_refresh_follows_write_backs_inserts_removals_and_withdrawn_revisions(spark, make_tables, location):
-    rows = numbered("row_id", [{"product_class": SPECIALTY, "customer_id": k, "restored_revenue": 100} for k in "ABCDE"])
+    sale = {"product_class": SPECIALTY, "restored_revenue": 100}
+    rows = numbered("row_id", [{**sale, "customer_id": customer} for customer in "ABCDE"])
     revisions = numbered("revision_id", [{"row_id": 1, "cogs": 60}, {"row_id": 4, "cogs": 1}])
     history.refresh_profit_summary(spark, make_tables(ledger_lines=rows[:4], ledger_revisions=revisions[1:]), location)
     known = open_table(spark, location).latest().parts
 
-    tables, ledger = make_tables(ledger_lines=[rows[0], *rows[2:]], ledger_revisions=revisions[:1]), f"{location}-ledger"
+    tables = make_tables(ledger_lines=[rows[0], *rows[2:]], ledger_revisions=revisions[:1])
+    ledger = f"{location}-ledger"
     changes.update_specialty_rows(spark, tables, ledger)
     now = {"ledger_lines": stored(spark, ledger), "ledger_revisions": read_table(spark, tables, "ledger_revisions")}
     assert rows_of(history.refresh_profit_summary(spark, now, location).drop("period")) == [

@@ -4,7 +4,12 @@ import pytest
 
 from marginbook.operators import evolution, retyping
 from marginbook.plans.loading.ingest import ingest_source_lines
-from marginbook.plans.loading.migration import migrate_staging_ledger, retype_key, retype_measures, retype_staging_strict
+from marginbook.plans.loading.migration import (
+    migrate_staging_ledger,
+    retype_key,
+    retype_measures,
+    retype_staging_strict,
+)
 from marginbook.policy import GENERIC
 from marginbook.sources.inputs import read_table
 from marginbook.sources.schemas import FLAG, INTEGER, LEDGER_NAMES, NUMBER, TEXT, declare

@@ -166,7 +166,7 @@ def test_a_busy_document_is_paired_in_many_tasks_and_the_window_is_inclusive(spa
     day = 24 * 60 * 60
     known = [(n, "X", None, "A", 1, 0, n % 2 == 0) for n in range(60)]
     known += [(100 + n, "Y", "X", "A", 1, (-day, day, day + 1)[n % 3], n < 30) for n in range(60)]
-    columns = "id long, doc_no string, origin_doc_no string, item_code string, qty int, create_time long, is_new boolean"
+    columns = "id int, doc_no string, origin_doc_no string, item_code string, qty int, create_time int, is_new boolean"
     pairs = corrections.correction_pairs(frame(spark, columns, known), timedelta(days=1), lines_per_cell=5)
     found = pairs.select("correction_id", "original_id", F.spark_partition_id()).collect()
     assert len({row[:2] for row in found}) == len(found) == 40 * 60 - 20 * 30
