@@ -2,8 +2,8 @@
 
 A hashed n-gram gives two features, that it occurs and that it occurs again, each scaled by the logarithm of how much
 likelier that is in toxic texts than in others. Logistic regression on those features trusts naive Bayes unless the
-examples say otherwise. Counting and fitting run on Spark; scoring is one pass over whole texts with a model of
-bounded size and no shuffle.
+examples say otherwise. Spark counts the n-grams and extracts the features, and the regression is then solved on a
+sample of bounded size (see `Training`). Scoring is one pass over whole texts, without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,14 +12,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
-from marginbook.llm.arrays import as_lists, folded, offsets_of, owners, text_spans
+from marginbook.llm.arrays import as_lists, flat, folded, offsets_of, owners, text_spans
+from marginbook.llm.regression import fit_logistic, sigmoid
 from marginbook.llm.tasks import map_texts, ship_package, valid_text
 from marginbook.operators.joins import broadcast_if_small
 from marginbook.sources.files import SharedPath
@@ -39,18 +37,19 @@ class Training:
     Attributes:
         max_examples: The most labelled rows that are used per class, chosen by a hash of their ids.
         max_features: The most n-grams that a model keeps. This bounds its size.
+        max_entries: About the most features, over all its examples together, that the regression is given. Beyond
+            that the examples are thinned out evenly; the log-count ratios still come from all of them.
         min_evidence: The G statistic from which an n-gram counts as tied to the label.
         smoothing: Added to each count of a log-count ratio.
         regularization: The strength of the L2 penalty.
-        iterations: The most steps of the optimiser.
     """
 
     max_examples: int = 20_000
     max_features: int = 50_000
+    max_entries: int = 5_000_000
     min_evidence: float = 15.0
     smoothing: float = 1.0
     regularization: float = 0.02
-    iterations: int = 30
 
 
 DEFAULT_TRAINING = Training()
@@ -92,7 +91,7 @@ class ToxicityModel:
         """For each text, the probability that it is toxic."""
         rows, places = self.present(texts)
         log_odds = self.intercept + np.bincount(rows, np.array(self.weights)[places], len(texts))
-        return pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
+        return pa.array(sigmoid(log_odds))
 
 
 def train(
@@ -117,8 +116,7 @@ def train(
         ratios = _log_count_ratios(examples, toxic, clean, training) if toxic and clean else {}
         if not ratios:
             return ToxicityModel([], [], float(np.log((toxic + 1) / (clean + 1))))
-        weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
-        return _fit(examples.withColumn("weight", weight), ratios, training)
+        return _fit(examples, ratios, training)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
@@ -167,16 +165,14 @@ def _fit(examples: DataFrame, ratios: dict[int, float], training: Training) -> T
         rows, places = shared.value.present(texts)
         return as_lists(places, offsets_of(np.bincount(rows, minlength=len(texts))))
 
-    places = map_texts(spark, places_of, "text", "array<int>", _SLICE_BYTES).cast("array<string>")
-    rows = materialize(examples.select("label", "weight", places.alias("places")))
-    vocabulary = [str(place) for place in range(len(ratios))]
-    rows = CountVectorizerModel.from_vocabulary(vocabulary, "places", "present", binary=True).transform(rows)
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(naive.weights), inputCol="present", outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=training.regularization, maxIter=training.iterations, standardization=False
-    )
-    fitted = regression.fit(scaling.transform(rows))
-    return ToxicityModel(naive.features, (fitted.coefficients.toArray() * naive.weights).tolist(), fitted.intercept)
+    present = map_texts(spark, places_of, "text", "array<int>", _SLICE_BYTES)
+    rows = materialize(examples.select("label", *named(lot=F.xxhash64("text"), places=present)))
+    one_in = -(-rows.agg(F.sum(F.size("places"))).first()[0] // training.max_entries)
+    sample = rows.where(F.col("lot") % one_in == 0).toArrow().sort_by("lot")
+    places, offsets = flat(sample["places"].combine_chunks())
+    scales, labels = np.array(naive.weights), sample["label"].to_numpy()
+    coefficients, intercept = fit_logistic(places.to_numpy(), offsets, scales, labels, training.regularization)
+    return ToxicityModel(naive.features, (coefficients * scales).tolist(), intercept)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from marginbook.llm import toxicity
+from marginbook.llm.arrays import offsets_of
+from marginbook.llm.regression import fit_logistic, sigmoid
 from marginbook.llm.toxicity import ToxicityModel, Training
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, text, with_clashing_columns
 from tests.support import frame
@@ -29,6 +32,15 @@ def model(spark):
     return toxicity.train(docs, frame(spark, LABELS, labels + odd_labels), Training(max_examples=250))
 
 
+def test_the_regression_reaches_its_optimum_although_features_repeat_each_other():
+    chance = np.random.default_rng(0)
+    present, scales = np.repeat(chance.random((500, 20)) < 0.1, 10, axis=1), chance.normal(0, 3, 200)
+    labels = (present[:, :30].any(axis=1) ^ (chance.random(500) < 0.05)).astype(int)
+    coefficients, intercept = fit_logistic(present.nonzero()[1], offsets_of(present.sum(axis=1)), scales, labels, 0.02)
+    errors = (sigmoid(present * scales @ coefficients + intercept) - labels) * 0.5 / np.bincount(labels)[labels]
+    assert np.abs([*(errors @ (present * scales) + 0.02 * coefficients), errors.sum()]).max() < 1e-3
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     rows = by_id(toxicity.score(documents(spark, [example(number) for number in range(1000, 1300)]), model))
     assert [row.predicted for row in rows] == [int(row.doc_id % 5 == 0) for row in rows]
