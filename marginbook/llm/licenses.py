@@ -31,7 +31,6 @@ from marginbook.llm.tasks import map_texts
 MAX_TEMPLATE_CHARS = 5_000_000
 
 _ROWS_PER_BAND = 2
-_SLICE_BYTES = 256 * 1024
 _MATCHES = pa.list_(
     pa.struct(
         {
@@ -67,7 +66,7 @@ def scan_licenses(
     spark = docs.sparkSession
     index = spark.sparkContext.broadcast(TemplateIndex(templates, containment, recall, shingle_words))
     result_type = from_arrow_type(_MATCHES).simpleString()
-    matches = map_texts(spark, lambda texts: index.value.scan(texts), text_column, result_type, _SLICE_BYTES)
+    matches = map_texts(spark, lambda texts: index.value.scan(texts), text_column, result_type)
     licenses = F.sort_array(F.array_distinct(F.col("matches.license")))
     return docs.withColumn("matches", matches).withColumn("licenses", licenses)
 
