@@ -1,6 +1,7 @@
 """Following links between documents, in a number of passes that grows with the logarithm of their reach.
 
-Every pass is written to the shared folder, so plans stay small and a lost executor repeats one task.
+Every pass is written to the shared folder, so plans stay small and a lost executor repeats one task. The passes
+are removed once the result is written.
 """
 
 from collections.abc import Iterator
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import named
 from marginbook.operators.joins import attach_evenly
-from marginbook.sources.workspace import materialize
+from marginbook.sources.workspace import keeping_only_result, materialize
 
 
+@keeping_only_result
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Follow `node` to `parent` links to their end, a node that has no parent itself.
 
@@ -40,6 +42,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     return links.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "depth")))
 
 
+@keeping_only_result
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
     """For each node of the undirected edges `node` to `other`, the smallest node it is connected with.
 

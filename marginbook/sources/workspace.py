@@ -1,9 +1,10 @@
 """Working folders and intermediate tables, kept where the cluster's `spark.checkpoint.dir` points."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -67,6 +68,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeping_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: `materialize` what the function returns, and then remove the scratch tables that led to it."""
+
+    @wraps(build)
+    def built(*args: Any, **options: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, build(*args, **options))
+
+    return built
+
+
 def materialize_observing(rows: DataFrame, *extremes: Column) -> tuple[DataFrame, list[Any]]:
     """`materialize`, and take minima or maxima on the way instead of in a job of their own.
 

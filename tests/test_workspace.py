@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from marginbook.session import concurrently
-from marginbook.sources.workspace import materialize, scratch_scope, shared_folder
+from marginbook.sources.workspace import keeping_only_result, materialize, scratch_scope, shared_folder
 
 
 def scratch_file(spark):
@@ -28,6 +28,15 @@ def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
     assert not any(path.exists() for path in inside)
 
 
+def test_a_result_outlives_the_tables_that_led_to_it_until_its_own_scope_ends(spark):
+    steps = []
+    with scratch_scope():
+        result = keeping_only_result(lambda: steps.append(scratch_file(spark)) or spark.read.parquet(str(steps[0])))()
+        assert not steps[0].exists()
+        assert result.count() == 3
+    assert not any(Path(urlparse(uri).path).exists() for uri in result.inputFiles())
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
