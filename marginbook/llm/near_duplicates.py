@@ -28,7 +28,7 @@ from marginbook.llm.shingles import Shingles
 from marginbook.llm.tiles import grouped, in_tiles, open_nodes, with_blocks, with_visits
 from marginbook.operators.graph import connected_components
 from marginbook.operators.joins import attach_evenly, broadcast_if_small
-from marginbook.sources.workspace import materialize
+from marginbook.sources.workspace import keeping_only_result, materialize
 
 _PAIRS_AT_ONCE = 1 << 14
 
@@ -97,7 +97,12 @@ def _classified(docs: DataFrame, search: Search, id_column: str, text_column: st
     """The packed rows; those that have a link also with `n_links` and the `keeper` of their class."""
     digest = F.unhex(F.substring(F.sha2(text_or_empty(text_column), 256), 1, 32))
     rows = packed(docs, id=id_column, text=text_or_empty(text_column), digest=digest)
-    signature = search.forest.signature(docs.sparkSession, "text")
+    return attach_evenly(rows.drop("text"), _linked_texts(rows, search, count_links), ["digest"], identity="id")
+
+
+@keeping_only_result
+def _linked_texts(rows: DataFrame, search: Search, count_links: bool) -> DataFrame:
+    signature = search.forest.signature(rows.sparkSession, "text")
     texts = materialize(
         rows.select("id", "digest", *named(bytes=F.octet_length("text"), signature=signature))
         .groupBy("digest", "bytes", "signature")
@@ -105,7 +110,7 @@ def _classified(docs: DataFrame, search: Search, id_column: str, text_column: st
         .withColumn("text_id", F.monotonically_increasing_id())
     )
     found = _find_links(rows, texts.drop("signature"), search.forest.plant(texts), search, count_links)
-    return attach_evenly(rows.drop("text"), materialize(_classes(texts, found)), ["digest"], identity="id")
+    return _classes(texts, found)
 
 
 def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Search, count_links: bool) -> DataFrame:
