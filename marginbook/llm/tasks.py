@@ -15,7 +15,7 @@ import marginbook
 from marginbook.functions.columns import ColumnOrName
 from marginbook.llm.arrays import SLICE_BYTES, list_spans, text_spans
 from marginbook.llm.columns import text_or_empty
-from marginbook.sources.files import ScratchFolder
+from marginbook.sources.files import ScratchFolder, unique_name
 from marginbook.sources.workspace import shared_folder
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -32,7 +32,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        target = (ScratchFolder(shared_folder(spark)).path / "marginbook-modules.zip").absolute()
+        target = (ScratchFolder(shared_folder(spark)).path / f"{unique_name(package.name)}.zip").absolute()
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri)
     _supplied.add(spark.sparkContext)
