@@ -6,7 +6,7 @@
 3. A tree of hypergeometric draws splits the quotas among the shards (see `hypergeometric`).
 4. The blocks of a source are permuted, each shard takes its own range of them, and shuffles its documents.
 
-All of this is planned on ids and sizes. Texts move only to be joined with the finished plan.
+All of this is planned on ids and sizes. Texts move only to meet the finished plan and to reach their shards.
 """
 
 from dataclasses import dataclass
@@ -80,12 +80,16 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: each document once for every time it is taken, with `epoch`, `shard` and `slot`."""
+        """The mix itself: each document once for every time it is taken, with `epoch`, `shard` and `slot`.
+
+        A partition holds whole shards in the order of their slots, so files written from it are shuffled already.
+        """
         places = F.collect_list(F.struct("epoch", "shard", "slot")).alias("places")
         dealt = self.slots.groupBy(*_DOCUMENT_KEY).agg(places)
         docs = self.docs.dropDuplicates(_DOCUMENT_KEY) if self.has_repeated_rows() else self.docs
         taken = attach(docs, dealt, _DOCUMENT_KEY, "inner", null_keys_match=True)
-        return unpacked(taken.select("row", F.inline("places")), "epoch", "shard", "slot")
+        shuffled = taken.select("row", F.inline("places")).repartition("shard").sortWithinPartitions("shard", "slot")
+        return unpacked(shuffled, "epoch", "shard", "slot")
 
     def has_repeated_rows(self) -> bool:
         """Whether some document was given more than once. If none was, a shuffle of all texts is saved."""

@@ -90,7 +90,7 @@ def test_named_weights_odd_rows_and_the_mixed_documents(spark):
     slots = defaultdict(list)
     for row in mixed:
         slots[row.shard].append(row.slot)
-    assert {shard: sorted(own) for shard, own in slots.items()} == {0: [0, 1, 2], 1: [0, 1, 2]}
+    assert slots == {0: [0, 1, 2], 1: [0, 1, 2]}
 
 
 @pytest.mark.parametrize(("texts", "copies"), [([], 0), ([None, ""], 0), ([text(0, 100_000)], 3)], ids=range(3))
