@@ -26,6 +26,10 @@ from marginbook.llm.columns import packed, unpacked
 from marginbook.llm.tasks import ship_package
 from marginbook.sources.workspace import materialize, scratch_scope
 
+# These bound the probes that tasks are sent, and the histogram that comes back, at about a million keys. A larger
+# corpus gets larger parts, and with fewer probes per boundary the search takes more passes.
+MAX_PARTS = 200_000
+_MAX_NEW_PROBES = 3 * MAX_PARTS
 _PROBES_PER_BOUNDARY = 16
 
 
@@ -53,13 +57,13 @@ def assign_shards(
     so end it with an id. A null in `order` sorts first, and a null or negative size counts as 0. With fewer keys
     than shards, or one huge row, some shards stay empty. The result has one partition per part of a shard.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if not 1 <= shards <= MAX_PARTS:
+        raise ValueError(f"there must be between 1 and {MAX_PARTS} shards")
     rows = packed(docs, key=_sort_key(order), size=F.greatest(column(size).cast("bigint"), F.lit(0)))
     with scratch_scope():
         keys = materialize(rows.select("key", "size"))
         count, total = keys.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-        parts = max(1, min(count // shards, -(-total // (shards * part_bytes))))
+        parts = max(1, min(min(count, MAX_PARTS) // shards, -(-total // (shards * part_bytes))))
         splitters = find_splitters(keys, shards * parts, tolerance)
 
     rows_below = np.array([0, *(splitter.rows_below for splitter in splitters)])
@@ -106,7 +110,8 @@ def find_splitters(keys: DataFrame, pieces: int, tolerance: float) -> list[Split
                 hiding[inside] += 1
         if not hiding:
             return [Splitter(edges[edge], bytes_below[edge], rows_below[edge]) for edge in nearest]
-        finer = (_between(edges[at], buckets[at].highest, count * _PROBES_PER_BOUNDARY) for at, count in hiding.items())
+        each = min(_PROBES_PER_BOUNDARY, _MAX_NEW_PROBES // hiding.total())
+        finer = (_between(edges[at], buckets[at].highest, count * each) for at, count in hiding.items())
         probes = sorted(brackets.union(*finer) - {None})
 
 
@@ -126,11 +131,11 @@ def _between(lowest: bytes, highest: bytes, count: int) -> set[bytes]:
 def _look_up(spark: SparkSession, boundaries: list[bytes], values: np.ndarray) -> Column:
     """`values[i]`, where i is the number of boundaries at or below the row's `key`."""
     ship_package(spark)
+    table = spark.sparkContext.broadcast((np.array(boundaries, "S"), values))
 
     def search(keys: pa.Array) -> pa.Array:
-        content, offsets = bytes_of(keys)
-        fixed = f"S{offsets[1]}"
-        return pa.array(values[np.searchsorted(np.array(boundaries, fixed), content.view(fixed), "right")])
+        (content, offsets), (ordered, results) = bytes_of(keys), table.value
+        return pa.array(results[np.searchsorted(ordered, content.view(f"S{offsets[1]}"), "right")])
 
     return F.arrow_udf(search, "bigint")("key")
 
