@@ -1,255 +1,15 @@
 """Small cases worked out by hand: the rows that a job must return, and the names and types of its columns."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from typing import NamedTuple
 
 import pytest
 
-from marginbook.plans.audits import entries, subledgers
-from marginbook.plans.discounts import limits, offsets, pools
-from marginbook.plans.forecast import checks
-from marginbook.plans.ledger import access
-from marginbook.plans.pricing import lookup
-from marginbook.plans.reports import customers, statements
-from marginbook.policy import GENERIC, SPECIALTY
 from marginbook.sources.schemas import INPUT_SCHEMAS
+from tests.examples import audits, discounts, forecast, ledger, pricing, reports
 from tests.support import AS_IF_LARGE, frame, numbered, rows_of, settings, write_tables
 
-JAN, FEB, MAR, DEC = "2025-01", "2025-02", "2025-03", "2024-12"
-
-
-class Example(NamedTuple):
-    """Input tables as a header and rows, and the result. Ids that are left out count from 1."""
-
-    tables: dict
-    columns: str
-    rows: list
-
-
-EXAMPLES = {
-    lookup.prior_month_base_price: Example(
-        {
-            "source_lines": [
-                "cperiod drugstype material_code cinvoicecustid by_customer",
-                (JAN, GENERIC, "A", "K", None),
-                (JAN, GENERIC, "A", "K", True),
-                (JAN, GENERIC, "A", "M", True),
-                (FEB, GENERIC, "A", "K", False),
-                ("2025/01", GENERIC, "A", "K", False),
-                (JAN, SPECIALTY, "A", "K", False),
-            ],
-            "base_prices": [
-                "period item_code customer_id price_date unit_base_price",
-                (DEC, "A", None, date(2024, 12, 9), 10),
-                (DEC, "A", "L", date(2024, 12, 9), 11),
-                (DEC, "A", "K", date(2024, 12, 1), None),
-                (DEC, "A", "K", None, 13),
-            ],
-        },
-        "id bigint, outcome string, price_id bigint, unit_base_price amount",
-        [
-            (1, "matched", 2, 11),
-            (2, "matched", 3, None),
-            (3, "no_candidate", None, None),
-            (4, "no_candidate", None, None),
-            (5, "bad_period", None, None),
-            (6, "not_generic", None, None),
-        ],
-    ),
-    lookup.base_price_fallback: Example(
-        {
-            "source_lines": ["cperiod drugstype material_code", *((MAR, GENERIC, item) for item in "ABC")],
-            "base_prices": [
-                "period item_code unit_base_price",
-                *[(DEC, "A", 10), (JAN, "A", None), (MAR, "A", 12), (FEB, "B", None)],
-            ],
-        },
-        "id bigint, price_id bigint, price_period string, unit_base_price amount, months_back int",
-        [(1, 1, DEC, 10, 3), (3, None, None, None, None)],
-    ),
-    checks.check_run_scope: Example(
-        {
-            "ledger_lines": [
-                "period product_class source_id unit_base_price",
-                *[(JAN, GENERIC, "1", 5), (JAN, GENERIC, "1", None), (JAN, SPECIALTY, "", 5), (JAN, SPECIALTY, "", 5)],
-                (DEC, GENERIC, "1", 5),
-            ],
-            "source_lines": [
-                "id cperiod drugstype material_code",
-                *[(1, JAN, GENERIC, "A"), (2, JAN, GENERIC, "B"), (2, JAN, GENERIC, "B"), (3, None, None, "B")],
-            ],
-            "base_prices": ["period item_code", (DEC, "A")],
-        },
-        "period string, product_class string, ledger_rows bigint, rows_without_base_price bigint, "
-        "repeated_source_ids bigint, source_rows bigint, unpriced_lines bigint, in_scope boolean",
-        [
-            (JAN, GENERIC, 2, 1, 1, 2, 1, True),
-            (JAN, SPECIALTY, 2, 0, 0, 0, 0, True),
-            (DEC, GENERIC, 1, 0, 0, 0, 0, False),
-            (None, None, 0, 0, 0, 1, 0, False),
-        ],
-    ),
-    checks.reconcile_ledger: Example(
-        {
-            "ledger_lines": [
-                "period source_id qty restored_revenue",
-                *[(JAN, " 01", 2, 11), (JAN, "1", None, 10), (JAN, "x", 1, 1), (DEC, "2", 1, 0)],
-            ],
-            "source_lines": ["cperiod nnum norigmny1 net_amount_adj", (JAN, 2, 10, 1), (JAN, 1, None, None)],
-        },
-        "id bigint, row_id bigint, finding string, differing string",
-        [(1, 2, "different", "qty,restored_revenue"), (None, 3, "extra", None), (2, None, "missing", None)],
-    ),
-    checks.preview_forecast: Example(
-        {
-            "ledger_lines": ["period product_class restored_revenue cogs", (JAN, GENERIC, 80, 5), (DEC, GENERIC, 9, 9)],
-            "source_lines": ["cperiod drugstype material_code nnum norigmny1", (JAN, GENERIC, "A", 2, 100)],
-            "item_costs": ["period item_code unit_cost", (JAN, "A", 15)],
-            "fee_rates": ["period surtax_rate", (JAN, "0.02")],
-        },
-        "period string, product_class string, figure string, booked total, forecast total, change total",
-        [
-            (JAN, GENERIC, *figures)
-            for figures in [
-                *[("restored_revenue", 80, 100, 20), ("cogs", 5, 30, 25), ("surtax", 0, 2, 2), ("profit", 75, 68, -7)],
-                *((f"{name}_expense", 0, 0, 0) for name in ("selling", "admin", "rnd", "finance")),
-                ("discount_total", 0, 0, 0),
-            ]
-        ],
-    ),
-    access.link_source: Example(
-        {
-            "ledger_lines": ["source_id", (" +007 ",), ("8",), ("7.0",), (str(2**63),), ("",), (None,)],
-            "source_lines": ["id fapiaoqijian area_class2 vbillcode", *[(7, JAN, "west", "D7")] * 2],
-        },
-        "row_id bigint, source_key bigint, link_status string, invoice_period string, dept_region string, "
-        "doc_no string, origin_doc_no string",
-        [
-            (1, 7, "linked", JAN, "west", "D7", None),
-            *[(2, 8, "unmatched"), (3, None, "invalid"), (4, None, "invalid"), (5, None, "blank"), (6, None, "blank")],
-        ],
-    ),
-    offsets.offset_totals: Example(
-        {
-            "ledger_lines": [
-                "order_no invoice_id item_code qty offset_amount",
-                *[("O", "F", "A", 1, 5), ("O", "G", "A", 2, None), (None, "F", "A", 4, 1), ("P", "F", None, None, 3)],
-            ]
-        },
-        "row_id bigint, order_offset amount, order_qty amount, invoice_item_offset amount, invoice_item_qty amount",
-        [(1, 5, 3, 6, 5), (2, 5, 3, 0, 2), (3, None, None, 6, 5), (4, 3, 0, None, None)],
-    ),
-    limits.discount_carry_forward: Example(
-        {
-            "ledger_lines": ["period customer_id gross_amount", (DEC, "K", 30), (JAN, "K", -5), (MAR, "K", 90)],
-            "discount_pools": [
-                "period customer_id kind amount",
-                *[(DEC, "K", "cross", 100), (FEB, "K", "catchup", -10), (FEB, "K", "gift", 999)],
-            ],
-        },
-        "customer_id string, period string, opening total, granted total, capacity total, applied total, closing total",
-        [
-            ("K", DEC, 0, 100, 30, 30, 70),
-            ("K", JAN, 70, 0, 0, 0, 70),
-            ("K", FEB, 70, -10, 0, 0, 60),
-            ("K", MAR, 60, 0, 90, 60, 0),
-        ],
-    ),
-    pools.discount_accrual: Example(
-        {
-            "ledger_lines": ["period gross_amount", (JAN, 100), (FEB, 200)],
-            "discount_pools": ["period earned_period kind amount", (JAN, JAN, "cross", 3), (FEB, JAN, "cross", 25)],
-        },
-        "earned_period string, age_months int, gross_sales total, booked total, pending_rate double, accrual double",
-        [(JAN, 1, 100, 28, 0, 0), (FEB, 0, 200, 0, 0.25, 50)],
-    ),
-    statements.sales_org_rollup: Example(
-        {
-            "ledger_lines": [
-                "period region_class sales_rep customer_id restored_revenue cogs",
-                *[(JAN, "west", "Li", "K", 50, 40), (JAN, "west", "Wu", "K", 25, 5), (JAN, "west", None, None, 25, 5)],
-            ]
-        },
-        "period string, depth int, region_class string, sales_dept string, sales_rep string, revenue total, "
-        "profit total, customers bigint, revenue_share double, profit_rank int",
-        [
-            (JAN, 0, None, None, None, 100, 50, 1, None, 1),
-            (JAN, 1, "west", None, None, 100, 50, 1, 1, 1),
-            (JAN, 2, "west", None, None, 100, 50, 1, 1, 1),
-            (JAN, 3, "west", None, "Li", 50, 10, 1, 0.5, 3),
-            (JAN, 3, "west", None, "Wu", 25, 20, 1, 0.25, 1),
-            (JAN, 3, "west", None, None, 25, 20, 0, 0.25, 1),
-        ],
-    ),
-    customers.price_volume_cost_bridge: Example(
-        {
-            "ledger_lines": [
-                "period customer_id item_code qty restored_revenue cogs",
-                *[(DEC, "K", "A", 3, 100, 40), (JAN, "K", "A", 4, 140, 50), (JAN, "K", "B", 1, 9, 2)],
-            ]
-        },
-        "customer_id string, gross_profit_before total, volume_effect total, price_effect total, cost_effect total, "
-        "other_effect total, gross_profit_after total",
-        [("K", 60, 20, "6.67", "3.33", 7, 97)],
-    ),
-    entries.unusable_keys: Example(
-        {
-            "ledger_lines": [
-                "period product_class item_code restored_revenue",
-                *[(JAN, GENERIC, "A", 1), ("2025/01", f"{GENERIC} ", "a", 10), ("2025-13", GENERIC, "a", 100)],
-            ],
-            "drug_catalog": ["item_code", ("A",)],
-        },
-        "column_name string, value string, repaired string, line_count bigint, revenue total",
-        [
-            ("period", "2025/01", JAN, 1, 10),
-            ("period", "2025-13", None, 1, 100),
-            ("product_class", f"{GENERIC} ", GENERIC, 1, 10),
-            ("item_code", "a", "A", 2, 110),
-        ],
-    ),
-    entries.repeated_discount_pools: Example(
-        {"discount_pools": ["period customer_id amount", *((JAN, "K", amount) for amount in (5, 6, 5, 0, 0, 5))]},
-        "pool_id bigint, first_pool_id bigint, times_entered bigint, period string, customer_id string, "
-        "item_code string, kind string, earned_period string, amount amount",
-        [(pool_id, 1, 3, JAN, "K", None, None, None, 5) for pool_id in (3, 6)],
-    ),
-    entries.compare_staging_with_ledger: Example(
-        {
-            "staging_lines": ["cperiod srcid nnum", (JAN, "1", "5"), (JAN, "1", "5"), (JAN, "2", "x"), (JAN, "3", "9")],
-            "ledger_lines": ["source_id qty create_time", ("1", 4, 2), ("1", 5, 1), ("2", None, 1)],
-        },
-        "period string, column_name string, staged_rows bigint, posted_rows bigint, differing_rows bigint, "
-        "net_gap total",
-        [
-            (JAN, "qty", 4, 3, 2, 2),
-            (JAN, "unit_base_price", 4, 3, 0, 0),
-            *((JAN, f"{name}_amount", 4, 3, 0, 0) for name in ("net", "gross", "offset", "base")),
-        ],
-    ),
-    subledgers.reconcile_subledgers: Example(
-        {
-            "ledger_lines": [
-                "period product_class customer_id item_code freight routine_fee_subledger cross_item",
-                *[(JAN, GENERIC, "K", "A", 4, 1, 2), (JAN, SPECIALTY, "K", "A", 3, 9, None)],
-            ],
-            "freight_bills": ["period product_class amount", (JAN, GENERIC, 4), (None, GENERIC, 6)],
-            "routine_fees": ["period item_code amount", (JAN, "A", 1)],
-            "discount_pools": [
-                "period customer_id item_code kind amount",
-                *[(JAN, "K", "A", "cross", 2), (JAN, "K", None, "catchup", 5), (JAN, "K", None, "gift", 8)],
-            ],
-        },
-        "column_name string, period string, product_class string, customer_id string, item_code string, "
-        "entry_count bigint, line_count bigint, entered total, posted total, gap total",
-        [
-            ("freight", JAN, SPECIALTY, None, None, 0, 1, 0, 3, -3),
-            ("freight", None, GENERIC, None, None, 1, 0, 6, 0, 6),
-            ("catchup_shared", JAN, None, "K", None, 1, 2, 5, 0, 5),
-        ],
-    ),
-}
+AREAS = (audits, discounts, forecast, ledger, pricing, reports)
+EXAMPLES = {job: example for area in AREAS for job, example in area.EXAMPLES.items()}
 
 
 def input_rows(name, header, *rows):
@@ -271,7 +31,7 @@ def results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", EXAMPLES, ids=lambda job: job.__name__)
 def test_example(spark, results, job):
-    types = {"amount": "decimal(24,8)", "total": "decimal(38,8)"}
+    types = {"amount": "decimal(24,8)", "total": "decimal(38,8)", "fine": "decimal(38,10)"}
     columns = (column.split() for column in EXAMPLES[job].columns.split(","))
     expected = frame(spark, ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in columns), EXAMPLES[job].rows)
     assert results[job].result() == (expected.dtypes, rows_of(expected))
