@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -38,6 +38,11 @@ def periods_of(rows: DataFrame) -> list[str]:
     return sorted(period for (period,) in rows.select(period_or_other()).distinct().collect())
 
 
+def any_by_period(rows: DataFrame, condition: Column) -> dict[str, bool]:
+    """For each of `periods_of`, whether the condition holds for any of its rows."""
+    return dict(rows.groupBy(period_or_other()).agg(F.bool_or(condition)).collect())
+
+
 def fill_months(series: DataFrame, keys: Sequence[str], last_month: ColumnOrName) -> DataFrame:
     """Give each series a row for every month from its first to `last_month`; added rows hold zeros.
 

@@ -12,7 +12,7 @@ from marginbook.functions.periods import checked_periods, in_periods
 from marginbook.operators import discounts
 from marginbook.operators.forecast import ForecastInputs, forecast_periods
 from marginbook.operators.joins import overwrite_columns
-from marginbook.operators.months import periods_of, valid_periods
+from marginbook.operators.months import any_by_period, valid_periods
 from marginbook.operators.posting import generic_lines, line_identity, unpostable_lines
 from marginbook.operators.revisions import forget_revisions
 from marginbook.policy import STANDARD, Policy
@@ -138,16 +138,17 @@ def apply_cross_period(
     def discounted(stored: DataFrame) -> DataFrame:
         return discounts.with_cross_period_discounts(stored, by_item, shared, policy)
 
-    def write_back() -> None:
-        changed = periods_of(discounted(rows.withColumn("_stored", shares)).where(shares != F.col("_stored")))
-        if not changed:
-            return
-        stored = ledger.read(changed).withColumn("_stored", F.col("discount_total"))
-        updated = discounted(stored)
+    def updated(stored: DataFrame) -> DataFrame:
+        stored = stored.withColumn("_stored", F.col("discount_total"))
+        result = discounted(stored)
         if not (by_item.is_broadcast() and shared.is_broadcast()):
-            updated = overwrite_columns(stored, updated, discounts.CROSS_PERIOD_COLUMNS)
-        updated = forget_revisions(updated, ~F.equal_null("discount_total", "_stored"))
-        ledger.replace_periods(ledger.draft(updated.select(*rows.columns)), changed)
+            result = overwrite_columns(stored, result, discounts.CROSS_PERIOD_COLUMNS)
+        return forget_revisions(result, ~F.equal_null("discount_total", "_stored")).select(*rows.columns)
+
+    def write_back() -> None:
+        outdated = any_by_period(discounted(rows.withColumn("_stored", shares)), shares != F.col("_stored"))
+        if any(outdated.values()):
+            ledger.rewrite(outdated, updated)
 
     unspread = by_item.leftover().unionByName(shared.leftover(), allowMissingColumns=True)
     concurrently(spark, write_back, lambda: ledger.side_table("unspread_pools").overwrite(unspread))

@@ -9,7 +9,7 @@ from marginbook.functions.text import to_id
 from marginbook.operators import discounts
 from marginbook.operators.evolution import add_missing_columns
 from marginbook.operators.joins import attach_evenly, broadcast_if_small, overwrite_columns
-from marginbook.operators.months import periods_of
+from marginbook.operators.months import any_by_period
 from marginbook.operators.winners import distinct_lines
 from marginbook.plans.ledger.access import SOURCE_ONLY_COLUMNS
 from marginbook.policy import POOL_KINDS
@@ -42,10 +42,9 @@ def migrate_ledger_work_columns(spark: SparkSession, tables: Tables, location: s
         worked = _with_work_columns(spark, tables, extended.withColumn("_stored", values))
         differs = (values != F.col("_stored")).alias("differs")
         worked = materialize(worked.select("row_id", "period", *_FILLED_COLUMNS, differs))
-        changed = periods_of(worked.where("differs"))
-        if changed or extended.columns != stored.columns:
-            rows = overwrite_columns(_extended(ledger.read(changed)), worked, _FILLED_COLUMNS)
-            ledger.replace_periods(ledger.draft(rows), changed)
+        outdated = any_by_period(worked, F.col("differs"))
+        if any(outdated.values()) or extended.columns != stored.columns:
+            ledger.rewrite(outdated, lambda rows: overwrite_columns(_extended(rows), worked, _FILLED_COLUMNS))
     return ledger.read().select("row_id", *_DOCUMENT_COLUMNS, *_UNSOURCED_COLUMNS, *_OFFSET_COLUMNS, *_POOL_COLUMNS)
 
 

@@ -10,7 +10,7 @@ the write fails with `FileExistsError` instead of undoing the other's change.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -172,6 +172,14 @@ class VersionedTable:
         ]
         self._publish(_widened(state.schema, draft.schema), [*kept, *added], **notes)
 
+    def rewrite(self, outdated: Mapping[str, bool], update: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish a version in which `update` has been applied to the outdated ones of all the table's periods."""
+        periods = [period for period, is_outdated in outdated.items() if is_outdated]
+        if len(periods) == len(outdated):
+            self.overwrite(update(self.read(version=self._latest.number)))
+        else:
+            self.replace_periods(self.draft(update(self.read(periods, self._latest.number))), periods)
+
     def annotate(self, **notes: Any) -> None:
         """Publish a version with the same rows and these notes."""
         self._publish(self._latest.schema, self._latest.parts, **notes)
