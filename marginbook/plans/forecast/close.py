@@ -104,12 +104,13 @@ class PeriodClose:
         periods = periods_to_run(inputs.deliveries)
         _check_scope(ledger, inputs)
         opening_version = ledger.latest().number
-        calculated = forecast_periods(ledger.read(), inputs, periods, self._policy)
+        stored, opening = ledger.read(version=opening_version), ledger.read(periods, opening_version)
+        calculated = forecast_periods(stored, inputs, periods, self._policy)
         draft, *_ = concurrently(
             self._spark,
-            lambda: draft_forecast(ledger, calculated, inputs, periods),
+            lambda: draft_forecast(ledger, stored, calculated, inputs, periods),
             lambda: ledger.side_table("calculated_totals").overwrite(_control_totals(calculated)),
-            lambda: ledger.side_table("opening_totals").overwrite(_control_totals(ledger.read(periods))),
+            lambda: ledger.side_table("opening_totals").overwrite(_control_totals(opening)),
         )
         progress = Progress(opening_version, periods, asdict(draft), finished=[])
         ledger.annotate(close=asdict(progress))

@@ -95,8 +95,8 @@ def _take_in(ledger: VersionedTable, inputs: ForecastInputs, policy: Policy) ->
         invoices = _changed_invoices(rows, inputs, changed, [period for period in changed if period not in known])
         changed += valid_periods(rows_with_keys(rows.where(in_periods(untouched)), invoices))
     settled = rows.where(in_periods(sorted(entries.keys() - changed))) if untouched else None
-    calculated = forecast_periods(stored, inputs, changed, policy, settled)
-    ledger.replace_periods(draft_forecast(ledger, calculated, inputs, changed), changed, entries=known | entries)
+    draft = draft_forecast(ledger, stored, forecast_periods(stored, inputs, changed, policy, settled), inputs, changed)
+    ledger.replace_periods(draft, changed, entries=known | entries)
 
 
 def _entry_checksums(inputs: ForecastInputs) -> dict[str, int]:

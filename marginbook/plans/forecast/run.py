@@ -55,8 +55,9 @@ def run_forecast(
     inputs = ForecastInputs.read(spark, tables)
     ledger = open_ledger(spark, tables, location)
     periods = periods_to_run(inputs.deliveries, periods)
-    calculated = forecast_periods(ledger.read(), inputs, periods, policy)
-    ledger.replace_periods(draft_forecast(ledger, calculated, inputs, periods), periods)
+    stored = ledger.read()
+    calculated = forecast_periods(stored, inputs, periods, policy)
+    ledger.replace_periods(draft_forecast(ledger, stored, calculated, inputs, periods), periods)
     return ledger.read().select(*line_identity(periods), *_FORECAST_FIGURES, profit().cast(TOTAL).alias("profit"))
 
 
@@ -74,9 +75,9 @@ def periods_to_run(deliveries: DataFrame, requested: Sequence[str] | None = None
 
 
 def draft_forecast(
-    ledger: VersionedTable, calculated: DataFrame, inputs: ForecastInputs, periods: Sequence[str]
+    ledger: VersionedTable, stored: DataFrame, calculated: DataFrame, inputs: ForecastInputs, periods: Sequence[str]
 ) -> Draft:
-    """Write the calculated periods without publishing them, and fill the side tables of a run.
+    """Write the periods that were calculated from the `stored` rows, unpublished, and fill the side tables.
 
     Raises `ValueError` if a row id is repeated, since later jobs match rows by it.
     """
@@ -85,7 +86,7 @@ def draft_forecast(
         lambda: ledger.draft(calculated),
         lambda: ledger.side_table("bad_period_lines").overwrite(unpostable_lines(inputs.deliveries)),
     )
-    written, stored = ledger.read_draft(draft), ledger.read()
+    written = ledger.read_draft(draft)
     if repeated := written.groupBy("row_id").count().where(F.col("count") > 1).first():
         raise ValueError(f"row id {repeated.row_id} would occur more than once; the run was not saved")
     if "posted_line_id" in stored.columns:

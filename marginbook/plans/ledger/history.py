@@ -80,7 +80,7 @@ def refresh_profit_summary(spark: SparkSession, tables: Tables, location: str |
     # Only a checksum per revised row is compared, so the figures of untouched revisions are not even read.
     received = revisions.select("row_id", "revision_id").distinct().groupBy("row_id")
     received = received.agg(F.bit_xor(F.xxhash64("revision_id")).alias("checksum"))
-    if not summary.exists():
+    if not (summary.exists() and reflected.exists()):
         reflected.overwrite(received.limit(0))
         summary.overwrite(_group_profits(ledger, revisions.limit(0)))
 
