@@ -17,6 +17,7 @@ from marginbook.sources.stored import open_ledger, open_table
 from marginbook.sources.versioned import VersionedTable
 from marginbook.streaming import corrections, lines, prices, write_back
 from marginbook.streaming.replay import read_inbox
+from marginbook.streaming.sinks import append_once
 from tests.exact_jobs import EXACT_JOBS
 from tests.support import arrow_table, assert_matches_sql, frame, rows_of, side_by_side
 
@@ -162,6 +163,44 @@ def test_a_batch_of_pools_opens_no_other_month_of_the_ledger(spark, make_tables,
     assert rows_of(shares.read()) == [(1, 10, 0)]
 
 
+def spoil_pages(folder):
+    """Deliberately corrupt Parquet files but for their footers, so that only a scan that skips them can succeed."""
+    for path in Path(folder).rglob("*.parquet"):
+        content = path.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+
+def test_a_batch_of_revisions_skips_files_outside_its_ids(spark, make_tables, location, deliver):
+    old, new = (make_tables(ledger_lines=[{"row_id": row_id, "product_class": SPECIALTY}]) for row_id in (1, 500))
+    ledger = open_ledger(spark, old, location)
+    ledger.append(read_ledger(spark, new))
+    spoil_pages(old)
+    revision = {"revision_id": 1, "row_id": 500, "cogs": 20}
+    deliver("ledger_revisions", [revision], lambda stream: write_back.write_back_revisions(stream, ledger))
+    assert ledger.read().where("row_id = 500").first().cogs == 20
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ledger.read().collect()
+
+
+def test_a_batch_of_lines_skips_those_seen_long_before_it(spark, location, deliver):
+    pairs, line = open_table(spark, location), {"vbillcode": "X", "material_code": "A"}
+    job = partial(corrections.match_corrections, pairs=pairs)
+    deliver("source_lines", [{**line, "id": 1, "createtime": 0}], job)
+    spoil_pages(Path(location, "side", "seen_lines"))
+    line["createtime"] = 10**9
+    deliver("source_lines", [{**line, "id": 2}, {**line, "id": 3, "vbillcode": "Y", "firstvbillcode": "X"}], job)
+    assert rows_of(pairs.read().select("correction_id", "original_id")) == [(3, 2)]
+
+
+def test_many_batches_leave_few_parts(spark, location):
+    table = open_table(spark, location)
+    for batch_id in [*range(9), 8]:
+        append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert (len(table.latest().parts), table.read().count()) == (2, 9)
+
+
 def test_a_busy_document_is_paired_in_many_tasks_and_the_window_is_inclusive(spark):
     day = 24 * 60 * 60
     known = [(n, "X", None, "A", 1, 0, n % 2 == 0) for n in range(60)]
