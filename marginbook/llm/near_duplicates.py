@@ -6,7 +6,7 @@
    members of each node are compared exactly, in tiles (see `tiles`). Where near copies crowd together, a bound
    proves most of their links at once (see `cores`), and only the rest are compared.
 4. From the links it has found, each text estimates how many it has missed. Those that are short of the target, such as
-   texts with many borderline links, shorten their prefixes by another digit, until none is.
+   texts with many borderline links, shorten their prefixes as far as that takes and look again, until none is.
 5. Links leave a tile only as counts and a spanning forest, whose connected components are the classes.
 """
 
@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,7 +28,7 @@ from marginbook.llm.shingles import Shingles
 from marginbook.llm.tiles import grouped, in_tiles, open_nodes, with_blocks, with_visits
 from marginbook.operators.graph import connected_components
 from marginbook.operators.joins import attach_evenly, broadcast_if_small
-from marginbook.sources.workspace import keeping_only_result, materialize
+from marginbook.sources.workspace import keeping_only_result, materialize, materialize_observing
 
 _PAIRS_AT_ONCE = 1 << 14
 
@@ -115,36 +115,43 @@ def _linked_texts(rows: DataFrame, search: Search, count_links: bool) -> DataFra
 
 def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Search, count_links: bool) -> DataFrame:
     """Climb the tries until every text has reached the target recall. Returns what the tiles found."""
-    found = searching = cores = None
-    for prefix in search.prefixes:
+    reached, prefix, searching, found, cores = None, search.prefixes[0], None, None, None
+    while prefix:
         members = nodes(tries, prefix).withColumn("searching", F.lit(True))
-        if searching is not None:
+        if reached:
             members = attach_evenly(members, searching, ["text_id"], identity="node").fillna({"searching": False})
         members = open_nodes(members)
-        placed = with_blocks(grouped(texts, members), search.block_bytes)
-        crowds = placed.where(F.col("blocks") > 1)
-        if searching is None and not crowds.isEmpty():
+        placed = _in_blocks(grouped(texts, members), cores, search)
+        if not reached and not (crowds := placed.where(F.col("blocks") > 1)).isEmpty():
             crowds = _with_text(with_voters(crowds), rows)
             cores = materialize(find_cores(crowds, search.exact_threshold, search.forest.shingle_words, count_links))
-            found = cores.withColumnRenamed("core", "leader")
-        visits = _with_text(with_visits(_set_apart(placed, cores, search), members), rows)
-        new = materialize(_Verifier(search, prefix).over(in_tiles(visits)))
+            found, placed = cores.withColumnRenamed("core", "leader"), _in_blocks(placed, cores, search)
+        visits = _with_text(with_visits(placed, members), rows)
+        new = materialize(_Verifier(search, prefix, reached).over(in_tiles(visits)))
         found = new if found is None else found.unionByName(new, allowMissingColumns=True)
+        reached = prefix
+        searching, prefix = _short_of_recall(found, search, reached)
+    return found
+
+
+def _short_of_recall(found: DataFrame, search: Search, reached: int) -> tuple[DataFrame, int | None]:
+    """The texts that must go on `searching`, and the longest prefix that would do for all; None if there are none."""
 
+    def is_enough(prefix: int) -> Column:
         # One link at the threshold is added to what the found ones suggest, for a text that has found none like it.
-        missed = F.sum(f"missed_{prefix}") + search.forest.miss(search.threshold, prefix)
-        short = found.groupBy("text_id").agg((missed > 1 - search.recall).alias("searching"))
-        searching = materialize(short.where("searching"))
-        if searching.isEmpty():
-            break
-    return found
+        return F.sum(f"missed_{prefix}") + search.forest.miss(search.threshold, prefix) <= 1 - search.recall
+
+    needed = F.greatest(F.lit(1), *(F.when(is_enough(prefix), prefix) for prefix in search.prefixes))
+    short = found.dropna().groupBy("text_id").agg(needed.alias("needed")).where(F.col("needed") < reached)
+    short, (prefix,) = materialize_observing(short, F.min("needed"))
+    return short.select("text_id", F.lit(True).alias("searching")), prefix
 
 
-def _set_apart(texts: DataFrame, cores: DataFrame | None, search: Search) -> DataFrame:
-    """Add each text's `core`, and make every core a group of its own, numbered below 0."""
+def _in_blocks(texts: DataFrame, cores: DataFrame | None, search: Search) -> DataFrame:
+    """Add each text's `core` and block. Every core is a group of its own, numbered below 0."""
     if cores is None:
-        return texts.withColumn("core", F.lit(None).cast("bigint"))
-    texts = texts.drop("block", "blocks").join(cores.drop("links"), "text_id", "left")
+        return with_blocks(texts.withColumn("core", F.lit(None).cast("bigint")), search.block_bytes)
+    texts = texts.drop("core", "block", "blocks").join(broadcast_if_small(cores.drop("links")), "text_id", "left")
     return with_blocks(texts.withColumn("group", F.coalesce(F.bitwise_not("core"), "group")), search.block_bytes)
 
 
@@ -178,10 +185,11 @@ def _classes(texts: DataFrame, found: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Verifier:
-    """Finds the links in a tile that a prefix of this length brings to light and no longer one did."""
+    """Finds the links in a tile that a prefix of this length brings to light, and the one `reached` before did not."""
 
     search: Search
     prefix: int
+    reached: int | None
 
     @property
     def schema(self) -> pa.Schema:
@@ -221,8 +229,8 @@ class _Verifier:
 
         digits, searching = self.search.forest.digits(shingles), tile["searching"].to_numpy()
         is_new = (searching[left] | searching[right]) & _share_prefix(digits[:, :, : self.prefix], left, right)
-        if self.prefix < self.search.prefixes[0]:
-            is_new &= ~_share_prefix(digits[:, :, : self.prefix + 1], left, right)
+        if self.reached:
+            is_new &= ~_share_prefix(digits[:, :, : self.reached], left, right)
         return left[is_new], right[is_new], similarity[is_new]
 
 

@@ -58,15 +58,20 @@ def test_a_crowd_is_cut_into_tiles_and_shortens_its_prefixes_until_no_link_is_mi
     texts = [edited(prose(0, 200), seed % 4, seed) for seed in range(150)] + [text(seed, 30) for seed in range(40)]
     search = Search(recall=0.999, forest=Forest(trees=24), block_bytes=60_000)
     assert joined(spark, texts, search) == by_brute_force(texts)
-    assert climbed[:2] == [6, 5] and len(climbed) < 5
+    assert len(climbed) == 2 and climbed[0] == 6 > climbed[1] > 2
 
 
 def test_a_tight_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch):
     visits, in_tiles = [], near_duplicates.in_tiles
-    monkeypatch.setattr(near_duplicates, "in_tiles", lambda texts: visits.append(in_tiles(texts)) or visits[-1])
+
+    def counted(texts):
+        visits.append(in_tiles(texts).count())
+        return in_tiles(texts)
+
+    monkeypatch.setattr(near_duplicates, "in_tiles", counted)
     texts = [edited(prose(0, 200), 1, seed) for seed in range(300)] + [edited(prose(0, 200), 4, 300)]
     assert joined(spark, texts, Search(recall=0.99, block_bytes=40_000)) == by_brute_force(texts)
-    assert visits[0].count() < 1.1 * len(texts)
+    assert sum(visits) < 1.1 * len(texts)
 
 
 def test_a_loose_crowd_keeps_one_document_of_each_class(spark):
