@@ -64,6 +64,7 @@ def _in_slices(
         for values in batches:
             for span in cut(values):
                 yield function(values[span])
+            pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy it into a filter and compute it twice.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()

@@ -37,8 +37,7 @@ _WORD_LOCAL_SPLIT = {
     "invert": True,
 }
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_BYTES = 32
+_MEMORY_BYTES = 32 * 1024 * 1024
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]:
@@ -60,35 +59,35 @@ def encodes_word_by_word(definition: dict) -> bool:
 class WordMemory:
     """Encodes texts word by word and asks `encode` only for words that are new.
 
-    Memory is bounded. When it is full the newer half is dropped: frequent words are the ones met early.
+    It holds about `capacity` bytes. When it is full the newer half is dropped: frequent words are met early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = _REMEMBERED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = _MEMORY_BYTES):
         self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int32)
 
     def __call__(self, texts: pa.Array) -> Encoded:
+        while self._words.nbytes + self._ids.nbytes > self._capacity:
+            half = len(self._words) // 2
+            self._words, self._offsets = self._words[:half], self._offsets[: half + 1]
+            self._ids = self._ids[: self._offsets[-1]]
         words, word_offsets = split_words(texts)
-        words = pc.dictionary_encode(words.cast(pa.large_binary()))
-        ids, offsets = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        codes = words.indices.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[word_offsets]
-
-    def _look_up(self, words: list[bytes]) -> Encoded:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        ids, offsets = self._encode([words[place].decode() for place in missing])
-        content, bounds = ids.astype(np.int32).tobytes(), (4 * offsets).tolist()
-        for place, start, stop in zip(missing, bounds, bounds[1:]):
-            found[place] = content[start:stop]
-            if len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                self._known[words[place]] = found[place]
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.frombuffer(b"".join(found), np.int32), offsets_of(sizes // 4)
+        words = pc.dictionary_encode(words)
+        entries, codes = self._entries(words.dictionary.cast(pa.string())), words.indices.to_numpy()
+        starts, stops = self._offsets[entries], self._offsets[entries + 1]
+        lengths = (stops - starts)[codes]
+        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[word_offsets]
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The places of some distinct words in the memory, after the new ones have been added."""
+        met, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids, offsets = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]], dtype=np.int32)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate([self._ids, ids], dtype=np.int32)
+        return entries
 
 
 def text_encoder(definition: dict, encode: Callable[[list[str]], Encoded]) -> Callable[[pa.Array], Encoded]:

@@ -53,7 +53,7 @@ def test_random_unicode_encodes_as_in_the_library(tokenizer_path):
 
 
 def test_a_full_word_memory_forgets_without_changing_results():
-    memory = WordMemory(lambda words: (np.array([len(word) for word in words]), np.arange(len(words) + 1)), capacity=6)
+    memory = WordMemory(lambda words: (np.array([len(word) for word in words]), np.arange(len(words) + 1)), capacity=99)
     for value in (text(seed, 30) for seed in range(5)):
         assert split(*memory(pa.array([value, ""]))) == [[len(word) for word in value.split()], []]
 
