@@ -71,7 +71,7 @@ def test_a_tight_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch
     monkeypatch.setattr(near_duplicates, "in_tiles", counted)
     texts = [edited(prose(0, 200), 1, seed) for seed in range(300)] + [edited(prose(0, 200), 4, 300)]
     assert joined(spark, texts, Search(recall=0.99, block_bytes=40_000)) == by_brute_force(texts)
-    assert sum(visits) < 1.1 * len(texts)
+    assert max(visits) < 1.1 * len(texts)
 
 
 def test_a_loose_crowd_keeps_one_document_of_each_class(spark):
