@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import ColumnOrName, all_of, filled
@@ -13,13 +13,15 @@ from marginbook.sources.workspace import materialize
 BROADCAST_LIMIT_SETTING = "spark.marginbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
-# From about this many rows on, a key is hot and its rows are spread over all tasks.
+# From about this many rows on, a key is hot and its rows are spread over several tasks.
 HOT_KEY_SETTING = "spark.marginbook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 # Rows are sampled so that a key on that threshold shows up this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-# Only the most frequent hot keys are salted. Any other holds less than a hundredth of the rows.
-_SALTED_KEYS = 100
+# The most frequent hot keys are salted, so many that any other holds under a quarter of an average task's rows.
+_SALTED_KEYS_PER_TASK = 4
+# With several salts per task, chance gives all tasks about the same number.
+_SALTS_PER_TASK = 8
 
 
 def attach(
@@ -53,7 +55,7 @@ def attach_evenly(
     """`attach` for a lookup that grows with the data, and rows of which any share may have one key.
 
     A lookup that is known to be small is broadcast. Otherwise the hot keys are found in a sample, their
-    rows are salted by `identity` so that they reach every task, and only their entries in the lookup are
+    rows are salted by `identity` so that they reach many tasks, and only their entries in the lookup are
     repeated to meet them. The sample decides where rows are joined, never what the result is.
 
     `sample_from` has the same keys as `rows` but is cheaper to compute, such as the rows before other joins.
@@ -61,12 +63,11 @@ def attach_evenly(
     """
     if is_small(lookup):
         return attach(rows, F.broadcast(lookup), keys, how)
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys, key_counts)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys, key_counts, _SALTED_KEYS_PER_TASK * tasks)
     if not hot:
         return attach(rows, lookup, keys, how)
-    # With several salts per partition, chance gives all partitions about the same number.
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    copies = _salts_by_rank(F.xxhash64(*keys), hot, _SALTS_PER_TASK * tasks)
     salted = rows.withColumn("_salt", F.pmod(F.hash(identity), copies))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
@@ -105,10 +106,19 @@ def is_small(lookup: DataFrame) -> bool:
     return planned_bytes(lookup) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None) -> list[int]:
+def _salts_by_rank(key_hash: Column, hot: list[int], salts: int) -> Column:
+    """How many salts a key gets. The n-th hottest holds at most 1 / n of the rows, and needs only that share of them.
+
+    The ranks are taken in tiers that double in length, and each tier adds at most `salts` entries to the lookup.
+    """
+    tiers = (hot[2**tier - 1 : 2 ** (tier + 1) - 1] for tier in range(len(hot).bit_length()))
+    return F.coalesce(*(F.when(key_hash.isin(hashes), salts >> tier) for tier, hashes in enumerate(tiers)), F.lit(1))
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None, limit: int) -> list[int]:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     if counts is None:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         counts, threshold = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count(), threshold * fraction
     hottest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).select(F.xxhash64(*keys))
-    return [key_hash for (key_hash,) in hottest.take(_SALTED_KEYS)]
+    return [key_hash for (key_hash,) in hottest.take(limit)]

@@ -47,6 +47,15 @@ def test_salting_evens_out_a_hot_key_or_null_and_changes_no_result(spark, as_if_
         assert sum(counted for *_, counted in tasks) == ROWS // 2 * (matches + 1)
 
 
+def test_hundreds_of_hot_keys_are_all_split_when_there_are_tasks_for_them(spark, as_if_large):
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("id AS row_id", "id % 240 AS key")
+    lookup = spark.range(240, numPartitions=1).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {HOT_KEY_SETTING: "50", "spark.sql.shuffle.partitions": "64"}):
+        joined = attach_evenly(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+        keys = rows_of(joined.groupBy("key", "value").agg(F.count("*"), F.min("task") < F.max("task")))
+    assert keys == [(key, -key, ROWS // 240, True) for key in range(240)]
+
+
 def test_adaptive_execution_can_split_a_join_with_the_rows_own_aggregate(spark, as_if_large):
     rows, counts = skewed(spark, 0)
     small_thresholds = {
