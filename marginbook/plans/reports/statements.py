@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marginbook.functions import measures
 from marginbook.functions.columns import every_subset, named
 from marginbook.functions.money import SUM, add, finish_totals, or_zero, ratio, times, total
+from marginbook.operators import ordered
 from marginbook.operators.joins import attach, broadcast_if_small
 from marginbook.operators.report import PERIOD_AND_CLASS
 from marginbook.operators.revenue import with_two_invoice_rate
@@ -54,7 +55,8 @@ def income_statement(spark: SparkSession, tables: Tables) -> DataFrame:
 def sales_org_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly revenue, profit and customers by region, department and representative.
 
-    Each unit gets its share of its parent's revenue and its rank by profit among its peers.
+    Each unit gets its share of its parent's revenue and its rank by profit among its peers. Peers are ranked in
+    slices, so a parent may have more of them than one task could sort.
     """
     levels = ("region_class", "sales_dept", "sales_rep")
     units = (
@@ -72,11 +74,17 @@ def sales_org_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
         )
     )
     depth = F.col("depth")
-    parent = [F.when(depth > level + 1, F.col(name)) for level, name in enumerate(levels[:-1])]
-    peers = Window.partitionBy("period", "depth", *parent)
-    share = F.when(depth > 0, ratio("revenue", F.sum("revenue").over(peers)))
-    standing = named(revenue_share=share, profit_rank=F.rank().over(peers.orderBy(F.desc("profit"))))
-    return finish_totals(units.select("period", "depth", *levels, "revenue", "profit", "customers", *standing))
+    parent = {f"parent_{name}": F.when(depth > level + 1, F.col(name)) for level, name in enumerate(levels[:-1])}
+    placed = ordered.with_running(
+        units.withColumns(parent),
+        ["period", "depth", *parent],
+        [F.desc("profit")],
+        place=ordered.rank(),
+        parent_revenue=ordered.group_sum("revenue", SUM),
+    )
+    share = F.when(depth > 0, ratio("revenue", "parent_revenue"))
+    standing = named(revenue_share=share, profit_rank=F.col("place").cast("int"))
+    return finish_totals(placed.select("period", "depth", *levels, "revenue", "profit", "customers", *standing))
 
 
 def margin_band_cube(spark: SparkSession, tables: Tables, policy: Policy = STANDARD) -> DataFrame:
