@@ -6,6 +6,7 @@ examples say otherwise. Spark counts the n-grams and extracts the features, and
 sample of bounded size (see `Training`). Scoring is one pass over whole texts, without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -38,7 +39,7 @@ class Training:
         max_examples: The most labelled rows that are used per class, chosen by a hash of their ids.
         max_features: The most n-grams that a model keeps. This bounds its size.
         max_entries: About the most features, over all its examples together, that the regression is given. Beyond
-            that the examples are thinned out evenly; the log-count ratios still come from all of them.
+            that a class with more than half of them is thinned out; the log-count ratios still come from all.
         min_evidence: The G statistic from which an n-gram counts as tied to the label.
         smoothing: Added to each count of a log-count ratio.
         regularization: The strength of the L2 penalty.
@@ -167,14 +168,29 @@ def _fit(examples: DataFrame, ratios: dict[int, float], training: Training) -> T
 
     present = map_texts(spark, places_of, "text", "array<int>", _SLICE_BYTES)
     rows = materialize(examples.select("label", *named(lot=F.xxhash64("text"), places=present)))
-    one_in = -(-rows.agg(F.sum(F.size("places"))).first()[0] // training.max_entries)
-    sample = rows.where(F.col("lot") % one_in == 0).toArrow().sort_by("lot")
+    sample = _thinned(rows, training.max_entries).toArrow().sort_by("lot")
     places, offsets = flat(sample["places"].combine_chunks())
     scales, labels = np.array(naive.weights), sample["label"].to_numpy()
     coefficients, intercept = fit_logistic(places.to_numpy(), offsets, scales, labels, training.regularization)
     return ToxicityModel(naive.features, (coefficients * scales).tolist(), intercept)
 
 
+def _thinned(rows: DataFrame, max_entries: int) -> DataFrame:
+    """Examples with about `max_entries` places at most. Each class may fill half, and whatever the other leaves.
+
+    So a rare class stays whole however common the other is, and each keeps at least its example with the lowest lot.
+    """
+    classes = sorted(rows.groupBy("label").agg(F.sum(F.size("places")), F.min("lot")).collect())
+    total, lot = sum(entries for _, entries, _ in classes), F.col("lot")
+
+    def is_drawn(label: int, entries: int, lowest_lot: int) -> Column:
+        one_in = max(1, math.ceil(entries / max(max_entries / 2, max_entries - (total - entries))))
+        return (F.col("label") == label) & ((lot % one_in == 0) | (lot == lowest_lot))
+
+    clean, toxic = (is_drawn(*figures) for figures in classes)
+    return rows.where(clean | toxic)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For one partition, in how many clean and how many toxic texts each hashed n-gram occurs."""
     counts = np.zeros((1 << FEATURE_BITS, 2), np.int32)

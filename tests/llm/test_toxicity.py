@@ -57,6 +57,14 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
     assert by_id(toxicity.score(docs.coalesce(1), model)) == rows
 
 
+def test_thinning_out_the_examples_never_loses_a_class(spark):
+    texts = [f"{text(number, 60)} {'grubnox' if number < 4 else ''}" for number in range(300)]
+    labels = frame(spark, LABELS, [(number, int(number < 4)) for number in range(300)])
+    thinned = toxicity.train(documents(spark, texts), labels, Training(max_entries=2))
+    rows = by_id(toxicity.score(documents(spark, [text(1000, 60), f"{text(1001, 60)} grubnox"]), thinned))
+    assert [row.predicted for row in rows] == [0, 1]
+
+
 def test_a_saved_model_comes_back(spark, model, location):
     model.save(spark, location)
     assert ToxicityModel.load(spark, location) == model
