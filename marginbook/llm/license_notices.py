@@ -20,6 +20,22 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# Common SPDX identifiers, which source files give in a tag instead of a notice.
+_SPDX_IDENTIFIERS = (
+    "AGPL-3.0",
+    "Apache-2.0",
+    "BSD-2-Clause",
+    "BSD-3-Clause",
+    "GPL-2.0",
+    "GPL-3.0",
+    "ISC",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MIT",
+    "MPL-2.0",
+    "Unlicense",
+)
+
 # Customary one-line notices and the opening words of standard headers, under SPDX names where there is one.
 STANDARD_TEMPLATES = (
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -53,4 +69,5 @@ STANDARD_TEMPLATES = (
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("Proprietary", "All rights reserved"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *(Template(name, f"SPDX-License-Identifier: {name}") for name in _SPDX_IDENTIFIERS),
 )

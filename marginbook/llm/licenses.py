@@ -10,7 +10,7 @@ The index goes to the texts, so nothing is shuffled.
 
 import math
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -192,7 +192,19 @@ def _verify(entry: _Entry, shingles: _Shingles, places: np.ndarray) -> Iterator[
     for row, group in groupby(hits, itemgetter(0)):
         _, at, starts, ends, words = zip(*group)
         stops = [bisect_left(at, place + entry.stretch) for place in at]
-        counts = [len(set(words[first:stop])) for first, stop in enumerate(stops)]
+        counts = list(_distinct_counts(words, stops))
         if (best := max(counts)) >= entry.needed:
             first = counts.index(best)
             yield row, (entry.license, entry.number, starts[first], ends[stops[first] - 1], best / len(entry.shingles))
+
+
+def _distinct_counts(values: Sequence[tuple[bytes, ...]], stops: list[int]) -> Iterator[int]:
+    """For each place, the number of distinct values from it up to its stop. The stops ascend, so one pass will do."""
+    held, taken = Counter(), 0
+    for value, stop in zip(values, stops):
+        held.update(values[taken:stop])
+        taken = stop
+        yield len(held)
+        held[value] -= 1
+        if not held[value]:
+            del held[value]

@@ -28,7 +28,7 @@ def by_brute_force(value):
 
 def test_whole_cut_and_edited_notices_are_found_wherever_they_lie():
     chance, texts = random.Random(0), []
-    for seed in range(400):
+    for seed in range(560):
         notice = chance.choice(STANDARD_TEMPLATES).text.split()[chance.choice([0, 0, 1, 3]) :]
         if seed % 3 == 0:
             notice.insert(chance.randint(0, len(notice)), "indeed")
@@ -40,6 +40,20 @@ def test_whole_cut_and_edited_notices_are_found_wherever_they_lie():
     assert expected.count({}) > 50
 
 
+def test_a_template_as_long_as_a_whole_license_is_found_with_a_passage_missing():
+    terms = [f"term{number}" for number in range(6002)]
+    quoted = [" ".join([*prose(0, 50), *terms[:3000], *terms[resumes:]]) for resumes in (3000, 3598, 4500)]
+    found = TemplateIndex([Template("Long", " ".join(terms))], 0.8, 0.9999, 3).scan(pa.array(quoted)).to_pylist()
+    assert [[match["containment"] for match in matches] for matches in found] == [[1.0], [0.9], []]
+
+
+def test_an_spdx_tag_names_just_its_own_license():
+    tags = {"MIT": ["MIT"], "LGPL-3.0-or-later": ["LGPL-3.0"], "BSD-2-Clause": ["BSD-2-Clause"], "GPL-1.0": []}
+    texts = pa.array([f"// SPDX-License-Identifier: {tag}\n{text(0, 20)}" for tag in tags])
+    found = TemplateIndex(STANDARD_TEMPLATES, 0.8, 0.9999, 3).scan(texts).to_pylist()
+    assert [[match["license"] for match in matches] for matches in found] == list(tags.values())
+
+
 @pytest.mark.parametrize("similarity", [0.2, 0.5, 0.9])
 def test_the_bands_are_just_enough_for_the_recall(similarity):
     bands, apart = bands_for(similarity, 0.9999), 1 - similarity**2
