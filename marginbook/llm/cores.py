@@ -5,6 +5,9 @@ shingles and has e others deviates by `m + t * e`, for a threshold t. Two texts
 of at most `c + e1 + e2`, so they are certain to be linked if their deviations add up to no more than `(1 - t) * c`.
 The texts within half of that are the core: every one is linked with every other. The choice of the centre decides
 only how much work is saved, never which links exist.
+
+Where only the classes are wanted, a core need only be connected. It then grows along the links within each block,
+which also settles a crowd that is too loose for the bound.
 """
 
 from fractions import Fraction
@@ -32,8 +35,8 @@ def with_voters(crowds: DataFrame) -> DataFrame:
 def find_cores(crowds: DataFrame, threshold: Fraction, shingle_words: int, count_links: bool) -> DataFrame:
     """`text_id`, the lowest text of its `core`, and its `links` to the core's other rows.
 
-    `crowds` holds texts in blocks, `with_voters`. Unless links are to be counted, a core need only be connected, and
-    also takes in the texts that are linked with one of its members in their block.
+    `crowds` holds texts in blocks, `with_voters`. Unless links are to be counted, a core is all that chains of links
+    within a block connect with the voter nearest to the centre, which is the same text in every block.
     """
 
     def core_of(block: pa.Table) -> pa.Table:
@@ -42,9 +45,9 @@ def find_cores(crowds: DataFrame, threshold: Fraction, shingle_words: int, count
         deviation = lacking * threshold.denominator + extra * threshold.numerator
         in_core = 2 * deviation <= (threshold.denominator - threshold.numerator) * centre
         if not count_links:
-            outside = np.flatnonzero(~in_core)
-            shared, union = shingles.overlaps(outside, np.flatnonzero(in_core))
-            in_core[outside] = (shared * threshold.denominator >= union * threshold.numerator).any(axis=1)
+            nearest = np.lexsort((block["text_id"].to_numpy(), deviation, ~is_vote))[0]
+            seeds = in_core if in_core[nearest] else np.arange(block.num_rows) == nearest
+            in_core = _connected_with(seeds, shingles, threshold)
         return block.filter(in_core & ~is_vote).select(["group", "text_id", "copies"])
 
     # A voter goes to its own block as a member, and then to every block of its group as a vote.
@@ -57,3 +60,14 @@ def find_cores(crowds: DataFrame, threshold: Fraction, shingle_words: int, count
     return attach_evenly(members, cores, ["group"], "inner", "text_id").select(
         "text_id", "core", (F.col("rows") - F.col("copies")).alias("links")
     )
+
+
+def _connected_with(seeds: np.ndarray, shingles: Shingles, threshold: Fraction) -> np.ndarray:
+    """For each text, whether it is a seed or a chain of exact links leads from it to one."""
+    outside, latest, reached = np.flatnonzero(~seeds), np.flatnonzero(seeds), seeds.copy()
+    shared, union = shingles.overlaps(outside, np.arange(len(seeds)))
+    linked = shared * threshold.denominator >= union * threshold.numerator
+    while len(latest):
+        latest = outside[linked[:, latest].any(axis=1) & ~reached[outside]]
+        reached[latest] = True
+    return reached

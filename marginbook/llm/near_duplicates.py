@@ -25,7 +25,7 @@ from marginbook.llm.columns import packed, text_or_empty, unpacked
 from marginbook.llm.cores import find_cores, with_voters
 from marginbook.llm.lsh_forest import Forest, nodes
 from marginbook.llm.shingles import Shingles
-from marginbook.llm.tiles import grouped, in_tiles, open_nodes, with_blocks, with_visits
+from marginbook.llm.tiles import gathered, grouped, in_tiles, open_nodes, with_blocks, with_visits
 from marginbook.operators.graph import connected_components
 from marginbook.operators.joins import attach_evenly, broadcast_if_small
 from marginbook.sources.workspace import keeping_only_result, materialize, materialize_observing
@@ -121,7 +121,8 @@ def _find_links(rows: DataFrame, texts: DataFrame, tries: DataFrame, search: Sea
         if reached:
             members = attach_evenly(members, searching, ["text_id"], identity="node").fillna({"searching": False})
         members = open_nodes(members)
-        placed = _in_blocks(grouped(texts, members), cores, search)
+        groups = grouped(texts, members)
+        placed = _in_blocks(groups if count_links else gathered(groups), cores, search)
         if not reached and not (crowds := placed.where(F.col("blocks") > 1)).isEmpty():
             crowds = _with_text(with_voters(crowds), rows)
             cores = materialize(find_cores(crowds, search.exact_threshold, search.forest.shingle_words, count_links))

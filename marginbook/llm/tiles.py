@@ -31,6 +31,14 @@ def grouped(texts: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(texts.join(groups, "text_id"))
 
 
+def gathered(texts: DataFrame) -> DataFrame:
+    """Move each of the groups into that of the text it is named after, so that a crowd gets its fringes back."""
+    named_after = texts.select(*named(group="text_id", wider="group")).where(F.col("wider") != F.col("group"))
+    moves = broadcast_if_small(named_after.join(texts.select("group").distinct(), "group"))
+    moved = attach_evenly(texts, moves, ["group"], identity="text_id")
+    return moved.withColumn("group", F.coalesce("wider", "group")).drop("wider")
+
+
 def with_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Add the number of `blocks` that the `bytes` of a text's group fill, and the text's own `block` among them."""
     needed = F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / block_bytes)

@@ -25,7 +25,12 @@ def by_brute_force(texts):
     """`class_id` and `n_links` of texts whose ids count from 0."""
     lists = [words((value or "").lower()) for value in texts]
     sets = [{tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))} for own in lists]
-    near = [[n for n, other in enumerate(sets) if 9 * len(own & other) >= 4 * (len(own) + len(other))] for own in sets]
+    bits = {shingle: bit for bit, shingle in enumerate(set().union(*sets))}
+    masks = [(sum(1 << bits[shingle] for shingle in own), len(own)) for own in sets]
+    near = [
+        [n for n, (other, other_size) in enumerate(masks) if 9 * (own & other).bit_count() >= 4 * (size + other_size)]
+        for own, size in masks
+    ]
     classes = list(range(len(texts)))
     while classes != (lowered := [min(classes[n] for n in linked) for linked in near]):
         classes = lowered
@@ -61,14 +66,20 @@ def test_a_crowd_is_cut_into_tiles_and_shortens_its_prefixes_until_no_link_is_mi
     assert len(climbed) == 2 and climbed[0] == 6 > climbed[1] > 2
 
 
-def test_a_tight_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch):
-    visits, in_tiles = [], near_duplicates.in_tiles
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of tile visits in each pass of a search."""
+    counts, in_tiles = [], near_duplicates.in_tiles
 
     def counted(texts):
-        visits.append(in_tiles(texts).count())
+        counts.append(in_tiles(texts).count())
         return in_tiles(texts)
 
     monkeypatch.setattr(near_duplicates, "in_tiles", counted)
+    return counts
+
+
+def test_a_tight_crowd_is_settled_without_comparing_its_pairs(spark, visits):
     texts = [edited(prose(0, 200), 1, seed) for seed in range(300)] + [edited(prose(0, 200), 4, 300)]
     assert joined(spark, texts, Search(recall=0.99, block_bytes=40_000)) == by_brute_force(texts)
     assert max(visits) < 1.1 * len(texts)
@@ -80,6 +91,13 @@ def test_a_loose_crowd_keeps_one_document_of_each_class(spark):
     assert [row.doc_id for row in by_id(kept)] == sorted({lowest for lowest, _ in by_brute_force(texts)})
 
 
+def test_a_crowd_too_loose_for_the_bound_is_thinned_out_without_comparing_all_its_blocks(spark, visits):
+    texts = [edited(prose(0, 250), 3, seed) for seed in range(800)]
+    kept = drop_near_duplicates(documents(spark, texts), Search(recall=0.99, block_bytes=400_000))
+    assert [row.doc_id for row in by_id(kept)] == sorted({lowest for lowest, _ in by_brute_force(texts)})
+    assert max(visits) < 2 * len(texts)
+
+
 def test_null_ids_repeated_rows_and_clashing_names(spark):
     base = prose(0, 100)
     rows = [(7, edited(base, 1, 0), "x"), (7, edited(base, 1, 0), "x"), (9, " ".join(base), None)]
