@@ -114,6 +114,7 @@ def test_null_ids_repeated_rows_and_clashing_names(spark):
 @pytest.mark.parametrize("texts", [[], ["alone"]])
 def test_tables_without_pairs(spark, texts):
     assert joined(spark, texts, Search()) == by_brute_force(texts)
+    assert [row.text for row in drop_near_duplicates(documents(spark, texts)).collect()] == texts
 
 
 def test_a_recall_beyond_the_forest_is_refused():
