@@ -1,7 +1,8 @@
 """Quality rules: measures of a text by itself, and removal of the lines that a host repeats across documents.
 
 Menus, footers and cookie notices show as lines that many documents of one host share. Only hashes of lines are
-shuffled to count them. Each host's frequent lines then come to its documents, which are cleaned where they lie.
+shuffled to count them and to find the texts that hold the frequent ones. Each document is then joined with the list
+of its own frequent lines, so no row grows with the size of a host.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from marginbook.llm.arrays import (
 )
 from marginbook.llm.columns import packed, text_or_empty, unpacked
 from marginbook.llm.tasks import map_texts, valid_text
-from marginbook.operators.joins import attach_evenly, broadcast_if_small
+from marginbook.operators.joins import attach_evenly, rows_with_keys
 from marginbook.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -49,8 +50,9 @@ class QualityLimits:
         min_words: A text with fewer words fails the base rules.
         max_repeat_percent: So does one with more of its words in repeated windows of three words.
         line_documents: A line is removed if it is in more of its host's documents than this,
-        line_share: and also in more than this share of them.
+        line_share: and also in more than this share of them or in more than `line_ceiling`.
         max_removed_percent: A document that loses more of its words is depleted.
+        line_ceiling: The most documents that `line_share` can ask for, however large the host is.
     """
 
     min_words: int = 50
@@ -58,6 +60,7 @@ class QualityLimits:
     line_documents: int = 5
     line_share: float = 0.01
     max_removed_percent: int = 50
+    line_ceiling: int = 200
 
 
 DEFAULT_LIMITS = QualityLimits()
@@ -72,15 +75,7 @@ def frequent_lines(
     Documents with equal texts count once, since being copied does not make a text boilerplate. A null host is
     a host like any other.
     """
-    hashes = map_texts(docs.sparkSession, _distinct_line_hashes, text_column, "array<bigint>")
-    texts = docs.select(*named(host=_host_key(host_column), text=F.xxhash64(text_or_empty(text_column)), lines=hashes))
-    # Every text also holds the null line, whose count is then the size of the host.
-    lines = texts.select("host", "text", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("documents"))
-    counts = materialize(counts.where(F.col("documents") > limits.line_documents))
-    hosts = counts.where(F.isnull("line")).select("host", F.col("documents").alias("host_documents"))
-    sized = attach_evenly(counts.where(F.isnotnull("line")), hosts, ["host"], "inner", "line")
-    return sized.where(F.col("documents") > limits.line_share * F.col("host_documents")).drop("host_documents")
+    return _lines_above(_distinct_texts(docs, host_column, text_column), limits)
 
 
 def apply_quality_rules(
@@ -100,17 +95,16 @@ def apply_quality_rules(
     Every row is returned, repeated ones too. A null or empty text measures 0 throughout and so fails the base
     rules, and its `cleaned_text` is the text as it was.
     """
-    if limits.line_share <= 0:
-        raise ValueError("line_share must be positive: it bounds the number of frequent lines of a host")
-    # A host has at most 1 / line_share times as many frequent lines as its average document has lines.
-    frequent = frequent_lines(docs, limits, host_column, text_column)
-    by_host = broadcast_if_small(frequent.groupBy("host").agg(F.collect_list("line").alias("frequent")))
-    rows = packed(docs, host=_host_key(host_column), id=id_column, text=text_column)
-    rows = attach_evenly(rows, by_host, ["host"], identity="id")
+    texts = materialize(_distinct_texts(docs, host_column, text_column))
+    lines = texts.select("host", "digest", F.explode("lines").alias("line"))
+    frequent = rows_with_keys(lines, _lines_above(texts, limits).select("host", "line"), identity="digest")
+    by_text = materialize(frequent.groupBy("host", "digest").agg(F.collect_list(_masked(F.col("line"))).alias("lines")))
+    rows = packed(docs, host=_host_key(host_column), digest=_text_key(text_column), id=id_column, text=text_column)
+    rows = attach_evenly(rows, by_text, ["host", "digest"], identity="id")
 
     result_type = ", ".join([*(f"{name} bigint" for name in (*MEASURES, *_REMOVALS)), "changed_text string"])
     measure = F.arrow_udf(_measure_and_clean, result_type).asNondeterministic()
-    rows = rows.select("row", "text", measure(valid_text("text"), "host", "frequent").alias("found"))
+    rows = rows.select("row", "text", measure(valid_text("text"), F.transform("lines", _masked)).alias("found"))
     words = F.col("n_words")
     base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     depleted = 100 * F.col("n_removed_words") > limits.max_removed_percent * words
@@ -129,6 +123,35 @@ def _host_key(host_column: str) -> Column:
     return F.xxhash64(F.isnull(host_column), host_column)
 
 
+def _text_key(text_column: str) -> Column:
+    return F.xxhash64(text_or_empty(text_column))
+
+
+def _masked(line: Column) -> Column:
+    """A line's hash made different in every text; masking it again gives it back.
+
+    Parquet would shrink lists of the same few hashes so far that a table too large for memory passed for a broadcast.
+    """
+    return line.bitwiseXOR(F.col("digest"))
+
+
+def _distinct_texts(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
+    """Each text of a host once, as hashes: its `host`, its own `digest` and its distinct `lines`."""
+    hashes = map_texts(docs.sparkSession, _distinct_line_hashes, text_column, "array<bigint>")
+    return docs.select(*named(host=_host_key(host_column), digest=_text_key(text_column), lines=hashes)).distinct()
+
+
+def _lines_above(texts: DataFrame, limits: QualityLimits) -> DataFrame:
+    # Every text also holds the null line, whose count is then the size of the host.
+    lines = texts.select("host", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))).alias("line"))
+    counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
+    counts = materialize(counts.where(F.col("documents") > limits.line_documents))
+    hosts = counts.where(F.isnull("line")).select("host", F.col("documents").alias("host_documents"))
+    sized = attach_evenly(counts.where(F.isnotnull("line")), hosts, ["host"], "inner", "line")
+    limit = F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_ceiling))
+    return sized.where(F.col("documents") > limit).drop("host_documents")
+
+
 def _line_hashes(texts: pa.Array) -> list[list[int | None]]:
     """For each text, a 63-bit hash of each normalised line, or None for a blank one."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
@@ -137,20 +160,19 @@ def _line_hashes(texts: pa.Array) -> list[list[int | None]]:
 
 
 def _distinct_line_hashes(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(hashes) - {None}) for hashes in _line_hashes(texts)], pa.list_(pa.int64()))
+    return pa.array([sorted(set(hashes) - {None}) for hashes in _line_hashes(texts)], pa.list_(pa.int64()))
 
 
-def _measure_and_clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, hosts, frequent in batches:
+def _measure_and_clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, frequent in batches:
         for span in text_spans(texts):
-            yield _measure_slice(texts[span], _is_frequent(texts[span], hosts[span].to_pylist(), frequent[span]))
+            yield _measure_slice(texts[span], _is_frequent(texts[span], frequent[span]))
 
 
-def _is_frequent(texts: pa.Array, hosts: list[int], frequent: pa.Array) -> np.ndarray:
-    """For each line of the texts, whether it is among the frequent lines of its text's host."""
-    row_of_host = {host: row for row, host in enumerate(hosts)}
-    known = {host: set(frequent[row : row + 1].flatten().to_numpy().tolist()) for host, row in row_of_host.items()}
-    return np.array([line in known[host] for host, lines in zip(hosts, _line_hashes(texts)) for line in lines], bool)
+def _is_frequent(texts: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """For each line of the texts, whether it is in its text's list of frequent lines. A null list is empty."""
+    known = (set(hashes or ()) for hashes in frequent.to_pylist())
+    return np.array([line in own for own, lines in zip(known, _line_hashes(texts)) for line in lines], bool)
 
 
 def _measure_slice(texts: pa.Array, removed: np.ndarray) -> pa.StructArray:

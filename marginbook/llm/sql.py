@@ -29,7 +29,7 @@ WITH docs AS (
     SELECT l.source, plain
     FROM lines l JOIN (SELECT source, count(DISTINCT body) AS texts FROM docs GROUP BY ALL) h
         ON l.source IS NOT DISTINCT FROM h.source
-    GROUP BY l.source, plain, texts HAVING count(DISTINCT digest) > greatest(5, 0.01 * texts)
+    GROUP BY l.source, plain, texts HAVING count(DISTINCT digest) > greatest(5, least(0.01 * texts, 200))
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(f.plain) AS lost_lines,
            sum(size) FILTER (f.plain IS NOT NULL) AS lost_words

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import zip_longest
 
 import pytest
 
@@ -58,6 +59,34 @@ def test_a_line_must_also_be_above_the_share_of_its_host(spark, share, removed):
     assert sum(row.n_removed_lines for row in found.collect()) == removed
 
 
+def test_boilerplate_of_a_large_host_is_removed_however_small_its_share(spark, at_both_sizes):
+    # Made up for the test: the footer is in 201 of 25,000 pages and the quotation in 200, both under 1%.
+    footer, quotation = text("footer", 60), text("quotation", 60)
+    bodies = [text(n, 70 if n < 100 else 10) for n in range(25_000)]
+    endings = [f"\n{footer}"] * 201 + [f"\n{quotation}"] * 200
+    texts = [body + ending for body, ending in zip_longest(bodies, endings, fillvalue="")]
+    found = by_id(apply_quality_rules(documents(spark, texts)))
+    assert [(row.n_removed_lines, row.n_removed_words, row.depleted, row.kept) for row in found[:401]] == [
+        *[(1, 60, False, True)] * 100,
+        *[(1, 60, True, False)] * 101,
+        *[(0, 0, False, True)] * 200,
+    ]
+    assert [row.cleaned_text for row in found] == bodies[:201] + texts[201:]
+
+
+def test_without_a_share_every_row_loses_its_own_lines_whatever_its_id(spark, at_both_sizes):
+    rows = [(1, "a\nmenu\nMENU", "web"), (1, "b\nmenu\nlegal", "web"), (None, "c\nlegal", "web")] * 4
+    rows += [(1, "b\nmenu\nlegal", "other"), (None, None, "web")]
+    found = apply_quality_rules(frame(spark, DOCUMENTS, rows), QualityLimits(line_documents=1, line_share=0))
+    assert Counter((row.cleaned_text, row.n_removed_lines) for row in found.collect()) == {
+        ("a", 2): 4,
+        ("b", 2): 4,
+        ("c", 1): 4,
+        ("b\nmenu\nlegal", 0): 1,
+        (None, 0): 1,
+    }
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_tables_without_words(spark, texts):
     assert [(row.cleaned_text, row.kept) for row in by_id(apply_quality_rules(documents(spark, texts)))] == [
