@@ -1,6 +1,6 @@
 """Looking values up for many rows, without letting one key overload a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ _SALTED_KEYS_PER_TASK = 4
 # With several salts per task, chance gives all tasks about the same number.
 _SALTS_PER_TASK = 8
 
+# The bits of a sieve, which fill 8 MB. The number is prime, so that ids at regular steps do not share bits.
+_SIEVE_BITS = 2**26 - 5
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_keys_match: bool = False
@@ -78,6 +81,19 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, identity: ColumnOrName = "r
     return attach_evenly(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi", identity)
 
 
+def id_sieve(wanted: DataFrame, key: str = "row_id") -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps every row whose id is among the wanted ones, and few others, without shuffling the rows.
+
+    The ids are broadcast as a bitmap whose size is bounded however many they are. Two ids can share a bit, so an
+    exact join has to follow: the sieve only spares it most of the rows that would find no partner.
+    """
+    position = F.pmod(key, F.lit(_SIEVE_BITS)).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    bitmap = wanted.where(filled(key)).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda rows: rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def overwrite_columns(rows: DataFrame, recalculated: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with just these columns taken from a recalculation of all of them, matched by `row_id`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.columns import filled, named
 from marginbook.functions.measures import PERIOD_FEES
 from marginbook.functions.text import to_id
-from marginbook.operators.joins import attach_evenly, broadcast_if_small, rows_with_keys
+from marginbook.operators.joins import attach_evenly, broadcast_if_small, id_sieve, rows_with_keys
 from marginbook.operators.posting import as_ledger_rows, generic_deliveries, line_identity, with_parsed_dates
 from marginbook.operators.revisions import latest_revisions, misdirected_revisions, revised_rows
 from marginbook.operators.winners import distinct_lines, pick_winner
@@ -40,9 +40,10 @@ def update_specialty_rows(spark: SparkSession, tables: Tables, location: str | N
     """
     ledger = open_ledger(spark, tables, location)
     stored, revisions = ledger.read(), read_table(spark, tables, "ledger_revisions")
+    addressed = ledger.read(sieve=id_sieve(revisions))
     concurrently(
         spark,
-        lambda: ledger.upsert(revised_rows(stored, broadcast_if_small(latest_revisions(revisions)))),
+        lambda: ledger.upsert(revised_rows(addressed, broadcast_if_small(latest_revisions(revisions)))),
         lambda: ledger.side_table("misdirected_revisions").overwrite(misdirected_revisions(stored, revisions)),
     )
     return ledger.read().select(

@@ -112,8 +112,16 @@ class VersionedTable:
         """Whether any version has been published."""
         return self.latest().number > 0
 
-    def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the current or of an earlier version, optionally of some periods only."""
+    def read(
+        self,
+        periods: Collection[str] | None = None,
+        version: int | None = None,
+        sieve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of the current or of an earlier version, optionally of some periods only.
+
+        `sieve` drops rows by their key alone. It is applied before changes are merged in, which may take a shuffle.
+        """
         state = self.latest() if version is None else self._load(version)
         if not state.number:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
@@ -122,12 +130,12 @@ class VersionedTable:
             for part in state.parts
             if part.role != _REMOVALS and (periods is None or part.period is None or part.period in periods)
         ]
-        rows = self._scan(state.schema, wanted)
+        rows = sieve(self._scan(state.schema, wanted))
         if periods is not None:
             rows = rows.where(in_periods(periods))
         keyed = [replace(part, replaced=()) for part in state.parts if part.role != _ROWS]
         if keyed:
-            rows = _without_superseded(rows, self._scan(state.schema, keyed), state.key)
+            rows = _without_superseded(rows, sieve(self._scan(state.schema, keyed)), state.key)
         return rows.drop(_WRITTEN_IN)
 
     def periods_changed_since(self, version: int) -> list[str] | None:

@@ -8,7 +8,7 @@ from marginbook.functions.measures import profit
 from marginbook.functions.money import AMOUNT, TOTAL, add
 from marginbook.functions.periods import in_periods
 from marginbook.operators import discounts
-from marginbook.operators.joins import broadcast_if_small, rows_with_keys
+from marginbook.operators.joins import broadcast_if_small, id_sieve, rows_with_keys
 from marginbook.operators.months import periods_of
 from marginbook.operators.revisions import REVISED_COLUMNS, latest_revisions, revised_rows, specialty_rows
 from marginbook.policy import POOL_KINDS
@@ -25,13 +25,15 @@ def write_back_revisions(revisions: DataFrame, ledger: VersionedTable) -> DataSt
     """Merge revisions into the ledger's specialty rows as they arrive.
 
     Each row remembers the revision that it holds, so an older or repeated one changes nothing. The scan of the
-    ledger is given the range of a batch's row ids, so that it skips the files that lie outside it.
+    ledger is given the range of a batch's row ids, so that it skips the files that lie outside it. Within that
+    range, the rows that the batch does not address are sieved out before anything is shuffled.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         latest = materialize(latest_revisions(batch), ledger.folder.spark)
         in_range = F.col("row_id").between(*latest.agg(F.min("row_id"), F.max("row_id")).first())
-        upsert_batch(ledger, revised_rows(ledger.read().where(in_range), broadcast_if_small(latest)))
+        addressed = ledger.read(sieve=id_sieve(latest)).where(in_range)
+        upsert_batch(ledger, revised_rows(addressed, broadcast_if_small(latest)))
 
     return each_batch(revisions, ledger, merge)
 

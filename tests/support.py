@@ -118,6 +118,24 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result, column):
+    """How many rows that carry the column are written to shuffles while the result is computed."""
+    result.collect()
+    count, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "Exchange" and column in list(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending.extend(node.children().apply(index) for index in range(node.children().size()))
+    return count
+
+
 def side_by_side(*actions):
     """The results of actions that are run at the same time, since small jobs leave cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

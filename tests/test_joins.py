@@ -8,6 +8,7 @@ from marginbook.operators.joins import (
     attach,
     attach_evenly,
     broadcast_if_small,
+    id_sieve,
 )
 from tests.support import final_plan, frame, rows_of, settings
 
@@ -65,3 +66,10 @@ def test_adaptive_execution_can_split_a_join_with_the_rows_own_aggregate(spark,
     }
     with settings(spark, small_thresholds):
         assert "skew=true" in final_plan(attach(rows, counts, ["key"]))
+
+
+def test_a_sieve_keeps_every_wanted_id_of_any_size_as_often_as_it_occurs(spark):
+    wanted = [0, 31, 32, 63, 64, -1, 2**62 + 5, 2**63 - 1, -(2**63)]
+    sieve = id_sieve(frame(spark, "row_id long", [(row_id,) for row_id in [*wanted, 63, None]]))
+    rows = frame(spark, "row_id long", [(row_id,) for row_id in [*wanted, 64, None, 1, 62, 65, -2]])
+    assert rows_of(sieve(rows)) == [(row_id,) for row_id in sorted([*wanted, 64])]
