@@ -38,7 +38,7 @@ class Spread:
 
     def is_broadcast(self) -> bool:
         """Whether the terms come to the lines, so that `onto` shuffles nothing."""
-        return is_small(self.terms)
+        return is_small(self.terms.select(*self.keys, *self._share_terms()))
 
     def onto(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Give the lines their shares. They must be among those that the terms were worked out for.
@@ -50,8 +50,7 @@ class Spread:
             name: add(times("qty", f"{name}_per_unit"), F.when(takes_remainder, F.col(f"{name}_remainder")))
             for name in self.names
         }
-        needed = ["taker", *(f"{name}_{term}" for name in self.names for term in ("per_unit", "remainder"))]
-        helpers = [name for name in needed if name not in keep]
+        helpers = [name for name in self._share_terms() if name not in keep]
         terms = self.terms.select(*self.keys, *keep, *helpers)
         sizes = self.terms.select(*self.keys, F.col("group_lines").alias("count"))
         return (
@@ -70,6 +69,9 @@ class Spread:
             .where(filled("amount"))
         )
 
+    def _share_terms(self) -> list[str]:
+        return ["taker", *(f"{name}_{term}" for name in self.names for term in ("per_unit", "remainder"))]
+
 
 def spread_pools(
     lines: DataFrame, pools: DataFrame, keys: Sequence[str], rank: str = "row_id", **amounts: Column

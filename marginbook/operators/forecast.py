@@ -108,10 +108,10 @@ def forecast_periods(
     policy: Policy = STANDARD,
     settled: DataFrame | None = None,
 ) -> DataFrame:
-    """All rows that the periods hold after a run. Rows of neither class are passed through as stored."""
+    """All rows that the periods hold after a run, grouped by period. Rows of neither class pass through as stored."""
     working = working_set(ledger, inputs, periods, policy)
     figures = shared_figures(working, inputs, policy, settled)
     calculated = overwrite_columns(working, figures, [*SHARED_COLUMNS, *_GENERIC_COLUMNS])
     is_other = F.isnull("product_class") | ~F.col("product_class").isin(*FORECAST_CLASSES)
-    others = ledger.where(in_periods(periods) & is_other)
+    others = ledger.where(in_periods(periods) & is_other).hint("rebalance", "period")
     return forget_revisions(calculated, F.lit(True)).unionByName(others, allowMissingColumns=True)

@@ -1,11 +1,13 @@
 """Looking values up for many rows, without letting one key overload a task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import ColumnOrName, all_of, filled
+from marginbook.functions.periods import OTHER_PERIODS, period_or_other
 from marginbook.sources.sizes import planned_bytes
 from marginbook.sources.workspace import materialize
 
@@ -26,6 +28,9 @@ _SALTS_PER_TASK = 8
 # The bits of a sieve, which fill 8 MB. The number is prime, so that ids at regular steps do not share bits.
 _SIEVE_BITS = 2**26 - 5
 
+# So many whole ledger rows take about 200 MB of a task's memory, and make a file of about 25 MB.
+_ROWS_PER_SLICE = 100_000
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_keys_match: bool = False
@@ -98,9 +103,17 @@ def overwrite_columns(rows: DataFrame, recalculated: DataFrame, columns: Sequenc
     """The rows with just these columns taken from a recalculation of all of them, matched by `row_id`.
 
     Spark prunes the recalculation to the columns that it needs, so the full rows are shuffled once however
-    many joins it has.
+    many joins it has. Both sides have the row's `period`, and meet in slices of a period that are of bounded
+    size. So the result is `grouped` as a table kept by period needs it, and is saved without another shuffle.
     """
-    return rows.drop(*columns).join(recalculated.select("row_id", *columns), "row_id").select(*rows.columns)
+    slices, number = _period_slices(rows)
+
+    def sliced(side: DataFrame, names: Sequence[str]) -> DataFrame:
+        # Spark would shuffle a lone partition again before joining it.
+        return side.select(number.alias("_slice"), *names).repartitionById(max(slices, 2), "_slice")
+
+    kept, fresh = sliced(rows, rows.drop(*columns).columns), sliced(recalculated, ["row_id", *columns])
+    return kept.join(fresh.hint("shuffle_hash"), ["row_id", "_slice"]).select(*rows.columns)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -122,6 +135,18 @@ def is_small(lookup: DataFrame) -> bool:
     return planned_bytes(lookup) <= limit
 
 
+def _period_slices(rows: DataFrame) -> tuple[int, Column]:
+    """How many slices the periods need, and a row's slice. Rows are dealt out by id, so no customer makes one hot."""
+    sizes = rows.groupBy(period_or_other()).count().collect() or [(OTHER_PERIODS, 1)]
+    slices, spans = 0, []
+    for period, size in sorted(sizes):
+        length = math.ceil(size / _ROWS_PER_SLICE)
+        spans += [F.lit(period), F.lit([slices, length])]
+        slices += length
+    span = F.create_map(*spans)[period_or_other()]
+    return slices, span[0] + F.pmod(F.hash("row_id"), span[1])
+
+
 def _salts_by_rank(key_hash: Column, hot: list[int], salts: int) -> Column:
     """How many salts a key gets. The n-th hottest holds at most 1 / n of the rows, and needs only that share of them.
 

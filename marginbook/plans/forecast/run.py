@@ -77,13 +77,13 @@ def periods_to_run(deliveries: DataFrame, requested: Sequence[str] | None = None
 def draft_forecast(
     ledger: VersionedTable, stored: DataFrame, calculated: DataFrame, inputs: ForecastInputs, periods: Sequence[str]
 ) -> Draft:
-    """Write the periods that were calculated from the `stored` rows, unpublished, and fill the side tables.
+    """Write what `forecast_periods` calculated from the `stored` rows, unpublished, and fill the side tables.
 
     Raises `ValueError` if a row id is repeated, since later jobs match rows by it.
     """
     draft, _ = concurrently(
         inputs.deliveries.sparkSession,
-        lambda: ledger.draft(calculated),
+        lambda: ledger.draft(calculated, grouped=True),
         lambda: ledger.side_table("bad_period_lines").overwrite(unpostable_lines(inputs.deliveries)),
     )
     written = ledger.read_draft(draft)
@@ -135,6 +135,7 @@ def apply_cross_period(
         lambda: discounts.shared_pool_spread(rows, pools),
     )
     shares = F.struct(*discounts.CROSS_PERIOD_COLUMNS)
+    needs_shuffle = not (by_item.is_broadcast() and shared.is_broadcast())
 
     def discounted(stored: DataFrame) -> DataFrame:
         return discounts.with_cross_period_discounts(stored, by_item, shared, policy)
@@ -142,14 +143,16 @@ def apply_cross_period(
     def updated(stored: DataFrame) -> DataFrame:
         stored = stored.withColumn("_stored", F.col("discount_total"))
         result = discounted(stored)
-        if not (by_item.is_broadcast() and shared.is_broadcast()):
-            result = overwrite_columns(stored, result, discounts.CROSS_PERIOD_COLUMNS)
+        if needs_shuffle:
+            # The totals follow from the four shares, so only those travel to the whole rows.
+            result = overwrite_columns(stored, result, [*by_item.names, *shared.names])
+            result = discounts.with_discount_totals(result, policy)
         return forget_revisions(result, ~F.equal_null("discount_total", "_stored")).select(*rows.columns)
 
     def write_back() -> None:
         outdated = any_by_period(discounted(rows.withColumn("_stored", shares)), shares != F.col("_stored"))
         if any(outdated.values()):
-            ledger.rewrite(outdated, updated)
+            ledger.rewrite(outdated, updated, grouped=needs_shuffle)
 
     unspread = by_item.leftover().unionByName(shared.leftover(), allowMissingColumns=True)
     concurrently(spark, write_back, lambda: ledger.side_table("unspread_pools").overwrite(unspread))

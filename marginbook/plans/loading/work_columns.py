@@ -44,7 +44,9 @@ def migrate_ledger_work_columns(spark: SparkSession, tables: Tables, location: s
         worked = materialize(worked.select("row_id", "period", *_FILLED_COLUMNS, differs))
         outdated = any_by_period(worked, F.col("differs"))
         if any(outdated.values()) or extended.columns != stored.columns:
-            ledger.rewrite(outdated, lambda rows: overwrite_columns(_extended(rows), worked, _FILLED_COLUMNS))
+            ledger.rewrite(
+                outdated, lambda rows: overwrite_columns(_extended(rows), worked, _FILLED_COLUMNS), grouped=True
+            )
     return ledger.read().select("row_id", *_DOCUMENT_COLUMNS, *_UNSOURCED_COLUMNS, *_OFFSET_COLUMNS, *_POOL_COLUMNS)
 
 

@@ -180,13 +180,18 @@ class VersionedTable:
         ]
         self._publish(_widened(state.schema, draft.schema), [*kept, *added], **notes)
 
-    def rewrite(self, outdated: Mapping[str, bool], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish a version in which `update` has been applied to the outdated ones of all the table's periods."""
+    def rewrite(
+        self, outdated: Mapping[str, bool], update: Callable[[DataFrame], DataFrame], grouped: bool = False
+    ) -> None:
+        """Publish a version in which `update` has been applied to the outdated ones of all the table's periods.
+
+        `grouped` describes the rows that `update` returns, as for `draft`.
+        """
         periods = [period for period, is_outdated in outdated.items() if is_outdated]
         if len(periods) == len(outdated):
-            self.overwrite(update(self.read(version=self._latest.number)))
+            self.replace_all(self.draft(update(self.read(version=self._latest.number)), grouped))
         else:
-            self.replace_periods(self.draft(update(self.read(periods, self._latest.number))), periods)
+            self.replace_periods(self.draft(update(self.read(periods, self._latest.number)), grouped), periods)
 
     def annotate(self, **notes: Any) -> None:
         """Publish a version with the same rows and these notes."""
@@ -218,15 +223,17 @@ class VersionedTable:
         self._publish(state.schema, [*(part for part in state.parts if part not in group), merged])
         self.merge_small_parts(at_count, sort_by)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, grouped: bool = False) -> Draft:
         """Write rows without publishing them.
 
         A table kept by period has its rows rebalanced first, which gives each period few, well-sized
-        files and splits a period that is too large for one task.
+        files and splits a period that is too large for one task. Rows that are `grouped` like that
+        already are written from where they are.
         """
         if not self._by_period:
             return self._write(rows, _ROWS)
-        return self._write_periods(_with_period_folder(rows).hint("rebalance", _PERIOD_FOLDER))
+        rows = _with_period_folder(rows)
+        return self._write_periods(rows if grouped else rows.hint("rebalance", _PERIOD_FOLDER))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft."""

@@ -1,16 +1,25 @@
 """Ledger rows are wide, so jobs that change a few of their columns shuffle as few whole rows as they can."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from marginbook.operators import discounts, joins
+from marginbook.plans.forecast.run import apply_cross_period, run_forecast
 from marginbook.plans.ledger.changes import update_specialty_rows
-from marginbook.policy import SPECIALTY
+from marginbook.plans.loading.work_columns import migrate_ledger_work_columns
+from marginbook.policy import GENERIC, SPECIALTY
+from marginbook.sources.inputs import read_ledger, read_table
+from marginbook.sources.sizes import planned_bytes
 from marginbook.streaming.write_back import stream_specialty_write_back
 from tests.exact_jobs import EXACT_JOBS
-from tests.support import assert_matches_sql, numbered, shuffled_rows
+from tests.support import assert_matches_sql, numbered, settings, shuffled_rows
 
 SALE = {"period": "2025-01", "customer_id": "K", "item_code": "A"}
 ROW = {**SALE, "product_class": SPECIALTY, "qty": 1}
+POOL = {**SALE, "pool_id": 1, "kind": "cross", "amount": 100}
 
 
 @pytest.fixture
@@ -37,3 +46,39 @@ def test_revisions_shuffle_only_the_rows_that_they_address(spark, make_tables, w
     assert_matches_sql(job(spark, tables), EXACT_JOBS[job], tables)
     # A row and its earlier version may each be shuffled to find the current one, and that one to meet its revision.
     assert 0 < sum(whole_rows_shuffled) <= 3 * len(revisions)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job", [apply_cross_period, migrate_ledger_work_columns, run_forecast], ids=lambda job: job.__name__
+)
+def test_rows_take_new_columns_and_reach_their_period_in_one_shuffle(spark, make_tables, whole_rows_shuffled, job):
+    rows = [*[ROW] * 28, {**ROW, "product_class": GENERIC}, {**ROW, "product_class": None}]
+    line = {"id": 1, "cperiod": "2025-01", "drugstype": GENERIC, "nnum": 1}
+    tables = make_tables(ledger_lines=numbered("row_id", rows), discount_pools=[POOL], source_lines=[line])
+    assert_matches_sql(job(spark, tables), EXACT_JOBS[job], tables)
+    assert sum(whole_rows_shuffled) == len(rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_period_gets_files_by_its_size_even_if_one_customer_fills_it(spark, make_tables, location, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SLICE", 100)
+    periods = [*["2025-01"] * 300, *["2025-02"] * 20, "2025/03", "", None]
+    rows = numbered("row_id", [{**ROW, "period": period} for period in periods])
+    tables = make_tables(ledger_lines=rows, discount_pools=[POOL])
+    assert_matches_sql(apply_cross_period(spark, tables, location), EXACT_JOBS[apply_cross_period], tables)
+    january, february, other = (
+        [pq.read_metadata(path).num_rows for path in folder.glob("*.parquet")]
+        for folder in sorted(Path(location).glob("data/*/period_folder=*"))
+    )
+    assert (len(january), february, other) == (3, [20], [3])
+    assert max(january) < 125
+
+
+def test_a_spread_knows_that_it_is_broadcast_when_just_the_terms_it_uses_fit(spark, make_tables, as_if_large):
+    tables = make_tables(ledger_lines=numbered("row_id", [ROW] * 3), discount_pools=[POOL])
+    ledger = read_ledger(spark, tables)
+    spread = discounts.item_pool_spread(ledger, read_table(spark, tables, "discount_pools"))
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: str(planned_bytes(spread.terms) - 1)}):
+        assert (spread.is_broadcast(), shuffled_rows(spread.onto(ledger), "voucher_no")) == (True, 0)
+    assert (spread.is_broadcast(), shuffled_rows(spread.onto(ledger), "voucher_no")) == (False, 3)
